@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="feedscope-")
     if context.getCheckpointDir() is None:
@@ -51,9 +51,19 @@ def lookup_side(df: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df.hint("merge")
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of `df`, from its input files. Filters and grouping do not lower it."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all cores. For rows that are small but costly, which Spark would put in one task."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = df.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    if not _is_local(spark):
+        # A cluster that grows on demand reports few cores until it has work.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(tasks, *keys)
 
 
 def concurrently(*actions: Callable[[], Result]) -> list[Result]:
@@ -62,3 +72,7 @@ def concurrently(*actions: Callable[[], Result]) -> list[Result]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

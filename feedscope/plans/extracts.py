@@ -83,14 +83,13 @@ def feed_sorted_extract(
     extract = number_rows(read_feed(spark, data_dir, period).select(*order), order).select(
         "row_no", day_start().alias("day_start"), "time", "action", "user_id", "post_id"
     )
-    stored = write_tables(
-        output_folder(spark, output_dir),
-        feed_extract=extract,
-        feed_extract_preview=extract.orderBy("row_no").limit(PREVIEW_ROWS),
-        feed_extract_summary=extract.agg(
-            F.count("*").alias("row_count"),
-            F.to_date(F.min("time")).alias("first_day"),
-            F.to_date(F.max("time")).alias("last_day"),
+    folder = output_folder(spark, output_dir)
+    stored = write_table(extract, folder, "feed_extract")
+    write_tables(
+        folder,
+        feed_extract_preview=stored.where(F.col("row_no") <= PREVIEW_ROWS),
+        feed_extract_summary=stored.selectExpr(
+            "count(*) AS row_count", "to_date(min(day_start)) AS first_day", "to_date(max(day_start)) AS last_day"
         ),
     )
-    return stored["feed_extract"]
+    return stored

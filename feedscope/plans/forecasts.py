@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from feedscope.execution import concurrently, materialize, output_folder
 from feedscope.functions.dates import Period
-from feedscope.operators import backtest, features, forecast
+from feedscope.operators import backtest, features, forecast, posterior
 from feedscope.operators.backtest import EXPANDING, ROLLING, Folds
 from feedscope.operators.forecast import HORIZON, MODELS, models_numbered
+from feedscope.operators.posterior import Chains
 from feedscope.operators.reshape import labelled
 from feedscope.plans.defaults import ANOMALY_PERIOD, TRAINING_PERIOD
 from feedscope.sources.readers import read_logs
@@ -141,6 +142,29 @@ def forecast_grid(
     return write_table(chart, output_folder(spark, output_dir), "forecast_grid")
 
 
+def forecast_posterior_draws(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by: Sequence[str] = COUNTRY,
+    training: Period = TRAINING_PERIOD,
+    anomaly: Period = ANOMALY_PERIOD,
+    horizon: int = HORIZON,
+    warmup: int = Chains.warmup,
+    draws: int = Chains.draws,
+    seed: int = Chains.seed,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Sample the posterior of the six models for each segment, and summarize every parameter and forecast day.
+
+    All kept draws are stored in `posterior_draws`, from which any other quantity can be derived, such as
+    the chance that some day of the month exceeds a capacity.
+    """
+    series = forecast.with_dau_forecast(_series(spark, data_dir, by, training, anomaly), horizon)
+    traces = posterior.posterior_draws(series, Chains(warmup, draws, seed=seed), by, horizon)
+    return posterior.posterior_summary(write_table(traces, output_folder(spark, output_dir), "posterior_draws"), by)
+
+
 def backtest_rolling(
     spark: SparkSession,
     data_dir: str,

@@ -5,12 +5,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from feedscope.execution import concurrently
+from feedscope.execution import concurrently, estimated_bytes, spread
 from feedscope.sources import files
 
+_SMALL_RESULT_BYTES = 512 * 2**20
+
 
 def clustered(df: DataFrame, column: str) -> DataFrame:
-    """Gather the rows of each output folder into few files, while a large folder still gets many tasks."""
+    """Gather the rows of each output folder into few files, while a large folder still gets many tasks.
+
+    Rebalancing would leave a small result to one task that opens its folders one after another, so a
+    result that Spark estimates to be small is spread by folder instead.
+    """
+    if estimated_bytes(df) <= _SMALL_RESULT_BYTES:
+        return spread(df, column)
     return df.hint("rebalance", column)
 
 
