@@ -43,7 +43,7 @@ class Period:
         return Period(self.start, self.end + timedelta(days))
 
     def contains(self, day: Column | str = "event_date") -> Column:
-        """A predicate that Spark pushes down to partitions and Parquet row groups."""
+        """Whether a date column lies in the period, as a predicate that Spark pushes down to the scan."""
         return (F.col(day) if isinstance(day, str) else day).between(self.start, self.end)
 
 

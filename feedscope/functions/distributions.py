@@ -7,29 +7,26 @@ from pyspark.sql import functions as F
 
 SMALLEST_P_VALUE = 1e-12
 
+_INCOMPLETE_BETA = "'org.apache.commons.math3.special.Beta', 'regularizedBeta'"
+_ERFC = "'org.apache.commons.math3.special.Erf', 'erfc'"
 
-def _special_function(owner: str, name: str, *arguments: Column) -> Column:
-    qualified = f"org.apache.commons.math3.special.{owner}"
-    doubles = [argument.cast("double") for argument in arguments]
-    return F.try_reflect(F.lit(qualified), F.lit(name), *doubles).cast("double")
 
-
-def _reported(p_value: Column) -> Column:
-    return F.when(p_value < SMALLEST_P_VALUE, 0.0).otherwise(p_value)
-
-
-def student_p_value(t: Column, dof: Column) -> Column:
-    """Two-sided tail of Student's t distribution. Values under 1e-12 read 0."""
-    square, half = t * t, F.lit(0.5)
-    tails = _special_function("Beta", "regularizedBeta", dof / (dof + square), dof / 2, half)
+def student_p_value(t: str, dof: str) -> Column:
+    """Two-sided tail of Student's t distribution, from two double columns. Values under 1e-12 read 0."""
+    square = f"{t} * {t}"
+    tails = f"try_reflect({_INCOMPLETE_BETA}, {dof} / ({dof} + {square}), {dof} / 2, 0.5D)"
     # With millions of users and a small t, dof / (dof + t²) is too close to 1 to keep its digits.
-    centre = _special_function("Beta", "regularizedBeta", square / (dof + square), half, dof / 2)
-    return _reported(F.when(square < 1, 1 - centre).when(square >= 1, tails))
+    centre = f"try_reflect({_INCOMPLETE_BETA}, {square} / ({dof} + {square}), 0.5D, {dof} / 2)"
+    return _reported(f"CASE WHEN {square} < 1 THEN 1 - double({centre}) WHEN {square} >= 1 THEN double({tails}) END")
 
 
-def normal_p_value(z: Column) -> Column:
+def normal_p_value(z: str) -> Column:
     """Two-sided tail of the standard normal distribution. Values under 1e-12 read 0."""
-    return _reported(_special_function("Erf", "erfc", F.abs(z) / math.sqrt(2)))
+    return _reported(f"double(try_reflect({_ERFC}, abs({z}) / sqrt(2)))")
+
+
+def _reported(p_value: str) -> Column:
+    return F.expr(f"if({p_value} < {SMALLEST_P_VALUE}, 0D, {p_value})")
 
 
 def student_critical_value(coverage: float, dof: int) -> float:

@@ -9,36 +9,35 @@ UNKNOWN = "unknown"
 
 
 def count_views() -> Column:
-    return F.count_if(F.col("action") == VIEW).alias("views")
+    return F.expr(f"count_if(action = '{VIEW}') AS views")
 
 
 def count_likes() -> Column:
-    return F.count_if(F.col("action") == LIKE).alias("likes")
+    return F.expr(f"count_if(action = '{LIKE}') AS likes")
 
 
-def sums(*columns: str) -> list[Column]:
-    """Aggregates that add up each column under its own name."""
-    return [F.sum(column).alias(column) for column in columns]
+def count_rows(name: str) -> Column:
+    return F.expr(f"count(*) AS {name}")
 
 
-def sum_where(condition: Column, column: str) -> Column:
-    """The sum of `column` over the rows that meet `condition`; 0 without any."""
-    return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))
+def sums(*columns: str) -> list[Column]:
+    """Aggregates that add up each column under its own name."""
+    return [F.expr(f"sum({column}) AS {column}") for column in columns]
 
 
 def ctr() -> Column:
     """A row's likes per view; null without views."""
-    return F.try_divide("likes", "views")
+    return F.expr("try_divide(likes, views)")
 
 
 def pooled_ctr() -> Column:
     """A group's summed likes over its summed views, which is not the mean of its rows' CTR."""
-    return F.try_divide(F.sum("likes"), F.sum("views"))
+    return F.expr("try_divide(sum(likes), sum(views))")
 
 
 def percent_change(now: str, before: str) -> Column:
     """Signed change in percent; null if `before` is zero or either value is missing."""
-    return F.try_divide(100 * (F.col(now) - F.col(before)), F.col(before))
+    return F.expr(f"try_divide(100 * ({now} - {before}), {before})")
 
 
 def rounded_ratio(numerator: str, denominator: str, digits: int = 2) -> Column:
@@ -46,17 +45,12 @@ def rounded_ratio(numerator: str, denominator: str, digits: int = 2) -> Column:
 
     Works on integers, because the nearest double to a tie such as 1/40 lies on one side of it.
     """
-    scaled, divisor = F.col(numerator) * 10**digits, F.nullifzero(denominator)
-    whole = F.call_function("div", scaled, divisor)
-    rounds_up = 2 * (scaled % divisor) + whole % 2 > divisor
-    return ((whole + rounds_up.cast("long")).cast("decimal(20)") / 10**digits).cast(f"decimal(30, {digits})")
+    scaled, divisor = f"({numerator} * {10**digits}L)", f"nullif({denominator}, 0)"
+    whole = f"({scaled} div {divisor})"
+    rounded = f"{whole} + int(2 * ({scaled} % {divisor}) + {whole} % 2 > {divisor})"
+    return F.expr(f"cast(cast({rounded} AS decimal(20)) / {10**digits} AS decimal(30, {digits}))")
 
 
 def label(column: str) -> Column:
     """An attribute as the text that names its segment; a missing value reads 'unknown'."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(UNKNOWN))
-
-
-def first_match(cases: dict[str, Column], otherwise: str) -> Column:
-    """The name of the first condition that holds."""
-    return F.coalesce(*(F.when(condition, name) for name, condition in cases.items()), F.lit(otherwise))
+    return F.expr(f"coalesce(string({column}), '{UNKNOWN}')")

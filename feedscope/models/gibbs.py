@@ -1,7 +1,8 @@
 """Posterior draws for the model of `damped_trend`, by Metropolis within Gibbs.
 
-Priors, on standardized data: uniform smoothing parameters, wide normal intercept and slope, standard
-half-normal regressor weights, and a vague inverse gamma on the variance of the normal errors.
+Priors, on standardized data: uniform smoothing parameters, intercept and slope, standard half-normal
+regressor weights, and a vague inverse gamma on the variance of the normal errors. The chains run with
+intercept and slope integrated out, which makes them mix well; those two are drawn exactly afterwards.
 """
 
 import numpy as np
@@ -12,9 +13,7 @@ PARAMETERS = ("alpha", "gamma", "sigma", "intercept", "slope", "dau_weight", "fl
 
 # Smoothing moves on a grid whose error products are computed once, so a step costs nothing per day.
 _LEVELS = (np.arange(25) + 0.5) / 25
-_LONGEST_MOVES = np.array([3, 8])
-_PRIOR_PRECISION = (0.01, 0.01, 1.0, 1.0)
-_LOWEST = (-np.inf, -np.inf, 0.0, 0.0)
+_LONGEST_MOVES = np.array([4, 12])
 _VARIANCE_SHAPE, _VARIANCE_SCALE = 1.0, 1e-6
 
 
@@ -28,56 +27,60 @@ def sample(values: np.ndarray, inputs: np.ndarray, seeds: list[int], warmup: int
     columns, mean, scale = standardized(*inputs[..., :days].swapaxes(0, 1), values)
     alphas, gammas = (grid.ravel() for grid in np.meshgrid(_LEVELS, _LEVELS, indexing="ij"))
     products, levels, drifts = smooth(columns, alphas[None], gammas[None])
-    cells, sigma, terms = (part[:, warmup:] for part in _run_chains(products, days, generators, warmup + draws))
+
+    line_covariance = np.linalg.inv(products[..., :2, :2])
+    on_line = line_covariance @ products[..., :2, 2:]
+    off_line = products[..., 2:, 2:] - products[..., 2:, :2] @ on_line
+    trace = _run_chains(off_line, np.linalg.slogdet(line_covariance)[1] / 2, days - 2, generators, warmup + draws)
+    cells, sigma, weights = (part[:, warmup:] for part in trace)
+
+    def normals(*shape: int) -> np.ndarray:
+        return np.stack([generator.standard_normal((draws, *shape)) for generator in generators])
+
+    scatter = sigma[..., None, None] * np.linalg.cholesky(line_covariance)[chains, cells] @ normals(2, 1)
+    terms = np.concatenate([(scatter - on_line[chains, cells] @ weights[..., None])[..., 0], weights], axis=2)
 
     unit = scale[:, -1:]
     alpha, gamma, sigma = alphas[cells], gammas[cells], sigma * unit
     slopes = terms[..., 1:-1] * (unit / scale[:, 1:-1])[:, None]
-    intercept = mean[:, -1:] + terms[..., 0] * unit - (slopes * mean[:, None, 1:-1]).sum(axis=2)
+    intercept = mean[:, -1:] + terms[..., 0] * unit - (slopes @ mean[:, 1:-1, None])[..., 0]
     level, drift = (-(state[chains, cells] * terms).sum(axis=2) * unit for state in (levels, drifts))
-    traces = [alpha, gamma, sigma, intercept, *np.moveaxis(slopes, 2, 0)]
-    for future in np.moveaxis(inputs[..., days:], 2, 0):
-        error = sigma * np.stack([generator.standard_normal(draws) for generator in generators])
-        local = level + DAMPING * drift
-        traces.append(intercept + (slopes * future[:, None]).sum(axis=2) + local + error)
+    quantities = [alpha, gamma, sigma, intercept, *np.moveaxis(slopes, 2, 0)]
+    for regression in np.moveaxis(slopes @ inputs[..., days:], 2, 0):
+        local, error = level + DAMPING * drift, sigma * normals()
+        quantities.append(intercept + regression + local + error)
         level, drift = local + alpha * error, DAMPING * drift + alpha * gamma * error
-    return np.stack(traces, axis=1)
-
-
-def _run_chains(products: np.ndarray, days: int, generators: list, steps: int) -> list[np.ndarray]:
-    """Traces of the grid cell, sigma and `terms`: the coefficients and a last -1 for the series itself."""
-    chains, count = np.arange(len(generators)), len(_LOWEST)
-    moves, gamma_draws, heights, places = (
-        np.stack(each, axis=1)
-        for each in zip(
-            *(
-                (
-                    generator.integers(-_LONGEST_MOVES, _LONGEST_MOVES + 1, (steps, 2)),
-                    generator.gamma(_VARIANCE_SHAPE + days / 2, size=steps),
-                    generator.exponential(size=(steps, count + 1)),
-                    generator.random((steps, count)),
-                )
-                for generator in generators
-            )
-        )
-    )
-    shape = (len(_LEVELS), len(_LEVELS))
-    cell = np.array([generator.integers(products.shape[1]) for generator in generators])
-    terms = np.tile([0.0] * count + [-1.0], (len(chains), 1))
-    trace = []
-    for move, gamma_draw, height, place in zip(moves, gamma_draws, heights, places):
-        proposed = np.ravel_multi_index(np.unravel_index(cell, shape) + move.T, shape, mode="wrap")
-        sse, proposed_sse = (np.einsum("ci,cij,cj->c", terms, products[chains, at], terms) for at in (cell, proposed))
-        variance = (_VARIANCE_SCALE + sse / 2) / gamma_draw
-        cell = np.where(proposed_sse - sse < 2 * variance * height[:, -1], proposed, cell)
-        current = products[chains, cell]
+    return np.stack(quantities, axis=1, dtype=np.float32)
+
+
+def _run_chains(
+    products: np.ndarray, log_volumes: np.ndarray, dof: int, generators: list[np.random.Generator], steps: int
+) -> list[np.ndarray]:
+    """Traces of the grid cell, of sigma, and of the weights followed by a -1 for the series itself."""
+    chains, count = np.arange(len(generators)), products.shape[-1] - 1
+    shape, grid = _VARIANCE_SHAPE + dof / 2, (len(_LEVELS), len(_LEVELS))
+    moves = [each.integers(-_LONGEST_MOVES, _LONGEST_MOVES + 1, (steps, 2)) for each in generators]
+    gamma_draws = [each.gamma(shape, size=steps) for each in generators]
+    heights = [each.exponential(size=(steps, count + 1)) for each in generators]
+    places = [each.random((steps, count)) for each in generators]
+    cell = np.array([each.integers(products.shape[1]) for each in generators])
+    weights, trace = np.tile([0.0] * count + [-1.0], (len(chains), 1)), []
+
+    def misfit(at: np.ndarray) -> np.ndarray:
+        return _VARIANCE_SCALE + np.einsum("ci,cij,cj->c", weights, products[chains, at], weights) / 2
+
+    for move, gamma_draw, height, place in zip(*(np.stack(part, 1) for part in (moves, gamma_draws, heights, places))):
+        proposed = np.ravel_multi_index(np.unravel_index(cell, grid) + move.T, grid, mode="wrap")
+        here, there = (log_volumes[chains, at] - shape * np.log(misfit(at)) for at in (cell, proposed))
+        cell = np.where(here - there < height[:, -1], proposed, cell)
+        current, variance = products[chains, cell], misfit(cell) / gamma_draw
         for term in range(count):
-            # A slice-sampling step draws from the term's normal conditional and respects its lower limit.
-            own, value = current[:, term, term], terms[:, term]
-            precision = own / variance + _PRIOR_PRECISION[term]
-            centre = (own * value - (current[:, term] * terms).sum(axis=1)) / variance / precision
+            # A slice-sampling step draws from the weight's normal conditional and keeps it non-negative.
+            own, value = current[:, term, term], weights[:, term]
+            precision = own / variance + 1
+            centre = (own * value - (current[:, term] * weights).sum(axis=1)) / variance / precision
             reach = np.sqrt((value - centre) ** 2 + 2 * height[:, term] / precision)
-            low = np.maximum(centre - reach, _LOWEST[term])
-            terms[:, term] = (low + place[:, term] * (centre + reach - low)) * (own > 0)
-        trace.append((cell, np.sqrt(variance), terms.copy()))
+            low = np.maximum(centre - reach, 0)
+            weights[:, term] = (low + place[:, term] * (centre + reach - low)) * (own > 1e-9)
+        trace.append((cell, np.sqrt(variance), weights.copy()))
     return [np.stack(part, axis=1) for part in zip(*trace)]

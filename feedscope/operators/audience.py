@@ -18,11 +18,9 @@ def active_weeks(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def weeks_visited(weeks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each user's distinct `week_start` values as the ascending array `weeks_visited`.
-
-    The array grows by at most 53 dates a year, however active the user is.
-    """
-    return weeks.groupBy(*by, "user_id").agg(F.sort_array(F.collect_set("week_start")).alias("weeks_visited"))
+    """Each user's `active_weeks` as the ascending array `weeks_visited`, of at most 53 dates a year."""
+    visited = F.expr("sort_array(array_distinct(collect_list(week_start))) AS weeks_visited")
+    return weeks.groupBy("user_id", *by).agg(visited)
 
 
 def user_loyalty(visits: DataFrame) -> DataFrame:
@@ -43,22 +41,24 @@ def weekly_lifecycle(visits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     `new_users` come for the first time, `retained_users` came the week before too and `returned_users`
     are back after a break. `gone_users` came only the week before; they are negative, for a stacked chart.
     """
-    week, position = F.col("week_start"), F.col("position")
-    stayed = F.get("weeks_visited", position - 1) == F.date_sub(week, 7)
-    will_stay = F.get("weeks_visited", position + 1).eqNullSafe(F.date_add(week, 7))
     present = materialize(
-        visits.select(*by, "weeks_visited", F.posexplode("weeks_visited").alias("position", "week_start"))
+        visits.selectExpr("*", "posexplode(weeks_visited) AS (position, week_start)")
+        .selectExpr(
+            "*",
+            "datediff(week_start, get(weeks_visited, position - 1)) AS days_since",
+            "datediff(get(weeks_visited, position + 1), week_start) AS days_until",
+        )
         .groupBy(*by, "week_start")
         .agg(
-            F.count_if(position == 0).alias("new_users"),
-            F.count_if(stayed).alias("retained_users"),
-            F.count_if((position > 0) & ~stayed).alias("returned_users"),
-            F.count_if(~will_stay).alias("leaving"),
+            F.expr("count_if(days_since IS NULL) AS new_users"),
+            F.expr("count_if(days_since = 7) AS retained_users"),
+            F.expr("count_if(days_since > 7) AS returned_users"),
+            F.expr("count_if(days_until IS NULL OR days_until > 7) AS leaving"),
         )
     )
     latest_week = present.agg(F.max("week_start")).scalar()
-    gone = present.where((F.col("leaving") > 0) & (week < latest_week)).select(
-        *by, F.date_add(week, 7).alias("week_start"), (-F.col("leaving")).alias("gone_users")
+    gone = present.where((F.col("leaving") > 0) & (F.col("week_start") < latest_week)).selectExpr(
+        *by, "date_add(week_start, 7) AS week_start", "-leaving AS gone_users"
     )
     counts = [f"{status}_users" for status in STATUSES]
     combined = present.unionByName(gone, allowMissingColumns=True).fillna(0, counts)

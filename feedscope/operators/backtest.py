@@ -3,25 +3,25 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedscope.operators.features import day_numbers
-from feedscope.operators.forecast import (
-    LINEAR,
-    LOGLINEAR,
-    MODELS,
-    Model,
-    fit_models,
-    predict,
-    trend_axis,
-    with_dau_forecast,
-)
+from feedscope.operators import forecast
+from feedscope.operators.forecast import LINEAR, LOGLINEAR, MODELS, TREND_AXIS, Model
 
 ROLLING, EXPANDING = "rolling", "expanding"
-ERROR_METRICS = ("mae", "mse", "mape", "smape", "wmape", "rmsse")
 
-_SMALLEST_DENOMINATOR = 1e-9
+# Aggregates over test days, where `error` is absolute and a null denominator skips its term. 'rmsse'
+# scales by the error of predicting each training day of the last fold by the day before it; see Hyndman
+# and Koehler, "Another look at measures of forecast accuracy", 2006.
+ERROR_METRICS = {
+    "mae": "avg(error)",
+    "mse": "avg(error * error)",
+    "mape": "avg(error / nullif(actual, 0))",
+    "smape": "avg(2 * error / if(actual + abs(prediction) < 1e-9, NULL, actual + abs(prediction)))",
+    "wmape": "sum(error) / nullif(sum(actual), 0)",
+    "rmsse": "sqrt(avg(error * error) / nullif(max_by(naive_mse, fold), 0))",
+}
 
 
 @dataclass(frozen=True)
@@ -45,25 +45,24 @@ class Folds:
 
 def split_folds(series: DataFrame, folds: Folds) -> DataFrame:
     """One series per `window_type` and complete `fold`. Its test days move from `activity` to `held_out`."""
-    days = F.size("activity")
-    training_end = folds.train_days + F.col("fold") * folds.step_days
-    skipped = F.when(F.col("window_type") == ROLLING, F.col("fold") * folds.step_days).otherwise(0)
-    length = training_end - skipped
+    skipped = f"if(window_type = '{ROLLING}', fold * {folds.step_days}, 0)"
+    squared_change = "pow(activity[day] - activity[day - 1], 2)"
+    naive_sse = f"aggregate(sequence(skipped + 1, cut - 1), 0D, (total, day) -> total + {squared_change})"
     return (
         series.withColumn("window_type", F.explode(F.lit(list(folds.window_types))))
-        .withColumn("fold", F.explode(day_numbers(F.ceil(days / folds.step_days).cast("int"))))
-        .where(training_end + folds.test_days <= days)
-        .withColumns(
-            {
-                "train_start": F.date_add("train_start", skipped),
-                "train_end": F.date_add("train_start", training_end - 1),
-                "activity": F.slice("activity", skipped + 1, length),
-                "held_out": F.slice("activity", training_end + 1, folds.test_days),
-                "dau": F.slice("dau", skipped + 1, length + folds.test_days),
-                "flag": F.slice("flag", skipped + 1, length + folds.test_days),
-            }
+        .selectExpr("*", f"explode(sequence(0, int(size(activity) / {folds.step_days}))) AS fold")
+        .selectExpr("*", f"{skipped} AS skipped", f"{folds.train_days} + fold * {folds.step_days} AS cut")
+        .where(f"cut + {folds.test_days} <= size(activity)")
+        .selectExpr(
+            "* EXCEPT (train_start, activity, dau, flag, skipped, cut)",
+            "date_add(train_start, skipped) AS train_start",
+            "date_add(train_start, cut - 1) AS train_end",
+            "slice(activity, skipped + 1, cut - skipped) AS activity",
+            f"slice(activity, cut + 1, {folds.test_days}) AS held_out",
+            f"slice(dau, skipped + 1, cut - skipped + {folds.test_days}) AS dau",
+            f"slice(flag, skipped + 1, cut - skipped + {folds.test_days}) AS flag",
+            f"{naive_sse} / (cut - skipped - 1) AS naive_mse",
         )
-        .withColumn("naive_mse", _mean_squared_change("activity"))
     )
 
 
@@ -81,8 +80,8 @@ def backtest(
     """
     cut = split_folds(series, folds)
     if forecast_dau:
-        cut = with_dau_forecast(cut, folds.test_days)
-    return predict(fit_models(cut, models), folds.test_days).select(
+        cut = forecast.with_dau_forecast(cut, folds.test_days)
+    return forecast.predict(forecast.fit_models(cut, models), folds.test_days).selectExpr(
         *by,
         "window_type",
         "model_number",
@@ -90,7 +89,7 @@ def backtest(
         "train_start",
         "train_end",
         "event_date",
-        F.element_at("held_out", F.col("step")).cast("long").alias("actual"),
+        "bigint(held_out[step - 1]) AS actual",
         "prediction",
         "naive_mse",
     )
@@ -98,56 +97,35 @@ def backtest(
 
 def backtest_plain_trends(series: DataFrame, folds: Folds, by: Sequence[str] = ()) -> DataFrame:
     """As `backtest`, for least-squares lines in time and in its logarithm, by `trend`."""
-    keys = [*by, "window_type", "trend", "fold"]
-    axis = trend_axis(F.col("trend"), F.col("day"))
+    keys = [*by, "window_type", "trend", "fold", "naive_mse"]
     return (
         split_folds(series, folds)
         .withColumn("trend", F.explode(F.lit([LINEAR, LOGLINEAR])))
-        .select(*keys, "held_out", "naive_mse", F.posexplode("activity").alias("day", "value"))
-        .groupBy(*keys, "held_out", "naive_mse")
+        .selectExpr("*", "posexplode(activity) AS (day, value)")
+        .groupBy(*keys, "held_out")
         .agg(
-            F.regr_intercept("value", axis).alias("intercept"),
-            F.regr_slope("value", axis).alias("slope"),
-            F.count("*").alias("training_days"),
+            F.expr(f"regr_intercept(value, {TREND_AXIS}) AS intercept"),
+            F.expr(f"regr_slope(value, {TREND_AXIS}) AS slope"),
+            F.expr("count(*) AS training_days"),
         )
-        .select("*", F.posexplode("held_out").alias("position", "actual"))
-        .withColumn("day", F.col("training_days") + F.col("position"))
-        .select(*keys, "actual", (F.col("intercept") + F.col("slope") * axis).alias("prediction"), "naive_mse")
+        .selectExpr("*", "posexplode(held_out) AS (position, actual)")
+        .selectExpr("*", "training_days + position AS day")
+        .selectExpr(*keys, "actual", f"intercept + slope * {TREND_AXIS} AS prediction")
     )
 
 
-def score(predictions: DataFrame, by: Sequence[str], metrics: Sequence[str] = ERROR_METRICS) -> DataFrame:
-    """One `metric_value` per group and `metric_name`, pooling all folds. Zero denominators are skipped.
-
-    'rmsse' scales by the error of predicting each training day of the last fold by the day before it; see
-    Hyndman and Koehler, "Another look at measures of forecast accuracy", 2006.
-    """
-    actual, error = F.abs("actual"), F.abs(F.col("actual") - F.col("prediction"))
-    formulas = {
-        "mae": F.avg(error),
-        "mse": F.avg(error * error),
-        "mape": F.avg(_ratio(error, actual)),
-        "smape": F.avg(_ratio(2 * error, actual + F.abs("prediction"))),
-        "wmape": _ratio(F.sum(error), F.sum(actual)),
-        "rmsse": F.sqrt(_ratio(F.avg(error * error), F.max_by("naive_mse", "fold"))),
-    }
-    scores = predictions.groupBy(*by).agg(*(formulas[metric].alias(metric) for metric in metrics))
+def score(predictions: DataFrame, by: Sequence[str], metrics: Sequence[str] = tuple(ERROR_METRICS)) -> DataFrame:
+    """One `metric_value` per group and `metric_name`, pooling the test days of all folds."""
+    scores = (
+        predictions.selectExpr("*", "abs(actual - prediction) AS error")
+        .groupBy(*by)
+        .agg(*(F.expr(ERROR_METRICS[metric]).alias(metric) for metric in metrics))
+    )
     return scores.unpivot(list(by), list(metrics), "metric_name", "metric_value")
 
 
 def mark_best(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `is_best`: the model with the lowest value of each metric, the lowest number among equals."""
-    standings = Window.partitionBy(*by, "metric_name").orderBy(F.asc_nulls_last("metric_value"), "model_number")
-    return scores.withColumn("is_best", (F.row_number().over(standings) == 1) & F.col("metric_value").isNotNull())
-
-
-def _ratio(numerator: Column, denominator: Column) -> Column:
-    return F.when(denominator >= _SMALLEST_DENOMINATOR, F.try_divide(numerator, denominator))
-
-
-def _mean_squared_change(values: str) -> Column:
-    changes = F.size(values) - 1
-    squares = F.aggregate(
-        day_numbers(changes), F.lit(0.0), lambda total, day: total + (F.get(values, day + 1) - F.get(values, day)) ** 2
-    )
-    return squares / changes
+    rivals = Window.partitionBy(*by, "metric_name")
+    place = F.row_number().over(rivals.orderBy(F.asc_nulls_last("metric_value"), "model_number"))
+    return scores.withColumn("is_best", (place == 1) & F.isnotnull("metric_value"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedscope.execution import materialize
 from feedscope.functions.dates import Period
+from feedscope.functions.metrics import count_rows
 from feedscope.operators.reshape import by_dimension
 from feedscope.sources.schemas import ATTRIBUTES
 
@@ -85,7 +86,7 @@ def next_day_absence(events: DataFrame, by: Sequence[str]) -> DataFrame:
         .withColumn("gap", F.datediff(F.min("event_date").over(next_two_days), "event_date"))
         .groupBy(F.date_add("event_date", 1).alias("event_date"), *by)
         .agg(
-            F.count("*").alias("previous_users"),
+            count_rows("previous_users"),
             F.count_if(~gap.eqNullSafe(1)).alias("absent_users"),
             F.count_if(gap == 2).alias("back_next_day"),
         )

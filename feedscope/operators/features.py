@@ -6,23 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.dates import Period
-from feedscope.operators.services import FEED_SERVICE, MESSENGER_SERVICE, app_events, count_rows_of, count_uses
+from feedscope.operators.services import FEED_SERVICE, app_events, count_rows_per_log, count_uses
 
 
 def daily_activity(feed: DataFrame, messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per day: the feed's `dau`, `feed_events`, `messages`, their sum `activity`, and all `message_rows`."""
-    feed_user = F.when(F.col("service") == FEED_SERVICE, F.col("user_id"))
-    return (
-        app_events(feed, messages)
-        .withColumn("feed_user", feed_user)
-        .groupBy(*by, "event_date")
-        .agg(
-            F.count_distinct("feed_user").alias("dau"),
-            *count_uses(),
-            count_rows_of(MESSENGER_SERVICE).alias("message_rows"),
-        )
-        .withColumn("activity", F.col("feed_events") + F.col("messages"))
-    )
+    """Per day: the feed's `dau`, `feed_events`, `messages`, their sum `activity`, and the rows of each log."""
+    dau = F.expr(f"count(DISTINCT if(service = '{FEED_SERVICE}', user_id, NULL)) AS dau")
+    daily = app_events(feed, messages).groupBy(*by, "event_date").agg(dau, *count_uses(), *count_rows_per_log())
+    return daily.selectExpr("*", "feed_events + messages AS activity")
 
 
 def z_score(column: str, by: Sequence[str] = ()) -> Column:
@@ -32,8 +23,8 @@ def z_score(column: str, by: Sequence[str] = ()) -> Column:
 
 
 def feature_table(daily: DataFrame, training: Period, anomaly: Period, by: Sequence[str] = ()) -> DataFrame:
-    """The training days that both logs cover, with the 0/1 `anomaly` flag and standardized DAU and activity."""
-    return daily.where(training.contains() & (F.col("dau") > 0) & (F.col("message_rows") > 0)).select(
+    """The training days that both logs cover, with a 0/1 `anomaly` flag and standardized DAU and activity."""
+    return daily.where(training.contains() & F.expr("feed_rows > 0 AND message_rows > 0")).select(
         *by,
         "event_date",
         "dau",
@@ -48,45 +39,34 @@ def feature_table(daily: DataFrame, training: Period, anomaly: Period, by: Seque
 
 def pack_days(daily: DataFrame, columns: Sequence[str], period: Period, by: Sequence[str] = ()) -> DataFrame:
     """One row per group, with each column as an array over the period's days; a missing day reads 0."""
-    position = F.datediff("event_date", F.lit(period.start))
-    known = F.map_from_entries(F.collect_list(F.struct(position, F.struct(*columns))))
-    days = F.transform(day_numbers(period.days), lambda day: F.try_element_at("known", day))
+    known = F.map_from_entries(F.collect_list(F.struct("event_date", F.struct(*columns))))
+    days = f"transform({_dates(period)}, day -> try_element_at(known, day))"
     return (
         daily.where(period.contains())
         .groupBy(*by)
         .agg(known.alias("known"))
-        .select(*by, *(F.transform(days[name], _number_or_zero).alias(name) for name in columns))
+        .selectExpr(*by, *(f"transform({days}, day -> coalesce(day.{name}, 0D)) AS {name}" for name in columns))
     )
 
 
 def activity_series(
-    daily: DataFrame,
-    training: Period,
-    anomaly: Period | None = None,
-    by: Sequence[str] = (),
-    known_days: int = 0,
+    daily: DataFrame, training: Period, anomaly: Period | None = None, by: Sequence[str] = (), known_days: int = 0
 ) -> DataFrame:
     """One row per group with any activity: `train_start` and the daily arrays `activity`, `dau` and `flag`.
 
     `activity` covers the training days. The two regressors run on for `known_days` more.
     """
     period = training.extended(known_days)
-    dates = F.transform(day_numbers(period.days), lambda day: F.date_add(F.lit(period.start), day))
-    flags = F.transform(dates, lambda day: anomaly.contains(day) if anomaly else F.lit(False))
-    series = pack_days(daily, ["activity", "dau"], period, by).withColumns(
-        {
-            "train_start": F.lit(training.start),
-            "activity": F.slice("activity", 1, training.days),
-            "flag": flags.cast("array<double>"),
-        }
+    flagged = f"day >= DATE '{anomaly.start}' AND day <= DATE '{anomaly.end}'" if anomaly else "false"
+    series = pack_days(daily, ["activity", "dau"], period, by).selectExpr(
+        *by,
+        f"DATE '{training.start}' AS train_start",
+        f"slice(activity, 1, {training.days}) AS activity",
+        "dau",
+        f"transform({_dates(period)}, day -> double({flagged})) AS flag",
     )
-    return series.where(F.array_max("activity") > 0) if by else series
-
-
-def day_numbers(days: Column | int) -> Column:
-    """The array 0, 1, ..., days - 1."""
-    return F.sequence(F.lit(0), F.lit(days) - 1)
+    return series.where("array_max(activity) > 0") if by else series
 
 
-def _number_or_zero(value: Column) -> Column:
-    return F.coalesce(value.cast("double"), F.lit(0.0))
+def _dates(period: Period) -> str:
+    return f"sequence(DATE '{period.start}', DATE '{period.end}')"

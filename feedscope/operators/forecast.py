@@ -5,7 +5,7 @@ that multiplies those rows. Python only estimates coefficients; forecasts and ba
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +15,25 @@ from feedscope.execution import spread
 from feedscope.models import damped_trend
 from feedscope.models.batches import fit_column
 from feedscope.models.damped_trend import DAMPING
-from feedscope.operators.features import day_numbers
 
 HORIZON = 30
 LINEAR, LOGLINEAR = "linear", "loglinear"
 
+# What a row's model sees on `day`, counted from the row's `train_start`. The global trend is a straight
+# line in the axis. Regressors outside the model read 0, and days beyond the known flags are ordinary.
+TREND_AXIS = f"if(trend = '{LOGLINEAR}', log1p(day), double(day))"
+_DAU = "if(uses_dau, get(dau, day), 0D)"
+_FLAG = "if(uses_flag, coalesce(get(flag, day), 0D), 0D)"
+
+# What a row's `fit` says about the day that lies `step` days after training. That day's variance is its
+# own error plus what the errors of the days in between carry forward.
+_LOCAL_TREND = f"(fit.level + fit.drift * {DAMPING}D * (1 - pow({DAMPING}, step)) / (1 - {DAMPING}))"
+_CARRIED_ERROR = f"fit.alpha * (1 + fit.gamma * {DAMPING}D * (1 - pow({DAMPING}, age)) / (1 - {DAMPING}))"
+_VARIANCE = f"""(
+    fit.sse / greatest(size(activity) - 2 - size(array_remove(fit.weights, 0D)), 1)
+    * aggregate(sequence(0, step - 1), 0D, (total, age) -> total + if(age = 0, 1, pow({_CARRIED_ERROR}, 2)))
+)"""
+
 # Bands run from the 5% to the 95% point.
 _BAND_DEVIATIONS = NormalDist().inv_cdf(0.95)
 
@@ -28,7 +42,7 @@ _BAND_DEVIATIONS = NormalDist().inv_cdf(0.95)
 class Model:
     """A damped local trend around a global trend, optionally with non-negative regressors."""
 
-    model_number: int
+    number: int
     trend: str
     uses_dau: bool = False
     uses_flag: bool = False
@@ -45,60 +59,49 @@ MODELS = (
 
 
 def models_numbered(*numbers: int) -> list[Model]:
-    return [model for model in MODELS if model.model_number in numbers]
-
-
-def trend_axis(trend: Column, day: Column) -> Column:
-    """What the global trend is a straight line in: the day's number, or its logarithm."""
-    return F.when(trend == LOGLINEAR, F.log1p(day)).otherwise(day.cast("double"))
+    return [model for model in MODELS if model.number in numbers]
 
 
 def with_models(series: DataFrame, models: Sequence[Model] = MODELS) -> DataFrame:
     """Each series once per model, spread over the cluster for fitting."""
-    specs = [F.struct(*(F.lit(value).alias(name) for name, value in asdict(model).items())) for model in models]
-    copies = series.select("*", F.inline(F.array(*specs)))
+    specs = ", ".join(f"({each.number}, '{each.trend}', {each.uses_dau}, {each.uses_flag})" for each in models)
+    copies = series.selectExpr("*", f"inline(array({specs})) AS (model_number, trend, uses_dau, uses_flag)")
     return spread(copies, *copies.columns)
 
 
-def model_inputs(days: Column) -> list[Column]:
-    """A row's trend axis, DAU and flag over its first `days` days. Regressors outside its model are zero."""
-    numbers = day_numbers(days)
-    return [
-        F.transform(numbers, lambda day: trend_axis(F.col("trend"), day)),
-        F.transform(numbers, _dau_on),
-        F.transform(numbers, _flag_on),
-    ]
+def model_inputs(future_days: int = 0) -> dict[str, Column]:
+    """A row's trend axis and regressors as arrays over its training days and `future_days` more."""
+    days = f"sequence(0, size(activity) - 1 + {future_days})"
+    inputs = {"axis": TREND_AXIS, "dau": _DAU, "flag": _FLAG}
+    return {name: F.expr(f"transform({days}, day -> {value})") for name, value in inputs.items()}
 
 
 def fit_models(series: DataFrame, models: Sequence[Model] = MODELS) -> DataFrame:
     """One row per series and model, with its estimates in the struct `fit`."""
-    fit = fit_column(damped_trend.fit, damped_trend.FIT_SCHEMA, "activity", *model_inputs(F.size("activity")))
-    return with_models(series, models).withColumn("fit", fit)
+    return with_models(series, models).withColumn("fit", _fit("activity", *model_inputs().values()))
 
 
 def coefficients(fitted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Smoothing, trend and regressor coefficients and the squared error of each fit, in original units."""
-    return fitted.select(
+    return fitted.selectExpr(
         *by,
         "model_number",
         *(f"fit.{name}" for name in ("alpha", "gamma", "intercept", "slope")),
-        F.col("fit.weights")[0].alias("dau_weight"),
-        F.col("fit.weights")[1].alias("flag_weight"),
+        "fit.weights[0] AS dau_weight",
+        "fit.weights[1] AS flag_weight",
         "fit.sse",
     )
 
 
 def with_dau_forecast(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Continue `dau` beyond the training days by its own linear forecast, and keep its `dau_variance`."""
-    history = F.slice("dau", 1, F.size("activity"))
-    axis = day_numbers(F.size("activity")).cast("array<double>")
-    projection = _Projection(F.col("dau_fit"), F.lit(LINEAR), F.size("activity"))
-    steps = F.sequence(F.lit(1), F.lit(horizon))
-    future = F.transform(steps, lambda step: projection.global_trend(step) + projection.local_trend(step))
-    return (
-        series.withColumn("dau_fit", fit_column(damped_trend.fit, damped_trend.FIT_SCHEMA, history, axis))
-        .withColumns({"dau": F.concat(history, future), "dau_variance": F.transform(steps, projection.variance)})
-        .drop("dau_fit")
+    history = "slice(dau, 1, size(activity))"
+    future = f"fit.intercept + fit.slope * (size(activity) - 1 + step) + {_LOCAL_TREND}"
+    fitted = series.withColumn("fit", _fit(F.expr(history), F.expr("sequence(0, size(activity) - 1)")))
+    return fitted.selectExpr(
+        "* EXCEPT (dau, fit)",
+        f"concat({history}, transform({_steps(horizon)}, step -> {future})) AS dau",
+        f"transform({_steps(horizon)}, step -> {_VARIANCE}) AS dau_variance",
     )
 
 
@@ -108,75 +111,39 @@ def predict(fitted: DataFrame, horizon: int = HORIZON) -> DataFrame:
     prediction = base + dau_weight * future_dau, where `base` is `global_trend` plus `local_trend` plus
     the flag's effect. A forecast DAU widens the band by its own uncertainty.
     """
-    if horizon < 1:
-        raise ValueError("the horizon must be at least one day")
-    step, dau_weight = F.col("step"), F.col("fit.weights")[0]
-    day = F.size("activity") - 1 + step
-    projection = _Projection(F.col("fit"), F.col("trend"), F.size("activity"))
-    dau_variance = F.element_at("dau_variance", step) if "dau_variance" in fitted.columns else F.lit(0.0)
-    margin = _BAND_DEVIATIONS * F.sqrt(projection.variance(step) + dau_weight**2 * dau_variance)
-    parts = {
-        "event_date": F.date_add("train_start", day),
-        "global_trend": projection.global_trend(step),
-        "local_trend": projection.local_trend(step),
-        "future_dau": _dau_on(day),
-        "dau_weight": dau_weight,
-    }
+    dau_variance = "dau_variance[step - 1]" if "dau_variance" in fitted.columns else "0"
     return (
-        fitted.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .withColumns(parts)
-        .withColumn("base", F.col("global_trend") + F.col("local_trend") + F.col("fit.weights")[1] * _flag_on(day))
-        .withColumn("prediction", F.col("base") + dau_weight * F.col("future_dau"))
-        .withColumns({"lower": F.col("prediction") - margin, "upper": F.col("prediction") + margin})
+        fitted.selectExpr("*", f"explode({_steps(horizon)}) AS step")
+        .selectExpr("*", "size(activity) - 1 + step AS day", "fit.weights[0] AS dau_weight")
+        .selectExpr(
+            "*",
+            "date_add(train_start, day) AS event_date",
+            f"fit.intercept + fit.slope * {TREND_AXIS} AS global_trend",
+            f"{_LOCAL_TREND} AS local_trend",
+            f"{_DAU} AS future_dau",
+            f"{_BAND_DEVIATIONS}D * sqrt({_VARIANCE} + pow(dau_weight, 2) * {dau_variance}) AS margin",
+        )
+        .selectExpr("*", f"global_trend + local_trend + fit.weights[1] * {_FLAG} AS base")
+        .selectExpr("*", "base + dau_weight * future_dau AS prediction")
+        .selectExpr("*", "prediction - margin AS lower", "prediction + margin AS upper")
     )
 
 
-def history_and_forecasts(series: DataFrame, forecasts: DataFrame, models: Sequence[Model], by: Sequence[str]) -> DataFrame:
-    """Chart data: for each model, the `actual` training days followed by its predictions."""
-    history = (
-        series.withColumn("model_number", F.explode(F.lit([model.model_number for model in models])))
-        .select(*by, "model_number", "train_start", F.posexplode("activity").alias("day", "actual"))
-        .select(*by, "model_number", F.date_add("train_start", "day").alias("event_date"), F.col("actual").cast("long"))
+def history_and_forecasts(fitted: DataFrame, by: Sequence[str] = (), horizon: int = HORIZON) -> DataFrame:
+    """Chart data: for each fit, the `actual` training days and then its predictions. Reads `fitted` twice."""
+    keys = [*by, "model_number"]
+    history = fitted.selectExpr("*", "posexplode(activity) AS (day, actual)").selectExpr(
+        *keys, "date_add(train_start, day) AS event_date", "bigint(actual) AS actual"
     )
-    future = forecasts.select(*by, "model_number", "event_date", "prediction", "lower", "upper")
+    future = predict(fitted, horizon).select(*keys, "event_date", "prediction", "lower", "upper")
     return history.unionByName(future, allowMissingColumns=True)
 
 
-def _dau_on(day: Column) -> Column:
-    return F.when(F.col("uses_dau"), F.get("dau", day)).otherwise(0.0)
-
-
-def _flag_on(day: Column) -> Column:
-    """Days beyond the known flags are ordinary days."""
-    return F.coalesce(F.when(F.col("uses_flag"), F.get("flag", day)), F.lit(0.0))
-
-
-def _damped_steps(step: Column) -> Column:
-    """DAMPING + DAMPING² + ... over `step` terms."""
-    return DAMPING * (1 - F.pow(F.lit(DAMPING), step)) / (1 - DAMPING)
+def _fit(*series: Column | str) -> Column:
+    return fit_column(damped_trend.fit, damped_trend.FIT_SCHEMA, *series)
 
 
-@dataclass(frozen=True)
-class _Projection:
-    """What a fit says about the day that lies `step` days after its last training day."""
-
-    fit: Column
-    trend: Column
-    training_days: Column
-
-    def global_trend(self, step: Column) -> Column:
-        return self.fit["intercept"] + self.fit["slope"] * trend_axis(self.trend, self.training_days - 1 + step)
-
-    def local_trend(self, step: Column) -> Column:
-        return self.fit["level"] + self.fit["drift"] * _damped_steps(step)
-
-    def variance(self, step: Column) -> Column:
-        """The day's own error plus what the errors of the days before it carry forward."""
-        estimated = 2 + F.size(F.filter(self.fit["weights"], lambda weight: weight > 0))
-        daily = self.fit["sse"] / F.greatest(self.training_days - estimated, F.lit(1))
-
-        def add_error(total: Column, age: Column) -> Column:
-            carried = self.fit["alpha"] * (1 + self.fit["gamma"] * _damped_steps(age))
-            return total + F.when(age == 0, 1.0).otherwise(carried**2)
-
-        return daily * F.aggregate(day_numbers(step), F.lit(0.0), add_error)
+def _steps(horizon: int) -> str:
+    if horizon < 1:
+        raise ValueError("the horizon must be at least one day")
+    return f"sequence(1, {horizon})"

@@ -9,13 +9,13 @@ structural time-series models", 2015, with maximum likelihood and Student interv
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.execution import spread
 from feedscope.functions.dates import Period
 from feedscope.functions.distributions import student_critical_value, student_p_value
-from feedscope.functions.metrics import first_match, percent_change
+from feedscope.functions.metrics import percent_change
 from feedscope.models import local_level
 from feedscope.models.batches import fit_column
 from feedscope.operators.features import pack_days
@@ -24,7 +24,11 @@ from feedscope.operators.reshape import join_periods
 TRAINING_DAYS = 7
 AFTERMATH_DAYS = 14
 
-_PHASES = ("before", "during", "after")
+_PHASES = {
+    "before": "event_date < campaign_start",
+    "during": "event_date BETWEEN campaign_start AND campaign_end",
+    "after": "event_date > campaign_end",
+}
 
 
 @dataclass(frozen=True)
@@ -36,25 +40,30 @@ class Counterfactual:
 
     def __post_init__(self) -> None:
         if self.training_days < 2 or not 0 < self.coverage < 1:
-            raise ValueError("a counterfactual needs two or more training days and a coverage between 0 and 1")
+            raise ValueError("a counterfactual needs two or more training days and a coverage within (0, 1)")
 
-    def margin(self, variance: Column) -> Column:
-        """Half the width of an interval. Student's t allows for variances estimated from so few days."""
-        return student_critical_value(self.coverage, self.training_days - 1) * F.sqrt(variance)
+    @property
+    def dof(self) -> int:
+        return self.training_days - 1
+
+    @property
+    def deviations(self) -> float:
+        """An interval's half-width in standard errors, allowing for variances from so few days."""
+        return student_critical_value(self.coverage, self.dof)
 
 
 def describe_levels(daily: DataFrame, column: str, period: Period, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the mean of a daily column and its fitted local level model. Missing days count as 0."""
     fitted = spread(pack_days(daily, [column], period, by), *by).withColumn("fit", _fit_level(column))
-    return fitted.select(*by, _mean(column).alias(f"mean_{column}"), "fit.*").drop("final_variance")
+    return fitted.selectExpr(*by, f"{_mean(column)} AS mean_{column}", "fit.*").drop("final_variance")
 
 
 def campaign_lift(series: DataFrame, campaigns: DataFrame, metrics: Sequence[str], days: int = 7) -> DataFrame:
-    """Without any model: each metric's mean in the `days` before, during and the `days` after each campaign."""
+    """Without any model: each metric's mean during each campaign and in the `days` before and after it."""
     means = (
         _campaign_days(series, campaigns, days, days)
         .groupBy("campaign_id", "metric")
-        .agg(*(F.avg(_in_phase(phase, F.col("value"))).alias(f"mean_{phase}") for phase in _PHASES))
+        .agg(*(F.expr(f"avg(if({when}, value, NULL)) AS mean_{phase}") for phase, when in _PHASES.items()))
     )
     every_metric = campaigns.select("campaign_id", F.explode(F.lit(list(metrics))).alias("metric"))
     return every_metric.join(means, ["campaign_id", "metric"], "left").withColumns(
@@ -73,95 +82,94 @@ def fit_counterfactuals(
     It holds the values `before`, `during` and `after` the campaign as arrays, and the `fit` to `before`.
     """
     keys = ["campaign_id", *by, "metric"]
-    dated_value = F.struct("event_date", "value")
-    complete = (
-        _campaign_days(series.where(F.col("value").isNotNull()), campaigns, model.training_days, days_after)
+    phases = [
+        F.expr(f"sort_array(collect_list(if({when}, struct(event_date, value), NULL))).value AS {phase}")
+        for phase, when in _PHASES.items()
+    ]
+    days = _campaign_days(series, campaigns, model.training_days, days_after)
+    return (
+        spread(days, *keys)
         .groupBy(*keys, "campaign_start")
-        .agg(
-            *(F.sort_array(F.collect_list(_in_phase(phase, dated_value)))["value"].alias(phase) for phase in _PHASES),
-            (F.count("*") == F.max(F.datediff("end_date", "start_date")) + 1).alias("complete"),
-        )
+        .agg(*phases, F.expr("count(value) = max(datediff(end_date, start_date)) + 1 AS complete"))
         .where("complete")
-        .drop("complete")
+        .select(*keys, "campaign_start", *_PHASES, _fit_level("before").alias("fit"))
     )
-    return spread(complete, *keys).withColumn("fit", _fit_level("before"))
 
 
 def daily_effects(fitted: DataFrame, model: Counterfactual, by: Sequence[str] = ()) -> DataFrame:
     """Per campaign day: `actual`, `predicted` within its band, `effect` and `cumulative_effect`."""
-    keys = ["campaign_id", *by, "metric"]
-    predicted, day = F.col("fit.final_level"), F.col("day")
-    margin = model.margin(_variance_of_mean(skipped=day, days=F.lit(1)))
-    return (
-        fitted.select(*keys, "campaign_start", "fit", F.posexplode("during").alias("day", "actual"))
-        .select(
-            *keys,
-            F.date_add("campaign_start", day).alias("event_date"),
-            "actual",
-            predicted.alias("predicted"),
-            (predicted - margin).alias("lower"),
-            (predicted + margin).alias("upper"),
-            (F.col("actual") - predicted).alias("effect"),
-        )
-        .withColumn("cumulative_effect", F.sum("effect").over(Window.partitionBy(*keys).orderBy("event_date")))
-    )
-
-
-def mean_effects(fitted: DataFrame, model: Counterfactual, by: Sequence[str] = ()) -> DataFrame:
-    """The campaign's effect on an average one of its `days`, with its interval and one-sided tail probability."""
-    days, effect, variance = F.col("days"), F.col("effect"), F.col("variance")
-    margin = model.margin(variance)
-    tails = student_p_value(F.try_divide(effect, F.sqrt(variance)), F.lit(model.training_days - 1))
-    return fitted.withColumns(
-        {
-            "days": F.size("during"),
-            "predicted": F.col("fit.final_level"),
-            "effect": _mean("during") - F.col("fit.final_level"),
-            "variance": _variance_of_mean(skipped=F.lit(0), days=F.size("during")),
-        }
-    ).select(
+    margin = f"{model.deviations}D * {_standard_error(skipped='day', days='1')}"
+    days = fitted.selectExpr("*", "fit.final_level AS predicted", "posexplode(during) AS (day, actual)")
+    return days.selectExpr(
         "campaign_id",
         *by,
         "metric",
-        days,
-        _mean("during").alias("actual"),
+        "date_add(campaign_start, day) AS event_date",
+        "actual",
         "predicted",
-        effect,
-        (effect * days).alias("cumulative_effect"),
-        F.try_divide(effect, "predicted").alias("relative_effect"),
-        (effect - margin).alias("lower"),
-        (effect + margin).alias("upper"),
-        (F.coalesce(tails, (effect == 0).cast("double")) / 2).alias("tail_probability"),
-        (F.abs(effect) > margin).alias("significant"),
+        f"predicted - {margin} AS lower",
+        f"predicted + {margin} AS upper",
+        "actual - predicted AS effect",
+        "aggregate(slice(during, 1, day + 1), 0D, (total, x) -> total + (x - predicted)) AS cumulative_effect",
+    )
+
+
+def mean_effects(fitted: DataFrame, model: Counterfactual, by: Sequence[str] = ()) -> DataFrame:
+    """The effect on an average one of the campaign's `days`, with its interval and one-sided tail."""
+    margin = f"{model.deviations}D * standard_error"
+    estimates = (
+        fitted.selectExpr(
+            "campaign_id",
+            *by,
+            "metric",
+            "size(during) AS days",
+            f"{_mean('during')} AS actual",
+            "fit.final_level AS predicted",
+            f"{_mean('during')} - fit.final_level AS effect",
+            f"{_standard_error(skipped='0', days='size(during)')} AS standard_error",
+        )
+        .selectExpr("*", "try_divide(effect, standard_error) AS t", f"double({model.dof}) AS dof")
+        .withColumn("p_value", student_p_value("t", "dof"))
+    )
+    return estimates.selectExpr(
+        "* EXCEPT (standard_error, t, dof, p_value)",
+        "effect * days AS cumulative_effect",
+        "try_divide(effect, predicted) AS relative_effect",
+        f"effect - {margin} AS lower",
+        f"effect + {margin} AS upper",
+        # After constant training days there is no t, and any change at all is certain.
+        "coalesce(p_value, double(effect = 0)) / 2 AS tail_probability",
+        f"abs(effect) > {margin} AS significant",
     )
 
 
 def total_effects(effects: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`mean_effects` scaled to the sum over the campaign's days."""
-    days = F.col("days")
-    return effects.select(
+    return effects.selectExpr(
         "campaign_id",
         *by,
         "metric",
-        *((F.col(name) * days).alias(f"{name}_total") for name in ("actual", "predicted", "effect")),
+        "actual * days AS actual_total",
+        "predicted * days AS predicted_total",
+        "effect * days AS effect_total",
         "relative_effect",
-        *((F.col(name) * days).alias(name) for name in ("lower", "upper")),
+        "lower * days AS lower",
+        "upper * days AS upper",
         "significant",
     )
 
 
 def effect_sentence(model: Counterfactual) -> Column:
     """A row of `mean_effects` in words."""
-    effect, relative = F.col("effect"), F.col("relative_effect")
     return F.format_string(
         "During the campaign %s %s by %.4f a day%s against the expected %.4f. "
         f"The effect is %s ({100 * model.coverage:g}%% interval %.4f to %.4f).",
         "metric",
-        first_match({"increased": effect > 0, "decreased": effect < 0}, "changed"),
-        F.abs(effect),
-        F.when(relative.isNull(), "").otherwise(F.format_string(" (%+.1f%%)", 100 * relative)),
+        F.expr("CASE WHEN effect > 0 THEN 'increased' WHEN effect < 0 THEN 'decreased' ELSE 'changed' END"),
+        F.abs("effect"),
+        F.expr("if(relative_effect IS NULL, '', printf(' (%+.1f%%)', 100 * relative_effect))"),
         "predicted",
-        first_match({"significant": F.col("significant")}, "not significant"),
+        F.expr("if(significant, 'significant', 'not significant')"),
         "lower",
         "upper",
     )
@@ -169,21 +177,22 @@ def effect_sentence(model: Counterfactual) -> Column:
 
 def persistence(fitted: DataFrame, model: Counterfactual, by: Sequence[str] = ()) -> DataFrame:
     """Mean effects during and after the campaign, and a `verdict`: 'none', 'temporary' or 'lasting'."""
-    predicted, during, after = F.col("fit.final_level"), F.col("effect_during"), F.col("effect_after")
-    lasts = (F.abs(after) > F.col("margin_after")) & (F.signum(after) == F.signum(during))
-    verdict = first_match({"none": F.abs(during) <= F.col("margin_during"), "lasting": lasts}, "temporary")
-    return fitted.select(
+    verdict = """
+        CASE WHEN abs(effect_during) <= margin_during THEN 'none'
+             WHEN abs(effect_after) > margin_after AND sign(effect_after) = sign(effect_during) THEN 'lasting'
+             ELSE 'temporary' END"""
+    return fitted.selectExpr(
         "campaign_id",
         *by,
         "metric",
-        _mean("during").alias("actual_during"),
-        _mean("after").alias("actual_after"),
-        predicted.alias("predicted"),
-        (_mean("during") - predicted).alias("effect_during"),
-        (_mean("after") - predicted).alias("effect_after"),
-        model.margin(_variance_of_mean(skipped=F.lit(0), days=F.size("during"))).alias("margin_during"),
-        model.margin(_variance_of_mean(skipped=F.size("during"), days=F.size("after"))).alias("margin_after"),
-    ).withColumn("verdict", verdict)
+        f"{_mean('during')} AS actual_during",
+        f"{_mean('after')} AS actual_after",
+        "fit.final_level AS predicted",
+        f"{_mean('during')} - fit.final_level AS effect_during",
+        f"{_mean('after')} - fit.final_level AS effect_after",
+        f"{model.deviations}D * {_standard_error(skipped='0', days='size(during)')} AS margin_during",
+        f"{model.deviations}D * {_standard_error(skipped='size(during)', days='size(after)')} AS margin_after",
+    ).withColumn("verdict", F.expr(verdict))
 
 
 def _fit_level(values: str) -> Column:
@@ -191,34 +200,26 @@ def _fit_level(values: str) -> Column:
 
 
 def _campaign_days(series: DataFrame, campaigns: DataFrame, days_before: int, days_after: int) -> DataFrame:
-    windows = campaigns.select(
+    windows = campaigns.selectExpr(
         "campaign_id",
-        F.col("start_date").alias("campaign_start"),
-        F.col("end_date").alias("campaign_end"),
-        F.date_sub("start_date", days_before).alias("start_date"),
-        F.date_add("end_date", days_after).alias("end_date"),
+        "start_date AS campaign_start",
+        "end_date AS campaign_end",
+        f"date_sub(start_date, {days_before}) AS start_date",
+        f"least(date_add(end_date, {days_after}), DATE '9999-12-31') AS end_date",
     )
-    day = F.col("event_date")
-    phase = first_match({"before": day < F.col("campaign_start"), "after": day > F.col("campaign_end")}, "during")
-    return join_periods(series, windows).withColumn("phase", phase)
-
-
-def _in_phase(phase: str, value: Column) -> Column:
-    return F.when(F.col("phase") == phase, value)
+    return join_periods(series, windows)
 
 
-def _mean(values: str) -> Column:
-    """Summed as distances from the first value, so that equal values give exactly that value."""
-    first = F.get(values, 0)
-    distances = F.aggregate(values, F.lit(0.0), lambda total, value: total + (value - first))
-    return first + F.try_divide(distances, F.size(values))
+def _mean(array: str) -> str:
+    """SQL for an array's mean, summed as distances from its first value so that equal values stay exact."""
+    first = f"get({array}, 0)"
+    return f"({first} + try_divide(aggregate({array}, 0D, (total, x) -> total + (x - {first})), size({array})))"
 
 
-def _variance_of_mean(skipped: Column, days: Column) -> Column:
-    """Error variance of the forecast mean of `days` days that begin `skipped` days after training.
+def _standard_error(skipped: str, days: str) -> str:
+    """SQL for the error of the forecast mean of `days` days that begin `skipped` days after training.
 
     The days share the error of the level and of all its earlier steps, so only the noise averages out.
     """
-    steps = skipped + F.try_divide((days + 1.0) * (2.0 * days + 1), 6 * days)
-    noise = F.try_divide("fit.noise_variance", days)
-    return F.col("fit.final_variance") + F.col("fit.level_variance") * steps + noise
+    steps = f"{skipped} + try_divide(({days} + 1D) * (2 * {days} + 1), 6 * {days})"
+    return f"sqrt(fit.final_variance + fit.level_variance * ({steps}) + try_divide(fit.noise_variance, {days}))"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedscope.execution import materialize
 from feedscope.functions.dates import Period, bucket_start
-from feedscope.functions.metrics import count_likes, count_views, ctr, percent_change, sums
+from feedscope.functions.metrics import count_likes, count_rows, count_views, ctr, percent_change, sums
 from feedscope.operators.reshape import by_dimension, by_metric
 from feedscope.sources.schemas import ATTRIBUTES
 
@@ -38,7 +38,7 @@ def feed_kpis(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def messenger_kpis(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per day: `dau` (senders only), `messages_sent` and `avg_messages` per sender."""
     daily = messages.groupBy("event_date", *by).agg(
-        F.count_distinct("user_id").alias("dau"), F.count("*").alias("messages_sent")
+        F.count_distinct("user_id").alias("dau"), count_rows("messages_sent")
     )
     return daily.withColumn("avg_messages", F.col("messages_sent") / F.col("dau"))
 
@@ -83,18 +83,29 @@ def period_overlay(feed: DataFrame, run_date: date, days: int = 7) -> DataFrame:
 
 
 def kpis_by_grain(feed: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
-    """Feed audience and engagement per day, week, month, quarter or year, from one scan."""
-    user_days = feed.groupBy("event_date", "user_id").agg(
-        count_views(), count_likes(), F.count("*").alias("events")
+    """Feed audience and engagement per 'day', 'week', 'month', 'quarter' or 'year', from one scan.
+
+    A user is counted on their first day in each period. That makes audiences add up over days, so the
+    longer grains are summed from the daily rows and shuffle no users of their own.
+    """
+    if not set(grains) <= {*GRAINS, "quarter", "year"}:
+        raise ValueError(f"unknown grain among {grains}")
+    starts = {grain: "event_date" if grain == "day" else f"trunc(event_date, '{grain}')" for grain in grains}
+    arrivals = [
+        F.expr(f"count_if(last_visit IS NULL OR last_visit < {start}) AS {grain}") for grain, start in starts.items()
+    ]
+    days = (
+        feed.groupBy("user_id", "event_date")
+        .agg(count_views(), count_likes(), count_rows("events"))
+        .withColumn("last_visit", F.lag("event_date").over(Window.partitionBy("user_id").orderBy("event_date")))
+        .groupBy("event_date")
+        .agg(*arrivals, *sums("views", "likes", "events"))
     )
-    starts = {
-        grain: F.col("event_date") if grain == "day" else F.trunc("event_date", grain) for grain in grains
-    }
+    periods = ", ".join(f"'{grain}', {start}, {grain}" for grain, start in starts.items())
     return (
-        user_days.withColumns(starts)
-        .unpivot(["user_id", "views", "likes", "events"], list(grains), "grain", "period_start")
+        days.selectExpr("*", f"stack({len(starts)}, {periods}) AS (grain, period_start, active_users)")
         .groupBy("grain", "period_start")
-        .agg(F.count_distinct("user_id").alias("active_users"), *sums("views", "likes", "events"))
+        .agg(*sums("active_users", "views", "likes", "events"))
         .withColumns({"ctr": ctr(), "events_per_user": F.col("events") / F.col("active_users")})
         .drop("events")
     )
@@ -110,13 +121,13 @@ def bucket_visits(feed: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
 
 def intraday_kpis(feed: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Per time bucket: `active_users`, `views`, `likes`, `ctr` and `users_so_far`, the audience since midnight."""
-    first_visit = F.min("bucket_start").over(Window.partitionBy("event_date", "user_id"))
+    first_visit = F.min("bucket_start").over(Window.partitionBy("user_id", "event_date"))
     since_midnight = Window.partitionBy("event_date").orderBy("bucket_start")
     return (
         bucket_visits(feed, minutes)
         .withColumn("arrivals", (F.col("bucket_start") == first_visit).cast("int"))
         .groupBy("event_date", "bucket_start")
-        .agg(F.count("*").alias("active_users"), *sums("views", "likes", "arrivals"))
+        .agg(count_rows("active_users"), *sums("views", "likes", "arrivals"))
         .withColumns({"ctr": ctr(), "users_so_far": F.sum("arrivals").over(since_midnight)})
         .drop("event_date", "arrivals")
     )
@@ -127,7 +138,7 @@ def audience_breakdown(events: DataFrame, dimensions: Sequence[str] = ATTRIBUTES
 
     A user whose attribute changed counts under each of its values.
     """
-    variants = events.groupBy("user_id", *dimensions).agg(F.count("*").alias("events"))
+    variants = events.groupBy("user_id", *dimensions).agg(count_rows("events"))
     segments = materialize(
         by_dimension(variants.withColumn("everyone", F.lit("")), [*dimensions, "everyone"])
         .groupBy("dimension", "dimension_value")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.models.gibbs import PARAMETERS, sample
@@ -18,6 +18,8 @@ from feedscope.operators.forecast import HORIZON, MODELS, Model, model_inputs, w
 # Chains advance together in one array until their steps add up to this many.
 _STEPS_IN_MEMORY = 320_000
 
+_POINTS = {"lower": 0.05, "median": 0.5, "upper": 0.95}
+
 
 @dataclass(frozen=True)
 class Chains:
@@ -42,10 +44,10 @@ def posterior_draws(
     the same position belong together. The series' `dau` must reach over the horizon.
     """
     keys = [*by, "model_number", "chain", "train_end"]
-    inputs = dict(zip(("axis", "dau", "flag"), model_inputs(F.size("activity") + horizon)))
+    inputs = model_inputs(horizon)
     runs = (
-        with_models(series.withColumn("chain", F.explode(F.sequence(F.lit(1), F.lit(chains.count)))), models)
-        .withColumns({"train_end": F.date_add("train_start", F.size("activity") - 1), **inputs})
+        with_models(series.selectExpr("*", f"explode(sequence(1, {chains.count})) AS chain"), models)
+        .withColumns({"train_end": F.expr("date_add(train_start, size(activity) - 1)"), **inputs})
         .select(*keys, "activity", *inputs, F.xxhash64(F.lit(chains.seed), *keys).alias("seed"))
     )
     warmup, draws, columns = chains.warmup // chains.count, chains.draws // chains.count, ["activity", *inputs]
@@ -56,7 +58,7 @@ def posterior_draws(
             values, *regressors = (np.array(rows[name].to_pylist()) for name in columns)
             traces = sample(values, np.stack(regressors, axis=1), rows["seed"].to_pylist(), warmup, draws)
             chain, position = np.indices(traces.shape[:2], dtype=np.int32).reshape(2, -1)
-            kept = pa.array(list(traces.reshape(-1, draws).astype(np.float32)))
+            kept = pa.array(list(traces.reshape(-1, draws)))
             yield rows.select(keys).take(chain).append_column("position", position).append_column("draws", kept)
 
     schema = f"{runs.select(keys).schema.toDDL()}, position int, draws array<float>"
@@ -78,21 +80,17 @@ def posterior_summary(traces: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     and Rubin, "Inference from iterative simulation using multiple sequences", 1992.
     """
     keys = [*by, "model_number", "quantity", "event_date"]
-    chains = traces.selectExpr(
-        "*",
-        "size(draws) AS length",
-        "aggregate(draws, 0D, (total, x) -> total + x) / length AS chain_mean",
-    ).withColumn("chain_variance", F.expr("aggregate(draws, 0D, (total, x) -> total + pow(x - chain_mean, 2)) / (length - 1)"))
-    pooled = chains.groupBy(*keys).agg(
-        F.avg("chain_mean").alias("mean"),
-        F.expr("sqrt(1 - 1 / max(length) + try_divide(var_samp(chain_mean), avg(chain_variance))) AS r_hat"),
-        F.sort_array(F.flatten(F.collect_list("draws"))).alias("sorted"),
-    )
-    points = {"lower": 0.05, "median": 0.5, "upper": 0.95}
-    return pooled.select(
-        *keys, F.size("sorted").alias("draws"), "mean", *(_point(q).alias(name) for name, q in points.items()), "r_hat"
+    squares = "aggregate(draws, 0D, (total, x) -> total + (x - chain_mean) * (x - chain_mean))"
+    pooled = (
+        traces.selectExpr("*", "aggregate(draws, 0D, (total, x) -> total + x) / size(draws) AS chain_mean")
+        .selectExpr("*", f"{squares} / (size(draws) - 1) AS chain_variance")
+        .groupBy(*keys)
+        .agg(
+            F.expr("avg(chain_mean) AS mean"),
+            F.expr("1 - 1 / max(size(draws)) + try_divide(var_samp(chain_mean), avg(chain_variance)) AS spread"),
+            # An array that is known to hold no nulls is sorted as primitives, several times faster.
+            F.expr("sort_array(array_compact(flatten(collect_list(draws)))) AS sorted"),
+        )
     )
-
-
-def _point(q: float) -> Column:
-    return F.get("sorted", (F.size("sorted") * q).cast("int")).cast("double")
+    points = [f"double(sorted[int({q} * size(sorted))]) AS {name}" for name, q in _POINTS.items()]
+    return pooled.selectExpr(*keys, "size(sorted) AS draws", "mean", *points, "sqrt(spread) AS r_hat")

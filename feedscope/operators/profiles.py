@@ -9,16 +9,14 @@ from feedscope.sources.schemas import ATTRIBUTES
 # Among a user's events at the same instant, the greatest values win, in this order; nulls are lowest.
 TIE_ORDER = ("os", "gender", "age", "country", "city", "source", "exp_group")
 
+PROFILE_FIELDS = [f"profile.{name}" for name in ATTRIBUTES]
+
 
 def latest_profile() -> Column:
     """Aggregate: the `time` and attributes of the group's latest row as the struct `profile`."""
     return F.max(F.struct("time", *TIE_ORDER)).alias("profile")
 
 
-def profile_attributes() -> list[Column]:
-    return [F.col("profile")[name].alias(name) for name in ATTRIBUTES]
-
-
 def user_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Each user's attributes from their latest own event in either log, with `first_seen` and `last_seen`."""
     # The maximum of a struct needs a sort, so a hash aggregate first leaves one row per attribute variant.
@@ -30,5 +28,5 @@ def user_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return (
         variants.groupBy("user_id")
         .agg(latest_profile(), F.min("first_seen").alias("first_seen"))
-        .select("user_id", *profile_attributes(), "first_seen", F.col("profile.time").alias("last_seen"))
+        .selectExpr("user_id", *PROFILE_FIELDS, "first_seen", "profile.time AS last_seen")
     )

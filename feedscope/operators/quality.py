@@ -1,12 +1,9 @@
 """Checks of the event logs and of the stored slice table."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.metrics import ADS, LIKE, ORGANIC, VIEW, sum_where, sums
+from feedscope.functions.metrics import ADS, LIKE, ORGANIC, VIEW, count_rows, sums
 from feedscope.operators.slices import DIMENSIONS
 from feedscope.sources.schemas import ATTRIBUTES, EVENTS, FEED, MEASURES, MESSAGES, SLICE_KEY
 
@@ -16,33 +13,14 @@ LOAD_HOUR = 23
 
 def missed_nightly_load() -> Column:
     """Whether a log row was stored too late for its day's nightly load."""
-    midnight = F.col("event_date").cast("timestamp_ntz")
-    return F.col("loaded_at") >= F.timestamp_add("HOUR", F.lit(24 + LOAD_HOUR), midnight)
+    return F.expr(f"loaded_at >= cast(event_date AS timestamp_ntz) + INTERVAL {24 + LOAD_HOUR} HOURS")
 
 
 def log_findings(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Per log and day, the rows that are repeated, late, incomplete or carry codes the metrics ignore."""
-    stray_action = F.col("action").isNull() | ~F.col("action").isin(VIEW, LIKE)
+    stray_action = f"action IS NULL OR action NOT IN ('{VIEW}', '{LIKE}')"
     return _findings(feed, FEED, "post_id", stray_action).unionByName(
-        _findings(messages, MESSAGES, "receiver_id", stray_action=F.lit(False))
-    )
-
-
-def _findings(log: DataFrame, name: str, target: str, stray_action: Column) -> DataFrame:
-    faults = {
-        "missing_target": F.col(target).isNull(),
-        "stray_action": stray_action,
-        "stray_source": ~F.col("source").isin(ADS, ORGANIC),
-        "missing_attribute": reduce(operator.or_, (F.col(attribute).isNull() for attribute in ATTRIBUTES)),
-    }
-    distinct_events = log.groupBy("event_date", *EVENTS[name].names).agg(
-        F.count("*").alias("total_rows"), F.count_if(missed_nightly_load()).alias("late_rows")
-    )
-    return distinct_events.groupBy(F.lit(name).alias("log_name"), "event_date").agg(
-        *sums("total_rows"),
-        F.sum(F.col("total_rows") - 1).alias("repeated_rows"),
-        *sums("late_rows"),
-        *(sum_where(condition, "total_rows").alias(fault) for fault, condition in faults.items()),
+        _findings(messages, MESSAGES, "receiver_id", stray_action="false")
     )
 
 
@@ -52,30 +30,53 @@ def audit_slices(slices: DataFrame) -> DataFrame:
     Each dimension splits the same users, so a sound day has every dimension, each slice once, and the
     same totals in all dimensions.
     """
-    copies = F.col("stored_rows")
-    differs = reduce(operator.or_, (F.min(measure) != F.max(measure) for measure in MEASURES))
+    copies_differ = F.expr(" OR ".join(f"min({measure}) != max({measure})" for measure in MEASURES))
     counts = ["stored_rows", "repeated_keys", "conflicting_keys"]
     stored_days = (
         slices.groupBy(*SLICE_KEY)
-        .agg(F.count("*").alias("stored_rows"), differs.alias("conflicting"), *sums(*MEASURES))
+        .agg(count_rows("copies"), copies_differ.alias("conflicting"), *sums(*MEASURES))
         .groupBy("event_date", "dimension")
         .agg(
-            *sums("stored_rows"),
-            F.count_if(copies > 1).alias("repeated_keys"),
-            F.count_if("conflicting").alias("conflicting_keys"),
+            F.expr("sum(copies) AS stored_rows"),
+            F.expr("count_if(copies > 1) AS repeated_keys"),
+            F.expr("count_if(conflicting) AS conflicting_keys"),
             F.struct(*sums(*MEASURES)).alias("totals"),
         )
         .groupBy("event_date")
-        .agg(
-            *sums(*counts),
-            F.count("*").alias("dimensions"),
-            (F.min("totals") == F.max("totals")).alias("totals_agree"),
-        )
+        .agg(*sums(*counts), count_rows("dimensions"), F.expr("min(totals) = max(totals) AS totals_agree"))
     )
-    calendar = slices.select(F.explode(F.sequence(F.min("event_date"), F.max("event_date"))).alias("event_date"))
-    sound = (F.col("dimensions") == len(DIMENSIONS)) & (F.col("repeated_keys") == 0) & F.col("totals_agree")
+    calendar = slices.selectExpr("explode(sequence(min(event_date), max(event_date))) AS event_date")
+    sound = F.expr(f"dimensions = {len(DIMENSIONS)} AND repeated_keys = 0 AND totals_agree")
     return (
         calendar.join(stored_days, "event_date", "left")
         .fillna(0, [*counts, "dimensions"])
         .withColumn("needs_reload", ~sound)
     )
+
+
+def _findings(log: DataFrame, name: str, target: str, stray_action: str) -> DataFrame:
+    """Finding repeats shuffles the whole log, so each row is first cut down to a few numbers.
+
+    The faults become bits of one integer. User, target and time stay as they are, and the other columns
+    become a 64-bit hash, which only has to tell apart the rows that agree in those three.
+    """
+    faults = {
+        "missing_target": f"{target} IS NULL",
+        "stray_action": stray_action,
+        "stray_source": f"source NOT IN ('{ADS}', '{ORGANIC}')",
+        "missing_attribute": " OR ".join(f"{attribute} IS NULL" for attribute in ATTRIBUTES),
+    }
+    fault_bits = F.expr(" + ".join(f"if({fault}, {1 << bit}, 0)" for bit, fault in enumerate(faults.values())))
+    identity = ["user_id", target, "time"]
+    details = [column for column in EVENTS[name].names if column not in identity]
+    # xxhash64 skips nulls, so it is also told which columns they are in.
+    fingerprint = F.xxhash64(*details, *map(F.isnull, details))
+    events = log.groupBy(*identity, fingerprint.alias("details"), fault_bits.alias("faults")).agg(
+        count_rows("copies"), F.count_if(missed_nightly_load()).alias("late_copies")
+    )
+    return events.groupBy(F.lit(name).alias("log_name"), F.to_date("time").alias("event_date")).agg(
+        F.expr("sum(copies) AS total_rows"),
+        F.expr("sum(copies - 1) AS repeated_rows"),
+        F.expr("sum(late_copies) AS late_rows"),
+        *(F.expr(f"sum(copies * getbit(faults, {bit})) AS {fault}") for bit, fault in enumerate(faults)),
+    )

@@ -2,42 +2,46 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.dates import on_days
-from feedscope.functions.metrics import count_likes, count_views, percent_change, rounded_ratio, sum_where
-from feedscope.operators.services import (
-    FEED_SERVICE,
-    MESSENGER_SERVICE,
-    app_events,
-    count_rows_of,
-    count_uses,
-    uses_feed,
-    uses_messenger,
-)
+from feedscope.functions.metrics import count_likes, count_views, percent_change, rounded_ratio
+from feedscope.operators.services import app_events, count_rows_per_log, count_uses
 
 NOT_AVAILABLE = "n/a"
 
 FEED_REPORT = "Feed report for %s\n- DAU: %d\n- Views: %d\n- Likes: %d\n- CTR: %s"
 
-# The app report's metrics in reading order, each with its caption and number format.
-APP_REPORT_LINES = {
-    "feed_only_users": ("Feed-only users", "%.0f"),
-    "messenger_only_users": ("Messenger-only users", "%.0f"),
-    "feed_dau": ("Feed DAU", "%.0f"),
-    "ctr": ("CTR", "%.2f"),
-    "messenger_dau": ("Messenger DAU", "%.0f"),
-    "messages": ("Messages", "%.0f"),
-    "messages_per_user": ("Messages per user", "%.2f"),
-}
+
+class _Metric(NamedTuple):
+    name: str
+    caption: str
+    decimals: int
+    aggregate: str
+
+
+# The app report in reading order. Each aggregate runs over user-days and counts those where {day} holds.
+_APP_METRICS = (
+    _Metric("feed_only_users", "Feed-only users", 0, "count_if({day} AND feed_events > 0 AND messages = 0)"),
+    _Metric(
+        "messenger_only_users", "Messenger-only users", 0, "count_if({day} AND messages > 0 AND feed_events = 0)"
+    ),
+    _Metric("feed_dau", "Feed DAU", 0, "count_if({day} AND feed_rows > 0)"),
+    _Metric("ctr", "CTR", 2, "try_divide(sum(if({day}, likes, 0)), sum(if({day}, views, 0)))"),
+    _Metric("messenger_dau", "Messenger DAU", 0, "count_if({day} AND message_rows > 0)"),
+    _Metric("messages", "Messages", 0, "coalesce(sum(if({day}, message_rows, 0)), 0)"),
+    _Metric("messages_per_user", "Messages per user", 2, "avg(if({day}, nullif(message_rows, 0), NULL))"),
+)
 
 
 def feed_report_text() -> Column:
     """The feed report for a row of `feed_kpis`."""
+    day = F.col("event_date").cast("string")
     shown_ctr = F.coalesce(rounded_ratio("likes", "views").cast("string"), F.lit(NOT_AVAILABLE))
-    return F.format_string(FEED_REPORT, F.col("event_date").cast("string"), "dau", "views", "likes", shown_ctr)
+    return F.format_string(FEED_REPORT, day, "dau", "views", "likes", shown_ctr)
 
 
 def app_report(
@@ -45,64 +49,38 @@ def app_report(
 ) -> DataFrame:
     """Seven metrics of the whole app on `day` against `lag_days` earlier, each with its `report_line`.
 
-    Only those two days are scanned. Without `by`, all seven rows come back even from empty logs.
+    Without `by`, all seven rows come back even from empty logs.
     """
-    earlier = day - timedelta(lag_days)
     user_days = (
         app_events(feed, messages)
-        .where(on_days([earlier, day]))
-        .groupBy(*by, "event_date", "user_id")
-        .agg(
-            count_rows_of(FEED_SERVICE).alias("feed_rows"),
-            count_rows_of(MESSENGER_SERVICE).alias("message_rows"),
-            count_views(),
-            count_likes(),
-            *count_uses(),
-        )
+        .where(on_days([day - timedelta(lag_days), day]))
+        .groupBy(*by, "user_id", (F.col("event_date") == day).alias("reported"))
+        .agg(*count_rows_per_log(), *count_uses(), count_views(), count_likes())
     )
-    now, before = _app_metrics(day), _app_metrics(earlier)
-    lines = [
-        F.struct(
-            F.lit(metric).alias("metric"),
-            now[metric].cast("double").alias("value"),
-            before[metric].cast("double").alias("week_ago"),
-            F.concat(F.lit(f"{caption}: "), _shown(number_format, now[metric].cast("double"))).alias("figure"),
-        )
-        for metric, (caption, number_format) in APP_REPORT_LINES.items()
+    figures = [
+        f"""struct(
+            '{metric.name}' AS metric, '{metric.caption}' AS caption, '%.{metric.decimals}f' AS style,
+            double({metric.aggregate.format(day="reported")}) AS value,
+            double({metric.aggregate.format(day="NOT reported")}) AS week_ago)"""
+        for metric in _APP_METRICS
     ]
-    change = _shown("%+.2f%%", F.col("change_pct"))
+    shown_value, shown_change = _shown("value", F.col("style")), _shown("change_pct", F.lit("%+.2f%%"))
     return (
         user_days.groupBy(*by)
-        .agg(F.array(*lines).alias("lines"))
-        .select(*by, F.inline("lines"))
+        .agg(F.array(*map(F.expr, figures)).alias("figures"))
+        .select(*by, F.inline("figures"))
         .withColumn("change_pct", percent_change("value", "week_ago"))
-        .withColumn("report_line", F.format_string("%s (weekly change: %s)", "figure", change))
-        .drop("figure")
+        .withColumn("report_line", F.format_string("%s: %s (change: %s)", "caption", shown_value, shown_change))
+        .drop("caption", "style")
     )
 
 
-def app_report_text(report: DataFrame, day: date, by: Sequence[str] = ()) -> DataFrame:
+def app_report_text(report: DataFrame, title: str, by: Sequence[str] = ()) -> DataFrame:
     """Join the lines of `app_report` under a title, as one `report_text` per group."""
-    position = F.array_position(F.lit(list(APP_REPORT_LINES)), F.col("metric"))
+    position = F.array_position(F.lit([metric.name for metric in _APP_METRICS]), F.col("metric"))
     lines = F.sort_array(F.collect_list(F.struct(position, "report_line")))["report_line"]
-    return report.groupBy(*by).agg(F.concat_ws("\n", F.lit(f"App report for {day}"), lines).alias("report_text"))
-
-
-def _app_metrics(day: date) -> dict[str, Column]:
-    that_day = F.col("event_date") == day
-    senders = F.count_if(that_day & (F.col("message_rows") > 0))
-    sent = sum_where(that_day, "message_rows")
-    return {
-        "feed_only_users": F.count_if(that_day & uses_feed() & ~uses_messenger()),
-        "messenger_only_users": F.count_if(that_day & uses_messenger() & ~uses_feed()),
-        "feed_dau": F.count_if(that_day & (F.col("feed_rows") > 0)),
-        "ctr": F.try_divide(sum_where(that_day, "likes"), sum_where(that_day, "views")),
-        "messenger_dau": senders,
-        "messages": sent,
-        "messages_per_user": F.try_divide(sent, senders),
-    }
-
-
-def _shown(number_format: str, value: Column) -> Column:
-    text = F.format_string(number_format, F.bround(value, 2))
-    return F.when(value.isNull(), NOT_AVAILABLE).otherwise(text)
+    return report.groupBy(*by).agg(F.concat_ws("\n", F.lit(title), lines).alias("report_text"))
+
+
+def _shown(number: str, style: Column) -> Column:
+    return F.when(F.isnull(number), NOT_AVAILABLE).otherwise(F.printf(style, F.bround(number, 2)))

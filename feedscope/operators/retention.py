@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.execution import materialize
-from feedscope.functions.metrics import ADS, sums
+from feedscope.functions.metrics import ADS, count_rows, sums
 from feedscope.operators.reshape import join_periods
 
 
@@ -74,7 +74,7 @@ def _cohort_returns(events: DataFrame, by: Sequence[str]) -> DataFrame:
         .select(F.array_min("days").alias("cohort_date"), "first.*", "days")
         .withColumn("day", F.explode("days"))
         .groupBy("cohort_date", *by, F.datediff("day", "cohort_date").alias("day_offset"))
-        .agg(F.count("*").alias("active_users"))
+        .agg(count_rows("active_users"))
     )
 
 

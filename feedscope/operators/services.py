@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.dates import week_start
-from feedscope.functions.metrics import first_match, sums
+from feedscope.functions.metrics import count_rows, sums
 
 FEED_SERVICE, MESSENGER_SERVICE, WHOLE_APP = "feed", "messenger", "app"
 
+USES_BOTH = "feed_events > 0 AND messages > 0"
+USES_EITHER = "feed_events > 0 OR messages > 0"
+
 
 def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Both logs stacked, tagged by `service`. Grouping this replaces a full outer join of two aggregates."""
@@ -22,26 +25,22 @@ def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def count_rows_of(service: str) -> Column:
-    return F.count_if(F.col("service") == service)
-
-
-def with_whole_app(df: DataFrame) -> DataFrame:
-    """Each row under its own `service` and once more under 'app'."""
-    return df.withColumn("service", F.explode(F.array("service", F.lit(WHOLE_APP))))
+def count_rows_per_log() -> list[Column]:
+    """Aggregates over `app_events`: all rows of each log, as `feed_rows` and `message_rows`."""
+    return [
+        F.expr(f"count_if(service = '{FEED_SERVICE}') AS feed_rows"),
+        F.expr(f"count_if(service = '{MESSENGER_SERVICE}') AS message_rows"),
+    ]
 
 
 def count_uses() -> list[Column]:
     """Aggregates over `app_events`: the uses of each service, as `feed_events` and `messages`."""
-    return [F.count("action").alias("feed_events"), F.count("receiver_id").alias("messages")]
-
-
-def uses_feed() -> Column:
-    return F.col("feed_events") > 0
+    return [F.expr("count(action) AS feed_events"), F.expr("count(receiver_id) AS messages")]
 
 
-def uses_messenger() -> Column:
-    return F.col("messages") > 0
+def with_whole_app(df: DataFrame) -> DataFrame:
+    """Each row under its own `service` and once more under 'app'."""
+    return df.withColumn("service", F.explode(F.array("service", F.lit(WHOLE_APP))))
 
 
 def user_day_activity(feed: DataFrame, messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -51,23 +50,23 @@ def user_day_activity(feed: DataFrame, messages: DataFrame, by: Sequence[str] =
 
 def service_overlap(activity: DataFrame) -> DataFrame:
     """Users and their activity per day and `segment`: 'both', 'feed_only' or 'messenger_only'."""
-    segment = first_match({"feed_only": ~uses_messenger(), "messenger_only": ~uses_feed()}, "both")
+    segment = "CASE WHEN messages = 0 THEN 'feed_only' WHEN feed_events = 0 THEN 'messenger_only' ELSE 'both' END"
     return (
-        activity.where(uses_feed() | uses_messenger())
-        .groupBy("event_date", segment.alias("segment"))
-        .agg(F.count("*").alias("users"), *sums("feed_events", "messages"))
+        activity.where(USES_EITHER)
+        .groupBy("event_date", F.expr(segment).alias("segment"))
+        .agg(count_rows("users"), *sums("feed_events", "messages"))
     )
 
 
 def everyday_users_activity(activity: DataFrame) -> DataFrame:
     """Daily activity of the users who use both services on all seven days of that week."""
     return (
-        activity.where(uses_feed() & uses_messenger())
+        activity.where(USES_BOTH)
         .withColumn("week_start", week_start())
         .withColumn("days", F.count("*").over(Window.partitionBy("user_id", "week_start")))
-        .where(F.col("days") == 7)
+        .where("days = 7")
         .groupBy("event_date", "week_start")
-        .agg(F.count("*").alias("users"), *sums("feed_events", "messages"))
+        .agg(count_rows("users"), *sums("feed_events", "messages"))
     )
 
 
@@ -76,37 +75,36 @@ def single_service_users(activity: DataFrame) -> DataFrame:
 
     A user can have days of either kind; `in_both_counts` says how many do.
     """
-    feed_only, messenger_only = F.col("feed_only"), F.col("messenger_only")
-    user_months = (
-        activity.where(uses_feed() | uses_messenger())
-        .groupBy(F.trunc("event_date", "month").alias("month"), "user_id")
-        .agg(F.bool_or(~uses_messenger()).alias("feed_only"), F.bool_or(~uses_feed()).alias("messenger_only"))
-    )
-    users = user_months.groupBy("user_id").agg(
-        F.bool_or(feed_only).alias("feed_only"), F.bool_or(messenger_only).alias("messenger_only")
-    )
+    any_day = [F.bool_or(kind).alias(kind) for kind in ("feed_only", "messenger_only")]
     counts = [
-        F.count_if(feed_only).alias("feed_only_users"),
-        F.count_if(messenger_only).alias("messenger_only_users"),
-        F.count_if(feed_only & messenger_only).alias("in_both_counts"),
+        F.expr("count_if(feed_only) AS feed_only_users"),
+        F.expr("count_if(messenger_only) AS messenger_only_users"),
+        F.expr("count_if(feed_only AND messenger_only) AS in_both_counts"),
     ]
-    monthly = user_months.groupBy(F.date_format("month", "yyyy-MM").alias("period")).agg(*counts)
-    return monthly.union(users.agg(F.lit("all").alias("period"), *counts))
+    user_months = (
+        activity.where(USES_EITHER)
+        .selectExpr("*", "messages = 0 AS feed_only", "feed_events = 0 AS messenger_only")
+        .groupBy("user_id", F.trunc("event_date", "month").alias("month"))
+        .agg(*any_day)
+    )
+    monthly = user_months.groupBy("month").agg(*counts).withColumn("period", F.date_format("month", "yyyy-MM"))
+    overall = user_months.groupBy("user_id").agg(*any_day).agg(F.lit("all").alias("period"), *counts)
+    return overall.unionByName(monthly.drop("month"))
 
 
 def feed_only_users(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """The users of the feed who never use the messenger, with how much and when they were active."""
     readers = (
-        feed.where(F.col("action").isNotNull())
+        feed.where("action IS NOT NULL")
         .groupBy("user_id", "event_date")
-        .agg(F.count("*").alias("feed_events"))
+        .agg(count_rows("feed_events"))
         .groupBy("user_id")
         .agg(
             *sums("feed_events"),
-            F.count("*").alias("active_days"),
+            count_rows("active_days"),
             F.min("event_date").alias("first_date"),
             F.max("event_date").alias("last_date"),
         )
     )
-    senders = messages.where(F.col("receiver_id").isNotNull()).select("user_id").distinct()
+    senders = messages.where("receiver_id IS NOT NULL").select("user_id").distinct()
     return readers.join(senders, "user_id", "left_anti")

@@ -63,55 +63,46 @@ def estimated_weekly_audience(
     instead, from their own fourteen days of events. The columns of `by` must hold no nulls.
     """
     keys = [*by, "week_start"]
-    counts = ["new_users", "retained_users", "gone_users"]
     estimates = materialize(_compare_sketches(events, by, precision))
     estimates = estimates.where(F.col("week_start") < estimates.agg(F.max("week_start")).scalar())
-    larger_audience = F.col("retained_users") + F.greatest("new_users", "gone_users")
-    kept_hashes = F.least(*counts) * 2**precision / larger_audience
-    trusted = ~F.col("sampled") | (kept_hashes >= trusted_hashes)
-    recounted = _count_exactly(events, estimates.where(~trusted).select(*keys), by)
-    merged = estimates.where(trusted).select(*keys, *counts).unionByName(recounted)
+    kept_hashes = f"least(new_users, retained_users, gone_users) * {2**precision} / larger_audience"
+    trusted = F.expr(f"larger_audience < {2**precision} OR {kept_hashes} >= {trusted_hashes}")
+    recounted = _count_exactly(events, estimates.where(~trusted).select(keys), by)
+    merged = estimates.where(trusted).drop("larger_audience").unionByName(recounted)
     return merged.withColumn("gone_users", -F.col("gone_users"))
 
 
 def _compare_sketches(events: DataFrame, by: Sequence[str], precision: int) -> DataFrame:
-    weekly = events.groupBy(*by, week_start().alias("week")).agg(
-        F.theta_sketch_agg("user_id", precision).alias("sketch")
-    )
-    pairs = (
-        weekly.withColumn("age", F.explode(F.array(F.lit(0), F.lit(7))))
-        .groupBy(*by, F.date_add("week", "age").alias("week_start"))
+    return (
+        events.groupBy(*by, week_start().alias("week"))
+        .agg(F.theta_sketch_agg("user_id", precision).alias("sketch"))
+        .selectExpr("*", "explode(array(week, date_add(week, 7))) AS week_start")
+        .groupBy(*by, "week_start")
         .agg(
-            F.theta_union_agg(F.when(F.col("age") == 0, F.col("sketch")), precision).alias("now"),
-            F.theta_union_agg(F.when(F.col("age") == 7, F.col("sketch")), precision).alias("before"),
+            F.expr(f"theta_union_agg(if(week = week_start, sketch, NULL), {precision}) AS now"),
+            F.expr(f"theta_union_agg(if(week < week_start, sketch, NULL), {precision}) AS before"),
+        )
+        .selectExpr(
+            *by,
+            "week_start",
+            "theta_sketch_estimate(theta_difference(now, before)) AS new_users",
+            "theta_sketch_estimate(theta_intersection(now, before)) AS retained_users",
+            "theta_sketch_estimate(theta_difference(before, now)) AS gone_users",
+            "greatest(theta_sketch_estimate(now), theta_sketch_estimate(before)) AS larger_audience",
         )
-    )
-    size = F.theta_sketch_estimate
-    return pairs.select(
-        *by,
-        "week_start",
-        size(F.theta_difference("now", "before")).alias("new_users"),
-        size(F.theta_intersection("now", "before")).alias("retained_users"),
-        size(F.theta_difference("before", "now")).alias("gone_users"),
-        # A sketch takes eight bytes per hash, and only a full one has dropped any.
-        (F.greatest(F.length("now"), F.length("before")) >= 8 * 2**precision).alias("sampled"),
     )
 
 
 def _count_exactly(events: DataFrame, weeks: DataFrame, by: Sequence[str]) -> DataFrame:
-    fortnights = weeks.withColumns(
-        {"start_date": F.date_sub("week_start", 7), "end_date": F.date_add("week_start", 6)}
-    )
-    in_week = F.col("event_date") >= F.col("week_start")
-    now, before = F.col("now"), F.col("before")
+    fortnights = weeks.selectExpr("*", "week_start - 7 AS start_date", "week_start + 6 AS end_date")
     return (
         join_periods(events, fortnights, on=by)
         .groupBy(*by, "week_start", "user_id")
-        .agg(F.bool_or(in_week).alias("now"), F.bool_or(~in_week).alias("before"))
+        .agg(F.expr("any(event_date >= week_start) AS now"), F.expr("any(event_date < week_start) AS before"))
         .groupBy(*by, "week_start")
         .agg(
-            F.count_if(~before).alias("new_users"),
-            F.count_if(now & before).alias("retained_users"),
-            F.count_if(~now).alias("gone_users"),
+            F.expr("count_if(NOT before) AS new_users"),
+            F.expr("count_if(now AND before) AS retained_users"),
+            F.expr("count_if(NOT now) AS gone_users"),
         )
     )

@@ -12,36 +12,56 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedscope.functions.metrics import LIKE, VIEW, first_match, sums
+from feedscope.functions.metrics import LIKE, VIEW, count_rows, sums
 from feedscope.operators.reshape import by_dimension
-from feedscope.operators.services import FEED_SERVICE, app_events
 from feedscope.sources.schemas import MEASURES, SLICE_KEY
 
 # Also the order in which ties between a user's simultaneous events are broken.
 DIMENSIONS = ("os", "gender", "age")
 
+# The user comes first because Spark's sorts compare a prefix of the first key before anything else.
+_USER_DAY = ("user_id", "event_date")
 _FEED_COUNTS = ("feed_rows", "views", "likes")
 _MESSAGE_COUNTS = ("messages_sent", "users_sent", "messages_received", "users_received")
+_DELIVERED = "receiver_id IS NOT NULL"
+
+
+def daily_slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """The rows of the slice table, which covers the users of both services, for all days of the logs."""
+    return slices_of(event_tallies(feed, messages))
+
+
+def slices_of(tallies: DataFrame) -> DataFrame:
+    """The rows of the slice table from tallies, merged or not."""
+    return dimension_slices(users_of_both_services(user_days(merge_tallies(tallies))))
+
+
+def user_day_measures(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Attributes and the six measures per day for every user of either service."""
+    return users_of_any_service(user_days(merge_tallies(event_tallies(feed, messages))))
+
+
+def user_message_counts(messages: DataFrame) -> DataFrame:
+    """Per day and user: messages sent and received, and the distinct people at their other end."""
+    contacts = messages.where(_DELIVERED).groupBy(*_USER_DAY, "receiver_id").agg(count_rows("messages"))
+    return _credit_both_ends(contacts).groupBy("event_date", "user_id").agg(*sums(*_MESSAGE_COUNTS))
 
 
 def event_tallies(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """One unmerged tally per event and kind. Messages without a receiver are ignored. Works on streams."""
-    delivered = _delivered(messages)
-    presence = app_events(feed, delivered).select(
-        "event_date",
-        "user_id",
-        *DIMENSIONS,
-        "time",
-        (F.col("service") == FEED_SERVICE).cast("long").alias("feed_rows"),
-        (F.col("action") == VIEW).cast("long").alias("views"),
-        (F.col("action") == LIKE).cast("long").alias("likes"),
+    delivered, presence = messages.where(_DELIVERED), [*_USER_DAY, *DIMENSIONS, "time"]
+    reading = feed.selectExpr(
+        *presence, "1L AS feed_rows", f"bigint(action = '{VIEW}') AS views", f"bigint(action = '{LIKE}') AS likes"
     )
-    contacts = delivered.select("event_date", "user_id", "receiver_id", F.lit(1).cast("long").alias("messages"))
-    return presence.unionByName(contacts, allowMissingColumns=True)
+    sending = delivered.select(presence)
+    contacts = delivered.selectExpr(*_USER_DAY, "receiver_id", "1L AS messages")
+    presences = reading.unionByName(sending, allowMissingColumns=True)
+    return presences.unionByName(contacts, allowMissingColumns=True)
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("event_date", "user_id", "receiver_id", *DIMENSIONS).agg(
+    """One tally per user, day and set of attributes, and one per sender, day and receiver."""
+    return tallies.groupBy(*_USER_DAY, "receiver_id", *DIMENSIONS).agg(
         F.max("time").alias("time"), *sums(*_FEED_COUNTS, "messages")
     )
 
@@ -51,20 +71,18 @@ def user_days(tallies: DataFrame) -> DataFrame:
 
     `profile` holds the attributes of the user's latest own event that day; it is null for mere receivers.
     """
-    is_contact = F.col("receiver_id").isNotNull()
-    presence = tallies.withColumn("profile", F.when(~is_contact, F.struct("time", *DIMENSIONS)))
+    profile = F.when(F.isnull("receiver_id"), F.struct("time", *DIMENSIONS))
     return (
-        _credit_both_ends(presence)
-        .groupBy("event_date", "user_id")
-        .agg(F.max("profile").alias("profile"), *sums(*_FEED_COUNTS, *_MESSAGE_COUNTS))
-        .fillna(0, [*_FEED_COUNTS, *_MESSAGE_COUNTS])
+        _credit_both_ends(tallies)
+        .groupBy(*_USER_DAY)
+        .agg(F.max(profile).alias("profile"), *sums(*_FEED_COUNTS, *_MESSAGE_COUNTS))
+        .fillna(0, _FEED_COUNTS)
     )
 
 
 def users_of_both_services(days: DataFrame) -> DataFrame:
     """The user-days with a feed row and a sent or received message, described as on that day."""
-    exchanged_messages = F.col("messages_sent") + F.col("messages_received") > 0
-    return _described(days.where((F.col("feed_rows") > 0) & exchanged_messages))
+    return _described(days.where("feed_rows > 0 AND messages_sent + messages_received > 0"))
 
 
 def users_of_any_service(days: DataFrame) -> DataFrame:
@@ -81,61 +99,30 @@ def dimension_slices(described: DataFrame, dimensions: Sequence[str] = DIMENSION
     return by_dimension(described, dimensions).groupBy(*SLICE_KEY).agg(*sums(*MEASURES))
 
 
-def slices_of(tallies: DataFrame) -> DataFrame:
-    """The rows of the slice table, which covers the users of both services, from merged or unmerged tallies."""
-    return dimension_slices(users_of_both_services(user_days(merge_tallies(tallies))))
-
-
-def daily_slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """The rows of the slice table for all days of the two logs."""
-    return slices_of(event_tallies(feed, messages))
-
-
-def user_day_measures(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Attributes and the six measures per day for every user of either service."""
-    return users_of_any_service(user_days(merge_tallies(event_tallies(feed, messages))))
-
-
-def user_message_counts(messages: DataFrame) -> DataFrame:
-    """Per day and user: messages sent and received, and the distinct people at their other end."""
-    contacts = (
-        _delivered(messages).groupBy("event_date", "user_id", "receiver_id").agg(F.count("*").alias("messages"))
-    )
-    totals = _credit_both_ends(contacts).groupBy("event_date", "user_id").agg(*sums(*_MESSAGE_COUNTS))
-    return totals.fillna(0, list(_MESSAGE_COUNTS))
-
-
 def slice_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The 'insert', 'update' and 'delete' rows that turn `stored` into `fresh`, with the fresh measures."""
     before = stored.select(*SLICE_KEY, F.struct(*MEASURES).alias("before"))
     after = fresh.select(*SLICE_KEY, F.struct(*MEASURES).alias("after"))
-    change = first_match({"insert": F.col("before").isNull(), "delete": F.col("after").isNull()}, "update")
+    change = "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END"
     return (
         before.join(after, list(SLICE_KEY), "full")
-        .where(~F.col("before").eqNullSafe(F.col("after")))
-        .select(*SLICE_KEY, change.alias("change"), "after.*")
+        .where("before IS DISTINCT FROM after")
+        .selectExpr(*SLICE_KEY, f"{change} AS change", "after.*")
     )
 
 
-def _delivered(messages: DataFrame) -> DataFrame:
-    return messages.where(F.col("receiver_id").isNotNull())
-
-
 def _credit_both_ends(tallies: DataFrame) -> DataFrame:
     """Turn each contact into a row for its sender and one for its receiver. Other rows pass once."""
-    is_contact, received = F.col("receiver_id").isNotNull(), F.col("received")
-    ends = F.when(is_contact, F.array(F.lit(False), F.lit(True)))
-    return tallies.withColumn("received", F.explode_outer(ends)).withColumns(
-        {
-            "user_id": F.when(received, F.col("receiver_id")).otherwise(F.col("user_id")),
-            "messages_sent": F.when(~received, F.col("messages")),
-            "users_sent": F.when(~received, 1),
-            "messages_received": F.when(received, F.col("messages")),
-            "users_received": F.when(received, 1),
-        }
+    ends = tallies.selectExpr("*", f"explode_outer(if({_DELIVERED}, array(false, true), NULL)) AS received")
+    return ends.selectExpr(
+        "* EXCEPT (user_id)",
+        "if(received, receiver_id, user_id) AS user_id",
+        "if(NOT received, messages, 0) AS messages_sent",
+        "if(NOT received, 1, 0) AS users_sent",
+        "if(received, messages, 0) AS messages_received",
+        "if(received, 1, 0) AS users_received",
     )
 
 
 def _described(days: DataFrame) -> DataFrame:
-    attributes = [F.col("profile")[name].alias(name) for name in DIMENSIONS]
-    return days.select("event_date", "user_id", *attributes, *MEASURES)
+    return days.select("event_date", "user_id", *(f"profile.{name}" for name in DIMENSIONS), *MEASURES)

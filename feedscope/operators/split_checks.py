@@ -11,13 +11,12 @@ from feedscope.operators.units import ARM, EXPERIMENT
 
 def replicate_tests(units: DataFrame, sampling: Sampling) -> DataFrame:
     """One Welch test of CTR per experiment and `replicate`, where both samples have two or more units."""
-    in_control, sample = F.col("is_control"), F.col("sample")
     return welch_from_moments(
         _sample_moments(units, sampling, ARM)
         .groupBy(*EXPERIMENT, "replicate")
         .agg(
-            F.first(F.when(in_control, sample), ignorenulls=True).alias("control"),
-            F.first(F.when(~in_control, sample), ignorenulls=True).alias("treatment"),
+            F.expr("max(if(is_control, sample, NULL)) AS control"),
+            F.expr("max(if(is_control, NULL, sample)) AS treatment"),
         )
         .dropna(subset=["control", "treatment"])
     )
@@ -42,4 +41,4 @@ def false_positive_rate(tests: DataFrame, level: float = SIGNIFICANCE_LEVEL) ->
 
 def _sample_moments(units: DataFrame, sampling: Sampling, arm: list[str]) -> DataFrame:
     samples = subsample(units, sampling, arm).groupBy(*arm, "replicate")
-    return samples.agg(moments(F.col("ctr")).alias("sample")).where(F.col("sample.n") >= 2)
+    return samples.agg(moments("ctr").alias("sample")).where("sample.n >= 2")

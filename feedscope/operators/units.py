@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedscope.execution import lookup_side
 from feedscope.functions.dates import week_start
 from feedscope.functions.hashing import hash_bucket
-from feedscope.functions.metrics import count_likes, count_views, ctr, pooled_ctr, sums
+from feedscope.functions.metrics import count_likes, count_rows, count_views, ctr, pooled_ctr, sums
 from feedscope.operators.kpis import user_feed_counts
 from feedscope.operators.ranking import element_quantile, interpolated_quantile, value_ranks
 from feedscope.operators.reshape import by_dimension, join_periods
@@ -80,7 +80,7 @@ def units_to_date(feed: DataFrame, experiments: DataFrame) -> DataFrame:
 def arm_totals(units: DataFrame) -> DataFrame:
     """Per arm: its size, its pooled CTR and the moments of the `n` user CTRs."""
     return units.groupBy(*ARM).agg(
-        F.count("*").alias("units"),
+        count_rows("units"),
         *sums("likes", "views"),
         pooled_ctr().alias("pooled_ctr"),
         F.count("ctr").alias("n"),
@@ -112,7 +112,7 @@ def weekly_ctr_quantiles(feed: DataFrame, percents: Sequence[int] = (25, 50, 75,
         user_feed_counts(assigned, keys)
         .where(F.col("views") > 0)
         .groupBy(*keys)
-        .agg(F.count("*").alias("n"), *(quantiles[i].alias(f"q{percent}") for i, percent in enumerate(percents)))
+        .agg(count_rows("n"), *(quantiles[i].alias(f"q{percent}") for i, percent in enumerate(percents)))
     )
 
 
@@ -140,7 +140,7 @@ def bucket_ctr(units: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Hash users into buckets, the same in every experiment: `units` and pooled `bucket_ctr` per arm."""
     return (
         units.groupBy(*ARM, hash_bucket("user_id", buckets).alias("bucket"))
-        .agg(F.count("*").alias("units"), pooled_ctr().alias("bucket_ctr"))
+        .agg(count_rows("units"), pooled_ctr().alias("bucket_ctr"))
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedscope.execution import materialize, output_folder
 from feedscope.functions.dates import Period
+from feedscope.functions.metrics import count_rows
 from feedscope.operators import kpis, posts, services, sketches
 from feedscope.operators.reshape import labelled
 from feedscope.sources.readers import latest_date, read_feed, read_logs, read_messages
@@ -87,5 +88,5 @@ def feed_only_users(
 ) -> DataFrame:
     """The users who read the feed and never send a message. Their number goes to `feed_only_user_count`."""
     users = materialize(services.feed_only_users(*read_logs(spark, data_dir, period)))
-    write_table(users.agg(F.count("*").alias("users")), output_folder(spark, output_dir), "feed_only_user_count")
+    write_table(users.agg(count_rows("users")), output_folder(spark, output_dir), "feed_only_user_count")
     return users

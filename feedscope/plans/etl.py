@@ -3,10 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedscope.execution import concurrently, materialize, output_folder
 from feedscope.functions.dates import Period, on_days
-from feedscope.operators import kpis, profiles, quality, slices
+from feedscope.operators import kpis, profiles, quality, services, slices
 from feedscope.plans.defaults import LOAD_RUN_DATE
 from feedscope.sources import catalog
 from feedscope.sources.daily_table import DailyTable, days_in
@@ -48,25 +49,32 @@ def daily_slices_backfill(
 ) -> DataFrame:
     """Recompute the slices of a period, by default of all days, merge them into the slice table and return it.
 
-    A recomputed day replaces its stored rows whole. Days that the table still lacks are then taken over
-    from `slice_history` as they are. Both steps go day by day, so a stopped run is finished by repeating it.
+    The table first takes over the days of `slice_history` that it lacks, as they are. A recomputed day then
+    replaces its stored rows whole. Both steps go day by day, so a stopped run is finished by repeating it.
     """
     table = _slice_table(spark, output_folder(spark, output_dir))
-    table.replace_days(slices.daily_slices(*read_logs(spark, data_dir, period)))
-    table.add_missing_days(read_table(spark, data_dir, "slice_history"))
+    _, recomputed = concurrently(
+        lambda: table.add_missing_days(read_table(spark, data_dir, "slice_history")),
+        lambda: materialize(slices.daily_slices(*read_logs(spark, data_dir, period))),
+    )
+    table.replace_days(recomputed)
     return table.read()
 
 
-def daily_slices_late_repair(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def daily_slices_late_repair(
+    spark: SparkSession, data_dir: str, *, loaded_since: date | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Repair the slices of days whose events arrived after the nightly load, and return what changed.
 
     Days that `daily_slices` lacks are first stored as their nightly load saw them. Only days with late
     rows are recomputed, and only those that differ are rewritten, so a second repair changes nothing.
+    Pass the date of the last repair as `loaded_since` to skip the days that it has dealt with.
     """
     feed, messages = read_logs(spark, data_dir)
     table = _slice_table(spark, output_folder(spark, output_dir))
     late = quality.missed_nightly_load()
-    late_days = days_in(feed.where(late).select("event_date").union(messages.where(late).select("event_date")))
+    unrepaired = late & (F.to_date("loaded_at") >= loaded_since) if loaded_since else late
+    late_days = days_in(services.app_events(feed, messages).where(unrepaired))
     _, repaired = concurrently(
         lambda: table.add_missing_days(slices.daily_slices(feed.where(~late), messages.where(~late))),
         lambda: materialize(slices.daily_slices(feed, messages).where(on_days(late_days))),

@@ -136,9 +136,8 @@ def forecast_grid(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store each segment's history beside the forecasts of all six models as the chart table `forecast_grid`."""
-    series = materialize(_series(spark, data_dir, by, training, anomaly))
-    forecasts = forecast.predict(forecast.fit_models(forecast.with_dau_forecast(series, horizon)), horizon)
-    chart = forecast.history_and_forecasts(series, forecasts, MODELS, by)
+    series = forecast.with_dau_forecast(_series(spark, data_dir, by, training, anomaly), horizon)
+    chart = forecast.history_and_forecasts(materialize(forecast.fit_models(series)), by, horizon)
     return write_table(chart, output_folder(spark, output_dir), "forecast_grid")
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.execution import concurrently, materialize, output_folder
+from feedscope.functions.dates import Period
+from feedscope.functions.metrics import count_rows
 from feedscope.operators import quality
 from feedscope.sources import exports
 from feedscope.sources.daily_table import DailyTable
@@ -37,6 +39,26 @@ def message_export_ingest(spark: SparkSession, data_dir: str, *, output_dir: str
     return parsed.select("line_id", "file_name", "status", "user_id", "receiver_id", "time")
 
 
+def event_logs_by_day(
+    spark: SparkSession, data_dir: str, *, period: Period | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Copy both logs into one folder per event date, and return the rows stored per log and day.
+
+    With the output folder as their data folder, the nightly load, the reports and the experiment jobs read
+    only the days they need instead of the whole history. A day that is copied again is replaced.
+    """
+    folder = output_folder(spark, output_dir)
+
+    def copy(name: str, log: DataFrame) -> DataFrame:
+        table = DailyTable.open(spark, table_path(folder, name), log.schema)
+        table.replace_days(log)
+        return table.read().groupBy(F.lit(name).alias("log_name"), "event_date").agg(count_rows("stored_rows"))
+
+    feed, messages = read_logs(spark, data_dir, period)
+    feed_days, message_days = concurrently(lambda: copy(FEED, feed), lambda: copy(MESSAGES, messages))
+    return feed_days.union(message_days)
+
+
 def event_log_validation(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Check both logs' schemas, and store their repeats, late rows, gaps and stray codes per day."""
     findings = quality.log_findings(*read_logs(spark, data_dir))

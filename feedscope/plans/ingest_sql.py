@@ -38,6 +38,12 @@ SELECT line_id, file_name, status,
 FROM ({JUDGED_LINES})
 WHERE log_name = 'message_actions'"""
 
+EVENT_LOGS_BY_DAY = f"""
+WITH {LOGS}
+SELECT 'feed_actions' AS log_name, event_date, count(*) AS stored_rows FROM feed GROUP BY event_date
+UNION ALL
+SELECT 'message_actions', event_date, count(*) FROM sent GROUP BY event_date"""
+
 
 def _findings(name: str, log: str, target: str, action: str) -> str:
     return f"""

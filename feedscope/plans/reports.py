@@ -60,7 +60,8 @@ def app_daily_report(
 
     def write_report() -> DataFrame:
         lines = materialize(reports.app_report(feed, messages, yesterday, lag_days))
-        write_text(reports.app_report_text(lines, yesterday), folder, "text")
+        title = f"App report for {yesterday}, compared with {yesterday - timedelta(lag_days)}"
+        write_text(reports.app_report_text(lines, title), folder, "text")
         return lines
 
     def write_audience_chart() -> DataFrame:

@@ -34,6 +34,9 @@ class DailyTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str, schema: StructType) -> DailyTable:
         """The table at `path`, created without rows if it is absent."""
+        if files.matching_names(spark, path, "*.parquet"):
+            # Spark would ignore those files as soon as a day's folder appeared beside them.
+            raise ValueError(f"{path} holds a table that is not laid out by day")
         files.make_folder(spark, path)
         return cls(spark, path, schema_of(**{field.name: field.dataType for field in schema}))
 

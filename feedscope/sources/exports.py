@@ -1,18 +1,16 @@
 """Strict parsing of the raw, tab-separated event exports."""
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from feedscope.functions.metrics import first_match
 from feedscope.sources.schemas import BIGINT, DATE, EVENTS, INT, STRING, TABLES, TIME
 from feedscope.sources.tsv import NULL_FIELD
 
-OK, HEADER = "ok", "header"
+_ACCEPTED = "status = 'ok'"
+_REJECTED = "status NOT IN ('ok', 'header')"
 
 # Spark's casts forgive spaces, signs and short forms, so the exact shape of a field is checked first.
 _INTEGER_SHAPE = r"\A-?[0-9]+\z"
@@ -20,38 +18,30 @@ _TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\
 
 
 def parse_lines(lines: DataFrame, logs: Sequence[str] = tuple(EVENTS)) -> DataFrame:
-    """Judge every export line against the schema of its log, in one pass.
+    """Judge every export line against the schema of its log, in one pass. Works on streams.
 
-    Keeps the input's columns and adds the typed event columns of `logs`, which are null unless the
-    line is good, and `status`: the first that applies of 'empty', 'header', 'unknown_log',
-    'field_count', 'missing_key', 'bad_number' and 'bad_time', or else 'ok'.
+    Keeps the input's columns and adds `status`, which is 'ok', 'header' or the line's first fault, and the
+    typed event columns of `logs`, which are null unless the line is good.
     """
     types = {field.name: field.dataType for log in logs for field in EVENTS[log]}
-    typed = (
+    field_count = _per_log({log: len(EVENTS[log]) for log in logs})
+    numbers = [name for name in types if types[name] in (INT, BIGINT)]
+    status = f"""
+        CASE WHEN coalesce(line, '') = '' THEN 'empty'
+             WHEN fields[0] = 'user_id' THEN 'header'
+             WHEN {field_count} IS NULL THEN 'unknown_log'
+             WHEN size(fields) != {field_count} THEN 'field_count'
+             WHEN user_id_text IS NULL OR time_text IS NULL THEN 'missing_key'
+             WHEN {_any_unreadable(numbers)} THEN 'bad_number'
+             WHEN {_any_unreadable(["time"])} THEN 'bad_time'
+             ELSE 'ok' END"""
+    return (
         lines.withColumn("fields", F.split("line", "\t"))
-        .withColumns({f"{name}_text": _field_text(name, logs) for name in types})
-        .withColumns({name: _strict_cast(F.col(f"{name}_text"), types[name]) for name in types})
+        .selectExpr("*", *(f"{_field_text(name, logs)} AS {name}_text" for name in types))
+        .selectExpr("*", *(f"{_strict_cast(name, types[name])} AS {name}" for name in types))
+        .selectExpr("*", f"{status} AS status")
+        .selectExpr(*lines.columns, "status", *(f"if({_ACCEPTED}, {name}, NULL) AS {name}" for name in types))
     )
-    problems = {
-        "empty": F.coalesce(F.col("line"), F.lit("")) == "",
-        HEADER: F.get("fields", 0) == "user_id",
-        "unknown_log": ~F.col("log_name").isin(*logs),
-        "field_count": F.size("fields") != _per_log({log: len(EVENTS[log]) for log in logs}),
-        "missing_key": F.col("user_id_text").isNull() | F.col("time_text").isNull(),
-        "bad_number": _any_unreadable(name for name in types if types[name] in (INT, BIGINT)),
-        "bad_time": _any_unreadable(["time"]),
-    }
-    return typed.withColumn("status", first_match(problems, OK)).select(
-        *lines.columns, "status", *(F.when(is_accepted(), F.col(name)).alias(name) for name in types)
-    )
-
-
-def is_accepted() -> Column:
-    return F.col("status") == OK
-
-
-def is_rejected() -> Column:
-    return ~F.col("status").isin(OK, HEADER)
 
 
 def stored_schema(log: str) -> StructType:
@@ -61,44 +51,45 @@ def stored_schema(log: str) -> StructType:
 
 def accepted_events(parsed: DataFrame, log: str) -> DataFrame:
     """The good lines of one log in its `stored_schema`, marked as loaded in the current minute."""
-    return parsed.where(is_accepted() & (F.col("log_name") == log)).select(
+    return parsed.where(F.expr(_ACCEPTED) & (F.col("log_name") == log)).selectExpr(
         "line_id",
         *EVENTS[log].names,
-        F.date_trunc("minute", F.current_timestamp()).cast(TIME).alias("loaded_at"),
-        F.to_date("time").alias("event_date"),
+        "cast(date_trunc('minute', current_timestamp()) AS timestamp_ntz) AS loaded_at",
+        "to_date(time) AS event_date",
     )
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine, unchanged, each with the `status` that says why."""
-    return parsed.where(is_rejected()).select("line_id", "file_name", "log_name", "status", "line")
+    return parsed.where(_REJECTED).select("line_id", "file_name", "log_name", "status", "line")
 
 
 def file_ledger(parsed: DataFrame) -> DataFrame:
     """Header, accepted and rejected lines per file, which add up to its lines, and its last event time."""
     return parsed.groupBy("log_name", "file_name").agg(
-        F.count_if(F.col("status") == HEADER).alias("headers"),
-        F.count_if(is_accepted()).alias("accepted"),
-        F.count_if(is_rejected()).alias("rejected"),
-        F.max("time").alias("last_time"),
+        F.expr("count_if(status = 'header') AS headers"),
+        F.expr(f"count_if({_ACCEPTED}) AS accepted"),
+        F.expr(f"count_if({_REJECTED}) AS rejected"),
+        F.expr("max(time) AS last_time"),
     )
 
 
-def _per_log(values: dict[str, int]) -> Column:
-    return F.coalesce(*(F.when(F.col("log_name") == log, value) for log, value in values.items()))
+def _per_log(values: dict[str, int]) -> str:
+    branches = " ".join(f"WHEN '{log}' THEN {value}" for log, value in values.items())
+    return f"CASE log_name {branches} END"
 
 
-def _field_text(name: str, logs: Sequence[str]) -> Column:
+def _field_text(name: str, logs: Sequence[str]) -> str:
     position = _per_log({log: EVENTS[log].names.index(name) for log in logs if name in EVENTS[log].names})
-    text = F.get("fields", position)
-    return F.when(text != NULL_FIELD, text)
+    return f"nullif(get(fields, {position}), r'{NULL_FIELD}')"
 
 
-def _strict_cast(text: Column, data_type: DataType) -> Column:
+def _strict_cast(name: str, data_type: DataType) -> str:
     if data_type == STRING:
-        return text
-    return F.when(text.rlike(_TIME_SHAPE if data_type == TIME else _INTEGER_SHAPE), text.try_cast(data_type))
+        return f"{name}_text"
+    shape = _TIME_SHAPE if data_type == TIME else _INTEGER_SHAPE
+    return f"if({name}_text RLIKE r'{shape}', try_cast({name}_text AS {data_type.simpleString()}), NULL)"
 
 
-def _any_unreadable(names: Iterable[str]) -> Column:
-    return reduce(operator.or_, (F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in names))
+def _any_unreadable(names: Iterable[str]) -> str:
+    return " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in names)

@@ -1,8 +1,8 @@
 """Batch and streaming readers of the input tables.
 
 A data folder holds each table as `<name>.parquet`, either one file or a folder of files. Event logs
-come back with an `event_date` column. If a log is partitioned by that column, date filters prune
-partitions; otherwise they reach the Parquet reader as a range of `time`.
+come back with an `event_date` column. Large logs should be partitioned by it, so that date filters skip
+whole folders: Spark cannot skip Parquet row groups by a timestamp without a zone.
 """
 
 from collections.abc import Sequence

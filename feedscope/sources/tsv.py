@@ -15,11 +15,17 @@ NULL_FIELD = r"\N"
 
 # The characters that cannot stand for themselves in a field, and their escapes.
 _ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\0": r"\0"}
+
+# Readers skip lines of nothing but white space, so such a row begins with this escape for no character.
+_NOTHING = r"\&"
+
 _FORMAT = {
     "sep": "\t",
     "header": True,
     "encoding": "UTF-8",
     "quote": "",
+    # The writer would quote a line that starts with the comment character, so it is one that never occurs.
+    "comment": "\0",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -33,6 +39,9 @@ def write_tsv(df: DataFrame, folder: str, name: str) -> str:
     """
     path = f"{folder}/{name}"
     fields = df.select([_encode(field).alias(field.name) for field in df.schema])
+    if all(field.dataType == STRING for field in df.schema):
+        first, blank = df.columns[0], F.concat(*df.columns).rlike(r"\A[\x00-\x20]*\z")
+        fields = fields.withColumn(first, F.concat_ws("", F.when(blank, _NOTHING), first))
     fields.write.mode("overwrite").options(**_FORMAT, extension="tsv").csv(path)
     return path
 
@@ -63,6 +72,6 @@ def _decode(field: StructField) -> Column:
 
 
 def _unescape(text: Column) -> Column:
-    for character, escape in _ESCAPES.items():
+    for character, escape in {**_ESCAPES, "": _NOTHING}.items():
         text = F.replace(text, F.lit(escape), F.lit(character))
     return text

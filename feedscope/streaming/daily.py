@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.execution import concurrently, materialize
-from feedscope.functions.metrics import count_likes, count_views, ctr, sums
+from feedscope.functions.metrics import count_likes, count_rows, count_views, ctr, sums
 from feedscope.operators import kpis, services, slices
 from feedscope.sources.daily_table import DailyTable, days_in
 from feedscope.sources.schemas import SLICE_TABLE
@@ -48,14 +48,14 @@ def both_services(feed: DataFrame, messages: DataFrame, folder: str, interval: s
     def reduce(events: DataFrame) -> DataFrame:
         return events.groupBy(*user_day).agg(
             *services.count_uses(),
-            F.min(F.when(F.col("action").isNotNull(), F.col("time"))).alias("feed_since"),
-            F.min(F.when(F.col("receiver_id").isNotNull(), F.col("time"))).alias("messenger_since"),
+            F.expr("min(if(action IS NULL, NULL, time)) AS feed_since"),
+            F.expr("min(if(receiver_id IS NULL, NULL, time)) AS messenger_since"),
         )
 
     def finish(uses: DataFrame) -> DataFrame:
         both_since = F.greatest(F.min("feed_since"), F.min("messenger_since"))
         totals = uses.groupBy(*user_day).agg(*sums("feed_events", "messages"), both_since.alias("both_since"))
-        return totals.where(services.uses_feed() & services.uses_messenger())
+        return totals.where(services.USES_BOTH)
 
     return _by_day(services.app_events(feed, messages), reduce, finish, folder, "both_services", interval)
 
@@ -69,16 +69,15 @@ def closed_buckets(
     rewrites nothing, but does not count events that arrive after their bucket has closed.
     """
     # Watermarks need an instant. Counting from the epoch gives one without involving the session's zone.
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, "time"))
-    bucket_start = F.timestamp_add("MICROSECOND", F.unix_micros("window.start"), epoch)
+    seconds = "86400L * unix_date(event_date) + 3600 * hour(time) + 60 * minute(time) + second(time)"
+    bucket_start = F.expr("timestampadd(SECOND, unix_seconds(window.start), TIMESTAMP_NTZ '1970-01-01')")
     buckets = (
-        feed.withColumn("instant", instant)
+        feed.withColumn("instant", F.timestamp_seconds(F.expr(seconds)))
         .withWatermark("instant", lateness)
         .groupBy(F.window("instant", f"{minutes} minutes"), "user_id")
         .agg(count_views(), count_likes())
         .groupBy("window")
-        .agg(F.count("*").alias("active_users"), *sums("views", "likes"))
+        .agg(count_rows("active_users"), *sums("views", "likes"))
         .select(bucket_start.alias("bucket_start"), "active_users", "views", "likes", ctr().alias("ctr"))
         .withColumn("event_date", F.to_date("bucket_start"))
     )

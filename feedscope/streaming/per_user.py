@@ -22,14 +22,8 @@ def user_profiles(feed: DataFrame, messages: DataFrame, folder: str, interval: s
     users = (
         services.app_events(feed, messages)
         .groupBy("user_id")
-        .agg(
-            profiles.latest_profile(),
-            services.count_rows_of(services.FEED_SERVICE).alias("feed_rows"),
-            services.count_rows_of(services.MESSENGER_SERVICE).alias("message_rows"),
-        )
-        .select(
-            "user_id", *profiles.profile_attributes(), F.col("profile.time").alias("last_seen"), "feed_rows", "message_rows"
-        )
+        .agg(profiles.latest_profile(), *services.count_rows_per_log())
+        .selectExpr("user_id", *profiles.PROFILE_FIELDS, "profile.time AS last_seen", "feed_rows", "message_rows")
     )
     table = UpsertTable(feed.sparkSession, f"{folder}/live_profiles", users.schema, ["user_id"])
     return LiveTable(start(users, table.upsert, folder, "live_profiles", interval, mode="update"), table.read)
@@ -41,7 +35,7 @@ def weekly_lifecycle(feed: DataFrame, folder: str, interval: str | None = None)
     def summarize(visits: DataFrame) -> DataFrame:
         return audience.by_status(audience.weekly_lifecycle(visits))
 
-    visits = audience.weeks_visited(feed.withColumn("week_start", week_start()))
+    visits = feed.groupBy("user_id").agg(F.sort_array(F.collect_set(week_start())).alias("weeks_visited"))
     return _summary_of(visits, ["user_id"], summarize, folder, "weekly_lifecycle", interval)
 
 

@@ -8,8 +8,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedscope.sources.schemas import TABLES
 
@@ -66,22 +67,39 @@ def land(data_dir: Path, **tables: Iterable[dict] | pa.Table) -> str:
     return str(data_dir)
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with the tables of a data folder as views."""
-    connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    return connection
+def query(data_dir: str, sql: str) -> pa.Table:
+    """The result of DuckDB SQL over the tables of a data folder."""
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            path = Path(data_dir) / f"{name}.parquet"
+            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return pa.table(connection.sql(sql))
 
 
-def records(result: DataFrame | duckdb.DuckDBPyRelation) -> list[dict]:
-    if isinstance(result, DataFrame):
-        return result.toArrow().to_pylist()
-    return [dict(zip(result.columns, row)) for row in result.fetchall()]
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame of the given rows, sent as Arrow so that reading it starts no Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+    return spark.createDataFrame(table, schema)
 
 
-def keyed(result: DataFrame | duckdb.DuckDBPyRelation, *key: str) -> dict:
+def unit_table(spark: SparkSession, experiments: dict[int, Sequence[Sequence[tuple[int, int]]]]) -> DataFrame:
+    """Experiment units from each experiment's control and treatment lists of (likes, views)."""
+    rows = [
+        (experiment_id, group, group == 0, 1_000_000 * group + user, likes, views, likes / views if views else None)
+        for experiment_id, arms in experiments.items()
+        for group, arm in enumerate(arms)
+        for user, (likes, views) in enumerate(arm)
+    ]
+    columns = "experiment_id long, exp_group int, is_control boolean, user_id long, likes long, views long"
+    return frame(spark, rows, f"{columns}, ctr double")
+
+
+def records(result: DataFrame | pa.Table) -> list[dict]:
+    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+
+
+def keyed(result: DataFrame | pa.Table, *key: str) -> dict:
     """The rows by their key, which must be unique. A key of one column is its bare value."""
     rows = records(result)
     by_key = {row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in rows}
@@ -89,8 +107,8 @@ def keyed(result: DataFrame | duckdb.DuckDBPyRelation, *key: str) -> dict:
     return by_key
 
 
-def tuples(df: DataFrame) -> list[tuple]:
-    return [tuple(row.values()) for row in records(df)]
+def tuples(result: DataFrame | pa.Table) -> list[tuple]:
+    return [tuple(row.values()) for row in records(result)]
 
 
 def assert_rows(actual: DataFrame | Sequence[tuple], expected: DataFrame | Sequence[tuple]) -> None:
@@ -104,9 +122,9 @@ def assert_rows(actual: DataFrame | Sequence[tuple], expected: DataFrame | Seque
 
 
 def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
-    expected = connect(data_dir).sql(sql)
-    assert df.columns == expected.columns
-    assert_rows(df, expected.fetchall())
+    expected = query(data_dir, sql)
+    assert df.columns == expected.column_names
+    assert_rows(df, tuples(expected))
 
 
 def _sort_key(row: tuple) -> tuple:
