@@ -25,7 +25,19 @@ from feedscope.plans import (
 )
 from feedscope.session import build_session
 
-JOB_MODULES = (etl, ingest, extracts, dashboards, audience, reports, experiments, split_checks, campaigns, forecasts, streams)
+JOB_MODULES = (
+    etl,
+    ingest,
+    extracts,
+    dashboards,
+    audience,
+    reports,
+    experiments,
+    split_checks,
+    campaigns,
+    forecasts,
+    streams,
+)
 
 _PARSERS = {date: date.fromisoformat, Period: Period.parse}
 

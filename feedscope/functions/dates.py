@@ -42,9 +42,9 @@ class Period:
     def extended(self, days: int) -> Period:
         return Period(self.start, self.end + timedelta(days))
 
-    def contains(self, day: Column | str = "event_date") -> Column:
-        """Whether a date column lies in the period, as a predicate that Spark pushes down to the scan."""
-        return (F.col(day) if isinstance(day, str) else day).between(self.start, self.end)
+    def contains(self, day: str = "event_date") -> Column:
+        """Whether a date column lies in the period."""
+        return within_any([self], day)
 
 
 def week_start(day: Column | str = "event_date") -> Column:
@@ -70,17 +70,10 @@ def within_any(periods: Iterable[Period], day: str = "event_date") -> Column:
             merged[-1] = Period(merged[-1].start, max(merged[-1].end, period.end))
         else:
             merged.append(period)
-    return _either([period.contains(day) for period in merged])
+    ranges = [f"({day} >= DATE '{period.start}' AND {day} <= DATE '{period.end}')" for period in merged]
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def on_days(days: Iterable[date]) -> Column:
     """Whether `event_date` is one of `days`."""
     return within_any(Period(day, day) for day in days)
-
-
-def _either(conditions: list[Column]) -> Column:
-    """A disjunction as a balanced tree, since a chain of hundreds of terms overflows the optimizer's stack."""
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else F.lit(False)
-    middle = len(conditions) // 2
-    return _either(conditions[:middle]) | _either(conditions[middle:])

@@ -1,12 +1,13 @@
 """Who comes, stays, leaves and returns from week to week."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.execution import materialize
-from feedscope.functions.dates import week_start
+from feedscope.functions.dates import Period, week_start
 from feedscope.functions.metrics import sums
 
 STATUSES = ("new", "retained", "returned", "gone")
@@ -71,6 +72,14 @@ def against_previous_week(lifecycle: DataFrame) -> DataFrame:
     return merged.drop("returned_users")
 
 
+def recent_weeks(events: DataFrame, period: Period) -> DataFrame:
+    """`against_previous_week` for the weeks that a period touches, reading just one week more than those."""
+    first_week = period.start - timedelta(period.start.weekday())
+    needed = Period(first_week - timedelta(7), period.end)
+    lifecycle = weekly_lifecycle(weeks_visited(active_weeks(events.where(needed.contains()))))
+    return against_previous_week(lifecycle).where(F.col("week_start") >= first_week)
+
+
 def by_status(lifecycle: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A lifecycle table in long form: `num_users` for each `status` that has any."""
     counts = [F.col(f"{status}_users").alias(status) for status in STATUSES if f"{status}_users" in lifecycle.columns]

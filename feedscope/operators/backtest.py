@@ -18,7 +18,7 @@ ERROR_METRICS = {
     "mae": "avg(error)",
     "mse": "avg(error * error)",
     "mape": "avg(error / nullif(actual, 0))",
-    "smape": "avg(2 * error / if(actual + abs(prediction) < 1e-9, NULL, actual + abs(prediction)))",
+    "smape": "avg(2 * error / nullif(actual + abs(prediction), 0))",
     "wmape": "sum(error) / nullif(sum(actual), 0)",
     "rmsse": "sqrt(avg(error * error) / nullif(max_by(naive_mse, fold), 0))",
 }
@@ -90,7 +90,7 @@ def backtest(
         "train_end",
         "event_date",
         "bigint(held_out[step - 1]) AS actual",
-        "prediction",
+        f"{_without_noise('prediction')} AS prediction",
         "naive_mse",
     )
 
@@ -98,6 +98,7 @@ def backtest(
 def backtest_plain_trends(series: DataFrame, folds: Folds, by: Sequence[str] = ()) -> DataFrame:
     """As `backtest`, for least-squares lines in time and in its logarithm, by `trend`."""
     keys = [*by, "window_type", "trend", "fold", "naive_mse"]
+    line = f"intercept + slope * {TREND_AXIS}"
     return (
         split_folds(series, folds)
         .withColumn("trend", F.explode(F.lit([LINEAR, LOGLINEAR])))
@@ -110,14 +111,19 @@ def backtest_plain_trends(series: DataFrame, folds: Folds, by: Sequence[str] = (
         )
         .selectExpr("*", "posexplode(held_out) AS (position, actual)")
         .selectExpr("*", "training_days + position AS day")
-        .selectExpr(*keys, "actual", f"intercept + slope * {TREND_AXIS} AS prediction")
+        .selectExpr(*keys, "actual", f"{_without_noise(line)} AS prediction")
     )
 
 
 def score(predictions: DataFrame, by: Sequence[str], metrics: Sequence[str] = tuple(ERROR_METRICS)) -> DataFrame:
-    """One `metric_value` per group and `metric_name`, pooling the test days of all folds."""
+    """One `metric_value` per group and `metric_name`, pooling the test days of all folds.
+
+    Errors are summed in a fixed order, so that models which predict alike tie exactly.
+    """
     scores = (
         predictions.selectExpr("*", "abs(actual - prediction) AS error")
+        .repartition(*by)
+        .sortWithinPartitions("error", "actual", "prediction")
         .groupBy(*by)
         .agg(*(F.expr(ERROR_METRICS[metric]).alias(metric) for metric in metrics))
     )
@@ -129,3 +135,8 @@ def mark_best(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     rivals = Window.partitionBy(*by, "metric_name")
     place = F.row_number().over(rivals.orderBy(F.asc_nulls_last("metric_value"), "model_number"))
     return scores.withColumn("is_best", (place == 1) & F.isnotnull("metric_value"))
+
+
+def _without_noise(prediction: str) -> str:
+    """SQL that reads rounding noise as 0, which on an empty day would else be the largest relative error."""
+    return f"if(abs({prediction}) < 1e-9, 0, {prediction})"

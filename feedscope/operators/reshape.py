@@ -25,7 +25,7 @@ def by_dimension(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 def by_metric(df: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """One row of `metric` and `value` for each key and metric column. Null values keep their row."""
-    doubles = df.withColumns({metric: F.col(metric).cast("double") for metric in metrics})
+    doubles = df.selectExpr(*keys, *(f"double({metric}) AS {metric}" for metric in metrics))
     return doubles.unpivot(list(keys), list(metrics), "metric", "value")
 
 
@@ -46,10 +46,10 @@ def join_periods(
         df.where(within_any(copies, day))
         .withColumn("day_block", _block(day))
         .join(lookup_side(blocks, most_rows), ["day_block", *on])
-        .where(F.col(day).between(F.col("start_date"), F.col("end_date")))
+        .where(f"start_date <= {day} AND {day} <= end_date")
         .drop("day_block")
     )
 
 
 def _block(day: str) -> Column:
-    return F.floor(F.unix_date(day) / _BLOCK_DAYS).cast("int")
+    return F.expr(f"int(unix_date({day}) div {_BLOCK_DAYS})")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.execution import materialize
@@ -34,20 +34,12 @@ def daily_audience_sketches(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def trailing_audiences(sketches: DataFrame, spans: Mapping[str, int] = TRAILING_DAYS) -> DataFrame:
     """For each sketched day, the estimated users of the spans of days that end on it."""
-    age = F.col("age")
-    return (
-        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans.values()) - 1))))
-        .groupBy("service", F.date_add("event_date", age).alias("event_date"))
-        .agg(
-            F.min(age).alias("age"),
-            *(
-                F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("sketch")))).alias(name)
-                for name, days in spans.items()
-            ),
-        )
-        .where(age == 0)
-        .drop("age")
-    )
+    days = Window.partitionBy("service").orderBy(F.unix_date("event_date"))
+    audiences = {
+        name: F.hll_sketch_estimate(F.hll_union_agg("sketch").over(days.rangeBetween(1 - length, 0)))
+        for name, length in spans.items()
+    }
+    return sketches.withColumns(audiences).drop("sketch")
 
 
 def estimated_weekly_audience(

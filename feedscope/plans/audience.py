@@ -43,9 +43,7 @@ def weekly_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, retained and gone feed users per week in long form, judged against the previous week only."""
     statuses = audience.by_status(audience.against_previous_week(weekly_lifecycle(spark, data_dir)))
-    return statuses.select(
-        F.col("week_start").alias("this_week"), F.date_sub("week_start", 7).alias("previous_week"), "status", "num_users"
-    )
+    return statuses.selectExpr("week_start AS this_week", "week_start - 7 AS previous_week", "status", "num_users")
 
 
 def weekly_audience_by_service(spark: SparkSession, data_dir: str) -> DataFrame:

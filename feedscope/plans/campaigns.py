@@ -82,6 +82,8 @@ def local_level_fit(
     return impact.describe_levels(daily, "dau", period, by)
 
 
-def _fit(spark: SparkSession, data_dir: str, model: Counterfactual, by: Sequence[str], days_after: int = 0) -> DataFrame:
+def _fit(
+    spark: SparkSession, data_dir: str, model: Counterfactual, by: Sequence[str], days_after: int = 0
+) -> DataFrame:
     series = daily_metric_series(spark, data_dir, by=by)
     return impact.fit_counterfactuals(series, read_campaigns(spark, data_dir), model, by, days_after)

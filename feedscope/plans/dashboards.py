@@ -11,6 +11,7 @@ from feedscope.functions.dates import Period
 from feedscope.functions.metrics import count_rows
 from feedscope.operators import kpis, posts, services, sketches
 from feedscope.operators.reshape import labelled
+from feedscope.sources.daily_table import DailyTable
 from feedscope.sources.readers import latest_date, read_feed, read_logs, read_messages
 from feedscope.sources.schemas import ATTRIBUTES
 from feedscope.sources.writers import write_table
@@ -29,7 +30,7 @@ def intraday_dashboard(
 ) -> DataFrame:
     """Feed users, views, likes and CTR per quarter hour of a day, by default the latest in the log."""
     feed = read_feed(spark, data_dir)
-    return kpis.intraday_kpis(feed.where(F.col("event_date") == (day or latest_date(feed))), minutes)
+    return kpis.intraday_kpis(feed.where(F.col("event_date") == (day or latest_date(feed, data_dir))), minutes)
 
 
 def audience_breakdown(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
@@ -56,10 +57,17 @@ def top_posts(spark: SparkSession, data_dir: str, *, places: int = 1000, period:
     return posts.top_posts(read_feed(spark, data_dir, period), places)
 
 
-def active_users_approx(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Daily, trailing-week and trailing-month audiences per service, estimated from stored daily sketches."""
-    daily = sketches.daily_audience_sketches(*read_logs(spark, data_dir))
-    return sketches.trailing_audiences(write_table(daily, output_folder(spark, output_dir), "audience_sketches"))
+def active_users_approx(
+    spark: SparkSession, data_dir: str, *, period: Period | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Daily, trailing-week and trailing-month audiences per service, estimated from stored daily sketches.
+
+    Only the days of `period` are sketched anew into `audience_sketches`, so a daily run reads one day of events.
+    """
+    daily = sketches.daily_audience_sketches(*read_logs(spark, data_dir, period))
+    stored = DailyTable.open(spark, f"{output_folder(spark, output_dir)}/audience_sketches", daily.schema)
+    stored.replace_days(daily)
+    return sketches.trailing_audiences(stored.read())
 
 
 def user_day_activity(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:

@@ -46,6 +46,13 @@ def ctr_mid_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.mid_ranks(materialize(_units(spark, data_dir).select(*_UNIT_COLUMNS, "ctr")), "ctr", EXPERIMENT)
 
 
+def welch_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch's test of mean user CTR for every experiment."""
+    plan = read_experiments(spark, data_dir)
+    tests = significance.welch_test(units.experiment_units(read_feed(spark, data_dir), plan), "ctr", EXPERIMENT)
+    return scorecard.for_each(plan.select(EXPERIMENT), tests)
+
+
 def mann_whitney_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Mann-Whitney test of user CTR for every experiment."""
     plan = read_experiments(spark, data_dir)
@@ -67,7 +74,7 @@ def welch_test_by_segment(
 def experiment_daily_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's test of user CTR as it stood on each day of each experiment, uncorrected for repeated looks."""
     feed = read_feed(spark, data_dir)
-    today = F.lit(latest_date(feed)).cast("date")
+    today = F.lit(latest_date(feed, data_dir)).cast("date")
     started = read_experiments(spark, data_dir).where(F.col("start_date") <= today)
     so_far = started.withColumn("end_date", F.least("end_date", today))
     days = so_far.select(*EXPERIMENT, F.explode(F.sequence("start_date", "end_date")).alias("event_date"))
@@ -133,7 +140,8 @@ def bootstrap_difference(
 ) -> DataFrame:
     """A 95% bootstrap interval for treatment's pooled CTR minus control's."""
     table = materialize(_units(spark, data_dir, AB))
-    return scorecard.bootstrap_difference(table, resampling.poisson_bootstrap(table, replicates, seed))
+    draws = resampling.poisson_bootstrap(table, replicates, seed)
+    return scorecard.bootstrap_difference(table, draws).drop("share_better")
 
 
 def experiment_scorecard(

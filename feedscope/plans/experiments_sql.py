@@ -151,6 +151,10 @@ CTR_MID_RANKS = f"""
 WITH {UNITS}
 SELECT experiment_id, exp_group, user_id, ctr, mid_rank, tie_size FROM {_ranked("units", "ctr")}"""
 
+WELCH_TEST = f"""
+WITH {UNITS}
+SELECT * FROM {welch("experiments LEFT JOIN units USING (experiment_id)", "ctr", "experiment_id")}"""
+
 MANN_WHITNEY_TEST = f"WITH {UNITS} SELECT * FROM {mann_whitney('units', 'ctr')}"
 
 WELCH_TEST_BY_SEGMENT = f"""

@@ -91,7 +91,8 @@ def trend_forecast_by_city(
 ) -> DataFrame:
     """Forecast every city's activity from its trend alone, linear and log-linear."""
     fitted = forecast.fit_models(_series(spark, data_dir, ["city"], training), models_numbered(1, 2))
-    return forecast.predict(fitted, horizon).select("city", "trend", "event_date", "global_trend", "local_trend", *_BAND)
+    days = forecast.predict(fitted, horizon)
+    return days.select("city", "trend", "event_date", "global_trend", "local_trend", *_BAND)
 
 
 def forecast_with_known_dau(

@@ -47,12 +47,13 @@ def app_daily_report(
     *,
     run_date: date = REPORT_RUN_DATE,
     lag_days: int = 7,
+    chart_weeks: int = 52,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Yesterday's single-service users and feed and messenger metrics, with their change over a week.
 
     The text goes to `app_report/<run date>`, with chart data for two weeks of feed metrics and for the
-    weekly audience. Events of the run date or later are ignored.
+    weekly audience of the last `chart_weeks`. Events of the run date or later are ignored.
     """
     folder = f"{output_folder(spark, output_dir)}/app_report/{run_date}"
     feed, messages = read_logs(spark, data_dir)
@@ -65,8 +66,8 @@ def app_daily_report(
         return lines
 
     def write_audience_chart() -> DataFrame:
-        visits = audience.weeks_visited(audience.active_weeks(feed.where(F.col("event_date") < run_date)))
-        return write_table(audience.against_previous_week(audience.weekly_lifecycle(visits)), folder, "weekly_audience")
+        weeks = audience.recent_weeks(feed, Period.before(run_date, 7 * chart_weeks))
+        return write_table(weeks, folder, "weekly_audience")
 
     def write_metrics_chart() -> DataFrame:
         return write_table(kpis.period_overlay(feed, run_date), folder, "feed_metrics")

@@ -24,13 +24,14 @@ def stream_closed_buckets(
     spark: SparkSession,
     data_dir: str,
     *,
-    lateness: str = "1 hour",
+    lateness: str = daily.LATENESS,
     interval: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Append each quarter hour's feed figures once its watermark has passed, holding state only for open ones."""
     feed = stream_table(spark, data_dir, FEED)
-    return daily.closed_buckets(feed, output_folder(spark, output_dir), interval, lateness=lateness).wait().drop("event_date")
+    buckets = daily.closed_buckets(feed, output_folder(spark, output_dir), interval, lateness=lateness)
+    return buckets.wait().drop("event_date")
 
 
 def stream_daily_slices(

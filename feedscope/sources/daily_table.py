@@ -23,6 +23,12 @@ def days_in(df: DataFrame) -> list[date]:
     return sorted(row.event_date for row in df.select("event_date").distinct().collect())
 
 
+def stored_days(spark: SparkSession, path: str) -> list[date]:
+    """The dates for which a table has a folder, in ascending order."""
+    names = files.matching_names(spark, path, f"{_DAY_PREFIX}????-??-??")
+    return sorted(date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in names)
+
+
 @dataclass(frozen=True)
 class DailyTable:
     """A table that jobs change day by day. Every change is safe to repeat after a failure."""
@@ -40,10 +46,6 @@ class DailyTable:
         files.make_folder(spark, path)
         return cls(spark, path, schema_of(**{field.name: field.dataType for field in schema}))
 
-    def days(self) -> list[date]:
-        names = files.matching_names(self.spark, self.path, f"{_DAY_PREFIX}*")
-        return sorted(date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in names)
-
     def read(self, days: Iterable[date] | None = None, before_batch: int | None = None) -> DataFrame:
         """All rows, or those of `days`, in which case no other day's files are even listed.
 
@@ -51,7 +53,8 @@ class DailyTable:
         """
         folders = [self.path]
         if days is not None:
-            folders = [f"{self.path}/{_DAY_PREFIX}{day}" for day in sorted(set(days) & set(self.days()))]
+            present = set(days).intersection(stored_days(self.spark, self.path))
+            folders = [f"{self.path}/{_DAY_PREFIX}{day}" for day in sorted(present)]
         reader = self.spark.read.schema(StructType([*self.schema, StructField("batch", BIGINT)]))
         rows = reader.option("basePath", self.path).parquet(*folders)
         if before_batch is not None:
@@ -64,7 +67,7 @@ class DailyTable:
 
     def add_missing_days(self, rows: DataFrame) -> None:
         """Store those days of `rows` that the table does not have yet."""
-        self.replace_days(rows.where(~on_days(self.days())))
+        self.replace_days(rows.where(~on_days(stored_days(self.spark, self.path))))
 
     def add_missing_rows(self, rows: DataFrame, key: str) -> None:
         """Append the rows whose `key` is not stored under their day yet."""

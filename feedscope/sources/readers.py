@@ -1,8 +1,10 @@
 """Batch and streaming readers of the input tables.
 
-A data folder holds each table as `<name>.parquet`, either one file or a folder of files. Event logs
-come back with an `event_date` column. Large logs should be partitioned by it, so that date filters skip
-whole folders: Spark cannot skip Parquet row groups by a timestamp without a zone.
+A data folder holds each table as `<name>.parquet`, either one file or a folder of files. In its place,
+`catalog:<namespace>` names tables in a Spark catalog, in whatever format or database they are kept.
+
+Event logs come back with an `event_date` column. Large logs should be partitioned by it, so that date
+filters skip whole folders: Spark cannot skip Parquet row groups by a timestamp without a zone.
 """
 
 from collections.abc import Sequence
@@ -12,13 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from feedscope.functions.dates import Period
+from feedscope.functions.dates import Period, on_days
 from feedscope.sources import files
+from feedscope.sources.daily_table import stored_days
 from feedscope.sources.schemas import DATE, EVENTS, FEED, MESSAGES, TABLES, conform
 
+CATALOG_PREFIX = "catalog:"
 FILES_PER_BATCH = 10_000
 
 
+def catalog_namespace(data_dir: str) -> str | None:
+    """The namespace that `data_dir` names, or None if it is a folder."""
+    return data_dir.removeprefix(CATALOG_PREFIX) if str(data_dir).startswith(CATALOG_PREFIX) else None
+
+
 def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
@@ -35,6 +44,8 @@ def as_input(df: DataFrame, table: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table under its declared schema. A missing column is an error, never a column of nulls."""
+    if namespace := catalog_namespace(data_dir):
+        return as_input(spark.table(f"{namespace}.{table}"), table)
     return as_input(spark.read.parquet(table_path(data_dir, table)), table)
 
 
@@ -64,21 +75,28 @@ def read_campaigns(spark: SparkSession, data_dir: str, kind: str | None = None)
     return _of_kind(read_table(spark, data_dir, "campaigns"), kind)
 
 
-def latest_date(log: DataFrame) -> date | None:
-    """The date of a log's last event. As a plain value, unlike a subquery, it can prune later scans."""
-    return log.agg(F.max("event_date")).first()[0]
+def latest_date(feed: DataFrame, data_dir: str) -> date | None:
+    """The date of the last event of a data folder's feed. As a plain value it can prune later scans.
 
+    A log that is laid out by day answers from its last folder; any other is scanned.
+    """
+    days = [] if catalog_namespace(data_dir) else stored_days(feed.sparkSession, table_path(data_dir, FEED))
+    if days and not feed.where(on_days(days[-1:])).isEmpty():
+        return days[-1]
+    return feed.agg(F.max("event_date")).first()[0]
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow the files of a table as they land, under its declared schema."""
+    # By default Spark ignores a file that lands with a modification time a week behind the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    if namespace := catalog_namespace(data_dir):
+        return as_input(reader.table(f"{namespace}.{table}"), table)
     path = table_path(data_dir, table)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that only it fits.
         path = table_path(data_dir, f"{{{table}}}")
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
-    return as_input(reader.parquet(path), table)
+    return as_input(reader.schema(TABLES[table]).parquet(path, recursiveFileLookup=True), table)
 
 
 def stream_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from feedscope.execution import concurrently, estimated_bytes, spread
 from feedscope.sources import files
 
-_SMALL_RESULT_BYTES = 512 * 2**20
+# What Spark by default considers a fair share for one task.
+_SMALL_RESULT_BYTES = 64 * 2**20
 
 
 def clustered(df: DataFrame, column: str) -> DataFrame:

@@ -17,6 +17,8 @@ from feedscope.sources.daily_table import DailyTable, days_in
 from feedscope.sources.schemas import SLICE_TABLE
 from feedscope.streaming.runner import LiveTable, start
 
+LATENESS = "1 hour"
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -61,7 +63,11 @@ def both_services(feed: DataFrame, messages: DataFrame, folder: str, interval: s
 
 
 def closed_buckets(
-    feed: DataFrame, folder: str, interval: str | None = None, minutes: int = kpis.BUCKET_MINUTES, lateness: str = "1 hour"
+    feed: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    minutes: int = kpis.BUCKET_MINUTES,
+    lateness: str = LATENESS,
 ) -> LiveTable:
     """Append each time bucket's figures once, when events `lateness` past its end have been seen.
 

@@ -32,8 +32,8 @@ def export_ingest(lines: DataFrame, folder: str, interval: str | None = None) ->
     def update_ledger(parsed: DataFrame, batch_id: int) -> None:
         added = exports.file_ledger(parsed)
         continued = ledger.read(batch_id - 1).join(added, _FILE, "left_semi")
-        totals = continued.unionByName(added).groupBy(*_FILE)
-        ledger.upsert(totals.agg(*sums("headers", "accepted", "rejected"), F.max("last_time").alias("last_time")), batch_id)
+        totals = [*sums("headers", "accepted", "rejected"), F.max("last_time").alias("last_time")]
+        ledger.upsert(continued.unionByName(added).groupBy(*_FILE).agg(*totals), batch_id)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(batch)

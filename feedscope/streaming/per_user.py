@@ -48,7 +48,8 @@ def experiment_monitor(feed: DataFrame, experiments: DataFrame, folder: str, int
     def summarize(table: DataFrame) -> DataFrame:
         return units.arm_totals(table).drop("is_control", "n", "min_ctr", "max_ctr")
 
-    return _summary_of(units.experiment_units(feed, experiments), units.UNIT, summarize, folder, "experiment_monitor", interval)
+    running_units = units.experiment_units(feed, experiments)
+    return _summary_of(running_units, units.UNIT, summarize, folder, "experiment_monitor", interval)
 
 
 def _summary_of(

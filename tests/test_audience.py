@@ -44,6 +44,13 @@ def test_trailing_audiences_are_close_to_exact(spark, sample_dir):
     assert_estimates(estimates, exact, ["dau", "wau", "mau"])
 
 
+def test_trailing_audiences_build_on_the_sketches_of_earlier_runs(spark, tmp_path):
+    for date, users in [("2023-10-01", [1, 2]), ("2023-10-07", [2, 3]), ("2023-10-31", [4])]:
+        data = land(tmp_path / date, feed_actions=[feed_row(user, date) for user in users])
+        audiences = dashboards.active_users_approx(spark, data, output_dir=str(tmp_path))
+    assert_rows(audiences.where("service = 'app'").select("dau", "wau", "mau"), [(2, 2, 2), (2, 3, 3), (1, 1, 3)])
+
+
 def test_weekly_estimates_are_exact_for_small_audiences(spark, odd_dir):
     exact = tuples(query(odd_dir, audience_sql.WEEKLY_AUDIENCE_BY_COUNTRY))
     assert_rows(audience.weekly_audience_approx(spark, odd_dir), exact)
@@ -62,7 +69,8 @@ def test_a_rare_status_in_a_sampled_audience_is_counted_exactly(spark):
         .union(visitors("fickle", "2023-10-09", 15_000, 45_000))
     )
     visits = lifecycle.weeks_visited(lifecycle.active_weeks(events, ["country"]), ["country"])
-    exact = keyed(lifecycle.against_previous_week(lifecycle.weekly_lifecycle(visits, ["country"])), "country", "week_start")
+    counted = lifecycle.against_previous_week(lifecycle.weekly_lifecycle(visits, ["country"]))
+    exact = keyed(counted, "country", "week_start")
     estimates, reordered = (
         keyed(sketches.estimated_weekly_audience(rows, ["country"], precision=14), "country", "week_start")
         for rows in (events, events.union(events).repartition(3))

@@ -14,7 +14,7 @@ NOON = "2023-11-08 12:00:00"
 def graph_dir(tmp_path):
     """Users 1, 2 and 5 read the feed; 3 only writes and 4 only receives. User 1 also acts the day after."""
     pairs = [(1, 2), (1, 2), (3, 2), (2, 1), (1, 4)]
-    messages = [message_row(sender, receiver, NOON, os="Android" if sender == 3 else "iOS") for sender, receiver in pairs]
+    messages = [message_row(*pair, NOON, os="Android" if pair[0] == 3 else "iOS") for pair in pairs]
     history = [
         {"event_date": day(date), "dimension": "os", "dimension_value": "stale", **dict.fromkeys(MEASURES, 9)}
         for date in ("2023-07-01", "2023-07-01", "2023-11-08", "2023-11-09")
@@ -41,8 +41,9 @@ def test_whole_app_slices_never_describe_a_receiver_by_the_sender(spark, graph_d
 
 
 def test_nightly_loads_add_their_day_once(spark, graph_dir, tmp_path):
+    options = {"namespace": "mart", "output_dir": str(tmp_path)}
     for run_date in ("2023-11-09", "2023-11-10", "2023-11-09"):
-        table = etl.daily_slices_load(spark, graph_dir, run_date=day(run_date), namespace="mart", output_dir=str(tmp_path))
+        table = etl.daily_slices_load(spark, graph_dir, run_date=day(run_date), **options)
     rows = keyed(table, "event_date", "dimension")
     assert len(rows) == 6
     assert [rows[day("2023-11-08"), "age"][measure] for measure in MEASURES] == [1, 1, 4, 4, 3, 3]

@@ -48,8 +48,9 @@ def true_series(data_dir: str, segment: str) -> dict[str, np.ndarray]:
 
 
 def series_table(spark, **series: tuple[np.ndarray, np.ndarray]):
-    rows = [(name, FIRST_DAY, activity[:61].tolist(), dau.tolist(), FLAG.tolist()) for name, (activity, dau) in series.items()]
-    return frame(spark, rows, "name string, train_start date, activity array<double>, dau array<double>, flag array<double>")
+    rows = [(name, FIRST_DAY, activity[:61], dau, FLAG) for name, (activity, dau) in series.items()]
+    arrays = "activity array<double>, dau array<double>, flag array<double>"
+    return frame(spark, rows, f"name string, train_start date, {arrays}")
 
 
 def excess_error(rows: list[dict], series: dict[str, np.ndarray], segment: str) -> float:
@@ -74,7 +75,8 @@ def test_fitted_coefficients_give_the_least_error_on_the_grid(spark, odd_dir):
         weights, used = [fit["dau_weight"], fit["flag_weight"]], (number - 1) // 2
         assert min(weights) >= 0 and not any(weights[used:])
         residuals = activity - fit["intercept"] - fit["slope"] * axis - weights[0] * dau - weights[1] * flag
-        assert fit["sse"] == pytest.approx((one_step_errors(residuals, fit["alpha"], fit["gamma"]) ** 2).sum(), abs=1e-9)
+        errors = one_step_errors(residuals, fit["alpha"], fit["gamma"])
+        assert fit["sse"] == pytest.approx(errors @ errors, abs=1e-9)
         assert fit["sse"] == pytest.approx(least_sse(activity, axis, [dau, flag][:used]), abs=1e-6)
 
 
@@ -121,7 +123,7 @@ def test_a_fold_learns_from_its_training_days_alone(spark, forecast_dau):
     activity = 8 * dau + generator.integers(0, 30, 91)
     training, predicted = (DAYS >= 14) & (DAYS < 21), (DAYS >= 21) & (DAYS < 28)
     visible = training if forecast_dau else training | predicted
-    table = series_table(spark, original=(activity, dau), altered=(np.where(training, activity, 0), np.where(visible, dau, 0)))
+    table = series_table(spark, original=(activity, dau), altered=(activity * training, dau * visible))
     rows = backtest.backtest(table, Folds(("rolling",)), ["name"], forecast_dau=forecast_dau).where("fold = 2")
     predictions = keyed(rows, "name", "model_number", "event_date")
     assert len(predictions) == 2 * 6 * 7
@@ -158,15 +160,18 @@ def test_model_choice_follows_from_the_stored_predictions(spark, odd_dir, tmp_pa
         expected = {
             "mae": error.mean(),
             "mse": (error**2).mean(),
-            "smape": (2 * error[size >= 1e-9] / size[size >= 1e-9]).mean() if size.max() >= 1e-9 else None,
+            "smape": (2 * error[size > 0] / size[size > 0]).mean() if size.any() else None,
             "wmape": error.sum() / actual.sum() if actual.any() else None,
         }
         assert row["metric_value"] == pytest.approx(expected[row["metric_name"]])
         if row["metric_value"] is not None:
-            rivals[row["country"], row["window_type"], row["metric_name"]].append((row["metric_value"], row["model_number"]))
+            contest = row["country"], row["window_type"], row["metric_name"]
+            rivals[contest].append((row["metric_value"], row["model_number"]))
     winners = spark.read.parquet(str(tmp_path / "backtest_winners"))
-    expected_winners = [(*contest, *min(results)) for contest, results in rivals.items()]
-    assert_rows(winners.select("country", "window_type", "metric_name", "metric_value", "model_number"), expected_winners)
+    assert_rows(
+        winners.select("country", "window_type", "metric_name", "metric_value", "model_number"),
+        [(*contest, *min(results)) for contest, results in rivals.items()],
+    )
 
 
 def test_the_study_picks_a_model_that_holds_up(spark, sample_dir, tmp_path):

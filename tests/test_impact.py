@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from feedscope.functions.dates import Period
 from feedscope.models import local_level
 from feedscope.operators import impact
 from feedscope.operators.impact import Counterfactual
@@ -27,9 +28,10 @@ def kalman_filter(series: list[float], noise: float, drift: float) -> tuple[floa
 
 
 def fitted_series(spark, series: dict[str, list[float]], model: Counterfactual, days_during: int, days_after: int):
-    rows = [(name, FIRST_DAY + timedelta(at), value) for name, values in series.items() for at, value in enumerate(values)]
+    rows = [(name, FIRST_DAY + timedelta(at), value) for name in series for at, value in enumerate(series[name])]
     start = FIRST_DAY + timedelta(model.training_days)
-    calendar = frame(spark, [(1, start, start + timedelta(days_during - 1))], "campaign_id long, start_date date, end_date date")
+    campaign = 1, start, start + timedelta(days_during - 1)
+    calendar = frame(spark, [campaign], "campaign_id long, start_date date, end_date date")
     long_form = frame(spark, rows, "metric string, event_date date, value double")
     return impact.fit_counterfactuals(long_form, calendar, model, days_after=days_after)
 
@@ -65,9 +67,16 @@ def test_city_fits_follow_from_their_variances(spark, odd_dir):
     fits = keyed(campaigns.local_level_fit(spark, odd_dir), "city")
     assert fits.keys() == audiences.keys()
     for city, fit in fits.items():
-        series, variances = audiences[city], (fit["noise_variance"], fit["level_variance"])
-        expected = kalman_filter(series, *variances) if len(set(series)) > 1 else (series[0], None)
-        assert (fit["mean_dau"], fit["final_level"], fit["log_likelihood"]) == pytest.approx((np.mean(series), *expected))
+        expected = kalman_filter(audiences[city], fit["noise_variance"], fit["level_variance"])
+        assert (fit["final_level"], fit["log_likelihood"]) == pytest.approx(expected)
+        assert fit["mean_dau"] == pytest.approx(np.mean(audiences[city]))
+
+
+def test_a_constant_audience_has_no_variance_and_no_likelihood(spark):
+    rows = [("Port", FIRST_DAY + timedelta(at), 3) for at in range(7)]
+    daily = frame(spark, rows, "city string, event_date date, dau long")
+    fit = impact.describe_levels(daily, "dau", Period.parse("2023-09-03..2023-09-09"), ["city"])
+    assert tuples(fit) == [("Port", 3.0, 0.0, 0.0, 3.0, None)]
 
 
 def test_planted_effects_get_their_verdicts(spark):

@@ -57,7 +57,10 @@ def test_ranks_and_quantiles_agree_with_sorting(spark):
     )
     assert_rows(
         quantiles,
-        [(name, float(np.quantile(values, 0.75)), sorted(values)[9 * len(values) // 10]) for name, values in groups.items()],
+        [
+            (name, float(np.quantile(values, 0.75)), sorted(values)[9 * len(values) // 10])
+            for name, values in groups.items()
+        ],
     )
 
 

@@ -98,6 +98,13 @@ def test_bootstrap_follows_one_weight_per_unit(spark):
     assert summary["share_above_zero"] == pytest.approx((differences > 0).mean(), abs=0.04)
 
 
+def test_replicates_without_views_count_against_share_better_only(spark):
+    table = unit_table(spark, {1: ([(1, 10)], [(9, 10)])})
+    [summary] = records(scorecard.bootstrap_difference(table, resampling.poisson_bootstrap(table)))
+    assert summary["share_above_zero"] == 1
+    assert summary["share_better"] == pytest.approx((1 - math.exp(-1)) ** 2, abs=0.04)
+
+
 def test_bootstrap_jobs_cover_every_arm_with_units(spark, odd_dir):
     sql = f"""WITH {experiments_sql.UNITS}
         SELECT experiment_id, exp_group, sum(views)::BIGINT AS views, sum(views * views)::BIGINT AS variance
@@ -118,7 +125,8 @@ def test_aa_study_and_its_histogram(spark, odd_dir, tmp_path):
     assert_matches_sql(study.drop("significant_pct", "split_ok"), odd_dir, split_checks_sql.WHOLE_ARM_TESTS)
     replicates = records(split_checks.aa_p_values(spark, odd_dir, replicates=500).dropna())
     for row in records(study):
-        significant = sum(each["experiment_id"] == row["experiment_id"] and each["p_value"] <= 0.05 for each in replicates)
+        own = [each for each in replicates if each["experiment_id"] == row["experiment_id"]]
+        significant = sum(each["p_value"] <= 0.05 for each in own)
         assert (row["significant_pct"], row["split_ok"]) == (pytest.approx(significant / 5), significant <= 25)
     bins = spark.read.parquet(str(tmp_path / "p_value_histogram"))
     assert sum(row["count"] for row in records(bins)) == len(replicates)

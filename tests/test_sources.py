@@ -6,7 +6,7 @@ from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 
 from feedscope.functions.dates import Period
-from feedscope.plans import extracts, extracts_sql, ingest
+from feedscope.plans import dashboards, extracts, extracts_sql, ingest, streams
 from feedscope.sources import catalog, exports
 from feedscope.sources.daily_table import DailyTable
 from feedscope.sources.readers import as_input, read_feed
@@ -32,11 +32,21 @@ def test_narrower_integers_are_widened(spark, tmp_path):
 def test_a_log_laid_out_by_day_is_read_only_for_the_days_asked(spark, tmp_path):
     source = land(tmp_path / "in", feed_actions=[feed_row(1, "2023-10-02"), feed_row(2, "2023-10-03")])
     ingest.event_logs_by_day(spark, source, output_dir=str(tmp_path / "out"))
-    for file in (tmp_path / "out" / "feed_actions.parquet" / "event_date=2023-10-03").glob("*.parquet"):
-        # Made unreadable on purpose: the read below passes only if it skips this day.
+    for file in (tmp_path / "out" / "feed_actions.parquet" / "event_date=2023-10-02").glob("*.parquet"):
+        # Made unreadable on purpose: the reads below pass only if they skip this day.
         file.write_text("not parquet")
-    monday = read_feed(spark, str(tmp_path / "out"), Period(MONDAY, MONDAY))
-    assert tuples(monday.select("user_id", "event_date")) == [(1, MONDAY)]
+    tuesday = read_feed(spark, str(tmp_path / "out"), Period(TUESDAY, TUESDAY))
+    assert tuples(tuesday.select("user_id", "event_date")) == [(2, TUESDAY)]
+    today = dashboards.intraday_dashboard(spark, str(tmp_path / "out"))
+    assert tuples(today) == [(datetime(2023, 10, 3), 1, 1, 0, 0, 1)]
+
+
+def test_jobs_read_catalog_tables_of_any_format(spark, tmp_path):
+    folder = land(tmp_path, feed_actions=[feed_row(1, "2023-10-02"), feed_row(2, "2023-10-03", "like")])
+    catalog.create_namespace(spark, "lake", folder)
+    read_feed(spark, folder).write.format("orc").partitionBy("event_date").saveAsTable("lake.feed_actions")
+    for job in (dashboards.intraday_dashboard, extracts.sql_query_run, streams.stream_intraday_kpis):
+        assert_rows(job(spark, "catalog:lake"), job(spark, folder))
 
 
 def test_daily_table_changes(spark, tmp_path):
@@ -82,7 +92,8 @@ def test_tsv_files_have_headers_and_a_rerun_replaces_them(spark, tmp_path):
 
 
 def test_export_lines_get_their_status(spark):
-    lines = frame(spark, [(FEED, changed_line(field, text)) for field, text, _ in FIELD_CASES], "log_name string, line string")
+    rows = [(FEED, changed_line(field, text)) for field, text, _ in FIELD_CASES]
+    lines = frame(spark, rows, "log_name string, line string")
     assert tuples(exports.parse_lines(lines).select("status")) == [(status,) for *_, status in FIELD_CASES]
 
 

@@ -1,3 +1,4 @@
+import os
 import random
 from datetime import datetime
 from pathlib import Path
@@ -6,11 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedscope.plans import ingest_sql, streams, streams_sql
-from feedscope.sources.readers import read_feed, read_messages
+from feedscope.sources.readers import read_logs
 from feedscope.streaming import daily, ingest, per_user, runner
 from feedscope.streaming.upsert_table import BATCHES_PER_SNAPSHOT, UpsertTable
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, assert_rows, feed_row, frame, land, query, tuples
+from tests.support import assert_matches_sql, assert_rows, feed_row, frame, land, query, records, tuples
 
 STREAMED_TABLES = ("feed_actions", "message_actions", "export_lines")
 
@@ -68,8 +69,9 @@ def test_export_lines_are_stored_exactly_once(spark, tmp_path):
     assert_matches_sql(ledger, data, streams_sql.STREAM_EXPORT_INGEST)
     tables = ("feed_actions.parquet", "message_actions.parquet", "quarantine")
     stored = [row for table in tables for row in tuples(spark.read.parquet(f"{output}/{table}").select("line_id"))]
-    assert_rows(stored, tuples(query(data, f"SELECT line_id FROM ({ingest_sql.JUDGED_LINES}) WHERE status <> 'header'")))
-    assert read_feed(spark, output).count() + read_messages(spark, output).count() == sum(row[3] for row in tuples(ledger))
+    delivered = query(data, f"SELECT line_id FROM ({ingest_sql.JUDGED_LINES}) WHERE status <> 'header'")
+    assert_rows(stored, tuples(delivered))
+    assert sum(log.count() for log in read_logs(spark, output)) == sum(row["accepted"] for row in records(ledger))
 
 
 def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
@@ -80,6 +82,8 @@ def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
     streams.stream_intraday_kpis(spark, data, output_dir=str(tmp_path))
     before = files_of("2023-10-02"), files_of("2023-10-03")
     land(tmp_path / "in", feed_actions=[feed_row(2, "2023-10-02")])
+    # A file that is moved in from an archive keeps its old modification time.
+    os.utime(tmp_path / "in" / "feed_actions.parquet" / "part-001.parquet", (1e9, 1e9))
     streams.stream_intraday_kpis(spark, data, output_dir=str(tmp_path))
     assert files_of("2023-10-02") != before[0] and files_of("2023-10-03") == before[1]
 
@@ -94,7 +98,8 @@ def test_closed_buckets_count_stragglers_only_until_the_watermark(spark, tmp_pat
         data = land(tmp_path / "in", feed_actions=[feed_row(user, f"2023-10-02 {time}") for time in times])
         buckets = streams.stream_closed_buckets(spark, data, output_dir=str(tmp_path))
     assert_rows(
-        buckets.select("bucket_start", "active_users"), [(datetime(2023, 10, 2, 10), 2), (datetime(2023, 10, 2, 10, 45), 1)]
+        buckets.select("bucket_start", "active_users"),
+        [(datetime(2023, 10, 2, 10), 2), (datetime(2023, 10, 2, 10, 45), 1)],
     )
 
 
