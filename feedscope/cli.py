@@ -58,9 +58,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        command.add_argument("data_dir", help="the folder that holds the input tables, or catalog:NAMESPACE")
         command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
+        command.add_argument("--master", help="such as 'local[8]'; by default that of spark-submit")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
@@ -70,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, data_dir, save, show = (options.pop(key) for key in ("job", "data_dir", "save", "show"))
-    spark = build_session(f"feedscope {name}")
+    spark = build_session(f"feedscope {name}", options.pop("master"))
     result = jobs()[name](spark, data_dir, **options)
     if save:
         result.write.parquet(save)

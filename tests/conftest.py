@@ -15,11 +15,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         # The tests run many tiny queries, for which the optimizing compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.ui.showConsoleProgress": "false",
         # Clocks here skip midnight on the first day of the logs. No result may depend on that.
         "spark.sql.session.timeZone": "America/Santiago",
     }

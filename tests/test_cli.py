@@ -28,7 +28,7 @@ def test_scheduled_jobs_need_their_run_date():
 
 
 def test_a_job_runs_and_saves_its_result(spark, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, master: spark)
     data, saved = land(tmp_path, feed_actions=[feed_row(1, "2023-10-02")]), str(tmp_path / "result")
     cli.main(["feed_daily_kpis", data, "--by", "city", "--save", saved])
     assert tuples(spark.read.parquet(saved)) == [(day("2023-10-02"), "Port", 1, 1, 0, 0.0)]
