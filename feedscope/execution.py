@@ -56,14 +56,15 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks for all cores. A cluster that grows on demand reports few until it has work."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all cores. For rows that are small but costly, which Spark would put in one task."""
-    spark = df.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    if not _is_local(spark):
-        # A cluster that grows on demand reports few cores until it has work.
-        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(tasks, *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 def concurrently(*actions: Callable[[], Result]) -> list[Result]:

@@ -58,9 +58,9 @@ def estimated_weekly_audience(
     estimates = materialize(_compare_sketches(events, by, precision))
     estimates = estimates.where(F.col("week_start") < estimates.agg(F.max("week_start")).scalar())
     kept_hashes = f"least(new_users, retained_users, gone_users) * {2**precision} / larger_audience"
-    trusted = F.expr(f"larger_audience < {2**precision} OR {kept_hashes} >= {trusted_hashes}")
+    trusted = F.expr(f"larger_audience < {2**precision} OR smaller_audience = 0 OR {kept_hashes} >= {trusted_hashes}")
     recounted = _count_exactly(events, estimates.where(~trusted).select(keys), by)
-    merged = estimates.where(trusted).drop("larger_audience").unionByName(recounted)
+    merged = estimates.where(trusted).drop("larger_audience", "smaller_audience").unionByName(recounted)
     return merged.withColumn("gone_users", -F.col("gone_users"))
 
 
@@ -81,6 +81,7 @@ def _compare_sketches(events: DataFrame, by: Sequence[str], precision: int) -> D
             "theta_sketch_estimate(theta_intersection(now, before)) AS retained_users",
             "theta_sketch_estimate(theta_difference(before, now)) AS gone_users",
             "greatest(theta_sketch_estimate(now), theta_sketch_estimate(before)) AS larger_audience",
+            "least(theta_sketch_estimate(now), theta_sketch_estimate(before)) AS smaller_audience",
         )
     )
 

@@ -8,11 +8,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from feedscope.functions.dates import on_days
 from feedscope.sources import files
-from feedscope.sources.schemas import BIGINT, conform, schema_of
+from feedscope.sources.schemas import conform, schema_of
 from feedscope.sources.writers import clustered
 
 _DAY_PREFIX = "event_date="
@@ -23,10 +23,11 @@ def days_in(df: DataFrame) -> list[date]:
     return sorted(row.event_date for row in df.select("event_date").distinct().collect())
 
 
-def stored_days(spark: SparkSession, path: str) -> list[date]:
-    """The dates for which a table has a folder, in ascending order."""
-    names = files.matching_names(spark, path, f"{_DAY_PREFIX}????-??-??")
-    return sorted(date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in names)
+def stored_days(spark: SparkSession, path: str, batch_id: int | None = None) -> list[date]:
+    """The dates for which a table has a folder, or only those that one batch wrote to, in ascending order."""
+    pattern = f"{_DAY_PREFIX}????-??-??" + ("" if batch_id is None else f"/batch={batch_id}")
+    folders = files.matching(spark, path, pattern)
+    return sorted(date.fromisoformat(folder.parts[0].removeprefix(_DAY_PREFIX)) for folder in folders)
 
 
 @dataclass(frozen=True)
@@ -40,26 +41,20 @@ class DailyTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str, schema: StructType) -> DailyTable:
         """The table at `path`, created without rows if it is absent."""
-        if files.matching_names(spark, path, "*.parquet"):
+        if files.matching(spark, path, "*.parquet"):
             # Spark would ignore those files as soon as a day's folder appeared beside them.
             raise ValueError(f"{path} holds a table that is not laid out by day")
         files.make_folder(spark, path)
         return cls(spark, path, schema_of(**{field.name: field.dataType for field in schema}))
 
-    def read(self, days: Iterable[date] | None = None, before_batch: int | None = None) -> DataFrame:
-        """All rows, or those of `days`, in which case no other day's files are even listed.
-
-        In a table filled by `write_batch`, `before_batch` leaves out that batch and any later one.
-        """
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """All rows, or those of `days`, in which case no other day's files are even listed."""
         folders = [self.path]
         if days is not None:
             present = set(days).intersection(stored_days(self.spark, self.path))
             folders = [f"{self.path}/{_DAY_PREFIX}{day}" for day in sorted(present)]
-        reader = self.spark.read.schema(StructType([*self.schema, StructField("batch", BIGINT)]))
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        if before_batch is not None:
-            rows = rows.where(F.col("batch") < before_batch)
-        return rows.select(self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(self.schema.names)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace each day that occurs in `rows` whole, and leave the other days untouched."""

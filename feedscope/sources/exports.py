@@ -21,7 +21,7 @@ def parse_lines(lines: DataFrame, logs: Sequence[str] = tuple(EVENTS)) -> DataFr
     """Judge every export line against the schema of its log, in one pass. Works on streams.
 
     Keeps the input's columns and adds `status`, which is 'ok', 'header' or the line's first fault, and the
-    typed event columns of `logs`, which are null unless the line is good.
+    typed event columns of `logs`. A good line has those columns in place of its text; in others they are null.
     """
     types = {field.name: field.dataType for log in logs for field in EVENTS[log]}
     field_count = _per_log({log: len(EVENTS[log]) for log in logs})
@@ -41,6 +41,7 @@ def parse_lines(lines: DataFrame, logs: Sequence[str] = tuple(EVENTS)) -> DataFr
         .selectExpr("*", *(f"{_strict_cast(name, types[name])} AS {name}" for name in types))
         .selectExpr("*", f"{status} AS status")
         .selectExpr(*lines.columns, "status", *(f"if({_ACCEPTED}, {name}, NULL) AS {name}" for name in types))
+        .withColumn("line", F.expr(f"if({_ACCEPTED}, NULL, line)"))
     )
 
 

@@ -1,5 +1,7 @@
 """Folder listings and markers on whichever Hadoop file system a path names."""
 
+from pathlib import PurePosixPath
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -20,10 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
-def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The names of the files and folders that a glob pattern matches below `folder`."""
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[PurePosixPath]:
+    """The files and folders that a glob pattern matches below `folder`, relative to it."""
     file_system, hadoop_path = _resolve(spark, f"{folder}/{pattern}")
-    return [status.getPath().getName() for status in file_system.globStatus(hadoop_path) or ()]
+    depth = len(PurePosixPath(pattern).parts)
+    found = (status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
+    return [PurePosixPath(*path.split("/")[-depth:]) for path in found]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -6,14 +6,14 @@ thus costs as much as its own days do, however long the history is, and never re
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.execution import concurrently, materialize
 from feedscope.functions.metrics import count_likes, count_rows, count_views, ctr, sums
 from feedscope.operators import kpis, services, slices
-from feedscope.sources.daily_table import DailyTable, days_in
+from feedscope.sources.daily_table import DailyTable, stored_days
 from feedscope.sources.schemas import SLICE_TABLE
 from feedscope.streaming.runner import LiveTable, start
 
@@ -40,15 +40,16 @@ def intraday_kpis(
             .withColumn("ctr", ctr())
         )
 
-    return _by_day(feed, lambda batch: kpis.bucket_visits(batch, minutes), finish, folder, "intraday_kpis", interval)
+    events = feed.select("event_date", "time", "user_id", "action")
+    return _by_day(events, partial(kpis.bucket_visits, minutes=minutes), finish, folder, "intraday_kpis", interval)
 
 
 def both_services(feed: DataFrame, messages: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep a row for each day and user with use of both services, and since when they have used both."""
     user_day = ["event_date", "user_id"]
 
-    def reduce(events: DataFrame) -> DataFrame:
-        return events.groupBy(*user_day).agg(
+    def reduce(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*user_day).agg(
             *services.count_uses(),
             F.expr("min(if(action IS NULL, NULL, time)) AS feed_since"),
             F.expr("min(if(receiver_id IS NULL, NULL, time)) AS messenger_since"),
@@ -59,7 +60,8 @@ def both_services(feed: DataFrame, messages: DataFrame, folder: str, interval: s
         totals = uses.groupBy(*user_day).agg(*sums("feed_events", "messages"), both_since.alias("both_since"))
         return totals.where(services.USES_BOTH)
 
-    return _by_day(services.app_events(feed, messages), reduce, finish, folder, "both_services", interval)
+    events = services.app_events(feed, messages).select(*user_day, "time", "action", "receiver_id")
+    return _by_day(events, reduce, finish, folder, "both_services", interval)
 
 
 def closed_buckets(
@@ -92,16 +94,14 @@ def closed_buckets(
 
 
 def _by_day(stream: DataFrame, reduce: Step, finish: Step, folder: str, name: str, interval: str | None) -> LiveTable:
+    """Pass only the columns that `reduce` needs: Spark cannot prune the scan from inside a batch."""
     spark, partials = stream.sparkSession, reduce(stream)
     journal = DailyTable.open(spark, f"{folder}/{name}_journal", partials.schema)
     result = DailyTable.open(spark, f"{folder}/{name}", finish(partials).schema)
 
     def refresh_days(batch: DataFrame, batch_id: int) -> None:
-        entries = materialize(reduce(batch))
-        earlier = journal.read(days_in(entries), before_batch=batch_id)
-        concurrently(
-            lambda: journal.write_batch(entries, batch_id),
-            lambda: result.replace_days(finish(earlier.unionByName(entries))),
-        )
+        journal.write_batch(reduce(batch), batch_id)
+        touched = stored_days(spark, journal.path, batch_id)
+        result.replace_days(finish(journal.read(touched)))
 
     return LiveTable(start(stream, refresh_days, folder, name, interval), result.read)

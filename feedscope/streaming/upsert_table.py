@@ -52,8 +52,8 @@ class UpsertTable:
 
     def last_batch(self) -> int:
         """The id of the last batch that was stored completely, or -1."""
-        markers = files.matching_names(self.spark, self.path, f"*/{_MARKER}*")
-        return max((int(name.removeprefix(_MARKER)) for name in markers), default=-1)
+        markers = files.matching(self.spark, self.path, f"*/{_MARKER}*")
+        return max((int(marker.name.removeprefix(_MARKER)) for marker in markers), default=-1)
 
     def _slot(self, batch_id: int) -> str:
         return f"{self.path}/slot-{batch_id % (2 * BATCHES_PER_SNAPSHOT):02d}"

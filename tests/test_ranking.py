@@ -6,15 +6,13 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from feedscope import execution
 from feedscope.operators import ranking
 from feedscope.operators.histogram import histogram
 from feedscope.plans import extracts
 from tests.support import assert_rows, frame, tuples
 
 
-def test_row_numbers_split_a_mass_of_equal_rows_over_tasks(spark, no_broadcasts, monkeypatch):
-    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 100)
+def test_row_numbers_split_a_mass_of_equal_rows_over_tasks(spark):
     rows = spark.range(0, 8000, numPartitions=16).selectExpr("if(id % 10 < 8, 4000, nullif(id, 9)) AS value")
     numbered = tuples(ranking.number_rows(rows, ["value"]).withColumn("task", F.spark_partition_id()))
     assert [row[0] for row in numbered] == list(range(1, 8001))
@@ -23,8 +21,7 @@ def test_row_numbers_split_a_mass_of_equal_rows_over_tasks(spark, no_broadcasts,
     assert max(Counter(row[2] for row in numbered).values()) < 4000
 
 
-def test_extract_files_follow_the_time_order(spark, odd_dir, tmp_path, no_broadcasts, monkeypatch):
-    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 100)
+def test_extract_files_follow_the_time_order(spark, odd_dir, tmp_path):
     extract = extracts.feed_sorted_extract(spark, odd_dir, output_dir=str(tmp_path))
     files = sorted((tmp_path / "feed_extract").glob("*.parquet"))
     numbers = [number for file in files for number in pq.read_table(file)["row_no"].to_pylist()]
