@@ -78,7 +78,7 @@ def local_level_fit(
     spark: SparkSession, data_dir: str, *, by: Sequence[str] = ("city",), period: Period = AUDIENCE_PERIOD
 ) -> DataFrame:
     """Fit the counterfactual model to each segment's daily audience: how much of its movement is drift or noise."""
-    daily = kpis.feed_kpis(labelled(read_feed(spark, data_dir), *by), by)
+    daily = kpis.feed_kpis(labelled(read_feed(spark, data_dir, period), *by), by)
     return impact.describe_levels(daily, "dau", period, by)
 
 

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedscope.execution import materialize, output_folder
 from feedscope.functions.dates import Period
@@ -12,7 +11,7 @@ from feedscope.functions.metrics import count_rows
 from feedscope.operators import kpis, posts, services, sketches
 from feedscope.operators.reshape import labelled
 from feedscope.sources.daily_table import DailyTable
-from feedscope.sources.readers import latest_date, read_feed, read_logs, read_messages
+from feedscope.sources.readers import latest_feed_date, read_feed, read_logs, read_messages
 from feedscope.sources.schemas import ATTRIBUTES
 from feedscope.sources.writers import write_table
 
@@ -29,8 +28,8 @@ def intraday_dashboard(
     spark: SparkSession, data_dir: str, *, day: date | None = None, minutes: int = kpis.BUCKET_MINUTES
 ) -> DataFrame:
     """Feed users, views, likes and CTR per quarter hour of a day, by default the latest in the log."""
-    feed = read_feed(spark, data_dir)
-    return kpis.intraday_kpis(feed.where(F.col("event_date") == (day or latest_date(feed, data_dir))), minutes)
+    day = day or latest_feed_date(spark, data_dir)
+    return kpis.intraday_kpis(read_feed(spark, data_dir, Period(day, day) if day else None), minutes)
 
 
 def audience_breakdown(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from feedscope.operators.histogram import BINS, histogram
 from feedscope.operators.resampling import BOOTSTRAP_REPLICATES, SEED
 from feedscope.operators.reshape import by_metric
 from feedscope.operators.units import ARM, BUCKETS, EXPERIMENT
-from feedscope.sources.readers import latest_date, read_experiments, read_feed
+from feedscope.sources.readers import latest_feed_date, read_experiments, read_feed
 from feedscope.sources.writers import write_table, write_tables
 
 AB = "ab"
@@ -73,12 +73,11 @@ def welch_test_by_segment(
 
 def experiment_daily_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's test of user CTR as it stood on each day of each experiment, uncorrected for repeated looks."""
-    feed = read_feed(spark, data_dir)
-    today = F.lit(latest_date(feed, data_dir)).cast("date")
+    today = F.lit(latest_feed_date(spark, data_dir)).cast("date")
     started = read_experiments(spark, data_dir).where(F.col("start_date") <= today)
     so_far = started.withColumn("end_date", F.least("end_date", today))
     days = so_far.select(*EXPERIMENT, F.explode(F.sequence("start_date", "end_date")).alias("event_date"))
-    tests = significance.welch_test(units.units_to_date(feed, so_far), "ctr", days.columns)
+    tests = significance.welch_test(units.units_to_date(read_feed(spark, data_dir), so_far), "ctr", days.columns)
     return scorecard.for_each(days, tests).drop("dof")
 
 

@@ -29,7 +29,7 @@ def forecast_features(
     spark: SparkSession, data_dir: str, *, training: Period = TRAINING_PERIOD, anomaly: Period = ANOMALY_PERIOD
 ) -> DataFrame:
     """The whole app's daily DAU, feed events, messages and total activity, flagged and standardized."""
-    return features.feature_table(features.daily_activity(*read_logs(spark, data_dir)), training, anomaly)
+    return features.feature_table(features.daily_activity(*read_logs(spark, data_dir, training)), training, anomaly)
 
 
 def activity_forecast_study(
@@ -232,5 +232,5 @@ def _series(
     anomaly: Period | None = None,
     known_days: int = 0,
 ) -> DataFrame:
-    feed, messages = (labelled(log, *by) for log in read_logs(spark, data_dir))
+    feed, messages = (labelled(log, *by) for log in read_logs(spark, data_dir, training.extended(known_days)))
     return features.activity_series(features.daily_activity(feed, messages, by), training, anomaly, by, known_days)

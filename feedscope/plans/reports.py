@@ -86,18 +86,24 @@ def segment_feed_reports(
 
 
 def segment_app_reports(
-    spark: SparkSession, data_dir: str, *, run_date: date = REPORT_RUN_DATE, by: Sequence[str] = ("country",)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = REPORT_RUN_DATE,
+    lag_days: int = 7,
+    by: Sequence[str] = ("country",),
 ) -> DataFrame:
     """The app report's figures for every segment, for teams that own one market or platform."""
-    feed, messages = (labelled(log, *by) for log in read_logs(spark, data_dir))
-    return reports.app_report(feed, messages, run_date - timedelta(1), by=by).drop("report_line")
+    compared = Period.before(run_date, lag_days + 1)
+    feed, messages = (labelled(log, *by) for log in read_logs(spark, data_dir, compared))
+    return reports.app_report(feed, messages, compared.end, lag_days, by).drop("report_line")
 
 
 def period_overlay(
     spark: SparkSession, data_dir: str, *, run_date: date = REPORT_RUN_DATE, days: int = 7
 ) -> DataFrame:
     """Chart data that lays the feed metrics of the last days over those of the days before."""
-    return kpis.period_overlay(read_feed(spark, data_dir), run_date, days)
+    return kpis.period_overlay(read_feed(spark, data_dir, Period.before(run_date, 2 * days)), run_date, days)
 
 
 def week_over_week(spark: SparkSession, data_dir: str, *, by: Sequence[str] = ("country",)) -> DataFrame:

@@ -23,6 +23,10 @@ def days_in(df: DataFrame) -> list[date]:
     return sorted(row.event_date for row in df.select("event_date").distinct().collect())
 
 
+def day_folder(path: str, day: date) -> str:
+    return f"{path}/{_DAY_PREFIX}{day}"
+
+
 def stored_days(spark: SparkSession, path: str, batch_id: int | None = None) -> list[date]:
     """The dates for which a table has a folder, or only those that one batch wrote to, in ascending order."""
     pattern = f"{_DAY_PREFIX}????-??-??" + ("" if batch_id is None else f"/batch={batch_id}")
@@ -52,7 +56,7 @@ class DailyTable:
         folders = [self.path]
         if days is not None:
             present = set(days).intersection(stored_days(self.spark, self.path))
-            folders = [f"{self.path}/{_DAY_PREFIX}{day}" for day in sorted(present)]
+            folders = [day_folder(self.path, day) for day in sorted(present)]
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(self.schema.names)
 

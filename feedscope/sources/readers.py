@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from feedscope.functions.dates import Period, on_days
+from feedscope.functions.dates import Period
 from feedscope.sources import files
-from feedscope.sources.daily_table import stored_days
+from feedscope.sources.daily_table import day_folder, stored_days
 from feedscope.sources.schemas import DATE, EVENTS, FEED, MESSAGES, TABLES, conform
 
 CATALOG_PREFIX = "catalog:"
@@ -50,11 +50,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
-    return _during(read_table(spark, data_dir, FEED), period)
+    return _read_log(spark, data_dir, FEED, period)
 
 
 def read_messages(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
-    return _during(read_table(spark, data_dir, MESSAGES), period)
+    return _read_log(spark, data_dir, MESSAGES, period)
 
 
 def read_logs(spark: SparkSession, data_dir: str, period: Period | None = None) -> tuple[DataFrame, DataFrame]:
@@ -75,15 +75,12 @@ def read_campaigns(spark: SparkSession, data_dir: str, kind: str | None = None)
     return _of_kind(read_table(spark, data_dir, "campaigns"), kind)
 
 
-def latest_date(feed: DataFrame, data_dir: str) -> date | None:
-    """The date of the last event of a data folder's feed. As a plain value it can prune later scans.
-
-    A log that is laid out by day answers from its last folder; any other is scanned.
-    """
-    days = [] if catalog_namespace(data_dir) else stored_days(feed.sparkSession, table_path(data_dir, FEED))
-    if days and not feed.where(on_days(days[-1:])).isEmpty():
+def latest_feed_date(spark: SparkSession, data_dir: str) -> date | None:
+    """The date of the feed's last event. A log laid out by day answers from its last folder; any other is scanned."""
+    days = _day_folders(spark, data_dir, FEED)
+    if days and not read_feed(spark, data_dir, Period(days[-1], days[-1])).isEmpty():
         return days[-1]
-    return feed.agg(F.max("event_date")).first()[0]
+    return read_feed(spark, data_dir).agg(F.max("event_date")).first()[0]
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -104,8 +101,19 @@ def stream_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return stream_table(spark, data_dir, FEED), stream_table(spark, data_dir, MESSAGES)
 
 
-def _during(log: DataFrame, period: Period | None) -> DataFrame:
-    return log if period is None else log.where(period.contains())
+def _read_log(spark: SparkSession, data_dir: str, log: str, period: Period | None) -> DataFrame:
+    """Naming a period's folders spares listing the files of the whole history."""
+    if period is None:
+        return read_table(spark, data_dir, log)
+    path = table_path(data_dir, log)
+    folders = [day_folder(path, day) for day in _day_folders(spark, data_dir, log) if period.start <= day <= period.end]
+    if folders:
+        return as_input(spark.read.option("basePath", path).parquet(*folders), log)
+    return read_table(spark, data_dir, log).where(period.contains())
+
+
+def _day_folders(spark: SparkSession, data_dir: str, log: str) -> list[date]:
+    return [] if catalog_namespace(data_dir) else stored_days(spark, table_path(data_dir, log))
 
 
 def _of_kind(calendar: DataFrame, kind: str | None) -> DataFrame:

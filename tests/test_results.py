@@ -1,6 +1,7 @@
 """Every job whose result SQL can state is compared with that SQL, on a sample mixed with awkward rows."""
 
 import importlib
+import shutil
 
 import pytest
 
@@ -22,6 +23,21 @@ def test_job_matches_its_sql_when_no_side_can_be_broadcast(spark, odd_dir, no_br
     assert_matches_sql(jobs()[name](spark, odd_dir), odd_dir, sql_of(name))
 
 
+@pytest.fixture(scope="module")
+def by_day_dir(spark, odd_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("by_day")
+    jobs()["event_logs_by_day"](spark, odd_dir, output_dir=str(folder))
+    shutil.copytree(f"{odd_dir}/experiments.parquet", folder / "experiments.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_slices_load", "experiment_daily_readout", "sql_query_run", "stream_user_profiles"]
+)
+def test_job_matches_its_sql_on_logs_laid_out_by_day(spark, odd_dir, by_day_dir, name):
+    assert_matches_sql(jobs()[name](spark, by_day_dir), odd_dir, sql_of(name))
+
+
 @pytest.mark.parametrize(
     "name",
     [
