@@ -4,11 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.execution import materialize
+from feedscope.functions.distributions import normal_p_value
 from feedscope.operators.resampling import Sampling, subsample
 from feedscope.operators.significance import SIGNIFICANCE_LEVEL, moments, welch_from_moments
 from feedscope.operators.units import ARM, EXPERIMENT
 
 
+def arm_balance(units: DataFrame, control_share: float = 0.5) -> DataFrame:
+    """Per experiment, three signs that its arms cannot be compared whatever their CTR.
+
+    `split_p` is the two-sided p-value of the arm sizes under the planned `control_share`. `users_in_both`
+    saw both variants. `top_user_share` is the largest part of one arm's views that a single user made,
+    which is how far an automated account can decide that arm's pooled CTR.
+    """
+    if not 0 < control_share < 1:
+        raise ValueError("the control arm's share must lie between 0 and 1")
+    size = "(n_control + n_treatment)"
+    deviation = f"(n_control - {control_share}D * {size}) / sqrt({control_share * (1 - control_share)}D * {size})"
+    return (
+        units.groupBy(*EXPERIMENT, "user_id")
+        .agg(F.expr("sum(if(is_control, views, NULL)) AS a"), F.expr("sum(if(is_control, NULL, views)) AS b"))
+        .groupBy(*EXPERIMENT)
+        .agg(
+            F.expr("count(a) AS n_control"),
+            F.expr("count(b) AS n_treatment"),
+            F.expr("count(a + b) AS users_in_both"),
+            F.expr("greatest(try_divide(max(a), sum(a)), try_divide(max(b), sum(b))) AS top_user_share"),
+        )
+        .withColumn("split_p", normal_p_value(deviation))
+    )
+
+
 def replicate_tests(units: DataFrame, sampling: Sampling) -> DataFrame:
     """One Welch test of CTR per experiment and `replicate`, where both samples have two or more units."""
     return welch_from_moments(

@@ -53,7 +53,7 @@ def _two_tails(statistic: str, log_density: str) -> str:
 _STUDENT_P = _two_tails(
     "t", "lgamma((dof + 1) / 2) - lgamma(dof / 2) - ln(dof * pi()) / 2 - (dof + 1) / 2 * ln(1 + x * x / dof)"
 )
-_NORMAL_P = _two_tails("z", "-(x * x + ln(2 * pi())) / 2")
+NORMAL_P = _two_tails("z", "-(x * x + ln(2 * pi())) / 2")
 
 
 def welch(rows: str, value: str, keys: str) -> str:
@@ -79,7 +79,7 @@ def welch(rows: str, value: str, keys: str) -> str:
 def mann_whitney(table: str, value: str) -> str:
     """A subquery with the Mann-Whitney test of `value` for every experiment, from the control arm's rank sum."""
     return f"""(
-    SELECT experiment_id, a AS n_control, b AS n_treatment, u, z, {_NORMAL_P} AS p_value
+    SELECT experiment_id, a AS n_control, b AS n_treatment, u, z, {NORMAL_P} AS p_value
     FROM (
         SELECT experiment_id, count(*) FILTER (is_control) AS a, count(*) FILTER (NOT is_control) AS b,
                if(b > 0, sum(mid_rank) FILTER (is_control) - a * (a + 1) / 2, NULL) AS u,

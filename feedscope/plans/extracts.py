@@ -11,7 +11,7 @@ from feedscope.functions.dates import Period, day_start
 from feedscope.operators.kpis import user_feed_counts
 from feedscope.operators.ranking import number_rows
 from feedscope.plans.defaults import EXTRACT_PERIOD
-from feedscope.sources import catalog
+from feedscope.sources import catalog, files
 from feedscope.sources.readers import catalog_namespace, read_feed, table_path
 from feedscope.sources.schemas import FEED
 from feedscope.sources.tsv import read_tsv, write_tsv
@@ -53,14 +53,14 @@ def sql_query_run(
 ) -> DataFrame:
     """Run Spark SQL over tables of the data folder; by default, daily pooled and mean user CTR.
 
-    The tables are registered, without being copied, in `namespace` or in a new one, for which `{db}` stands
-    in the text; catalog tables are used where they are. `:start` and `:end` are bound to the period, other
-    `:names` to `parameters`.
+    The tables are registered, without being copied, in `namespace` or in one named after the folder; catalog
+    tables are used where they are. In the text, `{db}` stands for that namespace, `:start` and `:end` are
+    bound to the period, and other `:names` to `parameters`.
     """
     if catalog_namespace(data_dir):
         namespace = catalog_namespace(data_dir)
     else:
-        namespace = namespace or f"feedscope_{uuid.uuid4().hex}"
+        namespace = namespace or f"feedscope_{uuid.uuid5(uuid.NAMESPACE_URL, files.qualified(spark, data_dir)).hex}"
         catalog.create_namespace(spark, namespace, output_folder(spark, output_dir))
         for table in tables:
             catalog.register_table(spark, namespace, table, table_path(data_dir, table))

@@ -24,6 +24,9 @@ COUNTRY = ("country",)
 
 _BAND = ["prediction", "lower", "upper"]
 
+# Readers decode thousands of a row group's rows at once, too many when each row holds thousands of draws.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2**20}
+
 
 def forecast_features(
     spark: SparkSession, data_dir: str, *, training: Period = TRAINING_PERIOD, anomaly: Period = ANOMALY_PERIOD
@@ -162,7 +165,8 @@ def forecast_posterior_draws(
     """
     series = forecast.with_dau_forecast(_series(spark, data_dir, by, training, anomaly), horizon)
     traces = posterior.posterior_draws(series, Chains(warmup, draws, seed=seed), by, horizon)
-    return posterior.posterior_summary(write_table(traces, output_folder(spark, output_dir), "posterior_draws"), by)
+    stored = write_table(traces, output_folder(spark, output_dir), "posterior_draws", options=_SMALL_ROW_GROUPS)
+    return posterior.posterior_summary(stored, by)
 
 
 def backtest_rolling(

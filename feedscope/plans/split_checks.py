@@ -1,5 +1,7 @@
 """A/A checks that the split of users into arms can be trusted."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,14 @@ from feedscope.sources.writers import write_table
 AA = "aa"
 
 
+def arm_balance_check(
+    spark: SparkSession, data_dir: str, *, experiment_ids: Sequence[int] | None = None, control_share: float = 0.5
+) -> DataFrame:
+    """Check each experiment that has users for lopsided arms, users in both arms and a dominating account."""
+    units = experiment_units(read_feed(spark, data_dir), read_experiments(spark, data_dir, ids=experiment_ids))
+    return split_checks.arm_balance(units, control_share)
+
+
 def arm_subsamples(
     spark: SparkSession, data_dir: str, *, sample_size: int = SAMPLE_SIZE, replicates: int = 20, seed: int = SEED
 ) -> DataFrame:

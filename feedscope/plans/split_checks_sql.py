@@ -1,6 +1,17 @@
 """The parts of the `split_checks` results that involve no random draws, in DuckDB SQL."""
 
-from feedscope.plans.experiments_sql import UNITS, mann_whitney, welch
+from feedscope.plans.experiments_sql import NORMAL_P, UNITS, mann_whitney, welch
+
+ARM_BALANCE_CHECK = f"""
+WITH {UNITS},
+shares AS (SELECT *, views / nullif(sum(views) OVER (PARTITION BY experiment_id, exp_group), 0) AS share FROM units),
+sizes AS (
+    SELECT experiment_id, count(*) FILTER (is_control) AS n_control, count(*) FILTER (NOT is_control) AS n_treatment,
+           count(*) - count(DISTINCT user_id) AS users_in_both, max(share) AS top_user_share,
+           (n_control - n_treatment) / sqrt(count(*)) AS z
+    FROM shares GROUP BY experiment_id
+)
+SELECT * EXCLUDE (z), {NORMAL_P} AS split_p FROM sizes"""
 
 WHOLE_ARM_TESTS = f"""
 WITH {UNITS}

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -25,9 +25,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[PurePosixPath]:
     """The files and folders that a glob pattern matches below `folder`, relative to it."""
     file_system, hadoop_path = _resolve(spark, f"{folder}/{pattern}")
+    statuses = file_system.globStatus(hadoop_path)
+    if not statuses:
+        return []
+    # Joined in the JVM, since fetching years of daily folders one by one takes seconds.
+    apache = spark._jvm.org.apache
+    found = apache.commons.lang3.StringUtils.joinWith("\n", apache.hadoop.fs.FileUtil.stat2Paths(statuses))
     depth = len(PurePosixPath(pattern).parts)
-    found = (status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
-    return [PurePosixPath(*path.split("/")[-depth:]) for path in found]
+    return [PurePosixPath(*path.split("/")[-depth:]) for path in found.split("\n")]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

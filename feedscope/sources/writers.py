@@ -1,6 +1,6 @@
 """Result tables under fixed names in a job's output folder. Writing the same result again changes nothing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,11 +23,13 @@ def clustered(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
-def write_table(df: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
+def write_table(
+    df: DataFrame, folder: str, name: str, partition_by: str | None = None, options: Mapping[str, object] | None = None
+) -> DataFrame:
     """Store `df` as the Parquet table `folder/name` and return the rows as stored."""
     path = f"{folder}/{name}"
     writer = df.write if partition_by is None else clustered(df, partition_by).write.partitionBy(partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    writer.mode("overwrite").options(partitionOverwriteMode="static", **(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
