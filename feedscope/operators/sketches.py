@@ -21,6 +21,9 @@ THETA_PRECISION = 16
 # An estimate that rests on this many kept hashes has a standard error of 1.25%.
 TRUSTED_HASHES = 6400
 
+# Every scan task makes its own theta sketches. Merging them in two steps keeps one task from receiving them all.
+_SKETCHES_PER_MERGE = 1024
+
 
 def daily_audience_sketches(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """One HyperLogLog `sketch` of the users per `service` and day, the whole app included."""
@@ -66,7 +69,8 @@ def estimated_weekly_audience(
 
 def _compare_sketches(events: DataFrame, by: Sequence[str], precision: int) -> DataFrame:
     return (
-        events.groupBy(*by, week_start().alias("week"))
+        events.withColumn("task_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy(*by, week_start().alias("week"), "task_group")
         .agg(F.theta_sketch_agg("user_id", precision).alias("sketch"))
         .selectExpr("*", "explode(array(week, date_add(week, 7))) AS week_start")
         .groupBy(*by, "week_start")

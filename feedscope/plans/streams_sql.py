@@ -15,7 +15,7 @@ SELECT time_bucket(INTERVAL 15 MINUTE, time) AS bucket_start, count(DISTINCT use
        {FEED_COUNTS}
 FROM feed_actions GROUP BY ALL"""
 
-# Holds when all files come in one batch, so that no event is behind the watermark.
+# Holds when all events come in one batch and none is from before 1970, so that no event is behind the watermark.
 STREAM_CLOSED_BUCKETS = f"""
 SELECT * FROM ({STREAM_INTRADAY_KPIS})
 WHERE bucket_start + INTERVAL 75 MINUTE <= (SELECT max(time) FROM feed_actions)"""

@@ -74,7 +74,8 @@ def closed_buckets(
     """Append each time bucket's figures once, when events `lateness` past its end have been seen.
 
     The cheap alternative to `intraday_kpis` for short trigger intervals: it holds only open buckets and
-    rewrites nothing, but does not count events that arrive after their bucket has closed.
+    rewrites nothing, but does not count events that arrive after their bucket has closed, or that date
+    from before 1970, where Spark starts every watermark.
     """
     # Watermarks need an instant. Counting from the epoch gives one without involving the session's zone.
     seconds = "86400L * unix_date(event_date) + 3600 * hour(time) + 60 * minute(time) + second(time)"
