@@ -39,14 +39,9 @@ def feature_table(daily: DataFrame, training: Period, anomaly: Period, by: Seque
 
 def pack_days(daily: DataFrame, columns: Sequence[str], period: Period, by: Sequence[str] = ()) -> DataFrame:
     """One row per group, with each column as an array over the period's days; a missing day reads 0."""
-    known = F.map_from_entries(F.collect_list(F.struct("event_date", F.struct(*columns))))
-    days = f"transform({_dates(period)}, day -> try_element_at(known, day))"
-    return (
-        daily.where(period.contains())
-        .groupBy(*by)
-        .agg(known.alias("known"))
-        .selectExpr(*by, *(f"transform({days}, day -> coalesce(day.{name}, 0D)) AS {name}" for name in columns))
-    )
+    by_date = [F.expr(f"map_from_entries(collect_list(struct(event_date, {name}))) AS {name}") for name in columns]
+    arrays = [f"transform({_dates(period)}, day -> coalesce({name}[day], 0D)) AS {name}" for name in columns]
+    return daily.where(period.contains()).groupBy(*by).agg(*by_date).selectExpr(*by, *arrays)
 
 
 def activity_series(

@@ -64,6 +64,9 @@ def models_numbered(*numbers: int) -> list[Model]:
 
 def with_models(series: DataFrame, models: Sequence[Model] = MODELS) -> DataFrame:
     """Each series once per model, spread over the cluster for fitting."""
+    if not any(each.uses_dau for each in models):
+        # Lets Spark drop the count of distinct users, the costly part of building the series.
+        series = series.withColumn("dau", F.array().cast("array<double>"))
     specs = ", ".join(f"({each.number}, '{each.trend}', {each.uses_dau}, {each.uses_flag})" for each in models)
     copies = series.selectExpr("*", f"inline(array({specs})) AS (model_number, trend, uses_dau, uses_flag)")
     return spread(copies, *copies.columns)

@@ -1,19 +1,19 @@
-"""Leaderboards of posts.
-
-Distinct readers per post would shuffle about one row per event. Both operators therefore rank on plain
-counts first and count readers in a second scan, for the winners alone.
-"""
+"""Leaderboards of posts."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.execution import lookup_side, materialize
-from feedscope.functions.metrics import LIKE, VIEW, count_likes, count_views, ctr, sums
+from feedscope.functions.metrics import LIKE, VIEW, count_likes, count_rows, count_views, ctr
 from feedscope.operators.reshape import join_periods
 
 
 def top_posts(feed: DataFrame, places: int = 1000) -> DataFrame:
-    """The most viewed posts (ties: more likes, then smaller id) with their `place`, `viewers` and `ctr`."""
+    """The most viewed posts (ties: more likes, then smaller id) with their `place`, `viewers` and `ctr`.
+
+    Distinct viewers of every post would shuffle about one row per event. So posts are ranked on plain
+    counts first, and a second scan counts viewers for the winners alone.
+    """
     order = [F.desc("views"), F.desc("likes"), F.asc("post_id")]
     top = materialize(
         feed.where(F.col("post_id").isNotNull())
@@ -38,23 +38,17 @@ def top_posts(feed: DataFrame, places: int = 1000) -> DataFrame:
 
 def contest_winners(feed: DataFrame, contests: DataFrame, places: int = 3) -> DataFrame:
     """Per contest, the posts first seen in it that won most likes in it (ties: smaller id), with `likers`."""
-    post_days = (
-        feed.where(F.col("post_id").isNotNull())
-        .groupBy("post_id", "event_date")
-        .agg(count_likes())
-        .withColumn("first_seen", F.min("event_date").over(Window.partitionBy("post_id")))
+    on_posts = feed.where(F.col("post_id").isNotNull())
+    posts = on_posts.groupBy("post_id").agg(F.min("event_date").alias("first_seen"))
+    liked = (
+        join_periods(on_posts.where(F.col("action") == LIKE), contests)
+        .groupBy("campaign_id", "start_date", "post_id")
+        .agg(count_rows("likes"), F.count_distinct("user_id").alias("likers"))
     )
     standings = Window.partitionBy("campaign_id").orderBy(F.desc("likes"), "post_id")
-    winners = materialize(
-        join_periods(post_days, contests, day="first_seen")
-        .where((F.col("event_date") <= F.col("end_date")) & (F.col("likes") > 0))
-        .groupBy("campaign_id", "start_date", "end_date", "post_id")
-        .agg(*sums("likes"))
-        .withColumn("place", F.row_number().over(standings))
-        .where(F.col("place") <= places)
-    )
     return (
-        join_periods(feed.where(F.col("action") == LIKE), winners, on=["post_id"])
-        .groupBy("campaign_id", "place", "post_id", "likes")
-        .agg(F.count_distinct("user_id").alias("likers"))
+        liked.join(posts, "post_id")
+        .where("first_seen >= start_date")
+        .select("campaign_id", F.row_number().over(standings).alias("place"), "post_id", "likes", "likers")
+        .where(F.col("place") <= places)
     )

@@ -48,9 +48,7 @@ def campaign_retention(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     The others are everyone minus the campaign's users, so no user is copied for each campaign.
     """
     cohorts = materialize(cohort_retention(events, ["source"]))
-    paid = join_periods(
-        cohorts.where(F.col("source") == ADS), campaigns.where(F.col("kind") == ADS), day="cohort_date"
-    )
+    paid = join_periods(cohorts.where(F.col("source") == ADS), campaigns.where(F.col("kind") == ADS), day="cohort_date")
     bought = pooled_retention(paid, ["campaign_id"]).drop("retention")
     everyone = (
         bought.where(F.col("day_offset") == 0)

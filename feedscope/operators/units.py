@@ -29,13 +29,8 @@ _ROUNDING_NOISE = 1e-9
 
 def experiment_rows(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """Each feed row once for every experiment whose arms and dates it falls in, with `is_control`."""
-    arms = experiments.withColumn("is_control", F.explode(F.array(F.lit(True), F.lit(False)))).select(
-        "experiment_id",
-        F.when(F.col("is_control"), F.col("control_group")).otherwise(F.col("treatment_group")).alias("exp_group"),
-        "is_control",
-        "start_date",
-        "end_date",
-    )
+    both_arms = "stack(2, control_group, true, treatment_group, false) AS (exp_group, is_control)"
+    arms = experiments.selectExpr("experiment_id", "start_date", "end_date", both_arms)
     return join_periods(feed, arms, on=["exp_group"])
 
 
@@ -138,10 +133,8 @@ def linearized_likes(units: DataFrame) -> DataFrame:
 
 def bucket_ctr(units: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Hash users into buckets, the same in every experiment: `units` and pooled `bucket_ctr` per arm."""
-    return (
-        units.groupBy(*ARM, hash_bucket("user_id", buckets).alias("bucket"))
-        .agg(count_rows("units"), pooled_ctr().alias("bucket_ctr"))
-    )
+    bucket = hash_bucket("user_id", buckets).alias("bucket")
+    return units.groupBy(*ARM, bucket).agg(count_rows("units"), pooled_ctr().alias("bucket_ctr"))
 
 
 def bucket_summary(units: DataFrame, buckets: int = BUCKETS) -> DataFrame:

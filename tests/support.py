@@ -1,7 +1,9 @@
 """Helpers for building small inputs and for comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -127,6 +129,12 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(df, tuples(expected))
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]

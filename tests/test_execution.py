@@ -3,10 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from feedscope import execution
-
-
-def physical_plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+from tests.support import physical_plan
 
 
 def test_lookup_side_is_broadcast_only_up_to_the_limit(spark, monkeypatch):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedscope.plans import ingest_sql, streams, streams_sql
-from feedscope.sources.readers import read_logs
+from feedscope.sources.readers import read_logs, stream_table
 from feedscope.streaming import daily, ingest, per_user, runner
 from feedscope.streaming.upsert_table import BATCHES_PER_SNAPSHOT, UpsertTable
 from tests.odd_rows import odd_tables
@@ -88,6 +88,23 @@ def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
     assert files_of("2023-10-02") != before[0] and files_of("2023-10-03") == before[1]
 
 
+def test_with_an_interval_the_query_keeps_running(spark, tmp_path):
+    data = land(tmp_path / "in", feed_actions=[feed_row(1, "2023-10-02")])
+    live = daily.intraday_kpis(stream_table(spark, data, "feed_actions"), str(tmp_path), interval="200 milliseconds")
+    try:
+        live.query.processAllAvailable()
+        assert tuples(live.read().select("active_users", "views")) == [(1, 1)]
+        # Written elsewhere first, so that the running query never sees half a file.
+        land(tmp_path / "next", feed_actions=[feed_row(1, "2023-10-02"), feed_row(2, "2023-10-02")])
+        os.link(tmp_path / "next/feed_actions.parquet/part-000.parquet", f"{data}/feed_actions.parquet/next.parquet")
+        # The first wait may be ended by a trigger that listed the folder just before the file appeared.
+        for _ in range(2):
+            live.query.processAllAvailable()
+        assert tuples(live.read().select("active_users", "views")) == [(2, 3)]
+    finally:
+        live.query.stop()
+
+
 def test_a_table_that_is_a_single_file_can_be_streamed(spark, sample_dir):
     assert_matches_sql(streams.stream_user_profiles(spark, sample_dir), sample_dir, streams_sql.STREAM_USER_PROFILES)
 
