@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
     """The requested folder, or a new one in shared storage for a run that names none."""
-    return requested.rstrip("/") if requested else f"{shared_folder(spark)}/feedscope-{uuid.uuid4().hex}"
+    return str(requested).rstrip("/") if requested else f"{shared_folder(spark)}/feedscope-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

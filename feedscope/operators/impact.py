@@ -200,11 +200,12 @@ def _fit_level(values: str) -> Column:
 
 
 def _campaign_days(series: DataFrame, campaigns: DataFrame, days_before: int, days_after: int) -> DataFrame:
+    """Each campaign's days and those around it. The limits keep open-ended campaigns within the calendar."""
     windows = campaigns.selectExpr(
         "campaign_id",
         "start_date AS campaign_start",
         "end_date AS campaign_end",
-        f"date_sub(start_date, {days_before}) AS start_date",
+        f"greatest(date_sub(start_date, {days_before}), DATE '0001-01-01') AS start_date",
         f"least(date_add(end_date, {days_after}), DATE '9999-12-31') AS end_date",
     )
     return join_periods(series, windows)

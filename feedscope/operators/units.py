@@ -80,7 +80,8 @@ def arm_totals(units: DataFrame) -> DataFrame:
         pooled_ctr().alias("pooled_ctr"),
         F.count("ctr").alias("n"),
         F.avg("ctr").alias("mean_ctr"),
-        F.stddev_samp("ctr").alias("std_ctr"),
+        # Merging partial results leaves rounding noise even when all values are equal.
+        F.expr("stddev_samp(ctr) * int(min(ctr) < max(ctr)) AS std_ctr"),
         F.min("ctr").alias("min_ctr"),
         F.max("ctr").alias("max_ctr"),
     )

@@ -35,14 +35,14 @@ def campaign_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.campaign_retention(read_feed(spark, data_dir), read_table(spark, data_dir, "campaigns"))
 
 
-def weekly_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly feed audience as first-time, retained, returned and gone users."""
-    return audience.weekly_lifecycle(_feed_visits(spark, data_dir))
+def weekly_lifecycle(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
+    """The weekly feed audience as first-time, retained, returned and gone users, ignoring events after `as_of`."""
+    return audience.weekly_lifecycle(_feed_visits(spark, data_dir, as_of))
 
 
-def weekly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_audience(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """New, retained and gone feed users per week in long form, judged against the previous week only."""
-    statuses = audience.by_status(audience.against_previous_week(weekly_lifecycle(spark, data_dir)))
+    statuses = audience.by_status(audience.against_previous_week(weekly_lifecycle(spark, data_dir, as_of=as_of)))
     return statuses.selectExpr("week_start AS this_week", "week_start - 7 AS previous_week", "status", "num_users")
 
 
@@ -79,5 +79,7 @@ def absent_users_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis.next_day_absence(labelled(read_feed(spark, data_dir), *place), place)
 
 
-def _feed_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audience.weeks_visited(audience.active_weeks(read_feed(spark, data_dir)))
+def _feed_visits(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    feed = read_feed(spark, data_dir)
+    known = feed if as_of is None else feed.where(F.col("event_date") <= as_of)
+    return audience.weeks_visited(audience.active_weeks(known))

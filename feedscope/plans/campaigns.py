@@ -1,4 +1,4 @@
-"""The effect of marketing campaigns on the feed."""
+"""The effect of marketing campaigns on the feed, for all campaigns of the calendar at once or for those named."""
 
 from collections.abc import Sequence
 
@@ -10,7 +10,7 @@ from feedscope.operators import impact, kpis, posts
 from feedscope.operators.impact import AFTERMATH_DAYS, TRAINING_DAYS, Counterfactual
 from feedscope.operators.reshape import labelled
 from feedscope.plans.defaults import AUDIENCE_PERIOD
-from feedscope.sources.readers import read_campaigns, read_feed
+from feedscope.sources.readers import Ids, read_campaigns, read_feed
 from feedscope.sources.writers import write_table, write_tables
 
 CONTEST = "contest"
@@ -21,19 +21,27 @@ def daily_metric_series(spark: SparkSession, data_dir: str, *, by: Sequence[str]
     return kpis.feed_metric_series(labelled(read_feed(spark, data_dir), *by), by)
 
 
-def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_lift(spark: SparkSession, data_dir: str, *, campaign_ids: Ids = None) -> DataFrame:
     """A first look without a model: feed metrics during each campaign and the week after, against the week before."""
     series = daily_metric_series(spark, data_dir, by=())
-    return impact.campaign_lift(series, read_campaigns(spark, data_dir), kpis.SERIES_METRICS)
+    return impact.campaign_lift(series, read_campaigns(spark, data_dir, campaign_ids), kpis.SERIES_METRICS)
 
 
-def contest_winning_posts(spark: SparkSession, data_dir: str, *, places: int = 3) -> DataFrame:
+def contest_winning_posts(
+    spark: SparkSession, data_dir: str, *, campaign_ids: Ids = None, places: int = 3
+) -> DataFrame:
     """The most liked new posts of each posting contest, which win its prizes."""
-    return posts.contest_winners(read_feed(spark, data_dir), read_campaigns(spark, data_dir, CONTEST), places)
+    contests = read_campaigns(spark, data_dir, campaign_ids, CONTEST)
+    return posts.contest_winners(read_feed(spark, data_dir), contests, places)
 
 
 def contest_impact_study(
-    spark: SparkSession, data_dir: str, *, training_days: int = TRAINING_DAYS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    campaign_ids: Ids = None,
+    training_days: int = TRAINING_DAYS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Estimate what each posting contest did to five feed metrics, and say it in a sentence per metric.
 
@@ -41,37 +49,47 @@ def contest_impact_study(
     """
     folder, model = output_folder(spark, output_dir), Counterfactual(training_days)
     series = write_table(daily_metric_series(spark, data_dir, by=()), folder, "daily_series")
-    fitted = materialize(impact.fit_counterfactuals(series, read_campaigns(spark, data_dir, CONTEST), model))
+    contests = read_campaigns(spark, data_dir, campaign_ids, CONTEST)
+    fitted = materialize(impact.fit_counterfactuals(series, contests, model))
     summary = impact.mean_effects(fitted, model).drop("days").withColumn("report", impact.effect_sentence(model))
     stored = write_tables(folder, impact_summary=summary, daily_effects=impact.daily_effects(fitted, model))
     return stored["impact_summary"]
 
 
 def impact_daily_effects(
-    spark: SparkSession, data_dir: str, *, by: Sequence[str] = ("country",), training_days: int = TRAINING_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    campaign_ids: Ids = None,
+    by: Sequence[str] = ("country",),
+    training_days: int = TRAINING_DAYS,
 ) -> DataFrame:
     """Counterfactual, effect and cumulative effect on each day of every campaign, per segment and metric."""
     model = Counterfactual(training_days)
-    return impact.daily_effects(_fit(spark, data_dir, model, by), model, by)
+    return impact.daily_effects(_fit(spark, data_dir, campaign_ids, model, by), model, by)
 
 
-def impact_by_city(spark: SparkSession, data_dir: str, *, training_days: int = TRAINING_DAYS) -> DataFrame:
+def impact_by_city(
+    spark: SparkSession, data_dir: str, *, campaign_ids: Ids = None, training_days: int = TRAINING_DAYS
+) -> DataFrame:
     """The total effect of every campaign on each city's feed metrics, with 95% intervals."""
     model, place = Counterfactual(training_days), ["country", "city"]
-    return impact.total_effects(impact.mean_effects(_fit(spark, data_dir, model, place), model, place), place)
+    fitted = _fit(spark, data_dir, campaign_ids, model, place)
+    return impact.total_effects(impact.mean_effects(fitted, model, place), place)
 
 
 def impact_persistence(
     spark: SparkSession,
     data_dir: str,
     *,
+    campaign_ids: Ids = None,
     by: Sequence[str] = (),
     training_days: int = TRAINING_DAYS,
     days_after: int = AFTERMATH_DAYS,
 ) -> DataFrame:
     """Whether each campaign's effect on the feed metrics outlasts it."""
     model = Counterfactual(training_days)
-    return impact.persistence(_fit(spark, data_dir, model, by, days_after), model, by)
+    return impact.persistence(_fit(spark, data_dir, campaign_ids, model, by, days_after), model, by)
 
 
 def local_level_fit(
@@ -83,7 +101,7 @@ def local_level_fit(
 
 
 def _fit(
-    spark: SparkSession, data_dir: str, model: Counterfactual, by: Sequence[str], days_after: int = 0
+    spark: SparkSession, data_dir: str, ids: Ids, model: Counterfactual, by: Sequence[str], days_after: int = 0
 ) -> DataFrame:
     series = daily_metric_series(spark, data_dir, by=by)
-    return impact.fit_counterfactuals(series, read_campaigns(spark, data_dir), model, by, days_after)
+    return impact.fit_counterfactuals(series, read_campaigns(spark, data_dir, ids), model, by, days_after)

@@ -80,9 +80,9 @@ def service_overlap_dashboard(spark: SparkSession, data_dir: str, *, output_dir:
     return write_table(table, output_folder(spark, output_dir), "service_overlap")
 
 
-def everyday_users_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def everyday_users_activity(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
     """How active the people are who use both services on every day of a week."""
-    return services.everyday_users_activity(services.user_day_activity(*read_logs(spark, data_dir)))
+    return services.everyday_users_activity(services.user_day_activity(*read_logs(spark, data_dir, period)))
 
 
 def single_service_users(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from feedscope.operators.histogram import BINS, histogram
 from feedscope.operators.resampling import BOOTSTRAP_REPLICATES, SEED
 from feedscope.operators.reshape import by_metric
 from feedscope.operators.units import ARM, BUCKETS, EXPERIMENT
-from feedscope.sources.readers import latest_feed_date, read_experiments, read_feed
-from feedscope.sources.writers import write_table, write_tables
+from feedscope.sources.readers import Ids, latest_feed_date, read_experiments, read_feed
+from feedscope.sources.writers import replace_partitions, write_table, write_tables
 
 AB = "ab"
 
@@ -20,20 +20,26 @@ _ARM_COLUMNS = ["experiment_id", "exp_group"]
 _UNIT_COLUMNS = [*_ARM_COLUMNS, "user_id"]
 
 
-def experiment_units(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store likes, views and CTR per user and arm in `experiment_units`, laid out by experiment."""
-    table = _units(spark, data_dir).drop("is_control")
-    return write_table(table, output_folder(spark, output_dir), "experiment_units", partition_by="experiment_id")
+def experiment_units(
+    spark: SparkSession, data_dir: str, *, experiment_ids: Ids = None, output_dir: str | None = None
+) -> DataFrame:
+    """Store likes, views and CTR per user and arm in `experiment_units`, laid out by experiment.
+
+    The units of other experiments stay in the table.
+    """
+    table = _units(spark, data_dir, experiment_ids).drop("is_control")
+    return replace_partitions(table, output_folder(spark, output_dir), "experiment_units", "experiment_id")
 
 
-def arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def arm_summary(spark: SparkSession, data_dir: str, *, experiment_ids: Ids = None) -> DataFrame:
     """The balance check: size, distribution of user CTR and pooled CTR per arm."""
-    return units.arm_summary(materialize(_units(spark, data_dir)))
+    return units.arm_summary(materialize(_units(spark, data_dir, experiment_ids)))
 
 
-def ctr_histogram(spark: SparkSession, data_dir: str, *, bins: int = BINS) -> DataFrame:
+def ctr_histogram(spark: SparkSession, data_dir: str, *, experiment_ids: Ids = None, bins: int = BINS) -> DataFrame:
     """Histograms of user CTR on bins that both arms share, which reveal shapes that a mean hides."""
-    return _arm_histogram(materialize(_units(spark, data_dir)), "ctr", bins).withColumnRenamed("count", "units")
+    table = materialize(_units(spark, data_dir, experiment_ids))
+    return _arm_histogram(table, "ctr", bins).withColumnRenamed("count", "units")
 
 
 def ctr_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,66 +47,74 @@ def ctr_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.weekly_ctr_quantiles(read_feed(spark, data_dir))
 
 
-def ctr_mid_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ctr_mid_ranks(spark: SparkSession, data_dir: str, *, experiment_ids: Ids = None) -> DataFrame:
     """Every user's rank by CTR within the experiment, both arms pooled and ties averaged."""
-    return ranking.mid_ranks(materialize(_units(spark, data_dir).select(*_UNIT_COLUMNS, "ctr")), "ctr", EXPERIMENT)
+    table = materialize(_units(spark, data_dir, experiment_ids).select(*_UNIT_COLUMNS, "ctr"))
+    return ranking.mid_ranks(table, "ctr", EXPERIMENT)
 
 
-def welch_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def welch_test(spark: SparkSession, data_dir: str, *, experiment_ids: Ids = None) -> DataFrame:
     """Welch's test of mean user CTR for every experiment."""
-    plan = read_experiments(spark, data_dir)
+    plan = read_experiments(spark, data_dir, experiment_ids)
     tests = significance.welch_test(units.experiment_units(read_feed(spark, data_dir), plan), "ctr", EXPERIMENT)
     return scorecard.for_each(plan.select(EXPERIMENT), tests)
 
 
-def mann_whitney_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def mann_whitney_test(spark: SparkSession, data_dir: str, *, experiment_ids: Ids = None) -> DataFrame:
     """The Mann-Whitney test of user CTR for every experiment."""
-    plan = read_experiments(spark, data_dir)
+    plan = read_experiments(spark, data_dir, experiment_ids)
     tests = significance.mann_whitney_test(units.experiment_units(read_feed(spark, data_dir), plan), "ctr", EXPERIMENT)
     return scorecard.for_each(plan.select(EXPERIMENT), tests)
 
 
 def welch_test_by_segment(
-    spark: SparkSession, data_dir: str, *, dimensions: Sequence[str] = ("os", "gender", "country", "source")
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment_ids: Ids = None,
+    dimensions: Sequence[str] = ("os", "gender", "country", "source"),
 ) -> DataFrame:
     """Welch's test of user CTR inside every segment, to see whom a change helps or hurts.
 
     The p-values are not corrected for the number of segments.
     """
-    segments = units.segment_units(read_feed(spark, data_dir), read_experiments(spark, data_dir), dimensions)
+    plan = read_experiments(spark, data_dir, experiment_ids)
+    segments = units.segment_units(read_feed(spark, data_dir), plan, dimensions)
     return significance.welch_test(segments, "ctr", [*EXPERIMENT, "dimension", "dimension_value"])
 
 
-def experiment_daily_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_daily_readout(spark: SparkSession, data_dir: str, *, experiment_ids: Ids = None) -> DataFrame:
     """Welch's test of user CTR as it stood on each day of each experiment, uncorrected for repeated looks."""
     today = F.lit(latest_feed_date(spark, data_dir)).cast("date")
-    started = read_experiments(spark, data_dir).where(F.col("start_date") <= today)
+    started = read_experiments(spark, data_dir, experiment_ids).where(F.col("start_date") <= today)
     so_far = started.withColumn("end_date", F.least("end_date", today))
     days = so_far.select(*EXPERIMENT, F.explode(F.sequence("start_date", "end_date")).alias("event_date"))
     tests = significance.welch_test(units.units_to_date(read_feed(spark, data_dir), so_far), "ctr", days.columns)
     return scorecard.for_each(days, tests).drop("dof")
 
 
-def smoothed_ctr(spark: SparkSession, data_dir: str, *, prior_views: float = units.SMOOTHING_VIEWS) -> DataFrame:
+def smoothed_ctr(
+    spark: SparkSession, data_dir: str, *, experiment_ids: Ids = None, prior_views: float = units.SMOOTHING_VIEWS
+) -> DataFrame:
     """Pull the noisy CTR of users with few views towards their own arm's pooled CTR."""
-    smoothed = units.smoothed_ctr(materialize(_units(spark, data_dir)), prior_views)
+    smoothed = units.smoothed_ctr(materialize(_units(spark, data_dir, experiment_ids)), prior_views)
     return smoothed.select(*_UNIT_COLUMNS, "likes", "views", "arm_ctr", "smoothed_ctr")
 
 
-def linearized_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+def linearized_likes(spark: SparkSession, data_dir: str, *, experiment_ids: Ids = None) -> DataFrame:
     """Turn CTR into a per-user metric: the likes beyond what the control arm's CTR predicts."""
-    linearized = units.linearized_likes(materialize(_units(spark, data_dir)))
+    linearized = units.linearized_likes(materialize(_units(spark, data_dir, experiment_ids)))
     return linearized.select(*_UNIT_COLUMNS, "likes", "views", "control_ctr", "linearized_likes")
 
 
 def linearization_study(
-    spark: SparkSession, data_dir: str, *, experiment_ids: Sequence[int] | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, experiment_ids: Ids = None, output_dir: str | None = None
 ) -> DataFrame:
     """Welch's test on user CTR beside the one on linearized likes, to show which is more sensitive.
 
     The histogram of linearized likes per arm goes to `linearized_likes_histogram`.
     """
-    plan = read_experiments(spark, data_dir, AB, experiment_ids)
+    plan = read_experiments(spark, data_dir, experiment_ids, AB)
     linearized = units.linearized_likes(materialize(units.experiment_units(read_feed(spark, data_dir), plan)))
     chart = _arm_histogram(linearized, "linearized_likes")
     write_table(chart, output_folder(spark, output_dir), "linearized_likes_histogram")
@@ -112,33 +126,49 @@ def linearization_study(
     )
 
 
-def bucket_ctr(spark: SparkSession, data_dir: str, *, buckets: int = BUCKETS) -> DataFrame:
+def bucket_ctr(spark: SparkSession, data_dir: str, *, experiment_ids: Ids = None, buckets: int = BUCKETS) -> DataFrame:
     """Pooled CTR and the 0.9 quantile of user CTR in each hash bucket of each arm."""
-    return units.bucket_summary(materialize(_units(spark, data_dir)), buckets).drop("is_control")
+    return units.bucket_summary(materialize(_units(spark, data_dir, experiment_ids)), buckets).drop("is_control")
 
 
 def bucket_tests(
-    spark: SparkSession, data_dir: str, *, buckets: int = BUCKETS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment_ids: Ids = None,
+    buckets: int = BUCKETS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Welch's and the Mann-Whitney test on bucket CTR, whose histogram goes to `bucket_ctr_histogram`."""
-    plan = read_experiments(spark, data_dir)
+    plan = read_experiments(spark, data_dir, experiment_ids)
     bucketed = materialize(units.bucket_ctr(units.experiment_units(read_feed(spark, data_dir), plan), buckets))
     write_table(_arm_histogram(bucketed, "bucket_ctr"), output_folder(spark, output_dir), "bucket_ctr_histogram")
     return scorecard.for_each(plan.select(EXPERIMENT), scorecard.bucket_tests(bucketed))
 
 
 def poisson_bootstrap_draws(
-    spark: SparkSession, data_dir: str, *, replicates: int = BOOTSTRAP_REPLICATES, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment_ids: Ids = None,
+    replicates: int = BOOTSTRAP_REPLICATES,
+    seed: int = SEED,
 ) -> DataFrame:
     """Bootstrap replicates of each arm's pooled CTR, with Poisson weights on users."""
-    return resampling.poisson_bootstrap(_units(spark, data_dir, AB), replicates, seed).drop("is_control")
+    table = _units(spark, data_dir, experiment_ids, AB)
+    return resampling.poisson_bootstrap(table, replicates, seed).drop("is_control")
 
 
 def bootstrap_difference(
-    spark: SparkSession, data_dir: str, *, replicates: int = BOOTSTRAP_REPLICATES, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment_ids: Ids = None,
+    replicates: int = BOOTSTRAP_REPLICATES,
+    seed: int = SEED,
 ) -> DataFrame:
     """A 95% bootstrap interval for treatment's pooled CTR minus control's."""
-    table = materialize(_units(spark, data_dir, AB))
+    table = materialize(_units(spark, data_dir, experiment_ids, AB))
     draws = resampling.poisson_bootstrap(table, replicates, seed)
     return scorecard.bootstrap_difference(table, draws).drop("share_better")
 
@@ -147,7 +177,7 @@ def experiment_scorecard(
     spark: SparkSession,
     data_dir: str,
     *,
-    experiment_ids: Sequence[int] | None = None,
+    experiment_ids: Ids = None,
     replicates: int = BOOTSTRAP_REPLICATES,
     seed: int = SEED,
     output_dir: str | None = None,
@@ -157,7 +187,7 @@ def experiment_scorecard(
     Experiments with under two CTR values in an arm are left out. `arm_summary` and the histograms of user,
     bucket and bootstrap CTR are stored beside it. The feed is scanned once for all of them.
     """
-    plan = read_experiments(spark, data_dir, AB, experiment_ids)
+    plan = read_experiments(spark, data_dir, experiment_ids, AB)
     table = materialize(units.experiment_units(read_feed(spark, data_dir), plan))
     buckets, draws, enriched = concurrently(
         lambda: materialize(units.bucket_ctr(table)),
@@ -179,7 +209,7 @@ def ab_test_study(
     spark: SparkSession,
     data_dir: str,
     *,
-    experiment_ids: Sequence[int] | None = None,
+    experiment_ids: Ids = None,
     replicates: int = BOOTSTRAP_REPLICATES,
     seed: int = SEED,
     output_dir: str | None = None,
@@ -203,8 +233,8 @@ def ab_test_study(
     )
 
 
-def _units(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
-    return units.experiment_units(read_feed(spark, data_dir), read_experiments(spark, data_dir, kind))
+def _units(spark: SparkSession, data_dir: str, ids: Ids, kind: str | None = None) -> DataFrame:
+    return units.experiment_units(read_feed(spark, data_dir), read_experiments(spark, data_dir, ids, kind))
 
 
 def _arm_histogram(df: DataFrame, value: str, bins: int = BINS) -> DataFrame:

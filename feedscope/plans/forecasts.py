@@ -48,11 +48,14 @@ def activity_forecast_study(
 
     Stores `features`, `coefficients`, `backtest_scores` for both window types, and `best_forecast`.
     """
+    folds = Folds()
+    if training.days < folds.train_days + folds.test_days:
+        raise ValueError(f"the training period {training} is too short to backtest the models")
     daily = materialize(features.daily_activity(*read_logs(spark, data_dir, training)))
     series = features.activity_series(daily, training, anomaly)
 
     def score_models() -> DataFrame:
-        errors = backtest.score(backtest.backtest(series, Folds()), ["window_type", "model_number"])
+        errors = backtest.score(backtest.backtest(series, folds), ["window_type", "model_number"])
         return materialize(backtest.mark_best(errors, ["window_type"]))
 
     def fit_models() -> DataFrame:
@@ -212,10 +215,10 @@ def backtest_model_choice(
     DAU instead of seeing its real values, which is the fair test of a model meant for live forecasts.
     """
     folder = output_folder(spark, output_dir)
-    folds = backtest.backtest(_series(spark, data_dir, by, training, anomaly), Folds(), by, MODELS, forecast_dau)
-    predictions = write_table(folds, folder, "backtest_predictions")
-    contest = [*by, "window_type"]
-    scores = materialize(backtest.mark_best(backtest.score(predictions, [*contest, "model_number"], metrics), contest))
+    predictions = backtest.backtest(_series(spark, data_dir, by, training, anomaly), Folds(), by, MODELS, forecast_dau)
+    stored = write_table(predictions, folder, "backtest_predictions")
+    errors = backtest.score(stored, [*by, "window_type", "model_number"], metrics)
+    scores = materialize(backtest.mark_best(errors, [*by, "window_type"]))
     write_table(scores.where("is_best").drop("is_best"), folder, "backtest_winners")
     return scores
 

@@ -59,9 +59,11 @@ def event_logs_by_day(
     return feed_days.union(message_days)
 
 
-def event_log_validation(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def event_log_validation(
+    spark: SparkSession, data_dir: str, *, period: Period | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Check both logs' schemas, and store their repeats, late rows, gaps and stray codes per day."""
-    findings = quality.log_findings(*read_logs(spark, data_dir))
+    findings = quality.log_findings(*read_logs(spark, data_dir, period))
     return write_table(findings, output_folder(spark, output_dir), "log_findings")
 
 

@@ -13,7 +13,7 @@ from feedscope.operators import audience, kpis, reports
 from feedscope.operators.reshape import labelled
 from feedscope.plans.defaults import REPORT_RUN_DATE
 from feedscope.sources.readers import read_feed, read_logs
-from feedscope.sources.writers import write_table, write_text
+from feedscope.sources.writers import replace_partitions, write_table, write_text
 
 
 def feed_daily_report(
@@ -77,12 +77,17 @@ def app_daily_report(
 
 
 def segment_feed_reports(
-    spark: SparkSession, data_dir: str, *, by: Sequence[str] = ("country",), output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by: Sequence[str] = ("country",),
+    period: Period | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store the feed report's text for every day and segment in `segment_feed_reports`, laid out by date."""
-    daily = kpis.feed_kpis(labelled(read_feed(spark, data_dir), *by), by)
+    daily = kpis.feed_kpis(labelled(read_feed(spark, data_dir, period), *by), by)
     texts = daily.select("event_date", *by, reports.feed_report_text().alias("report_text"))
-    return write_table(texts, output_folder(spark, output_dir), "segment_feed_reports", partition_by="event_date")
+    return replace_partitions(texts, output_folder(spark, output_dir), "segment_feed_reports", "event_date")
 
 
 def segment_app_reports(

@@ -1,7 +1,5 @@
 """A/A checks that the split of users into arms can be trusted."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,25 +13,31 @@ from feedscope.operators.resampling import SAMPLE_SIZE, SEED, SUBSAMPLE_REPLICAT
 from feedscope.operators.scorecard import for_each
 from feedscope.operators.units import EXPERIMENT, experiment_units
 from feedscope.plans.defaults import UNTREATED_PERIOD
-from feedscope.sources.readers import read_experiments, read_feed
+from feedscope.sources.readers import Ids, read_experiments, read_feed
 from feedscope.sources.writers import write_table
 
 AA = "aa"
 
 
 def arm_balance_check(
-    spark: SparkSession, data_dir: str, *, experiment_ids: Sequence[int] | None = None, control_share: float = 0.5
+    spark: SparkSession, data_dir: str, *, experiment_ids: Ids = None, control_share: float = 0.5
 ) -> DataFrame:
     """Check each experiment that has users for lopsided arms, users in both arms and a dominating account."""
-    units = experiment_units(read_feed(spark, data_dir), read_experiments(spark, data_dir, ids=experiment_ids))
+    units = experiment_units(read_feed(spark, data_dir), read_experiments(spark, data_dir, experiment_ids))
     return split_checks.arm_balance(units, control_share)
 
 
 def arm_subsamples(
-    spark: SparkSession, data_dir: str, *, sample_size: int = SAMPLE_SIZE, replicates: int = 20, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment_ids: Ids = None,
+    sample_size: int = SAMPLE_SIZE,
+    replicates: int = 20,
+    seed: int = SEED,
 ) -> DataFrame:
     """Repeatable random subsamples of an exact size from each arm of each experiment."""
-    units = experiment_units(read_feed(spark, data_dir), read_experiments(spark, data_dir))
+    units = experiment_units(read_feed(spark, data_dir), read_experiments(spark, data_dir, experiment_ids))
     draws = resampling.subsample(units, Sampling(sample_size, replicates, seed))
     return draws.select("experiment_id", "replicate", "exp_group", "slot", "user_id", "ctr")
 
@@ -42,12 +46,13 @@ def aa_p_values(
     spark: SparkSession,
     data_dir: str,
     *,
+    experiment_ids: Ids = None,
     sample_size: int = SAMPLE_SIZE,
     replicates: int = SUBSAMPLE_REPLICATES,
     seed: int = SEED,
 ) -> DataFrame:
     """Welch's test on every pair of random subsamples of each A/A experiment's arms."""
-    units = experiment_units(read_feed(spark, data_dir), read_experiments(spark, data_dir, AA))
+    units = experiment_units(read_feed(spark, data_dir), read_experiments(spark, data_dir, experiment_ids, AA))
     tests = split_checks.replicate_tests(units, Sampling(sample_size, replicates, seed))
     return tests.drop("mean_control", "mean_treatment")
 
@@ -56,6 +61,7 @@ def aa_test_study(
     spark: SparkSession,
     data_dir: str,
     *,
+    experiment_ids: Ids = None,
     sample_size: int = SAMPLE_SIZE,
     replicates: int = SUBSAMPLE_REPLICATES,
     seed: int = SEED,
@@ -67,7 +73,7 @@ def aa_test_study(
     histograms `ctr_histogram` and `p_value_histogram` are stored for a look at the shapes.
     """
     folder = output_folder(spark, output_dir)
-    plan = read_experiments(spark, data_dir, AA)
+    plan = read_experiments(spark, data_dir, experiment_ids, AA)
     units = materialize(experiment_units(read_feed(spark, data_dir), plan))
 
     def test_subsamples() -> DataFrame:

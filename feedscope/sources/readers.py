@@ -22,6 +22,9 @@ from feedscope.sources.schemas import DATE, EVENTS, FEED, MESSAGES, TABLES, conf
 CATALOG_PREFIX = "catalog:"
 FILES_PER_BATCH = 10_000
 
+# The experiments or campaigns to analyze; None stands for all of them.
+Ids = Sequence[int] | None
+
 
 def catalog_namespace(data_dir: str) -> str | None:
     """The namespace that `data_dir` names, or None if it is a folder."""
@@ -62,17 +65,14 @@ def read_logs(spark: SparkSession, data_dir: str, period: Period | None = None)
     return read_feed(spark, data_dir, period), read_messages(spark, data_dir, period)
 
 
-def read_experiments(
-    spark: SparkSession, data_dir: str, kind: str | None = None, ids: Sequence[int] | None = None
-) -> DataFrame:
-    """The experiment plan, optionally narrowed to one kind and to some experiments."""
-    plan = _of_kind(read_table(spark, data_dir, "experiments"), kind)
-    return plan if ids is None else plan.where(F.col("experiment_id").isin(list(ids)))
+def read_experiments(spark: SparkSession, data_dir: str, ids: Ids = None, kind: str | None = None) -> DataFrame:
+    """The experiment plan, optionally narrowed to some experiments and to one kind."""
+    return _narrowed(read_table(spark, data_dir, "experiments"), "experiment_id", ids, kind)
 
 
-def read_campaigns(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
-    """The marketing calendar, optionally narrowed to one kind."""
-    return _of_kind(read_table(spark, data_dir, "campaigns"), kind)
+def read_campaigns(spark: SparkSession, data_dir: str, ids: Ids = None, kind: str | None = None) -> DataFrame:
+    """The marketing calendar, optionally narrowed to some campaigns and to one kind."""
+    return _narrowed(read_table(spark, data_dir, "campaigns"), "campaign_id", ids, kind)
 
 
 def latest_feed_date(spark: SparkSession, data_dir: str) -> date | None:
@@ -116,5 +116,6 @@ def _day_folders(spark: SparkSession, data_dir: str, log: str) -> list[date]:
     return [] if catalog_namespace(data_dir) else stored_days(spark, table_path(data_dir, log))
 
 
-def _of_kind(calendar: DataFrame, kind: str | None) -> DataFrame:
-    return calendar if kind is None else calendar.where(F.col("kind") == kind)
+def _narrowed(calendar: DataFrame, key: str, ids: Ids, kind: str | None) -> DataFrame:
+    named = calendar if ids is None else calendar.where(F.col(key).isin(list(ids)))
+    return named if kind is None else named.where(F.col("kind") == kind)

@@ -23,14 +23,17 @@ def clustered(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
-def write_table(
-    df: DataFrame, folder: str, name: str, partition_by: str | None = None, options: Mapping[str, object] | None = None
-) -> DataFrame:
+def write_table(df: DataFrame, folder: str, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
     """Store `df` as the Parquet table `folder/name` and return the rows as stored."""
-    path = f"{folder}/{name}"
-    writer = df.write if partition_by is None else clustered(df, partition_by).write.partitionBy(partition_by)
-    writer.mode("overwrite").options(partitionOverwriteMode="static", **(options or {})).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+    df.write.mode("overwrite").options(**(options or {})).parquet(f"{folder}/{name}")
+    return _stored_like(df, f"{folder}/{name}")
+
+
+def replace_partitions(df: DataFrame, folder: str, name: str, column: str) -> DataFrame:
+    """In the table `folder/name`, laid out by `column`, replace the values that occur in `df`. Returns the table."""
+    writer = clustered(df, column).write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(f"{folder}/{name}")
+    return _stored_like(df, f"{folder}/{name}")
 
 
 def write_tables(folder: str, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
@@ -53,7 +56,10 @@ def write_text(texts: DataFrame, folder: str, name: str) -> None:
 
 def append_missing(rows: DataFrame, folder: str, name: str, key: str) -> None:
     """Add to the table `folder/name` those rows whose `key` it does not hold yet."""
-    spark, path = rows.sparkSession, f"{folder}/{name}"
-    files.make_folder(spark, path)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    rows.join(stored, key, "left_anti").hint("rebalance").write.mode("append").parquet(path)
+    path = f"{folder}/{name}"
+    files.make_folder(rows.sparkSession, path)
+    rows.join(_stored_like(rows, path), key, "left_anti").hint("rebalance", key).write.mode("append").parquet(path)
+
+
+def _stored_like(df: DataFrame, path: str) -> DataFrame:
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

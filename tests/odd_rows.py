@@ -99,6 +99,7 @@ def odd_tables() -> dict[str, list[dict]]:
         ],
         "campaigns": [
             campaign_row(1, "ads", "2023-09-03", "9999-12-31"),
-            campaign_row(2, "contest", "2023-09-03", "2023-09-24"),
+            campaign_row(2, "contest", "0001-01-01", "2023-09-30"),
+            campaign_row(3, "contest", "2023-09-03", "2023-09-24"),
         ],
     }

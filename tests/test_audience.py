@@ -22,6 +22,9 @@ def test_weekly_statuses_change_at_monday_midnight(spark, tmp_path):
         audience.weekly_lifecycle(spark, data),
         [(day("2023-10-02"), 2, 0, 0, 0), (day("2023-10-09"), 1, 1, 0, -1), (day("2023-10-16"), 0, 1, 1, -1)],
     )
+    assert tuples(audience.weekly_audience(spark, data, as_of=day("2023-10-08"))) == [
+        (day("2023-10-02"), day("2023-09-25"), "new", 2)
+    ]
 
 
 def test_an_outage_is_found_and_its_city_ranked_first(spark, tmp_path):

@@ -5,7 +5,7 @@ import pytest
 
 from feedscope.cli import jobs
 from feedscope.sources.schemas import SchemaError
-from tests.support import experiment_row, feed_row, land, message_row
+from tests.support import experiment_row, feed_row, land, message_row, records
 
 
 @pytest.fixture
@@ -41,6 +41,13 @@ def test_a_second_run_replaces_the_stored_table(spark, small_dir, tmp_path, name
     assert neighbour.exists()
 
 
+def test_units_of_named_experiments_are_added_beside_the_others(spark, small_dir, tmp_path):
+    land(tmp_path / "in", experiments=[experiment_row(6, "ab", 1, 3, "2023-11-01", "2023-11-30")])
+    for ids, stored in [([6], [6]), ([5], [5, 5, 6])]:
+        table = jobs()["experiment_units"](spark, small_dir, experiment_ids=ids, output_dir=str(tmp_path))
+        assert sorted(row["experiment_id"] for row in records(table)) == stored
+
+
 @pytest.mark.parametrize("name", ["daily_slices_load", "event_log_validation"])
 def test_a_missing_column_stops_the_job_before_it_writes(spark, small_dir, tmp_path, name):
     [file] = (tmp_path / "in" / "message_actions.parquet").iterdir()

@@ -24,9 +24,11 @@ def test_schema_errors_name_the_columns(spark, odd_dir):
         as_input(feed.drop("post_id").withColumn("age", feed.age.cast("string")), FEED)
 
 
-def test_narrower_integers_are_widened(spark, tmp_path):
+def test_narrower_integers_and_zoned_times_are_accepted(spark, tmp_path):
     feed = read_feed(spark, land(tmp_path, feed_actions=[feed_row(1, "2023-10-02")]))
-    assert as_input(feed.withColumn("user_id", feed.user_id.cast("int")), FEED).dtypes == feed.dtypes
+    stand_ins = {"user_id": feed.user_id.cast("int"), "time": feed.time.cast("timestamp")}
+    converted = as_input(feed.withColumns(stand_ins), FEED)
+    assert converted.dtypes == feed.dtypes and tuples(converted) == tuples(feed)
 
 
 def test_a_log_laid_out_by_day_is_read_only_for_the_days_asked(spark, tmp_path):
