@@ -41,6 +41,9 @@ JOB_MODULES = (
 
 _PARSERS = {date: date.fromisoformat, Period: Period.parse}
 
+# A scheduled run must never fall back on the sample date, or store its tables where no later run finds them.
+_REQUIRED = ("run_date", "output_dir")
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules."""
@@ -88,10 +91,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, object]:
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
-    if parameter.name == "run_date":
-        # A scheduled run must never fall back on the sample date.
-        return {"type": date.fromisoformat, "required": True}
-    option = {"default": parameter.default, "help": "default: %(default)s"}
+    required = parameter.name in _REQUIRED
+    option = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
     if kind is bool:
         return {**option, "action": argparse.BooleanOptionalAction}
     if get_origin(kind) is Mapping:

@@ -1,5 +1,6 @@
 """Shared storage for intermediate results, checked broadcasts and concurrent actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -14,6 +15,8 @@ MAX_BROADCAST_ROWS = 500_000
 
 Result = TypeVar("Result")
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`."""
@@ -30,7 +33,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
     """The requested folder, or a new one in shared storage for a run that names none."""
-    return str(requested).rstrip("/") if requested else f"{shared_folder(spark)}/feedscope-{uuid.uuid4().hex}"
+    if requested:
+        return str(requested).rstrip("/")
+    folder = f"{shared_folder(spark)}/feedscope-{uuid.uuid4().hex}"
+    _log.info("no output folder was given; storing results in %s", folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:

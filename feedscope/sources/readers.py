@@ -10,6 +10,7 @@ filters skip whole folders: Spark cannot skip Parquet row groups by a timestamp
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -89,6 +90,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     if namespace := catalog_namespace(data_dir):
         return as_input(reader.table(f"{namespace}.{table}"), table)
+    _check_landed_files(spark, data_dir, table)
     path = table_path(data_dir, table)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that only it fits.
@@ -101,6 +103,15 @@ def stream_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return stream_table(spark, data_dir, FEED), stream_table(spark, data_dir, MESSAGES)
 
 
+def _check_landed_files(spark: SparkSession, data_dir: str, table: str) -> None:
+    """A stream would read a missing column as nulls, so the files that are already there are checked first."""
+    try:
+        read_table(spark, data_dir, table)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+
+
 def _read_log(spark: SparkSession, data_dir: str, log: str, period: Period | None) -> DataFrame:
     """Naming a period's folders spares listing the files of the whole history."""
     if period is None:

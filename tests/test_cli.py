@@ -15,16 +15,18 @@ def test_help_lists_every_job():
 
 
 def test_options_follow_the_types_of_the_job():
-    options = parse("backtest_model_choice", "in", "--by=os", "--training=2023-09-01..2023-09-30", "--forecast-dau")
+    folders = ["in", "--output-dir=out"]
+    options = parse("backtest_model_choice", *folders, "--by=os", "--training=2023-09-01..2023-09-30", "--forecast-dau")
     assert options["by"] == ["os"] and options["forecast_dau"] is True
     assert options["training"] == Period(day("2023-09-01"), day("2023-09-30"))
-    assert parse("ab_test_study", "in", "--experiment-ids", "3", "4")["experiment_ids"] == [3, 4]
-    assert parse("sql_query_run", "in", "--parameters", "city=a=b")["parameters"] == {"city": "a=b"}
+    assert parse("ab_test_study", *folders, "--experiment-ids", "3", "4")["experiment_ids"] == [3, 4]
+    assert parse("sql_query_run", *folders, "--parameters", "city=a=b")["parameters"] == {"city": "a=b"}
 
 
-def test_scheduled_jobs_need_their_run_date():
+@pytest.mark.parametrize("option", ["--run-date=2023-11-09", "--output-dir=out"])
+def test_scheduled_jobs_need_both_a_run_date_and_an_output_folder(option):
     with pytest.raises(SystemExit):
-        parse("daily_slices_load", "in")
+        parse("daily_slices_load", "in", option)
 
 
 def test_a_job_runs_and_saves_its_result(spark, tmp_path, monkeypatch, capsys):

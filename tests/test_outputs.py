@@ -48,7 +48,7 @@ def test_units_of_named_experiments_are_added_beside_the_others(spark, small_dir
         assert sorted(row["experiment_id"] for row in records(table)) == stored
 
 
-@pytest.mark.parametrize("name", ["daily_slices_load", "event_log_validation"])
+@pytest.mark.parametrize("name", ["daily_slices_load", "event_log_validation", "stream_daily_slices"])
 def test_a_missing_column_stops_the_job_before_it_writes(spark, small_dir, tmp_path, name):
     [file] = (tmp_path / "in" / "message_actions.parquet").iterdir()
     pq.write_table(pq.read_table(file).drop_columns("receiver_id"), file)

@@ -105,6 +105,14 @@ def test_with_an_interval_the_query_keeps_running(spark, tmp_path):
         live.query.stop()
 
 
+@pytest.mark.parametrize("job", [streams.stream_intraday_kpis, streams.stream_weekly_lifecycle])
+def test_a_stream_can_start_before_the_first_file(spark, tmp_path, job):
+    (tmp_path / "in" / "feed_actions.parquet").mkdir(parents=True)
+    assert job(spark, str(tmp_path / "in"), output_dir=str(tmp_path)).count() == 0
+    data = land(tmp_path / "in", feed_actions=[feed_row(1, "2023-10-02")])
+    assert job(spark, data, output_dir=str(tmp_path)).count() == 1
+
+
 def test_a_table_that_is_a_single_file_can_be_streamed(spark, sample_dir):
     assert_matches_sql(streams.stream_user_profiles(spark, sample_dir), sample_dir, streams_sql.STREAM_USER_PROFILES)
 
