@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.dates import Period
-from feedscope.operators.services import FEED_SERVICE, app_events, count_rows_per_log, count_uses
+from feedscope.functions.metrics import count_rows, sums
 
 
 def daily_activity(feed: DataFrame, messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per day: the feed's `dau`, `feed_events`, `messages`, their sum `activity`, and the rows of each log."""
-    dau = F.expr(f"count(DISTINCT if(service = '{FEED_SERVICE}', user_id, NULL)) AS dau")
-    daily = app_events(feed, messages).groupBy(*by, "event_date").agg(dau, *count_uses(), *count_rows_per_log())
-    return daily.selectExpr("*", "feed_events + messages AS activity")
+    """Per day: the feed's `dau`, `feed_events`, `messages`, their sum `activity`, and all `message_rows`."""
+    keys, counts = [*by, "event_date"], ["dau", "feed_events", "messages", "message_rows"]
+    reading = feed.groupBy(keys).agg(F.count_distinct("user_id").alias("dau"), F.count("action").alias("feed_events"))
+    sending = messages.groupBy(keys).agg(F.count("receiver_id").alias("messages"), count_rows("message_rows"))
+    both = reading.unionByName(sending, allowMissingColumns=True).fillna(0, counts)
+    return both.groupBy(keys).agg(*sums(*counts)).selectExpr("*", "feed_events + messages AS activity")
 
 
 def z_score(column: str, by: Sequence[str] = ()) -> Column:
@@ -24,7 +26,7 @@ def z_score(column: str, by: Sequence[str] = ()) -> Column:
 
 def feature_table(daily: DataFrame, training: Period, anomaly: Period, by: Sequence[str] = ()) -> DataFrame:
     """The training days that both logs cover, with a 0/1 `anomaly` flag and standardized DAU and activity."""
-    return daily.where(training.contains() & F.expr("feed_rows > 0 AND message_rows > 0")).select(
+    return daily.where(training.contains() & F.expr("dau > 0 AND message_rows > 0")).select(
         *by,
         "event_date",
         "dau",

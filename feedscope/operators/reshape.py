@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from feedscope.execution import lookup_side
 from feedscope.functions.dates import Period, within_any
 from feedscope.functions.metrics import label
 
-_BLOCK_DAYS = 32
+# Blocks of 32 days.
+_BLOCK_BITS = 5
 
 
 def labelled(df: DataFrame, *columns: str) -> DataFrame:
@@ -40,16 +40,15 @@ def join_periods(
     """
     ranges = periods.groupBy("start_date", "end_date").count().collect()
     copies = {Period(start, end): count for start, end, count in ranges}
-    most_rows = sum(count * (period.days // _BLOCK_DAYS + 2) for period, count in copies.items())
-    blocks = periods.withColumn("day_block", F.explode(F.sequence(_block("start_date"), _block("end_date"))))
+    most_rows = sum(count * ((period.days >> _BLOCK_BITS) + 2) for period, count in copies.items())
+    first, last = (f"unix_date({end}) >> {_BLOCK_BITS}" for end in ("start_date", "end_date"))
+    blocks = periods.selectExpr("*", f"explode(sequence({first}, {last})) AS day_block")
     return (
         df.where(within_any(copies, day))
-        .withColumn("day_block", _block(day))
+        # No day is null here. Saying so keeps Spark from adding null checks that each compute the date again.
+        .selectExpr("*", f"coalesce(unix_date({day}), 0) AS day_number")
+        .selectExpr("*", f"day_number >> {_BLOCK_BITS} AS day_block")
         .join(lookup_side(blocks, most_rows), ["day_block", *on])
-        .where(f"start_date <= {day} AND {day} <= end_date")
-        .drop("day_block")
+        .where("unix_date(start_date) <= day_number AND day_number <= unix_date(end_date)")
+        .drop("day_number", "day_block")
     )
-
-
-def _block(day: str) -> Column:
-    return F.expr(f"int(unix_date({day}) div {_BLOCK_DAYS})")
