@@ -56,6 +56,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="feedscope", description="Product analytics jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
@@ -72,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name and print the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     name, data_dir, save, show = (options.pop(key) for key in ("job", "data_dir", "save", "show"))
     spark = build_session(f"feedscope {name}", options.pop("master"))

@@ -55,10 +55,11 @@ def audit_slices(slices: DataFrame) -> DataFrame:
 
 
 def _findings(log: DataFrame, name: str, target: str, stray_action: str) -> DataFrame:
-    """Finding repeats shuffles the whole log, so each row is first cut down to a few numbers.
+    """The daily findings of one log.
 
-    The faults become bits of one integer. User, target and time stay as they are, and the other columns
-    become a 64-bit hash, which only has to tell apart the rows that agree in those three.
+    Finding repeats shuffles the whole log, so each row is first cut down to a few numbers. The faults become
+    bits of one integer. User, target and time stay as they are, and the other columns become a 64-bit hash,
+    which only has to tell apart the rows that agree in those three.
     """
     faults = {
         "missing_target": f"{target} IS NULL",

@@ -16,8 +16,7 @@ from feedscope.sources.writers import replace_partitions, write_table, write_tab
 
 AB = "ab"
 
-_ARM_COLUMNS = ["experiment_id", "exp_group"]
-_UNIT_COLUMNS = [*_ARM_COLUMNS, "user_id"]
+_UNIT_COLUMNS = ["experiment_id", "exp_group", "user_id"]
 
 
 def experiment_units(

@@ -54,10 +54,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The views and likes of the feed, whole or for a period."""
     return _read_log(spark, data_dir, FEED, period)
 
 
 def read_messages(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The sent messages, whole or for a period."""
     return _read_log(spark, data_dir, MESSAGES, period)
 
 
@@ -113,7 +115,7 @@ def _check_landed_files(spark: SparkSession, data_dir: str, table: str) -> None:
 
 
 def _read_log(spark: SparkSession, data_dir: str, log: str, period: Period | None) -> DataFrame:
-    """Naming a period's folders spares listing the files of the whole history."""
+    """A log's rows in a period. If it is laid out by day, only the period's folders are listed."""
     if period is None:
         return read_table(spark, data_dir, log)
     path = table_path(data_dir, log)

@@ -95,7 +95,10 @@ def closed_buckets(
 
 
 def _by_day(stream: DataFrame, reduce: Step, finish: Step, folder: str, name: str, interval: str | None) -> LiveTable:
-    """Pass only the columns that `reduce` needs: Spark cannot prune the scan from inside a batch."""
+    """Journal `reduce` of each batch, and publish `finish` of the journal for the days that the batch touched.
+
+    `stream` should hold only the columns that `reduce` needs: Spark cannot prune the scan from inside a batch.
+    """
     spark, partials = stream.sparkSession, reduce(stream)
     journal = DailyTable.open(spark, f"{folder}/{name}_journal", partials.schema)
     result = DailyTable.open(spark, f"{folder}/{name}", finish(partials).schema)
