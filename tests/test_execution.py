@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from feedscope import execution
+from feedscope.cli import jobs
 from tests.support import physical_plan
 
 
@@ -29,3 +30,12 @@ def test_concurrent_actions_keep_their_order_and_raise(spark):
     assert execution.concurrently(spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
         execution.concurrently(spark.range(3).count, lambda: 1 / 0)
+
+
+@pytest.mark.parametrize("name", ["arm_subsamples", "poisson_bootstrap_draws", "weekly_audience_approx"])
+def test_results_are_recomputed_alike_after_losing_all_shuffle_files(spark, odd_dir, no_broadcasts, name):
+    result = jobs()[name](spark, odd_dir)
+    before = result.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == sorted(before)
