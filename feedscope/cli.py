@@ -41,9 +41,6 @@ JOB_MODULES = (
 
 _PARSERS = {date: date.fromisoformat, Period: Period.parse}
 
-# A scheduled run must never fall back on the sample date, or store its tables where no later run finds them.
-_REQUIRED = ("run_date", "output_dir")
-
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules."""
@@ -93,7 +90,9 @@ def _option(parameter: inspect.Parameter) -> dict[str, object]:
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         kind = get_args(kind)[0]
-    required = parameter.name in _REQUIRED
+    # A scheduled run must never analyze the sample dates, or store its tables where no later run finds them.
+    picks_days = isinstance(parameter.default, date | Period) and parameter.name != "anomaly"
+    required = picks_days or parameter.name == "output_dir"
     option = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
     if kind is bool:
         return {**option, "action": argparse.BooleanOptionalAction}

@@ -18,7 +18,8 @@ BASELINE_DAYS = 7
 def sharpest_drop(events: DataFrame, baseline_days: int = BASELINE_DAYS) -> date | None:
     """The day whose audience is lowest against the mean of the days before; the earliest of equals.
 
-    The latest day is still filling up and is no candidate, so a log of one day has no answer.
+    The latest day is still filling up and is no candidate, so a log of one day has no answer. Neither is a
+    day without any rows, which cannot be told from a day that was not loaded.
     """
     # The window has no partitions because it sees one row per calendar day.
     calendar = Window.orderBy(F.unix_date("event_date"))

@@ -62,15 +62,21 @@ def daily_slices_backfill(
 
 
 def daily_slices_late_repair(
-    spark: SparkSession, data_dir: str, *, loaded_since: date | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period | None = None,
+    loaded_since: date | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Repair the slices of days whose events arrived after the nightly load, and return what changed.
 
     Days that `daily_slices` lacks are first stored as their nightly load saw them. Only days with late
     rows are recomputed, and only those that differ are rewritten, so a second repair changes nothing.
-    Pass the date of the last repair as `loaded_since` to skip the days that it has dealt with.
+    A routine run passes a `period` that ends yesterday, since today is unfinished, and the date of the last
+    repair as `loaded_since`, to skip the days that it has dealt with.
     """
-    feed, messages = read_logs(spark, data_dir)
+    feed, messages = read_logs(spark, data_dir, period)
     table = _slice_table(spark, output_folder(spark, output_dir))
     late = quality.missed_nightly_load()
     unrepaired = late & (F.to_date("loaded_at") >= loaded_since) if loaded_since else late

@@ -110,7 +110,10 @@ def forecast_with_known_dau(
     anomaly: Period = ANOMALY_PERIOD,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """Predict each segment's load for the audience that it really had after the training period."""
+    """Predict each segment's load for the audience that it really had after the training period.
+
+    A day without feed rows has an audience of 0, so the log should cover the whole horizon.
+    """
     series = _series(spark, data_dir, by, training, anomaly, known_days=horizon)
     return forecast.predict(forecast.fit_models(series, models_numbered(6)), horizon).select(
         *by, "event_date", F.col("future_dau").cast("long").alias("dau"), "base", "dau_weight", *_BAND

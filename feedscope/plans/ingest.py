@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.execution import concurrently, materialize, output_folder
-from feedscope.functions.dates import Period
+from feedscope.functions.dates import Period, on_days
 from feedscope.functions.metrics import count_rows
 from feedscope.operators import quality
-from feedscope.sources import exports
-from feedscope.sources.daily_table import DailyTable
-from feedscope.sources.readers import read_logs, read_messages, read_table, table_path
+from feedscope.sources import exports, files
+from feedscope.sources.daily_table import DailyTable, days_in
+from feedscope.sources.readers import catalog_namespace, read_logs, read_messages, read_table, table_path
 from feedscope.sources.schemas import FEED, MESSAGES
 from feedscope.sources.writers import append_missing, write_table
 
@@ -29,12 +29,12 @@ def feed_export_ingest(spark: SparkSession, data_dir: str, *, output_dir: str |
 def message_export_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Append the good message export lines to a copy of the message log, and return every line's status.
 
-    The copy, `message_actions.parquet`, first takes over the days of the log that it lacks. Bad lines go
+    The copy, `message_actions.parquet`, is first brought up to date with the log. Bad lines go
     to the quarantine. Lines are known by their `line_id`, so a rerun or restart stores none twice.
     """
-    folder = output_folder(spark, output_dir)
+    folder = _folder_for_copies(spark, data_dir, output_dir)
     log = DailyTable.open(spark, table_path(folder, MESSAGES), exports.stored_schema(MESSAGES))
-    log.add_missing_days(read_messages(spark, data_dir).withColumn("line_id", F.lit(None).cast("long")))
+    _catch_up(log, read_messages(spark, data_dir))
     parsed = _load(read_table(spark, data_dir, "export_lines"), MESSAGES, log, folder)
     return parsed.select("line_id", "file_name", "status", "user_id", "receiver_id", "time")
 
@@ -45,9 +45,10 @@ def event_logs_by_day(
     """Copy both logs into one folder per event date, and return the rows stored per log and day.
 
     With the output folder as their data folder, the nightly load, the reports and the experiment jobs read
-    only the days they need instead of the whole history. A day that is copied again is replaced.
+    only the days they need instead of the whole history. A day that is copied again is replaced by new
+    files, which a stream would count a second time, so streams should follow the original logs.
     """
-    folder = output_folder(spark, output_dir)
+    folder = _folder_for_copies(spark, data_dir, output_dir)
 
     def copy(name: str, log: DataFrame) -> DataFrame:
         table = DailyTable.open(spark, table_path(folder, name), log.schema)
@@ -67,6 +68,21 @@ def event_log_validation(
     return write_table(findings, output_folder(spark, output_dir), "log_findings")
 
 
+def _folder_for_copies(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    folder = output_folder(spark, output_dir)
+    if not catalog_namespace(data_dir) and files.qualified(spark, folder) == files.qualified(spark, data_dir):
+        raise ValueError("a log cannot be copied into its own data folder")
+    return folder
+
+
+def _catch_up(copy: DailyTable, source: DataFrame) -> None:
+    """Copy the days on which an append-only log has more rows than its copy, keeping the lines loaded into them."""
+    copied = copy.read().where("line_id IS NULL")
+    behind = days_in(source.groupBy("event_date").count().subtract(copied.groupBy("event_date").count()))
+    loaded_lines = copy.read(behind).where("line_id IS NOT NULL")
+    copy.replace_days(source.where(on_days(behind)).unionByName(loaded_lines, allowMissingColumns=True))
+
+
 def _load(lines: DataFrame, log_name: str, log: DailyTable, folder: str) -> DataFrame:
     parsed = materialize(exports.parse_lines(lines.where(F.col("log_name") == log_name), [log_name]))
     concurrently(

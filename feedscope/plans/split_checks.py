@@ -69,8 +69,9 @@ def aa_test_study(
 ) -> DataFrame:
     """Test each A/A experiment's arms against each other, in full and on many pairs of subsamples.
 
-    `split_ok` says that no more subsamples are significant than the significance level allows. The
-    histograms `ctr_histogram` and `p_value_histogram` are stored for a look at the shapes.
+    `split_ok` says that no more subsamples are significant than the significance level allows, which also
+    holds for arms too small to test, so read it together with their sizes. The histograms
+    `ctr_histogram` and `p_value_histogram` are stored for a look at the shapes.
     """
     folder = output_folder(spark, output_dir)
     plan = read_experiments(spark, data_dir, experiment_ids, AA)

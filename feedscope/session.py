@@ -35,7 +35,10 @@ LOCAL_SETTINGS = {
 def build_session(
     app_name: str = "feedscope", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Without `master`, the one given to spark-submit is used."""
+    """Get or create a session. Without `master`, the one given to spark-submit is used.
+
+    `SETTINGS` take precedence over spark-submit's options, and `settings` over both.
+    """
     builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
     if master is not None:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 from feedscope.functions.dates import Period
 from feedscope.sources import files
 from feedscope.sources.daily_table import day_folder, stored_days
-from feedscope.sources.schemas import DATE, EVENTS, FEED, MESSAGES, TABLES, conform
+from feedscope.sources.schemas import DATE, EVENTS, FEED, MESSAGES, TABLES, TIME, conform
 
 CATALOG_PREFIX = "catalog:"
 FILES_PER_BATCH = 10_000
@@ -47,7 +47,7 @@ def as_input(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table under its declared schema. A missing column is an error, never a column of nulls."""
+    """Read a table under its declared schema. A missing column is an error; one file stands for a folder's."""
     if namespace := catalog_namespace(data_dir):
         return as_input(spark.table(f"{namespace}.{table}"), table)
     return as_input(spark.read.parquet(table_path(data_dir, table)), table)
@@ -92,12 +92,12 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     if namespace := catalog_namespace(data_dir):
         return as_input(reader.table(f"{namespace}.{table}"), table)
-    _check_landed_files(spark, data_dir, table)
     path = table_path(data_dir, table)
+    schema = _stream_schema(spark, path, table)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that only it fits.
         path = table_path(data_dir, f"{{{table}}}")
-    return as_input(reader.schema(TABLES[table]).parquet(path, recursiveFileLookup=True), table)
+    return as_input(reader.schema(schema).parquet(path, recursiveFileLookup=True), table)
 
 
 def stream_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -105,13 +105,19 @@ def stream_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return stream_table(spark, data_dir, FEED), stream_table(spark, data_dir, MESSAGES)
 
 
-def _check_landed_files(spark: SparkSession, data_dir: str, table: str) -> None:
-    """A stream would read a missing column as nulls, so the files that are already there are checked first."""
+def _stream_schema(spark: SparkSession, path: str, table: str) -> StructType:
+    """The declared schema, checked against the files that have landed, since a stream reads a missing column as null.
+
+    Times that those files store with a zone are read as such, so that they are converted as in a batch.
+    """
     try:
-        read_table(spark, data_dir, table)
+        landed = spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
+        return TABLES[table]
+    conform(landed, TABLES[table], table)
+    return StructType([landed.schema[field.name] if field.dataType == TIME else field for field in TABLES[table]])
 
 
 def _read_log(spark: SparkSession, data_dir: str, log: str, period: Period | None) -> DataFrame:

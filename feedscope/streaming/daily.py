@@ -18,6 +18,7 @@ from feedscope.sources.schemas import SLICE_TABLE
 from feedscope.streaming.runner import LiveTable, start
 
 LATENESS = "1 hour"
+CLOCK_TOLERANCE = "5 minutes"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -74,14 +75,16 @@ def closed_buckets(
     """Append each time bucket's figures once, when events `lateness` past its end have been seen.
 
     The cheap alternative to `intraday_kpis` for short trigger intervals: it holds only open buckets and
-    rewrites nothing, but does not count events that arrive after their bucket has closed, or that date
-    from before 1970, where Spark starts every watermark.
+    rewrites nothing, but does not count events that arrive after their bucket has closed. Nor does it count
+    events from wrong device clocks: those before 1970, where Spark starts every watermark, and those ahead
+    of their own `loaded_at`, one of which could otherwise close all buckets for years to come.
     """
     # Watermarks need an instant. Counting from the epoch gives one without involving the session's zone.
     seconds = "86400L * unix_date(event_date) + 3600 * hour(time) + 60 * minute(time) + second(time)"
     bucket_start = F.expr("timestampadd(SECOND, unix_seconds(window.start), TIMESTAMP_NTZ '1970-01-01')")
     buckets = (
-        feed.withColumn("instant", F.timestamp_seconds(F.expr(seconds)))
+        feed.where(f"time <= loaded_at + INTERVAL {CLOCK_TOLERANCE}")
+        .withColumn("instant", F.timestamp_seconds(F.expr(seconds)))
         .withWatermark("instant", lateness)
         .groupBy(F.window("instant", f"{minutes} minutes"), "user_id")
         .agg(count_views(), count_likes())

@@ -42,7 +42,8 @@ def weekly_lifecycle(feed: DataFrame, folder: str, interval: str | None = None)
 def experiment_monitor(feed: DataFrame, experiments: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep each arm's size, pooled CTR and spread of user CTR current.
 
-    An experiment counts the events that are processed after it was added to the static `experiments`.
+    `experiments` is read when the query starts, and consumed events are not read again. So add an experiment
+    to the plan, and restart a running query, before its first day.
     """
 
     def summarize(table: DataFrame) -> DataFrame:

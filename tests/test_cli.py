@@ -20,13 +20,21 @@ def test_options_follow_the_types_of_the_job():
     assert options["by"] == ["os"] and options["forecast_dau"] is True
     assert options["training"] == Period(day("2023-09-01"), day("2023-09-30"))
     assert parse("ab_test_study", *folders, "--experiment-ids", "3", "4")["experiment_ids"] == [3, 4]
-    assert parse("sql_query_run", *folders, "--parameters", "city=a=b")["parameters"] == {"city": "a=b"}
-
-
-@pytest.mark.parametrize("option", ["--run-date=2023-11-09", "--output-dir=out"])
-def test_scheduled_jobs_need_both_a_run_date_and_an_output_folder(option):
+    query = parse("sql_query_run", *folders, "--period=2023-09-01", "--parameters", "city=a=b")
+    assert query["parameters"] == {"city": "a=b"}
+
+
+@pytest.mark.parametrize(
+    "job, option",
+    [
+        ("daily_slices_load", "--run-date=2023-11-09"),
+        ("daily_slices_load", "--output-dir=out"),
+        ("activity_forecast_study", "--output-dir=out"),
+    ],
+)
+def test_jobs_need_both_their_dates_and_an_output_folder(job, option):
     with pytest.raises(SystemExit):
-        parse("daily_slices_load", "in", option)
+        parse(job, "in", option)
 
 
 def test_a_job_runs_and_saves_its_result(spark, tmp_path, monkeypatch, capsys):

@@ -1,3 +1,5 @@
+import pytest
+
 from feedscope.plans import dashboards, ingest
 from feedscope.sources.readers import read_messages
 from tests.odd_rows import GOOD_FEED_LINE, GOOD_MESSAGE_LINE
@@ -36,3 +38,18 @@ def test_message_lines_extend_a_copy_of_the_log_once(spark, tmp_path):
     assert_rows(stored.select("user_id"), [(1,), (1,), (3,), (7,), (7,)])
     assert spark.read.parquet(f"{output}/message_actions_quarantine").count() == 1
     assert read_messages(spark, data).count() == 3
+
+
+def test_the_copy_follows_the_log_into_days_that_already_hold_lines(spark, tmp_path):
+    output = str(tmp_path / "out")
+    data = land(tmp_path / "in", export_lines=lines("message_actions", {1: GOOD_MESSAGE_LINE}))
+    for senders in ([], [1], [2, 3]):
+        land(tmp_path / "in", message_actions=[message_row(sender, 9, "2023-10-01") for sender in senders])
+        ingest.message_export_ingest(spark, data, output_dir=output)
+    assert_rows(read_messages(spark, output).select("user_id"), [(1,), (2,), (3,), (7,)])
+
+
+@pytest.mark.parametrize("job", [ingest.message_export_ingest, ingest.event_logs_by_day])
+def test_a_log_is_never_copied_onto_itself(spark, tmp_path, job):
+    with pytest.raises(ValueError, match="its own data folder"):
+        job(spark, land(tmp_path), output_dir=f"file://{tmp_path}/")

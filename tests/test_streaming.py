@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedscope.plans import ingest_sql, streams, streams_sql
-from feedscope.sources.readers import read_logs, stream_table
+from feedscope.sources.readers import read_feed, read_logs, stream_table
 from feedscope.streaming import daily, ingest, per_user, runner
 from feedscope.streaming.upsert_table import BATCHES_PER_SNAPSHOT, UpsertTable
 from tests.odd_rows import odd_tables
@@ -113,12 +113,20 @@ def test_a_stream_can_start_before_the_first_file(spark, tmp_path, job):
     assert job(spark, data, output_dir=str(tmp_path)).count() == 1
 
 
+def test_zoned_times_are_read_on_the_same_clock_as_in_a_batch(spark, tmp_path):
+    feed = read_feed(spark, land(tmp_path / "plain", feed_actions=[feed_row(1, "2023-10-02 10:00")]))
+    feed.withColumn("time", feed.time.cast("timestamp")).write.parquet(str(tmp_path / "feed_actions.parquet"))
+    buckets = streams.stream_intraday_kpis(spark, str(tmp_path))
+    assert tuples(buckets.select("bucket_start")) == [(datetime(2023, 10, 2, 10),)]
+
+
 def test_a_table_that_is_a_single_file_can_be_streamed(spark, sample_dir):
     assert_matches_sql(streams.stream_user_profiles(spark, sample_dir), sample_dir, streams_sql.STREAM_USER_PROFILES)
 
 
-def test_closed_buckets_count_stragglers_only_until_the_watermark(spark, tmp_path):
+def test_closed_buckets_wait_for_stragglers_and_ignore_a_clock_that_runs_ahead(spark, tmp_path):
     deliveries = [["10:00", "10:50"], ["10:14", "12:00"], ["10:01", "12:05"]]
+    land(tmp_path / "in", feed_actions=[feed_row(9, "2030-01-01", loaded_at="2023-10-02 09:00")])
     for user, times in enumerate(deliveries):
         data = land(tmp_path / "in", feed_actions=[feed_row(user, f"2023-10-02 {time}") for time in times])
         buckets = streams.stream_closed_buckets(spark, data, output_dir=str(tmp_path))
