@@ -15,6 +15,9 @@ from feedscope.sources.writers import write_table, write_tables
 
 CONTEST = "contest"
 
+# How many days before and after a contest its charts show.
+CHART_DAYS = 42
+
 
 def daily_metric_series(spark: SparkSession, data_dir: str, *, by: Sequence[str] = ("country",)) -> DataFrame:
     """The five daily feed metrics per segment in long form, from which impact is estimated."""
@@ -48,8 +51,9 @@ def contest_impact_study(
     Stores the result as `impact_summary`, with `daily_series` and `daily_effects` for its charts.
     """
     folder, model = output_folder(spark, output_dir), Counterfactual(training_days)
-    series = write_table(daily_metric_series(spark, data_dir, by=()), folder, "daily_series")
     contests = read_campaigns(spark, data_dir, campaign_ids, CONTEST)
+    charted = impact.days_around(daily_metric_series(spark, data_dir, by=()), contests, max(training_days, CHART_DAYS))
+    series = write_table(charted, folder, "daily_series")
     fitted = materialize(impact.fit_counterfactuals(series, contests, model))
     summary = impact.mean_effects(fitted, model).drop("days").withColumn("report", impact.effect_sentence(model))
     stored = write_tables(folder, impact_summary=summary, daily_effects=impact.daily_effects(fitted, model))

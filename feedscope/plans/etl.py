@@ -11,7 +11,7 @@ from feedscope.operators import kpis, profiles, quality, services, slices
 from feedscope.plans.defaults import LOAD_RUN_DATE
 from feedscope.sources import catalog
 from feedscope.sources.daily_table import DailyTable, days_in
-from feedscope.sources.readers import read_feed, read_logs, read_messages, read_table
+from feedscope.sources.readers import check_log_files, read_feed, read_logs, read_messages, read_table
 from feedscope.sources.schemas import SLICE_TABLE, SLICES
 from feedscope.sources.tsv import write_tsv
 from feedscope.sources.writers import write_table
@@ -32,7 +32,9 @@ def daily_slices_load(
     """
     folder = output_folder(spark, output_dir)
     yesterday = Period.before(run_date, 1)
-    rows = materialize(slices.daily_slices(*read_logs(spark, data_dir, yesterday)))
+    feed, messages = read_logs(spark, data_dir, yesterday)
+    check_log_files(spark, data_dir, yesterday)
+    rows = materialize(slices.daily_slices(feed, messages))
     table = _slice_table(spark, folder)
     concurrently(
         lambda: table.replace_days(rows),

@@ -55,7 +55,8 @@ def sql_query_run(
 
     The tables are registered, without being copied, in `namespace` or in one named after the folder; catalog
     tables are used where they are. In the text, `{db}` stands for that namespace, `:start` and `:end` are
-    bound to the period, and other `:names` to `parameters`.
+    bound to the period, and other `:names` to `parameters`. On logs laid out by day, filter on their
+    `event_date` column to skip the other days.
     """
     if catalog_namespace(data_dir):
         namespace = catalog_namespace(data_dir)

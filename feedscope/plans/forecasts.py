@@ -87,9 +87,9 @@ def forecast_model_fit(
     anomaly: Period = ANOMALY_PERIOD,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fit the six models to each segment's activity and store their `coefficients`."""
+    """Fit the six models to each segment's activity and store the estimates as `segment_coefficients`."""
     fitted = forecast.fit_models(_series(spark, data_dir, by, training, anomaly))
-    return write_table(forecast.coefficients(fitted, by), output_folder(spark, output_dir), "coefficients")
+    return write_table(forecast.coefficients(fitted, by), output_folder(spark, output_dir), "segment_coefficients")
 
 
 def trend_forecast_by_city(

@@ -9,7 +9,14 @@ from feedscope.functions.metrics import count_rows
 from feedscope.operators import quality
 from feedscope.sources import exports, files
 from feedscope.sources.daily_table import DailyTable, days_in
-from feedscope.sources.readers import catalog_namespace, read_logs, read_messages, read_table, table_path
+from feedscope.sources.readers import (
+    catalog_namespace,
+    check_log_files,
+    read_logs,
+    read_messages,
+    read_table,
+    table_path,
+)
 from feedscope.sources.schemas import FEED, MESSAGES
 from feedscope.sources.writers import append_missing, write_table
 
@@ -64,8 +71,9 @@ def event_log_validation(
     spark: SparkSession, data_dir: str, *, period: Period | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Check both logs' schemas, and store their repeats, late rows, gaps and stray codes per day."""
-    findings = quality.log_findings(*read_logs(spark, data_dir, period))
-    return write_table(findings, output_folder(spark, output_dir), "log_findings")
+    feed, messages = read_logs(spark, data_dir, period)
+    check_log_files(spark, data_dir, period)
+    return write_table(quality.log_findings(feed, messages), output_folder(spark, output_dir), "log_findings")
 
 
 def _folder_for_copies(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:

@@ -71,7 +71,7 @@ def aa_test_study(
 
     `split_ok` says that no more subsamples are significant than the significance level allows, which also
     holds for arms too small to test, so read it together with their sizes. The histograms
-    `ctr_histogram` and `p_value_histogram` are stored for a look at the shapes.
+    `aa_ctr_histogram` and `aa_p_value_histogram` are stored for a look at the shapes.
     """
     folder = output_folder(spark, output_dir)
     plan = read_experiments(spark, data_dir, experiment_ids, AA)
@@ -79,11 +79,11 @@ def aa_test_study(
 
     def test_subsamples() -> DataFrame:
         tests = materialize(split_checks.replicate_tests(units, Sampling(sample_size, replicates, seed)))
-        write_table(histogram(tests, "p_value", EXPERIMENT, limits=(0, 1)), folder, "p_value_histogram")
+        write_table(histogram(tests, "p_value", EXPERIMENT, limits=(0, 1)), folder, "aa_p_value_histogram")
         return split_checks.false_positive_rate(tests)
 
     def chart_users() -> DataFrame:
-        return write_table(histogram(units, "ctr", EXPERIMENT, ["exp_group"]), folder, "ctr_histogram")
+        return write_table(histogram(units, "ctr", EXPERIMENT, ["exp_group"]), folder, "aa_ctr_histogram")
 
     rates, _ = concurrently(test_subsamples, chart_users)
     whole_arms = significance.both_tests(units, "ctr", EXPERIMENT).drop("t", "dof", "u")

@@ -74,11 +74,13 @@ class DailyTable:
         self._writer(rows.join(stored, key, "left_anti")).mode("append").parquet(self.path)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch in a subfolder of each day, so that a replayed batch replaces itself.
+        """Add a stream's batch in a subfolder of each day. A table filled this way takes no other kind of write.
 
-        A table that is filled this way takes no other kind of write.
+        A replayed batch adds only the subfolders that are still missing. Files never change once they are
+        visible, so another stream can follow the table.
         """
-        self._writer(rows, batch=batch_id).mode("overwrite").parquet(self.path)
+        missing = rows.where(~on_days(stored_days(self.spark, self.path, batch_id)))
+        self._writer(missing, batch=batch_id).mode("overwrite").parquet(self.path)
 
     def _writer(self, rows: DataFrame, **subfolders: int) -> DataFrameWriter:
         laid_out = clustered(conform(rows, self.schema, self.path), "event_date")

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 from feedscope.functions.dates import Period
 from feedscope.sources import files
 from feedscope.sources.daily_table import day_folder, stored_days
-from feedscope.sources.schemas import DATE, EVENTS, FEED, MESSAGES, TABLES, TIME, conform
+from feedscope.sources.schemas import DATE, EVENTS, FEED, MESSAGES, TABLES, TIME, check_files, conform
 
 CATALOG_PREFIX = "catalog:"
 FILES_PER_BATCH = 10_000
@@ -68,6 +68,16 @@ def read_logs(spark: SparkSession, data_dir: str, period: Period | None = None)
     return read_feed(spark, data_dir, period), read_messages(spark, data_dir, period)
 
 
+def check_log_files(spark: SparkSession, data_dir: str, period: Period | None = None) -> None:
+    """Fail if any file of the two logs lacks a column. Reading a log checks only one of its files."""
+    if catalog_namespace(data_dir):
+        return
+    for log in EVENTS:
+        path = table_path(data_dir, log)
+        if not files.is_file(spark, path):
+            check_files(spark, _period_folders(spark, data_dir, log, period) or [path], log)
+
+
 def read_experiments(spark: SparkSession, data_dir: str, ids: Ids = None, kind: str | None = None) -> DataFrame:
     """The experiment plan, optionally narrowed to some experiments and to one kind."""
     return _narrowed(read_table(spark, data_dir, "experiments"), "experiment_id", ids, kind)
@@ -80,7 +90,7 @@ def read_campaigns(spark: SparkSession, data_dir: str, ids: Ids = None, kind: st
 
 def latest_feed_date(spark: SparkSession, data_dir: str) -> date | None:
     """The date of the feed's last event. A log laid out by day answers from its last folder; any other is scanned."""
-    days = _day_folders(spark, data_dir, FEED)
+    days = _stored_days(spark, data_dir, FEED)
     if days and not read_feed(spark, data_dir, Period(days[-1], days[-1])).isEmpty():
         return days[-1]
     return read_feed(spark, data_dir).agg(F.max("event_date")).first()[0]
@@ -122,16 +132,20 @@ def _stream_schema(spark: SparkSession, path: str, table: str) -> StructType:
 
 def _read_log(spark: SparkSession, data_dir: str, log: str, period: Period | None) -> DataFrame:
     """A log's rows in a period. If it is laid out by day, only the period's folders are listed."""
+    if folders := _period_folders(spark, data_dir, log, period):
+        return as_input(spark.read.option("basePath", table_path(data_dir, log)).parquet(*folders), log)
+    rows = read_table(spark, data_dir, log)
+    return rows if period is None else rows.where(period.contains())
+
+
+def _period_folders(spark: SparkSession, data_dir: str, log: str, period: Period | None) -> list[str]:
     if period is None:
-        return read_table(spark, data_dir, log)
-    path = table_path(data_dir, log)
-    folders = [day_folder(path, day) for day in _day_folders(spark, data_dir, log) if period.start <= day <= period.end]
-    if folders:
-        return as_input(spark.read.option("basePath", path).parquet(*folders), log)
-    return read_table(spark, data_dir, log).where(period.contains())
+        return []
+    days = [day for day in _stored_days(spark, data_dir, log) if period.start <= day <= period.end]
+    return [day_folder(table_path(data_dir, log), day) for day in days]
 
 
-def _day_folders(spark: SparkSession, data_dir: str, log: str) -> list[date]:
+def _stored_days(spark: SparkSession, data_dir: str, log: str) -> list[date]:
     return [] if catalog_namespace(data_dir) else stored_days(spark, table_path(data_dir, log))
 
 

@@ -1,6 +1,9 @@
 """Declared schemas of the input and output tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -72,6 +75,14 @@ _STAND_INS = {
     TIME: (TimestampType(),),
 }
 
+# SQL literals that real events are unlikely to hold.
+_MARKERS = {
+    BIGINT: "-9223372036854775807L",
+    INT: "-2147483647",
+    STRING: "'(no such column)'",
+    TIME: "TIMESTAMP_NTZ '0001-01-02 03:04:05'",
+}
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it in another type."""
@@ -92,3 +103,24 @@ def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
     return df.to(schema)
+
+
+def check_files(spark: SparkSession, paths: Sequence[str], table: str) -> None:
+    """Fail, naming file and column, if any Parquet file under `paths` lacks a declared column.
+
+    Each column gets a marker as its default, which Spark fills in for files without that column. Only
+    files that show a marker have their own schema read.
+    """
+    schema = TABLES[table]
+    defaults = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": _MARKERS[f.dataType]}) for f in schema]
+    rows = spark.read.schema(StructType(defaults)).parquet(*paths, recursiveFileLookup=True)
+
+    def marked(fields: list[StructField]) -> DataFrame:
+        any_marker = " OR ".join(f"{field.name} = {_MARKERS[field.dataType]}" for field in fields)
+        return rows.where(any_marker).select("_metadata.file_path")
+
+    # Statistics rule out the markers without reading rows, except in time columns, so those are asked apart.
+    times = [field for field in schema if field.dataType == TIME]
+    suspects = marked(times).union(marked([field for field in schema if field not in times]))
+    for (file,) in suspects.distinct().toLocalIterator():
+        conform(spark.read.parquet(unquote(file)), TABLES[table], f"{file} of {table}")

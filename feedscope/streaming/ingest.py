@@ -19,21 +19,22 @@ _FILE = ["log_name", "file_name"]
 
 
 def export_ingest(lines: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
-    """Append good lines to their log and bad ones to `quarantine`, and keep a ledger of both per file.
+    """Append good lines to their log and bad ones to `quarantine`, and keep a `ledger` of both per file.
 
-    The logs are stored under their usual names, so `folder` is a data folder for the batch jobs. Every
-    batch writes to subfolders of its own, which a replay overwrites.
+    The logs are stored under their usual names, so `folder` is a data folder for other jobs and streams.
+    Every batch writes to subfolders of its own, so a replay adds nothing twice.
     """
     spark = lines.sparkSession
     parsed_lines = exports.parse_lines(lines)
     logs = {name: DailyTable.open(spark, table_path(folder, name), exports.stored_schema(name)) for name in EVENTS}
-    ledger = UpsertTable(spark, f"{folder}/ledger", exports.file_ledger(parsed_lines).schema, _FILE)
+    ledger = UpsertTable(spark, f"{folder}/ledger_state", exports.file_ledger(parsed_lines).schema, _FILE)
 
     def update_ledger(parsed: DataFrame, batch_id: int) -> None:
         added = exports.file_ledger(parsed)
         continued = ledger.read(batch_id - 1).join(added, _FILE, "left_semi")
         totals = [*sums("headers", "accepted", "rejected"), F.max("last_time").alias("last_time")]
         ledger.upsert(continued.unionByName(added).groupBy(*_FILE).agg(*totals), batch_id)
+        write_table(ledger.read(batch_id), folder, "ledger")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(batch)

@@ -7,15 +7,18 @@ upserted. Summaries are then drawn from the stored user rows, never from the eve
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.functions.dates import week_start
 from feedscope.operators import audience, profiles, services, units
+from feedscope.sources.schemas import ATTRIBUTE_TYPES, BIGINT, TIME, schema_of
 from feedscope.sources.writers import write_table
 from feedscope.streaming.runner import LiveTable, start
 from feedscope.streaming.upsert_table import UpsertTable
 
+PROFILES = schema_of(user_id=BIGINT, **ATTRIBUTE_TYPES, last_seen=TIME, feed_rows=BIGINT, message_rows=BIGINT)
+
 
 def user_profiles(feed: DataFrame, messages: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep each user's latest attributes and row counts current. A late, older event changes only the counts."""
@@ -25,10 +28,15 @@ def user_profiles(feed: DataFrame, messages: DataFrame, folder: str, interval: s
         .agg(profiles.latest_profile(), *services.count_rows_per_log())
         .selectExpr("user_id", *profiles.PROFILE_FIELDS, "profile.time AS last_seen", "feed_rows", "message_rows")
     )
-    table = UpsertTable(feed.sparkSession, f"{folder}/live_profiles", users.schema, ["user_id"])
+    table = UpsertTable(feed.sparkSession, f"{folder}/live_profiles", PROFILES, ["user_id"])
     return LiveTable(start(users, table.upsert, folder, "live_profiles", interval, mode="update"), table.read)
 
 
+def read_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of the table that `user_profiles` keeps in `folder`, for use in other sessions."""
+    return UpsertTable(spark, f"{folder}/live_profiles", PROFILES, ["user_id"]).read()
+
+
 def weekly_lifecycle(feed: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep the users per week and status current. A late event revises every week that it affects."""
 

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedscope.cli import jobs
+from feedscope.sources.readers import check_log_files
 from feedscope.sources.schemas import SchemaError
 from tests.support import experiment_row, feed_row, land, message_row, records
 
@@ -55,3 +56,13 @@ def test_a_missing_column_stops_the_job_before_it_writes(spark, small_dir, tmp_p
     with pytest.raises(SchemaError, match="message_actions: column receiver_id is missing"):
         jobs()[name](spark, small_dir, output_dir=str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("column", ["action", "age", "post_id", "time"])
+def test_a_column_missing_from_just_one_file_is_found(spark, tmp_path, column):
+    data = land(tmp_path / "some logs", feed_actions=[feed_row(1, "2023-11-08", age=-(2**31) + 1)])
+    check_log_files(spark, data)
+    land(tmp_path / "some logs", feed_actions=pq.read_table(f"{data}/feed_actions.parquet").drop_columns(column))
+    for name in ("daily_slices_load", "event_log_validation"):
+        with pytest.raises(SchemaError, match=f"part-001.parquet of feed_actions: column {column} is missing"):
+            jobs()[name](spark, data)

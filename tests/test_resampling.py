@@ -128,7 +128,7 @@ def test_aa_study_and_its_histogram(spark, odd_dir, tmp_path):
         own = [each for each in replicates if each["experiment_id"] == row["experiment_id"]]
         significant = sum(each["p_value"] <= 0.05 for each in own)
         assert (row["significant_pct"], row["split_ok"]) == (pytest.approx(significant / 5), significant <= 25)
-    bins = spark.read.parquet(str(tmp_path / "p_value_histogram"))
+    bins = spark.read.parquet(str(tmp_path / "aa_p_value_histogram"))
     assert sum(row["count"] for row in records(bins)) == len(replicates)
 
 

@@ -10,7 +10,7 @@ from feedscope.plans import ingest_sql, streams, streams_sql
 from feedscope.sources.readers import read_feed, read_logs, stream_table
 from feedscope.streaming import daily, ingest, per_user, runner
 from feedscope.streaming.upsert_table import BATCHES_PER_SNAPSHOT, UpsertTable
-from tests.odd_rows import odd_tables
+from tests.odd_rows import GOOD_FEED_LINE, odd_tables
 from tests.support import assert_matches_sql, assert_rows, feed_row, frame, land, query, records, tuples
 
 STREAMED_TABLES = ("feed_actions", "message_actions", "export_lines")
@@ -67,6 +67,7 @@ def test_late_rows_restarts_and_replays_change_nothing(spark, tmp_path, name):
 def test_export_lines_are_stored_exactly_once(spark, tmp_path):
     ledger, data, output = run_over_shuffled_deliveries(spark, streams.stream_export_ingest, tmp_path)
     assert_matches_sql(ledger, data, streams_sql.STREAM_EXPORT_INGEST)
+    assert_rows(spark.read.parquet(f"{output}/ledger"), ledger)
     tables = ("feed_actions.parquet", "message_actions.parquet", "quarantine")
     stored = [row for table in tables for row in tuples(spark.read.parquet(f"{output}/{table}").select("line_id"))]
     delivered = query(data, f"SELECT line_id FROM ({ingest_sql.JUDGED_LINES}) WHERE status <> 'header'")
@@ -74,6 +75,18 @@ def test_export_lines_are_stored_exactly_once(spark, tmp_path):
     assert sum(log.count() for log in read_logs(spark, output)) == sum(row["accepted"] for row in records(ledger))
 
 
+def test_a_stream_that_follows_the_ingest_does_not_recount_a_replayed_batch(spark, tmp_path):
+    line = {"line_id": 1, "file_name": "a.tsv", "log_name": "feed_actions", "line": GOOD_FEED_LINE}
+    data, logs = land(tmp_path / "in", export_lines=[line]), str(tmp_path / "logs")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        crash_after_each_batch(patch)
+        streams.stream_export_ingest(spark, data, output_dir=logs)
+    streams.stream_user_profiles(spark, logs, output_dir=str(tmp_path))
+    streams.stream_export_ingest(spark, data, output_dir=logs)
+    streams.stream_user_profiles(spark, logs, output_dir=str(tmp_path))
+    assert tuples(per_user.read_user_profiles(spark, str(tmp_path)).select("user_id", "feed_rows")) == [(7, 1)]
+
+
 def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
     def files_of(date):
         return set((tmp_path / "intraday_kpis" / f"event_date={date}").glob("*.parquet"))
