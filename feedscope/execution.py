@@ -1,7 +1,6 @@
 """Shared storage for intermediate results, checked broadcasts and concurrent actions."""
 
 import logging
-import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -19,13 +18,13 @@ _log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by `spark.checkpoint.dir`."""
+    """The folder that all executors can reach: that of `spark.checkpoint.dir`, or else one in the SQL warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not _is_local(spark):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/feedscope-checkpoints"
+        if folder.startswith("file:") and not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="feedscope-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -58,11 +57,6 @@ def lookup_side(df: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df.hint("merge")
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's estimate of the size of `df`, from its input files. Filters and grouping do not lower it."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def task_count(spark: SparkSession) -> int:
     """Enough tasks for all cores. A cluster that grows on demand reports few until it has work."""
     cores = spark.sparkContext.defaultParallelism

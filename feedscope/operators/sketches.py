@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.execution import materialize
-from feedscope.functions.dates import week_start
-from feedscope.operators.reshape import join_periods
+from feedscope.operators.audience import active_weeks, weeks_visited
 from feedscope.operators.services import app_events, with_whole_app
 
 TRAILING_DAYS = {"dau": 1, "wau": 7, "mau": 30}
@@ -15,13 +14,10 @@ TRAILING_DAYS = {"dau": 1, "wau": 7, "mau": 30}
 # 2^15 HyperLogLog registers: at most 32 KB and a standard error of 0.6%.
 HLL_PRECISION = 15
 
-# A theta sketch keeps the 2^16 smallest hashes: at most 512 KB, and exact up to that many users.
-THETA_PRECISION = 16
+# A theta sketch keeps the 2^14 smallest hashes: at most 128 KB and a standard error of 0.8%.
+THETA_PRECISION = 14
 
-# An estimate that rests on this many kept hashes has a standard error of 1.25%.
-TRUSTED_HASHES = 6400
-
-# Every scan task makes its own theta sketches. Merging them in two steps keeps one task from receiving them all.
+# Every task makes its own theta sketches. Merging them in two steps keeps one task from receiving them all.
 _SKETCHES_PER_MERGE = 1024
 
 
@@ -45,61 +41,27 @@ def trailing_audiences(sketches: DataFrame, spans: Mapping[str, int] = TRAILING_
     return sketches.withColumns(audiences).drop("sketch")
 
 
-def estimated_weekly_audience(
-    events: DataFrame,
-    by: Sequence[str],
-    precision: int = THETA_PRECISION,
-    trusted_hashes: int = TRUSTED_HASHES,
-) -> DataFrame:
-    """Estimated `new_users`, `retained_users` and negative `gone_users`, each week against the one before.
+def estimated_weekly_audience(events: DataFrame, by: Sequence[str], precision: int = THETA_PRECISION) -> DataFrame:
+    """Estimated `num_users` per `week_start` and `status`: 'new', 'retained', or 'gone' as a negative number.
 
-    The three are differences and the intersection of two weeks' theta sketches. A status that is a small
-    part of a large audience leaves few hashes in a sketch, or none, so such weeks are counted exactly
-    instead, from their own fourteen days of events. The columns of `by` must hold no nulls.
+    Each user-week is judged against the week before and then sketched under its status. A status thus has a
+    sketch of its own, whose error is relative to its own size, however rare it is in the audience.
     """
-    keys = [*by, "week_start"]
-    estimates = materialize(_compare_sketches(events, by, precision))
-    estimates = estimates.where(F.col("week_start") < estimates.agg(F.max("week_start")).scalar())
-    kept_hashes = f"least(new_users, retained_users, gone_users) * {2**precision} / larger_audience"
-    trusted = F.expr(f"larger_audience < {2**precision} OR smaller_audience = 0 OR {kept_hashes} >= {trusted_hashes}")
-    recounted = _count_exactly(events, estimates.where(~trusted).select(keys), by)
-    merged = estimates.where(trusted).drop("larger_audience", "smaller_audience").unionByName(recounted)
-    return merged.withColumn("gone_users", -F.col("gone_users"))
-
-
-def _compare_sketches(events: DataFrame, by: Sequence[str], precision: int) -> DataFrame:
-    return (
-        events.withColumn("task_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
-        .groupBy(*by, week_start().alias("week"), "task_group")
+    keys = [*by, "week_start", "status"]
+    came_before = "datediff(week, get(weeks_visited, position - 1)) <=> 7"
+    comes_after = "datediff(get(weeks_visited, position + 1), week) <=> 7"
+    statuses = f"week, if({came_before}, 'retained', 'new'), date_add(week, 7), if({comes_after}, NULL, 'gone')"
+    estimates = materialize(
+        weeks_visited(active_weeks(events, by), by)
+        .selectExpr("*", "posexplode(weeks_visited) AS (position, week)")
+        .selectExpr(*by, "user_id", f"stack(2, {statuses}) AS (week_start, status)")
+        .where("status IS NOT NULL")
+        .withColumn("task_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy(*keys, "task_group")
         .agg(F.theta_sketch_agg("user_id", precision).alias("sketch"))
-        .selectExpr("*", "explode(array(week, date_add(week, 7))) AS week_start")
-        .groupBy(*by, "week_start")
-        .agg(
-            F.expr(f"theta_union_agg(if(week = week_start, sketch, NULL), {precision}) AS now"),
-            F.expr(f"theta_union_agg(if(week < week_start, sketch, NULL), {precision}) AS before"),
-        )
-        .selectExpr(
-            *by,
-            "week_start",
-            "theta_sketch_estimate(theta_difference(now, before)) AS new_users",
-            "theta_sketch_estimate(theta_intersection(now, before)) AS retained_users",
-            "theta_sketch_estimate(theta_difference(before, now)) AS gone_users",
-            "greatest(theta_sketch_estimate(now), theta_sketch_estimate(before)) AS larger_audience",
-            "least(theta_sketch_estimate(now), theta_sketch_estimate(before)) AS smaller_audience",
-        )
-    )
-
-
-def _count_exactly(events: DataFrame, weeks: DataFrame, by: Sequence[str]) -> DataFrame:
-    fortnights = weeks.selectExpr("*", "week_start - 7 AS start_date", "week_start + 6 AS end_date")
-    return (
-        join_periods(events, fortnights, on=by)
-        .groupBy(*by, "week_start", "user_id")
-        .agg(F.expr("any(event_date >= week_start) AS now"), F.expr("any(event_date < week_start) AS before"))
-        .groupBy(*by, "week_start")
-        .agg(
-            F.expr("count_if(NOT before) AS new_users"),
-            F.expr("count_if(now AND before) AS retained_users"),
-            F.expr("count_if(NOT now) AS gone_users"),
-        )
+        .groupBy(*keys)
+        .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch", precision)).alias("num_users"))
     )
+    # The last week holds only the latest week's users, who have not left yet.
+    observed = estimates.where(F.col("week_start") < estimates.agg(F.max("week_start")).scalar())
+    return observed.selectExpr(*keys, "if(status = 'gone', -num_users, num_users) AS num_users")

@@ -56,7 +56,7 @@ def weekly_audience_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_audience_approx(spark: SparkSession, data_dir: str, *, by: Sequence[str] = ("country",)) -> DataFrame:
     """New, retained and gone feed users per week and segment, estimated from sketches."""
     estimates = sketches.estimated_weekly_audience(labelled(read_feed(spark, data_dir), *by), by)
-    return audience.by_status(estimates, by).withColumnRenamed("week_start", "this_week")
+    return estimates.withColumnRenamed("week_start", "this_week")
 
 
 def user_weeks_visited(spark: SparkSession, data_dir: str) -> DataFrame:

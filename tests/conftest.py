@@ -28,14 +28,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample data folders sf0.001 and sf0.01", 2)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def sample_dir(samples) -> str:
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(samples, tmp_path_factory) -> str:
     """The smallest sample, with a second file of awkward rows in every table."""
-    source, folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", tmp_path_factory.mktemp("odd")
+    source, folder = samples / "sf0.001", tmp_path_factory.mktemp("odd")
     land(folder, **{name: pq.read_table(source / f"{name}.parquet") for name in TABLES})
     return land(folder, **odd_tables())
 

@@ -59,27 +59,25 @@ def test_weekly_estimates_are_exact_for_small_audiences(spark, odd_dir):
     assert_rows(audience.weekly_audience_approx(spark, odd_dir), exact)
 
 
-def test_a_rare_status_in_a_sampled_audience_is_counted_exactly(spark):
+def test_a_status_of_one_user_is_found_in_a_large_audience(spark):
     def visitors(country, date, first, last):
         return spark.range(first, last).select(
             F.lit(country).alias("country"), F.col("id").alias("user_id"), F.lit(day(date)).alias("event_date")
         )
 
     events = (
-        visitors("loyal", "2023-10-02", 0, 30_000)
-        .union(visitors("loyal", "2023-10-09", 1, 30_002))
-        .union(visitors("fickle", "2023-10-02", 0, 30_000))
-        .union(visitors("fickle", "2023-10-09", 15_000, 45_000))
+        visitors("loyal", "2023-10-02", 0, 70_000)
+        .union(visitors("loyal", "2023-10-09", 1, 70_002))
+        .union(visitors("fickle", "2023-10-02", 0, 70_000))
+        .union(visitors("fickle", "2023-10-09", 35_000, 105_000))
     )
+    key = "country", "week_start", "status"
     visits = lifecycle.weeks_visited(lifecycle.active_weeks(events, ["country"]), ["country"])
     counted = lifecycle.against_previous_week(lifecycle.weekly_lifecycle(visits, ["country"]))
-    exact = keyed(counted, "country", "week_start")
     estimates, reordered = (
-        keyed(sketches.estimated_weekly_audience(rows, ["country"], precision=14), "country", "week_start")
+        keyed(sketches.estimated_weekly_audience(rows, ["country"]), *key)
         for rows in (events, events.union(events).repartition(3))
     )
-    second_week = day("2023-10-09")
-    assert_estimates(estimates, exact, ["new_users", "retained_users", "gone_users"])
-    assert estimates["loyal", second_week] == exact["loyal", second_week]
-    assert estimates["fickle", second_week] != exact["fickle", second_week]
+    assert_estimates(estimates, keyed(lifecycle.by_status(counted, ["country"]), *key), ["num_users"])
+    assert estimates["loyal", day("2023-10-09"), "gone"]["num_users"] == -1
     assert reordered == estimates

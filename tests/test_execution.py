@@ -17,7 +17,13 @@ def test_lookup_side_is_broadcast_only_up_to_the_limit(spark, monkeypatch):
 def test_a_cluster_without_shared_storage_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        execution.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        execution.shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/w"}))
+
+
+def test_without_a_checkpoint_folder_the_warehouse_serves():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///warehouse/"})
+    assert execution.shared_folder(session) == "hdfs:///warehouse/feedscope-checkpoints"
 
 
 def test_runs_without_an_output_folder_get_separate_ones_in_shared_storage(spark):
