@@ -74,11 +74,6 @@ def campaign_lift(series: DataFrame, campaigns: DataFrame, metrics: Sequence[str
     )
 
 
-def days_around(series: DataFrame, campaigns: DataFrame, days: int) -> DataFrame:
-    """The part of a series within `days` of any campaign. Events of other days are not even read."""
-    return _campaign_days(series, campaigns, days, days).select(series.columns).distinct()
-
-
 def fit_counterfactuals(
     series: DataFrame, campaigns: DataFrame, model: Counterfactual, by: Sequence[str] = (), days_after: int = 0
 ) -> DataFrame:

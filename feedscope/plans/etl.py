@@ -37,7 +37,7 @@ def daily_slices_load(
     rows = materialize(slices.daily_slices(feed, messages))
     table = _slice_table(spark, folder)
     concurrently(
-        lambda: table.replace_days(rows),
+        lambda: table.replace_day(yesterday.start, rows),
         lambda: write_tsv(rows, folder, f"{SLICE_TABLE}_tsv/{yesterday.start}"),
     )
     if namespace:

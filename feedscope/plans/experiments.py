@@ -12,7 +12,7 @@ from feedscope.operators.resampling import BOOTSTRAP_REPLICATES, SEED
 from feedscope.operators.reshape import by_metric
 from feedscope.operators.units import ARM, BUCKETS, EXPERIMENT
 from feedscope.sources.readers import Ids, latest_feed_date, read_experiments, read_feed
-from feedscope.sources.writers import replace_partitions, write_table, write_tables
+from feedscope.sources.writers import empty_missing_partitions, replace_partitions, write_table, write_tables
 
 AB = "ab"
 
@@ -24,10 +24,13 @@ def experiment_units(
 ) -> DataFrame:
     """Store likes, views and CTR per user and arm in `experiment_units`, laid out by experiment.
 
-    The units of other experiments stay in the table.
+    An experiment that now has no units loses its stored ones. The units of other experiments stay in the table.
     """
-    table = _units(spark, data_dir, experiment_ids).drop("is_control")
-    return replace_partitions(table, output_folder(spark, output_dir), "experiment_units", "experiment_id")
+    folder, plan = output_folder(spark, output_dir), read_experiments(spark, data_dir, experiment_ids)
+    table = materialize(units.experiment_units(read_feed(spark, data_dir), plan).drop("is_control"))
+    recomputed = experiment_ids or [row.experiment_id for row in plan.select(EXPERIMENT).collect()]
+    empty_missing_partitions(table, f"{folder}/experiment_units", "experiment_id", recomputed)
+    return replace_partitions(table, folder, "experiment_units", "experiment_id")
 
 
 def arm_summary(spark: SparkSession, data_dir: str, *, experiment_ids: Ids = None) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.execution import concurrently, materialize, output_folder
-from feedscope.functions.dates import Period
+from feedscope.functions.dates import Period, week_start
 from feedscope.functions.metrics import rounded_ratio
 from feedscope.operators import audience, kpis, reports
 from feedscope.operators.reshape import labelled
 from feedscope.plans.defaults import REPORT_RUN_DATE
+from feedscope.sources import files
 from feedscope.sources.readers import read_feed, read_logs
 from feedscope.sources.writers import replace_partitions, write_table, write_text
 
@@ -47,15 +48,18 @@ def app_daily_report(
     *,
     run_date: date = REPORT_RUN_DATE,
     lag_days: int = 7,
-    chart_weeks: int = 52,
+    changed_since: date | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Yesterday's single-service users and feed and messenger metrics, with their change over a week.
 
     The text goes to `app_report/<run date>`, with chart data for two weeks of feed metrics and for the
-    weekly audience of the last `chart_weeks`. Events of the run date or later are ignored.
+    audience of every week. Events of the run date or later are ignored. The weeks come from the stored table
+    `user_weeks`; a routine run passes the earliest day that has new rows as `changed_since`, and then reads no
+    events of earlier weeks.
     """
-    folder = f"{output_folder(spark, output_dir)}/app_report/{run_date}"
+    root = output_folder(spark, output_dir)
+    folder = f"{root}/app_report/{run_date}"
     feed, messages = read_logs(spark, data_dir)
     yesterday = run_date - timedelta(1)
 
@@ -66,8 +70,9 @@ def app_daily_report(
         return lines
 
     def write_audience_chart() -> DataFrame:
-        weeks = audience.recent_weeks(feed, Period.before(run_date, 7 * chart_weeks))
-        return write_table(weeks, folder, "weekly_audience")
+        weeks = _refresh_user_weeks(feed, root, changed_since).where(F.col("first_day") < run_date)
+        lifecycle = audience.weekly_lifecycle(audience.weeks_visited(weeks))
+        return write_table(audience.against_previous_week(lifecycle), folder, "weekly_audience")
 
     def write_metrics_chart() -> DataFrame:
         return write_table(kpis.period_overlay(feed, run_date), folder, "feed_metrics")
@@ -115,3 +120,11 @@ def week_over_week(spark: SparkSession, data_dir: str, *, by: Sequence[str] = ("
     """Every day's feed and messenger metrics per segment against the same weekday a week earlier."""
     feed, messages = (labelled(log, *by) for log in read_logs(spark, data_dir))
     return kpis.week_over_week(kpis.app_metric_series(feed, messages, by), by)
+
+
+def _refresh_user_weeks(feed: DataFrame, folder: str, changed_since: date | None) -> DataFrame:
+    """Store each user's `first_day` in each active week. A table that has no weeks yet is built from the whole log."""
+    if changed_since and files.matching(feed.sparkSession, f"{folder}/user_weeks", "week_start=*"):
+        feed = feed.where(F.col("event_date") >= changed_since - timedelta(changed_since.weekday()))
+    weeks = feed.groupBy("user_id", week_start().alias("week_start")).agg(F.min("event_date").alias("first_day"))
+    return replace_partitions(weeks, folder, "user_weeks", "week_start")

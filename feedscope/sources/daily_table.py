@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from feedscope.functions.dates import on_days
 from feedscope.sources import files
 from feedscope.sources.schemas import conform, schema_of
-from feedscope.sources.writers import clustered
+from feedscope.sources.writers import clustered, empty_missing_partitions
 
 _DAY_PREFIX = "event_date="
 
@@ -64,6 +64,11 @@ class DailyTable:
         """Replace each day that occurs in `rows` whole, and leave the other days untouched."""
         self._writer(rows).mode("overwrite").parquet(self.path)
 
+    def replace_day(self, day: date, rows: DataFrame) -> None:
+        """Let `rows` be all that the table holds for `day`, even if there are none. Reads `rows` twice."""
+        self.replace_days(rows)
+        empty_missing_partitions(rows, self.path, "event_date", [day])
+
     def add_missing_days(self, rows: DataFrame) -> None:
         """Store those days of `rows` that the table does not have yet."""
         self.replace_days(rows.where(~on_days(stored_days(self.spark, self.path))))

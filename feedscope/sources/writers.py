@@ -1,6 +1,6 @@
 """Result tables under fixed names in a job's output folder. Writing the same result again changes nothing."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,14 @@ def replace_partitions(df: DataFrame, folder: str, name: str, column: str) -> Da
     return _stored_like(df, f"{folder}/{name}")
 
 
+def empty_missing_partitions(df: DataFrame, path: str, column: str, recomputed: Iterable[object]) -> None:
+    """Store no rows for those `recomputed` values of `column` that the table at `path` has and `df` lacks."""
+    present = {row[0] for row in df.select(column).distinct().collect()}
+    stored = {folder.name for folder in files.matching(df.sparkSession, path, f"{column}=*")}
+    for name in stored.intersection(f"{column}={value}" for value in recomputed if value not in present):
+        write_table(df.drop(column).limit(0), path, name)
+
+
 def write_tables(folder: str, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
     """Store several tables side by side and return each as stored.
 
