@@ -53,10 +53,13 @@ def event_tallies(feed: DataFrame, messages: DataFrame) -> DataFrame:
     reading = feed.selectExpr(
         *presence, "1L AS feed_rows", f"bigint(action = '{VIEW}') AS views", f"bigint(action = '{LIKE}') AS likes"
     )
-    sending = delivered.select(presence)
-    contacts = delivered.selectExpr(*_USER_DAY, "receiver_id", "1L AS messages")
-    presences = reading.unionByName(sending, allowMissingColumns=True)
-    return presences.unionByName(contacts, allowMissingColumns=True)
+    sending = delivered.selectExpr("*", "explode(array(false, true)) AS is_contact").selectExpr(
+        *_USER_DAY,
+        *(f"if(is_contact, NULL, {name}) AS {name}" for name in (*DIMENSIONS, "time")),
+        "if(is_contact, receiver_id, NULL) AS receiver_id",
+        "if(is_contact, 1L, NULL) AS messages",
+    )
+    return reading.unionByName(sending, allowMissingColumns=True)
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:

@@ -20,13 +20,17 @@ from feedscope.sources.writers import write_table, write_tables
 PREVIEW_ROWS = 5
 
 DAILY_CTR_QUERY = """
-WITH user_days AS (
-    SELECT to_date(time) AS event_date,
+WITH events AS (
+    -- A log's own event_date column, which prunes its day folders, takes precedence over the alias.
+    SELECT to_date(time) AS event_date, event_date AS day, user_id, action FROM {db}.feed_actions
+),
+user_days AS (
+    SELECT day AS event_date,
            user_id,
            count_if(action = 'view') AS user_views,
            count_if(action = 'like') AS user_likes
-    FROM {db}.feed_actions
-    GROUP BY to_date(time), user_id
+    FROM events
+    GROUP BY day, user_id
 )
 SELECT event_date,
        count(*) AS dau,

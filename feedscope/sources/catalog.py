@@ -10,6 +10,12 @@ from feedscope.sources import files
 
 NAMESPACE_PLACEHOLDER = "{db}"
 
+# Raw and escaped string literals, quoted names and comments.
+_QUOTED_TEXT = re.compile(
+    r"""( \b[rR]'[^']*' | \b[rR]"[^"]*" | '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | `[^`]*` | --[^\n]* | /\*.*?\*/ )""",
+    re.DOTALL | re.VERBOSE,
+)
+
 
 def _quoted(name: str) -> str:
     if not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
@@ -58,6 +64,8 @@ def run_sql(
 ) -> DataFrame:
     """Run a statement in which `{db}` stands for the namespace and `:name` for a parameter.
 
-    Spark binds the parameters as values, so they are never read as SQL.
+    Quoted text is left as it is. Spark binds the parameters as values, so they are never read as SQL.
     """
-    return spark.sql(sql.replace(NAMESPACE_PLACEHOLDER, _quoted(namespace)), args=dict(parameters or {}))
+    parts = _QUOTED_TEXT.split(sql)
+    parts[::2] = [code.replace(NAMESPACE_PLACEHOLDER, _quoted(namespace)) for code in parts[::2]]
+    return spark.sql("".join(parts), args=dict(parameters or {}))

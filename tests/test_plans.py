@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedscope.cli import jobs
-from tests.support import physical_plan
+from feedscope.operators.ranking import mid_ranks
+from feedscope.sources.catalog import run_sql
+from tests.support import feed_row, land, physical_plan, tuples
 
 
 @pytest.mark.parametrize(
@@ -29,3 +32,25 @@ def test_the_feed_is_scanned_once_and_only_for_what_is_needed(spark, odd_dir, na
 @pytest.mark.parametrize("name", ["campaign_lift", "period_overlay", "sql_query_run", "backtest_rolling"])
 def test_date_filters_reach_the_scan(spark, odd_dir, name):
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(time", physical_plan(jobs()[name](spark, odd_dir)))
+
+
+def test_the_default_sql_prunes_the_day_folders_of_a_log(spark, tmp_path):
+    data = land(tmp_path / "in", feed_actions=[feed_row(1, "2023-10-02"), feed_row(1, "2023-12-02")])
+    jobs()["event_logs_by_day"](spark, data, output_dir=str(tmp_path / "by_day"))
+    plan = physical_plan(jobs()["sql_query_run"](spark, str(tmp_path / "by_day")))
+    assert re.search(r"PartitionFilters: \[.*event_date#\d+ >= 2023-09-03.*<= 2023-11-03", plan)
+
+
+def test_the_namespace_placeholder_is_left_alone_in_quoted_text(spark):
+    sql = "SELECT '{db}', 'it\\'s {db}' /* ' */, r'\\', \"{db}\" AS `{db} name`"
+    assert tuple(run_sql(spark, sql, "anywhere").first()) == ("{db}", "it's {db}", "\\", "{db}")
+
+
+def test_the_slices_scan_the_messages_once(spark, odd_dir):
+    assert len(re.findall("ReadSchema: .*receiver_id", physical_plan(jobs()["whole_app_slices"](spark, odd_dir)))) == 1
+
+
+def test_a_mass_tie_is_ranked_by_many_tasks(spark, no_broadcasts):
+    values = spark.range(4000, numPartitions=4).selectExpr("1 AS arm", "double(if(id % 10 = 0, id + 1, 0)) AS ctr")
+    ranked = mid_ranks(values, "ctr", ["arm"]).withColumn("task", F.spark_partition_id()).where("ctr = 0")
+    assert tuples(ranked.groupBy("task", "mid_rank", "tie_size").count().drop("task")) == [(1800.5, 3600, 900)] * 4
