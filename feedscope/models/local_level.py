@@ -1,8 +1,10 @@
-"""Maximum likelihood for the local level model: a random walk observed under noise.
+"""Estimates for the local level model: a random walk observed under noise.
 
 See Durbin and Koopman, "Time Series Analysis by State Space Methods", chapter 2.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 FIT_SCHEMA = (
@@ -10,7 +12,13 @@ FIT_SCHEMA = (
     "log_likelihood double"
 )
 
+AVERAGE_SCHEMA = (
+    "noise_variance double, level_variance double, final_level double, final_variance double, "
+    "predictions array<double>, prediction_variances array<double>"
+)
+
 _GRID_POINTS = (65, 17, 17)
+_LEVEL_SHARES = np.linspace(0, 1, 41)
 
 
 def fit(series: np.ndarray) -> dict[str, np.ndarray]:
@@ -31,21 +39,53 @@ def fit(series: np.ndarray) -> dict[str, np.ndarray]:
     return fitted
 
 
-def _kalman_filter(series: np.ndarray, level_share: np.ndarray) -> dict[str, np.ndarray]:
+def average(series: np.ndarray) -> dict[str, np.ndarray]:
+    """Average the fits of every row over an even grid of the level's share of the variance, weighted by likelihood.
+
+    A few days cannot tell drift from noise, and the best fit alone often finds no drift where there is some.
+    Variances include the disagreement among the fits. `predictions` are one step ahead, from the second day on.
+    """
+    fits = _kalman_filter(series, _LEVEL_SHARES[None])
+    levels, variances = (np.stack(each[:-1]) for each in zip(*_filtered_levels(series, _LEVEL_SHARES[None])))
+    variances = (variances + 1) * (fits["noise_variance"] + fits["level_variance"])
+    likelihoods = np.nan_to_num(fits["log_likelihood"])
+    weights = np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True))
+    weights /= weights.sum(axis=1, keepdims=True)
+
+    def pooled(means: np.ndarray, spreads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        mean = (weights * means).sum(axis=-1).clip(series.min(axis=1), series.max(axis=1))
+        return mean.T, (weights * (spreads + (means - mean[..., None]) ** 2)).sum(axis=-1).T
+
+    averages = {name: (weights * fits[name]).sum(axis=1) for name in ("noise_variance", "level_variance")}
+    averages["final_level"], averages["final_variance"] = pooled(fits["final_level"], fits["final_variance"])
+    averages["predictions"], averages["prediction_variances"] = pooled(levels, variances)
+    return averages
+
+
+def _filtered_levels(series: np.ndarray, level_share: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The level after each day, and its variance in units of the sum of the two variances."""
     noise_share = 1 - level_share
     level, variance = series[:, :1] * np.ones_like(level_share), noise_share
+    yield level, variance
+    for observed in series.T[1:]:
+        gain = (variance + level_share) / (variance + 1)
+        level, variance = level + gain * (observed[:, None] - level), gain * noise_share
+        yield level, variance
+
+
+def _kalman_filter(series: np.ndarray, level_share: np.ndarray) -> dict[str, np.ndarray]:
+    days = _filtered_levels(series, level_share)
+    level, variance = next(days)
     squares, log_spreads = np.zeros_like(level), np.zeros_like(level)
     for observed in series.T[1:]:
-        error, spread = observed[:, None] - level, variance + 1
-        gain = (variance + level_share) / spread
-        level, variance = level + gain * error, gain * noise_share
-        squares += error**2 / spread
-        log_spreads += np.log(spread)
+        squares += (observed[:, None] - level) ** 2 / (variance + 1)
+        log_spreads += np.log(variance + 1)
+        level, variance = next(days)
     steps = max(series.shape[1] - 1, 1)
     scale = squares / steps
     log_scale = np.log(2 * np.pi * scale, out=np.full_like(scale, np.nan), where=scale > 0)
     return {
-        "noise_variance": scale * noise_share,
+        "noise_variance": scale * (1 - level_share),
         "level_variance": scale * level_share,
         "final_level": level,
         "final_variance": scale * variance,

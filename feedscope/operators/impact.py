@@ -3,7 +3,8 @@
 Inputs are long series of `event_date`, `metric` and `value`. Spark cuts them into one short row per
 campaign, segment and metric, fits a local level model to each row, and derives effects and intervals
 from the fitted variances. The approach follows Brodersen et al., "Inferring causal impact using Bayesian
-structural time-series models", 2015, with maximum likelihood and Student intervals in place of sampling.
+structural time-series models", 2015. In place of sampling, the fits are averaged over the unknown split
+between drift and noise, and Student intervals allow for the unknown size of both.
 """
 
 from collections.abc import Sequence
@@ -54,7 +55,8 @@ class Counterfactual:
 
 def describe_levels(daily: DataFrame, column: str, period: Period, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the mean of a daily column and its fitted local level model. Missing days count as 0."""
-    fitted = spread(pack_days(daily, [column], period, by), *by).withColumn("fit", _fit_level(column))
+    fit = fit_column(local_level.fit, local_level.FIT_SCHEMA, column)
+    fitted = spread(pack_days(daily, [column], period, by), *by).withColumn("fit", fit)
     return fitted.selectExpr(*by, f"{_mean(column)} AS mean_{column}", "fit.*").drop("final_variance")
 
 
@@ -87,30 +89,54 @@ def fit_counterfactuals(
         for phase, when in _PHASES.items()
     ]
     days = _campaign_days(series, campaigns, model.training_days, days_after)
+    fit = fit_column(local_level.average, local_level.AVERAGE_SCHEMA, "before")
     return (
         spread(days, *keys)
         .groupBy(*keys, "campaign_start")
         .agg(*phases, F.expr("count(value) = max(datediff(end_date, start_date)) + 1 AS complete"))
         .where("complete")
-        .select(*keys, "campaign_start", *_PHASES, _fit_level("before").alias("fit"))
+        .select(*keys, "campaign_start", *_PHASES, fit.alias("fit"))
     )
 
 
 def daily_effects(fitted: DataFrame, model: Counterfactual, by: Sequence[str] = ()) -> DataFrame:
     """Per campaign day: `actual`, `predicted` within its band, `effect` and `cumulative_effect`."""
-    margin = f"{model.deviations}D * {_standard_error(skipped='day', days='1')}"
-    days = fitted.selectExpr("*", "fit.final_level AS predicted", "posexplode(during) AS (day, actual)")
-    return days.selectExpr(
-        "campaign_id",
-        *by,
-        "metric",
-        "date_add(campaign_start, day) AS event_date",
-        "actual",
-        "predicted",
-        f"predicted - {margin} AS lower",
-        f"predicted + {margin} AS upper",
-        "actual - predicted AS effect",
-        "aggregate(slice(during, 1, day + 1), 0D, (total, x) -> total + (x - predicted)) AS cumulative_effect",
+    days = impact_chart(fitted, model, by).where("cumulative_effect IS NOT NULL")
+    return days.drop("cumulative_lower", "cumulative_upper", "relative_effect", "relative_lower", "relative_upper")
+
+
+def impact_chart(fitted: DataFrame, model: Counterfactual, by: Sequence[str] = ()) -> DataFrame:
+    """The training days, predicted one step ahead, and then the campaign's days with their running effects.
+
+    Every day but the first has `predicted` within its band and an `effect`. Campaign days also have the
+    `cumulative_effect` so far and, as its share of the predicted total, the `relative_effect`, both with intervals.
+    """
+    trained = "get(fit.prediction_variances, position - 1)"
+    daily_error = f"if(day < 0, sqrt({trained}), {_standard_error(skipped='day', days='1')})"
+    total_error = f"(day + 1) * {_standard_error(skipped='0', days='(day + 1)')}"
+    total_effect = "aggregate(slice(during, 1, day + 1), 0D, (total, x) -> total + (x - predicted))"
+    return (
+        fitted.selectExpr("*", "posexplode(concat(before, during)) AS (position, actual)")
+        .selectExpr("*", "position - size(before) AS day")
+        .selectExpr("*", "if(day < 0, get(fit.predictions, position - 1), fit.final_level) AS predicted")
+        .selectExpr(
+            "campaign_id",
+            *by,
+            "metric",
+            "date_add(campaign_start, day) AS event_date",
+            "actual",
+            "predicted",
+            f"predicted - {model.deviations}D * {daily_error} AS lower",
+            f"predicted + {model.deviations}D * {daily_error} AS upper",
+            "actual - predicted AS effect",
+            f"if(day < 0, NULL, {total_effect}) AS cumulative_effect",
+            f"cumulative_effect - {model.deviations}D * {total_error} AS cumulative_lower",
+            f"cumulative_effect + {model.deviations}D * {total_error} AS cumulative_upper",
+            *(
+                f"try_divide(cumulative_{name}, predicted * (day + 1)) AS relative_{name}"
+                for name in ("effect", "lower", "upper")
+            ),
+        )
     )
 
 
@@ -195,10 +221,6 @@ def persistence(fitted: DataFrame, model: Counterfactual, by: Sequence[str] = ()
     ).withColumn("verdict", F.expr(verdict))
 
 
-def _fit_level(values: str) -> Column:
-    return fit_column(local_level.fit, local_level.FIT_SCHEMA, values)
-
-
 def _campaign_days(series: DataFrame, campaigns: DataFrame, days_before: int, days_after: int) -> DataFrame:
     """Each campaign's days and those around it. The limits keep open-ended campaigns within the calendar."""
     windows = campaigns.selectExpr(

@@ -45,17 +45,30 @@ def contest_impact_study(
 ) -> DataFrame:
     """Estimate what each posting contest did to five feed metrics, and say it in a sentence per metric.
 
-    Stores the result as `impact_summary`, with `daily_series` and `daily_effects` for its charts.
+    Stores the result as `impact_summary`, with the whole `daily_series`, `daily_effects` and `impact_chart`.
     """
     folder, model = output_folder(spark, output_dir), Counterfactual(training_days)
     contests = read_campaigns(spark, data_dir, campaign_ids, CONTEST)
     series = write_table(daily_metric_series(spark, data_dir, by=()), folder, "daily_series")
     fitted = materialize(impact.fit_counterfactuals(series, contests, model))
     summary = impact.mean_effects(fitted, model).drop("days").withColumn("report", impact.effect_sentence(model))
-    stored = write_tables(folder, impact_summary=summary, daily_effects=impact.daily_effects(fitted, model))
+    stored = write_tables(
+        folder,
+        impact_summary=summary,
+        daily_effects=impact.daily_effects(fitted, model),
+        impact_chart=impact.impact_chart(fitted, model),
+    )
     return stored["impact_summary"]
 
 
+def campaign_impact_chart(
+    spark: SparkSession, data_dir: str, *, campaign_ids: Ids = None, training_days: int = TRAINING_DAYS
+) -> DataFrame:
+    """Chart data for every campaign: the fitted days before it, then daily, cumulative and relative effects."""
+    model = Counterfactual(training_days)
+    return impact.impact_chart(_fit(spark, data_dir, campaign_ids, model, by=()), model)
+
+
 def impact_daily_effects(
     spark: SparkSession,
     data_dir: str,

@@ -96,21 +96,48 @@ def test_planted_effects_get_their_verdicts(spark):
     verdicts = {row["metric"]: row["verdict"] for row in records(impact.persistence(fitted, model))}
     assert verdicts == dict(zip(series, ["none", "none", "lasting", "temporary", "temporary", "lasting"]))
     effects = keyed(impact.mean_effects(fitted, model).withColumn("text", impact.effect_sentence(model)), "metric")
-    assert effects["bump"]["relative_effect"] == pytest.approx(1)
-    assert effects["loss"]["text"].startswith("During the campaign loss decreased by 50.0000 a day (-50.0%)")
+    level = effects["bump"]["predicted"]
+    assert 98 < level < 100 and effects["bump"]["relative_effect"] == pytest.approx(200 / level - 1)
+    assert effects["loss"]["text"] == (
+        f"During the campaign loss decreased by {level - 50:.4f} a day ({5000 / level - 100:.1f}%) against the expected "
+        f"{level:.4f}. The effect is significant "
+        f"(95% interval {effects['loss']['lower']:.4f} to {effects['loss']['upper']:.4f})."
+    )
+    assert effects["constant"]["text"] == (
+        "During the campaign constant changed by 0.0000 a day (+0.0%) against the expected 0.1000. "
+        "The effect is not significant (95% interval 0.0000 to 0.0000)."
+    )
     assert (effects["constant"]["effect"], effects["constant"]["tail_probability"]) == (0, 0.5)
     assert (effects["step from zero"]["relative_effect"], effects["step from zero"]["tail_probability"]) == (None, 0)
 
 
-def test_intervals_cover_untouched_drifting_series(spark):
-    generator = np.random.default_rng(2)
-    walks = generator.normal(0, 1, (1000, 81)).cumsum(axis=1) + generator.normal(0, 1, (1000, 81))
-    model = Counterfactual(training_days=60)
+@pytest.mark.parametrize("training_days", [impact.TRAINING_DAYS, 60])
+def test_intervals_cover_untouched_drifting_series(spark, training_days):
+    generator, shape = np.random.default_rng(2), (1000, training_days + 21)
+    walks = generator.normal(0, 1, shape).cumsum(axis=1) + generator.normal(0, 1, shape)
+    model = Counterfactual(training_days)
     fitted = fitted_series(spark, {str(at): walk.tolist() for at, walk in enumerate(walks)}, model, 7, 14)
-    rows = records(impact.persistence(fitted, model))
-    for phase in ("during", "after"):
-        covered = statistics.mean(abs(row[f"effect_{phase}"]) <= row[f"margin_{phase}"] for row in rows)
-        assert covered == pytest.approx(0.95, abs=0.035)
+    phases = [f"avg(int(abs(effect_{phase}) <= margin_{phase}))" for phase in ("during", "after")]
+    days = impact.daily_effects(fitted, model).selectExpr("event_date", "int(actual BETWEEN lower AND upper) AS inside")
+    daily = [covered for _, covered in days.groupBy("event_date").avg("inside").collect()]
+    for covered in [*impact.persistence(fitted, model).selectExpr(*phases).first(), *daily]:
+        assert 0.92 <= covered <= 0.985
+
+
+def test_the_chart_runs_from_the_fitted_week_to_the_summary_s_interval(spark):
+    week, model = [100.0, 103, 98, 101, 99, 102, 97], Counterfactual()
+    fitted = fitted_series(spark, {"views": week + [150.0, 160, 170]}, model, 3, 0)
+    rows, [summary] = records(impact.impact_chart(fitted, model)), records(impact.mean_effects(fitted, model))
+    assert [row["event_date"] for row in rows] == [FIRST_DAY + timedelta(at) for at in range(10)]
+    assert list(rows[0].values())[3:] == [100.0] + [None] * 10
+    assert (rows[1]["predicted"], rows[1]["effect"]) == pytest.approx((100, 3))
+    assert all(row["lower"] < row["predicted"] < row["upper"] and 97 <= row["predicted"] <= 103 for row in rows[1:])
+    assert [row["relative_upper"] is None for row in rows] == [True] * 7 + [False] * 3
+    last, half_widths = rows[-1], [row["upper"] - row["predicted"] for row in rows[7:]]
+    assert last["cumulative_effect"] == pytest.approx(480 - 3 * last["predicted"])
+    assert math.hypot(*half_widths) < last["cumulative_upper"] - last["cumulative_effect"] < sum(half_widths)
+    assert last["cumulative_lower"] / 3 == pytest.approx(summary["lower"])
+    assert last["relative_upper"] == pytest.approx(summary["upper"] / summary["predicted"])
 
 
 def test_city_totals(spark, sample_dir):
@@ -145,7 +172,8 @@ def test_the_october_contest_raised_views_only_while_it_ran(spark, sample_dir, t
     [(contest,)] = tuples(query(sample_dir, "SELECT campaign_id FROM campaigns WHERE start_date = '2023-10-12'"))
     assert study[contest, "views"]["significant"] and study[contest, "views"]["relative_effect"] > 0.5
     assert all(row["significant"] == (row["tail_probability"] < 0.025) for row in study.values())
-    assert {path.name for path in tmp_path.iterdir()} == {"impact_summary", "daily_series", "daily_effects"}
+    stored = {path.name for path in tmp_path.iterdir()}
+    assert stored == {"impact_summary", "daily_series", "daily_effects", "impact_chart"}
 
     verdicts = keyed(campaigns.impact_persistence(spark, sample_dir), "campaign_id", "metric")
     assert verdicts.keys() == complete_windows(sample_dir, [], days_after=14).keys()
