@@ -22,6 +22,9 @@ FIT_SCHEMA = (
 # In standardized units: keeps constant and collinear columns solvable, and rounding from deciding ties.
 _RIDGE = 1e-11
 
+# A cautious fit penalizes the slope as much as this many more days without a trend would.
+_FLAT_DAYS = 7
+
 
 def smooth(columns: np.ndarray, alpha: np.ndarray, gamma: np.ndarray) -> tuple[np.ndarray, ...]:
     """Run the recursion on each of `columns` (series, column, day) for each (series, setting) of smoothing.
@@ -48,11 +51,16 @@ def standardized(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
     return (raw - mean[..., None]) / scale[..., None], mean, scale
 
 
-def fit(values: np.ndarray, axis: np.ndarray, *regressors: np.ndarray) -> dict[str, np.ndarray]:
-    """For every row of `values`, the smoothing on the grid and the coefficients with least squared error."""
+def fit(values: np.ndarray, axis: np.ndarray, *regressors: np.ndarray, cautious: bool = False) -> dict[str, np.ndarray]:
+    """For every row of `values`, the smoothing on the grid and the coefficients with least squared error.
+
+    A `cautious` fit is for series that may be a week short or end in a spike, where least squares extrapolates
+    wildly. It shrinks the slope and lets the drift adapt only at the slowest rate of the grid.
+    """
     columns, mean, scale = standardized(axis, *regressors, values)
-    alphas, gammas = np.array(list(product(SMOOTHING_GRID, repeat=2))).T
+    alphas, gammas = np.array(list(product(SMOOTHING_GRID, SMOOTHING_GRID[:1] if cautious else SMOOTHING_GRID))).T
     products, _, _ = smooth(columns, alphas[None], gammas[None])
+    products[..., 1, 1] += _FLAT_DAYS if cautious else 0
     candidates, errors = _non_negative_least_squares(products)
     best = np.argmin(errors, axis=1)
     chosen, alpha, gamma = candidates[np.arange(len(values)), best], alphas[best], gammas[best]

@@ -76,12 +76,12 @@ def backtest(
     """`actual` and `prediction` for every window type, model, fold and test day.
 
     Models see the test days' real regressors, unless `forecast_dau` makes each fold predict DAU too, as
-    a live forecast must.
+    a live forecast must. Folds of every length are fitted cautiously, since the shortest have only a week.
     """
     cut = split_folds(series, folds)
     if forecast_dau:
-        cut = forecast.with_dau_forecast(cut, folds.test_days)
-    return forecast.predict(forecast.fit_models(cut, models), folds.test_days).selectExpr(
+        cut = forecast.with_dau_forecast(cut, folds.test_days, cautious=True)
+    return forecast.predict(forecast.fit_models(cut, models, cautious=True), folds.test_days).selectExpr(
         *by,
         "window_type",
         "model_number",
@@ -95,6 +95,43 @@ def backtest(
     )
 
 
+def predict_far_ahead(series: DataFrame, horizon: int, by: Sequence[str] = ()) -> DataFrame:
+    """From the end of each training week, every model's live forecast beside the `actual` days and a `naive` guess.
+
+    Fold k learns from the first k weeks and forecasts DAU itself; `naive` repeats its last week's mean. A fold's
+    `reach` is how many `step`s it can be judged on: no more than it trained on, and none beyond the series.
+    """
+    folds = (
+        series.selectExpr("*", "explode(sequence(0, int(size(activity) / 7))) AS fold")
+        .selectExpr("*", "7 * fold AS cut", f"least({horizon}, cut, size(activity) - cut) AS reach")
+        .where("reach > 0")
+        .selectExpr(
+            "* EXCEPT (activity, cut)",
+            "slice(activity, 1, cut) AS activity",
+            "slice(activity, cut + 1, reach) AS held_out",
+            "aggregate(slice(activity, cut - 6, 7), 0D, (total, x) -> total + x) / 7 AS naive",
+        )
+    )
+    fitted = forecast.fit_models(forecast.with_dau_forecast(folds, horizon, cautious=True), cautious=True)
+    days = forecast.predict(fitted, horizon).where("step <= reach")
+    keys = [*by, "model_number", "fold", "reach", "step", "event_date"]
+    return days.selectExpr(*keys, "bigint(get(held_out, step - 1)) AS actual", "prediction", "lower", "upper", "naive")
+
+
+def score_horizons(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per model and `horizon_days`, the errors of `predict_far_ahead` up to there in the `folds` that reach it."""
+    return (
+        predictions.withColumn("horizon_days", F.explode(F.sequence("step", "reach")))
+        .groupBy(*by, "model_number", "horizon_days")
+        .agg(
+            F.expr("int(count_if(step = 1)) AS folds"),
+            F.expr("avg(abs(actual - prediction)) AS mae"),
+            F.expr("avg(abs(actual - naive)) AS naive_mae"),
+            F.expr("avg(int(actual BETWEEN lower AND upper)) AS coverage"),
+        )
+    )
+
+
 def backtest_plain_trends(series: DataFrame, folds: Folds, by: Sequence[str] = ()) -> DataFrame:
     """As `backtest`, for least-squares lines in time and in its logarithm, by `trend`."""
     keys = [*by, "window_type", "trend", "fold", "naive_mse"]

@@ -6,6 +6,7 @@ that multiplies those rows. Python only estimates coefficients; forecasts and ba
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -79,9 +80,9 @@ def model_inputs(future_days: int = 0) -> dict[str, Column]:
     return {name: F.expr(f"transform({days}, day -> {value})") for name, value in inputs.items()}
 
 
-def fit_models(series: DataFrame, models: Sequence[Model] = MODELS) -> DataFrame:
-    """One row per series and model, with its estimates in the struct `fit`."""
-    return with_models(series, models).withColumn("fit", _fit("activity", *model_inputs().values()))
+def fit_models(series: DataFrame, models: Sequence[Model] = MODELS, cautious: bool = False) -> DataFrame:
+    """One row per series and model, with its estimates in the struct `fit`. See `damped_trend.fit`."""
+    return with_models(series, models).withColumn("fit", _fit("activity", *model_inputs().values(), cautious=cautious))
 
 
 def coefficients(fitted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -96,11 +97,11 @@ def coefficients(fitted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_dau_forecast(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def with_dau_forecast(series: DataFrame, horizon: int = HORIZON, cautious: bool = False) -> DataFrame:
     """Continue `dau` beyond the training days by its own linear forecast, and keep its `dau_variance`."""
     history = "slice(dau, 1, size(activity))"
     future = f"fit.intercept + fit.slope * (size(activity) - 1 + step) + {_LOCAL_TREND}"
-    fitted = series.withColumn("fit", _fit(F.expr(history), F.expr("sequence(0, size(activity) - 1)")))
+    fitted = series.withColumn("fit", _fit(F.expr(history), F.expr("sequence(0, size(activity) - 1)"), cautious=cautious))
     return fitted.selectExpr(
         "* EXCEPT (dau, fit)",
         f"concat({history}, transform({_steps(horizon)}, step -> {future})) AS dau",
@@ -112,7 +113,8 @@ def predict(fitted: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """One row per fit and future `event_date`: the `prediction`, its parts, and `lower` and `upper`.
 
     prediction = base + dau_weight * future_dau, where `base` is `global_trend` plus `local_trend` plus
-    the flag's effect. A forecast DAU widens the band by its own uncertainty.
+    the flag's effect. A forecast DAU widens the band by its own uncertainty. Counts cannot be
+    negative, so `lower` stops at 0 unless the prediction itself is below.
     """
     dau_variance = "dau_variance[step - 1]" if "dau_variance" in fitted.columns else "0"
     return (
@@ -128,7 +130,8 @@ def predict(fitted: DataFrame, horizon: int = HORIZON) -> DataFrame:
         )
         .selectExpr("*", f"global_trend + local_trend + fit.weights[1] * {_FLAG} AS base")
         .selectExpr("*", "base + dau_weight * future_dau AS prediction")
-        .selectExpr("*", "prediction - margin AS lower", "prediction + margin AS upper")
+        .selectExpr("*", "greatest(prediction - margin, least(prediction, 0)) AS lower")
+        .selectExpr("*", "prediction + margin AS upper")
     )
 
 
@@ -142,8 +145,8 @@ def history_and_forecasts(fitted: DataFrame, by: Sequence[str] = (), horizon: in
     return history.unionByName(future, allowMissingColumns=True)
 
 
-def _fit(*series: Column | str) -> Column:
-    return fit_column(damped_trend.fit, damped_trend.FIT_SCHEMA, *series)
+def _fit(*series: Column | str, cautious: bool) -> Column:
+    return fit_column(partial(damped_trend.fit, cautious=cautious), damped_trend.FIT_SCHEMA, *series)
 
 
 def _steps(horizon: int) -> str:

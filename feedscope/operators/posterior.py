@@ -41,7 +41,8 @@ def posterior_draws(
     """One row per series, model, `chain` and `quantity`, with that chain's `draws` in order as an array.
 
     Quantities are the model's parameters and, with an `event_date`, each future day's 'activity'. Draws at
-    the same position belong together. The series' `dau` must reach over the horizon.
+    the same position belong together. Unless the series' `dau` reaches over the horizon, every draw
+    has a future DAU of its own.
     """
     keys = [*by, "model_number", "chain", "train_end"]
     inputs = model_inputs(horizon)
@@ -55,7 +56,7 @@ def posterior_draws(
 
     def run_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch.slice(at, together) for batch in batches for at in range(0, len(batch), together)):
-            values, *regressors = (np.array(rows[name].to_pylist()) for name in columns)
+            values, *regressors = (np.array(rows[name].to_pylist(), float) for name in columns)
             traces = sample(values, np.stack(regressors, axis=1), rows["seed"].to_pylist(), warmup, draws)
             chain, position = np.indices(traces.shape[:2], dtype=np.int32).reshape(2, -1)
             kept = pa.array(list(traces.reshape(-1, draws)))

@@ -5,19 +5,20 @@ contest, which the models that have a flag keep out of their trend.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.execution import concurrently, materialize, output_folder
 from feedscope.functions.dates import Period
-from feedscope.operators import backtest, features, forecast, posterior
+from feedscope.operators import backtest, capacity, features, forecast, posterior
 from feedscope.operators.backtest import EXPANDING, ROLLING, Folds
 from feedscope.operators.forecast import HORIZON, MODELS, models_numbered
 from feedscope.operators.posterior import Chains
 from feedscope.operators.reshape import labelled
 from feedscope.plans.defaults import ANOMALY_PERIOD, TRAINING_PERIOD
-from feedscope.sources.readers import read_logs
+from feedscope.sources.readers import read_feed, read_logs, read_table
 from feedscope.sources.writers import write_table, write_tables
 
 COUNTRY = ("country",)
@@ -46,7 +47,7 @@ def activity_forecast_study(
 ) -> DataFrame:
     """Forecast the whole app's activity with six models, and mark the one with the least rolling backtest error.
 
-    Stores `features`, `coefficients`, `backtest_scores` for both window types, and `best_forecast`.
+    Stores `features`, `coefficients`, `backtest_scores` for both window types, `dau_forecast` and `best_forecast`.
     """
     folds = Folds()
     if training.days < folds.train_days + folds.test_days:
@@ -73,11 +74,41 @@ def activity_forecast_study(
         features=features.feature_table(daily, training, anomaly),
         coefficients=forecast.coefficients(fitted),
         backtest_scores=scores,
+        dau_forecast=_dau_chart(daily, training, horizon),
         best_forecast=forecasts.where("is_best").drop("is_best"),
     )
     return forecasts
 
 
+def dau_forecast(
+    spark: SparkSession, data_dir: str, *, training: Period = TRAINING_PERIOD, horizon: int = HORIZON
+) -> DataFrame:
+    """Chart data: the whole feed's daily audience on the training days, then its forecast with a 5% to 95% band."""
+    daily = read_feed(spark, data_dir, training).groupBy("event_date").agg(F.count_distinct("user_id").alias("dau"))
+    return _dau_chart(materialize(daily), training, horizon)
+
+
+def forecast_horizon_study(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    training: Period = TRAINING_PERIOD,
+    anomaly: Period = ANOMALY_PERIOD,
+    horizon: int = HORIZON,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """For each model and horizon, whether the history shows that it beats repeating the last week's mean.
+
+    A horizon that no fold reaches is not `supported`. The scored days are stored as `horizon_predictions`.
+    """
+    predictions = backtest.predict_far_ahead(_series(spark, data_dir, (), training, anomaly), horizon)
+    scores = backtest.score_horizons(write_table(predictions, output_folder(spark, output_dir), "horizon_predictions"))
+    numbers = F.explode(F.lit([model.number for model in MODELS])).alias("model_number")
+    cases = spark.range(1, horizon + 1, numPartitions=1).select(numbers, F.col("id").cast("int").alias("horizon_days"))
+    supported = F.expr("coalesce(mae <= naive_mae, false)")
+    return cases.join(scores, cases.columns, "left").fillna(0, ["folds"]).withColumn("supported", supported)
+
+
 def forecast_model_fit(
     spark: SparkSession,
     data_dir: str,
@@ -169,10 +200,32 @@ def forecast_posterior_draws(
     All kept draws are stored in `posterior_draws`, from which any other quantity can be derived, such as
     the chance that some day of the month exceeds a capacity.
     """
-    series = forecast.with_dau_forecast(_series(spark, data_dir, by, training, anomaly), horizon)
-    traces = posterior.posterior_draws(series, Chains(warmup, draws, seed=seed), by, horizon)
-    stored = write_table(traces, output_folder(spark, output_dir), "posterior_draws", options=_SMALL_ROW_GROUPS)
-    return posterior.posterior_summary(stored, by)
+    series = _series(spark, data_dir, by, training, anomaly)
+    traces = _stored_draws(series, Chains(warmup, draws, seed=seed), by, horizon, output_dir)
+    return posterior.posterior_summary(traces, by)
+
+
+def forecast_capacity_risk(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    training: Period = TRAINING_PERIOD,
+    anomaly: Period = ANOMALY_PERIOD,
+    horizon: int = HORIZON,
+    warmup: int = Chains.warmup,
+    draws: int = Chains.draws,
+    seed: int = Chains.seed,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The chance, under each model, that a country's load exceeds its servers' capacity on or by each coming day.
+
+    The risks are counted over all posterior paths, daily noise included, which are stored in `posterior_draws`.
+    """
+    series = _series(spark, data_dir, COUNTRY, training, anomaly)
+    traces = _stored_draws(series, Chains(warmup, draws, seed=seed), COUNTRY, horizon, output_dir)
+    servers = labelled(read_table(spark, data_dir, "servers"), *COUNTRY)
+    coming = Period(training.end + timedelta(1), training.end + timedelta(horizon))
+    return capacity.capacity_risk(traces, capacity.daily_capacity(servers, coming))
 
 
 def backtest_rolling(
@@ -234,6 +287,17 @@ def trend_baseline_scores(
     return backtest.score(predictions, [*by, "trend"])
 
 
+def _dau_chart(daily: DataFrame, training: Period, horizon: int) -> DataFrame:
+    series = features.activity_series(daily.withColumn("activity", F.col("dau")), training)
+    fitted = forecast.fit_models(series, models_numbered(1))
+    return forecast.history_and_forecasts(fitted, horizon=horizon).drop("model_number")
+
+
+def _stored_draws(series: DataFrame, chains: Chains, by: Sequence[str], horizon: int, folder: str | None) -> DataFrame:
+    traces = posterior.posterior_draws(series, chains, by, horizon)
+    return write_table(traces, output_folder(series.sparkSession, folder), "posterior_draws", _SMALL_ROW_GROUPS)
+
+
 def _series(
     spark: SparkSession,
     data_dir: str,

@@ -66,6 +66,7 @@ TABLES = {
         end_date=DATE,
     ),
     "campaigns": schema_of(campaign_id=BIGINT, title=STRING, kind=STRING, start_date=DATE, end_date=DATE),
+    "servers": schema_of(server_id=BIGINT, country=STRING, daily_capacity=BIGINT, start_date=DATE, end_date=DATE),
 }
 
 # Stored types that may stand in for a declared one. Zoned times are read on the session's clock.

@@ -4,12 +4,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from feedscope.functions.dates import Period
 from feedscope.models import damped_trend, gibbs
-from feedscope.operators import backtest, forecast, posterior
+from feedscope.operators import backtest, capacity, forecast, posterior
 from feedscope.operators.backtest import Folds
 from feedscope.plans import forecasts, forecasts_sql
 from feedscope.plans.shared_sql import label
-from tests.support import assert_rows, day, frame, keyed, query, records
+from tests.support import assert_rows, day, frame, keyed, land, query, records
 
 FIRST_DAY = day("2023-09-03")
 DAYS = np.arange(91.0)
@@ -132,12 +133,25 @@ def test_a_fold_learns_from_its_training_days_alone(spark, forecast_dau):
         assert row["prediction"] == pytest.approx(predictions[("original", *key)]["prediction"])
 
 
+@pytest.fixture
+def erratic_dir(samples, tmp_path) -> str:
+    """A tenth of the large sample's users, on whose folds plain least squares overshoots the bounds below."""
+    logs = ("feed_actions", "message_actions")
+    return land(tmp_path, **{log: query(samples / "sf0.1", f"FROM {log} WHERE user_id % 10 = 0") for log in logs})
+
+
 @pytest.mark.parametrize(
-    "job, any_model, full_model", [(forecasts.backtest_rolling, 3, 1.5), (forecasts.backtest_expanding, 1.6, 0.9)]
+    "job, data, any_model, full_model",
+    [
+        (forecasts.backtest_rolling, "sample_dir", 3, 1.5),
+        (forecasts.backtest_expanding, "sample_dir", 1.6, 0.9),
+        (forecasts.backtest_expanding, "erratic_dir", 1.6, 0.9),
+    ],
 )
-def test_backtest_errors_against_repeating_the_training_mean(spark, sample_dir, job, any_model, full_model):
-    series, errors = true_series(sample_dir, label("country")), np.zeros((6, 2))
-    rows = keyed(job(spark, sample_dir), "country", "model_number", "fold", "event_date")
+def test_backtest_errors_against_repeating_the_training_mean(spark, request, job, data, any_model, full_model):
+    data_dir = request.getfixturevalue(data)
+    series, errors = true_series(data_dir, label("country")), np.zeros((6, 2))
+    rows = keyed(job(spark, data_dir), "country", "model_number", "fold", "event_date")
     assert len(rows) == len(series) * 6 * 7 * 7
     for (country, number, _, _), row in rows.items():
         activity = series[country][0]
@@ -181,7 +195,7 @@ def test_the_study_picks_a_model_that_holds_up(spark, sample_dir, tmp_path):
     assert best[0]["backtest_mae"] == min(row["backtest_mae"] for row in rows)
     assert excess_error(best, {None: true_series(sample_dir, "'app'")["app"]}, "country") <= 0.15
     stored = {path.name: spark.read.parquet(str(path)).count() for path in tmp_path.iterdir()}
-    assert stored == {"features": 61, "coefficients": 6, "backtest_scores": 72, "best_forecast": 30}
+    assert stored == {"features": 61, "coefficients": 6, "backtest_scores": 72, "dau_forecast": 91, "best_forecast": 30}
 
 
 def test_grid_holds_history_and_sound_forecasts(spark, sample_dir):
@@ -268,3 +282,65 @@ def test_posterior_job_stores_its_draws_and_forecasts_held_out_days(spark, sampl
     series = true_series(sample_dir, label("country"))
     assert excess_error(records(future), series, "country") <= 0.2
     assert spark.read.parquet(str(tmp_path / "posterior_draws")).count() == len(series) * 6 * 4 * 37
+
+
+def test_posterior_bands_cover_a_load_whose_future_audience_is_unknown():
+    generator = np.random.default_rng(8)
+    dau = 200 + generator.normal(0, 20, (24, 91))
+    activity = 6 * dau + generator.normal(0, 15, dau.shape)
+    inputs = np.stack(np.broadcast_arrays(DAYS, np.where(DAYS < 61, dau, np.nan), 0 * DAYS), axis=1)
+    paths = gibbs.sample(activity[:, :61], inputs, list(range(24)), warmup=200, draws=500)[:, len(gibbs.PARAMETERS) :]
+    lower, upper = np.quantile(paths, [0.05, 0.95], axis=2)
+    assert np.mean((lower <= activity[:, 61:]) & (activity[:, 61:] <= upper)) == pytest.approx(0.9, abs=0.04)
+
+
+def test_capacity_risk_counts_paths_strictly_above_the_servers_in_service(spark):
+    days = [day("2023-11-03"), day("2023-11-04"), day("2023-11-05")]
+    loads = {1: [[15.0, 16.0], [11.0, 9.0], [0.0, 0.0]], 2: [[1.0, 2.0], [10.0, 3.0], [4.0, 12.0]]}
+    rows = [(name, 1, chain, "activity", *each) for name in "AB" for chain in loads for each in zip(days, loads[chain])]
+    columns = "country string, model_number int, chain int, quantity string, event_date date, draws array<float>"
+    leases = [("A", 10, FIRST_DAY, None), ("A", 5, days[0], days[0]), ("A", 7, days[2], days[1]), ("B", None, *days[:2])]
+    servers = frame(spark, leases, "country string, daily_capacity long, start_date date, end_date date")
+    risks = capacity.capacity_risk(frame(spark, rows, columns), capacity.daily_capacity(servers, Period(*days[::2])))
+    assert_rows(
+        risks.select("country", "event_date", "capacity", "day_risk", "risk_so_far"),
+        [("A", days[0], 15, 0.25, 0.25), ("A", days[1], 10, 0.25, 0.5), ("A", days[2], 10, 0.25, 0.75)]
+        + [("B", days[0], 0, 1.0, 1.0), ("B", days[1], 0, 1.0, 1.0), ("B", days[2], 0, 0.5, 1.0)],
+    )
+
+
+def test_capacity_job_has_sound_bands_under_every_model(spark, sample_dir):
+    risks = forecasts.forecast_capacity_risk(spark, sample_dir, warmup=400, draws=400)
+    series, rows = true_series(sample_dir, label("country")), records(risks.withColumnRenamed("median", "prediction"))
+    assert len(rows) == len(series) * 6 * 30 and all(row["day_risk"] <= row["risk_so_far"] <= 1 for row in rows)
+    for number in range(1, 7):
+        large = [row for row in rows if row["model_number"] == number and series[row["country"]][0, :61].mean() >= 500]
+        real = [series[row["country"]][0, (row["event_date"] - FIRST_DAY).days] for row in large]
+        assert excess_error(large, series, "country") <= 0.2
+        assert np.mean([row["lower"] <= load <= row["upper"] for row, load in zip(large, real)]) >= 0.85
+
+
+def test_the_dau_forecast_follows_its_history(spark, sample_dir):
+    dau, rows = true_series(sample_dir, "'app'")["app"][1], records(forecasts.dau_forecast(spark, sample_dir))
+    rows.sort(key=lambda row: row["event_date"])
+    assert [row["actual"] for row in rows] == [*dau[:61], *[None] * 30]
+    assert 0.2 <= (rows[61]["upper"] - rows[61]["lower"]) / 2 / np.diff(dau[:61]).std(ddof=1) <= 4
+    error, naive = (abs(dau[61:] - guess).sum() for guess in ([r["prediction"] for r in rows[61:]], dau[54:61].mean()))
+    assert (error - naive) / dau[61:].sum() <= 0.2
+
+
+def test_horizons_are_scored_on_the_folds_that_reach_them(spark, sample_dir, tmp_path):
+    activity = true_series(sample_dir, "'app'")["app"][0]
+    study = forecasts.forecast_horizon_study(spark, sample_dir, output_dir=str(tmp_path))
+    scores = keyed(study, "model_number", "horizon_days")
+    stored = keyed(spark.read.parquet(str(tmp_path / "horizon_predictions")), "model_number", "fold", "step")
+    assert len(scores) == 180 and list(scores[1, 29].values())[2:] == [0, None, None, None, False]
+    for horizon in range(1, 29):
+        cuts = [cut for cut in range(7, 61, 7) if horizon <= cut <= 61 - horizon]
+        days = [(cut, step, activity[cut + step - 1]) for cut in cuts for step in range(1, horizon + 1)]
+        naive = np.mean([abs(real - activity[cut - 7 : cut].mean()) for cut, _, real in days])
+        for number in range(1, 7):
+            error = np.mean([abs(real - stored[number, cut // 7, step]["prediction"]) for cut, step, real in days])
+            row = scores[number, horizon]
+            assert (row["folds"], row["mae"], row["naive_mae"]) == pytest.approx((len(cuts), error, naive))
+        assert min(scores[number, horizon]["mae"] for number in range(1, 7)) <= 1.5 * naive
