@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from feedscope.execution import materialize
 from feedscope.functions.dates import Period
-from feedscope.functions.metrics import count_rows
-from feedscope.operators.reshape import by_dimension
+from feedscope.functions.metrics import count_rows, label
 from feedscope.sources.schemas import ATTRIBUTES
 
 BASELINE_DAYS = 7
@@ -51,10 +50,13 @@ def segment_changes(
     compared = Period.before(day, baseline_days).extended(1).contains() if day else F.lit(False)
     that_day = F.lit(day).cast("date")
     visits = events.where(compared).select("event_date", "user_id", *dimensions).distinct()
+    # With a user's day in one task, its copies for each dimension are made distinct without a shuffle of their own.
+    visits = visits.repartition("user_id", "event_date")
+    segments = [F.struct(F.lit(name).alias("dimension"), label(name).alias("dimension_value")) for name in dimensions]
     # Ranks compare the change times the baseline's length, an integer, so that equal changes tie.
     scaled_change = F.col("actual") * baseline_days - F.col("visits_before")
     return (
-        by_dimension(visits, dimensions)
+        visits.select("event_date", "user_id", F.inline(F.array(*segments)))
         .distinct()
         .groupBy("dimension", "dimension_value")
         .agg(

@@ -1,6 +1,7 @@
 """Experiment units, one per experiment, arm and user, and the per-user metrics derived from them.
 
-Operators that attach an arm's totals read the units twice, so pass them materialized units.
+Operators that attach an arm's totals read the units twice, so pass them materialized units. Telling them the
+number of `experiments` spares counting those totals before they are broadcast.
 """
 
 from collections.abc import Sequence
@@ -112,14 +113,14 @@ def weekly_ctr_quantiles(feed: DataFrame, percents: Sequence[int] = (25, 50, 75,
     )
 
 
-def smoothed_ctr(units: DataFrame, prior_views: float = SMOOTHING_VIEWS) -> DataFrame:
+def smoothed_ctr(units: DataFrame, prior_views: float = SMOOTHING_VIEWS, experiments: int | None = None) -> DataFrame:
     """Add `arm_ctr` and `smoothed_ctr`: the user's CTR after `prior_views` extra views at the arm's rate."""
     arms = units.groupBy(*ARM).agg(pooled_ctr().alias("arm_ctr"))
     smoothed = F.try_divide(F.col("likes") + prior_views * F.col("arm_ctr"), F.col("views") + prior_views)
-    return units.join(lookup_side(arms), ARM).withColumn("smoothed_ctr", smoothed)
+    return units.join(lookup_side(arms, experiments and 2 * experiments), ARM).withColumn("smoothed_ctr", smoothed)
 
 
-def linearized_likes(units: DataFrame) -> DataFrame:
+def linearized_likes(units: DataFrame, experiments: int | None = None) -> DataFrame:
     """Add `control_ctr` and `linearized_likes`: the likes beyond what the control arm's rate predicts.
 
     Its mean moves with pooled CTR, so a test on users can speak for the ratio. See Budylin et al.,
@@ -127,7 +128,7 @@ def linearized_likes(units: DataFrame) -> DataFrame:
     """
     controls = units.where("is_control").groupBy(*EXPERIMENT).agg(pooled_ctr().alias("control_ctr"))
     excess = F.col("likes") - F.col("control_ctr") * F.col("views")
-    return units.join(lookup_side(controls), EXPERIMENT, "left").withColumn(
+    return units.join(lookup_side(controls, experiments), EXPERIMENT, "left").withColumn(
         "linearized_likes", F.when(F.abs(excess) < _ROUNDING_NOISE, 0.0).otherwise(excess)
     )
 

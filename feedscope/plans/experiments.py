@@ -10,6 +10,7 @@ from feedscope.operators import ranking, resampling, scorecard, significance, un
 from feedscope.operators.histogram import BINS, histogram
 from feedscope.operators.resampling import BOOTSTRAP_REPLICATES, SEED
 from feedscope.operators.reshape import by_metric
+from feedscope.operators.response_groups import response_groups
 from feedscope.operators.units import ARM, BUCKETS, EXPERIMENT
 from feedscope.sources.readers import Ids, latest_feed_date, read_experiments, read_feed
 from feedscope.sources.writers import empty_missing_partitions, replace_partitions, write_table, write_tables
@@ -44,6 +45,11 @@ def ctr_histogram(spark: SparkSession, data_dir: str, *, experiment_ids: Ids = N
     return _arm_histogram(table, "ctr", bins).withColumnRenamed("count", "units")
 
 
+def ctr_response_groups(spark: SparkSession, data_dir: str, *, experiment_ids: Ids = None) -> DataFrame:
+    """Measure a two-peaked response: the rates and sizes of a low and a high CTR group in each arm."""
+    return response_groups(_units(spark, data_dir, experiment_ids, AB))
+
+
 def ctr_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 0.9 quantile of user CTR for every week and arm, experiment or not."""
     return units.weekly_ctr_quantiles(read_feed(spark, data_dir))
@@ -175,6 +181,19 @@ def bootstrap_difference(
     return scorecard.bootstrap_difference(table, draws).drop("share_better")
 
 
+def bootstrap_difference_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment_ids: Ids = None,
+    replicates: int = BOOTSTRAP_REPLICATES,
+    seed: int = SEED,
+) -> DataFrame:
+    """The chart from which a verdict is read: how the bootstrapped difference in pooled CTR is distributed."""
+    draws = resampling.poisson_bootstrap(_units(spark, data_dir, experiment_ids, AB), replicates, seed)
+    return _difference_histogram(materialize(draws))
+
+
 def experiment_scorecard(
     spark: SparkSession,
     data_dir: str,
@@ -187,22 +206,24 @@ def experiment_scorecard(
     """Judge each A/B experiment by every method, one row per method, and store that as `scorecard`.
 
     Experiments with under two CTR values in an arm are left out. `arm_summary` and the histograms of user,
-    bucket and bootstrap CTR are stored beside it. The feed is scanned once for all of them.
+    bucket and bootstrap CTR and of the bootstrap difference are stored beside it, all from one scan of the feed.
     """
     plan = read_experiments(spark, data_dir, experiment_ids, AB)
     table = materialize(units.experiment_units(read_feed(spark, data_dir), plan))
-    buckets, draws, enriched = concurrently(
+    buckets, draws, count = concurrently(
         lambda: materialize(units.bucket_ctr(table)),
         lambda: materialize(resampling.poisson_bootstrap(table, replicates, seed)),
-        lambda: units.linearized_likes(units.smoothed_ctr(table)),
+        plan.count,
     )
+    enriched = units.linearized_likes(units.smoothed_ctr(table, experiments=count), count)
     stored = write_tables(
         output_folder(spark, output_dir),
         scorecard=lambda: scorecard.scorecard(enriched, buckets, draws),
         arm_summary=lambda: units.arm_summary(table),
-        ctr_histogram=lambda: _arm_histogram(table, "ctr"),
-        bucket_ctr_histogram=lambda: _arm_histogram(buckets, "bucket_ctr"),
-        bootstrap_histogram=lambda: _arm_histogram(draws, "ctr"),
+        ctr_histogram=lambda: _arm_histogram(table, "ctr", charts=count),
+        bucket_ctr_histogram=lambda: _arm_histogram(buckets, "bucket_ctr", charts=count),
+        bootstrap_histogram=lambda: _arm_histogram(draws, "ctr", charts=count),
+        bootstrap_difference_histogram=lambda: _difference_histogram(draws, count),
     )
     return stored["scorecard"]
 
@@ -239,5 +260,10 @@ def _units(spark: SparkSession, data_dir: str, ids: Ids, kind: str | None = None
     return units.experiment_units(read_feed(spark, data_dir), read_experiments(spark, data_dir, ids, kind))
 
 
-def _arm_histogram(df: DataFrame, value: str, bins: int = BINS) -> DataFrame:
-    return histogram(df, value, EXPERIMENT, ["exp_group"], bins)
+def _arm_histogram(df: DataFrame, value: str, bins: int = BINS, charts: int | None = None) -> DataFrame:
+    return histogram(df, value, EXPERIMENT, ["exp_group"], bins, charts=charts)
+
+
+def _difference_histogram(draws: DataFrame, charts: int | None = None) -> DataFrame:
+    chart = histogram(scorecard.replicate_differences(draws), "difference", EXPERIMENT, charts=charts)
+    return chart.withColumnRenamed("count", "replicates")
