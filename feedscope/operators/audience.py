@@ -41,7 +41,12 @@ def weekly_lifecycle(visits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     `new_users` come for the first time, `retained_users` came the week before too and `returned_users`
     are back after a break. `gone_users` came only the week before; they are negative, for a stacked chart.
     """
-    present = materialize(
+    return lifecycle_of(materialize(weekly_presence(visits, by)), by)
+
+
+def weekly_presence(visits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per week, the users of each active status and those `leaving` after it. The counts add up over sets of users."""
+    return (
         visits.selectExpr("*", "posexplode(weeks_visited) AS (position, week_start)")
         .selectExpr(
             "*",
@@ -56,6 +61,10 @@ def weekly_lifecycle(visits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.expr("count_if(days_until IS NULL OR days_until > 7) AS leaving"),
         )
     )
+
+
+def lifecycle_of(present: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`weekly_lifecycle` from `weekly_presence`, which it reads three times."""
     latest_week = present.agg(F.max("week_start")).scalar()
     gone = present.where((F.col("leaving") > 0) & (F.col("week_start") < latest_week)).selectExpr(
         *by, "date_add(week_start, 7) AS week_start", "-leaving AS gone_users"

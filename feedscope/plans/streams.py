@@ -20,20 +20,6 @@ def stream_intraday_kpis(
     return daily.intraday_kpis(feed, output_folder(spark, output_dir), interval).wait().drop("event_date")
 
 
-def stream_closed_buckets(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    lateness: str = daily.LATENESS,
-    interval: str | None = None,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Append each quarter hour's feed figures once its watermark has passed, holding state only for open ones."""
-    feed = stream_table(spark, data_dir, FEED)
-    buckets = daily.closed_buckets(feed, output_folder(spark, output_dir), interval, lateness=lateness)
-    return buckets.wait().drop("event_date")
-
-
 def stream_daily_slices(
     spark: SparkSession, data_dir: str, *, interval: str | None = None, output_dir: str | None = None
 ) -> DataFrame:

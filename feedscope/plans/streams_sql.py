@@ -10,17 +10,9 @@ STREAM_DAILY_SLICES = DAILY_SLICES
 
 STREAM_WEEKLY_LIFECYCLE = WEEKLY_LIFECYCLE_BY_STATUS
 
-_BUCKETS = f"""
-SELECT time_bucket(INTERVAL 15 MINUTE, time) AS bucket_start, count(DISTINCT user_id) AS active_users,
-       {FEED_COUNTS}"""
-
-STREAM_INTRADAY_KPIS = f"{_BUCKETS} FROM feed_actions GROUP BY ALL"
-
-# Holds when all events come in one batch and none is from before 1970, so that no event is behind the watermark.
-STREAM_CLOSED_BUCKETS = f"""
-WITH plausible AS (SELECT * FROM feed_actions WHERE time <= loaded_at + INTERVAL 5 MINUTE)
-SELECT * FROM ({_BUCKETS} FROM plausible GROUP BY ALL)
-WHERE bucket_start + INTERVAL 75 MINUTE <= (SELECT max(time) FROM plausible)"""
+STREAM_INTRADAY_KPIS = f"""
+SELECT time_bucket(INTERVAL 15 MINUTE, time) AS bucket_start, count(DISTINCT user_id) AS active_users, {FEED_COUNTS}
+FROM feed_actions GROUP BY ALL"""
 
 STREAM_BOTH_SERVICES = f"""
 WITH {LOGS}

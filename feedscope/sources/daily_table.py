@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,6 +57,10 @@ class DailyTable:
         if days is not None:
             present = set(days).intersection(stored_days(self.spark, self.path))
             folders = [day_folder(self.path, day) for day in sorted(present)]
+        return self.read_folders(folders)
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(self.schema.names)
 
@@ -85,9 +89,13 @@ class DailyTable:
         visible, so another stream can follow the table.
         """
         missing = rows.where(~on_days(stored_days(self.spark, self.path, batch_id)))
-        self._writer(missing, batch=batch_id).mode("overwrite").parquet(self.path)
+        self.replace_subfolders(missing, batch=F.lit(batch_id))
+
+    def replace_subfolders(self, rows: DataFrame, **subfolders: Column) -> None:
+        """Store each row in the subfolder of its day that the given values name, replacing what was there."""
+        self._writer(rows, **subfolders).mode("overwrite").parquet(self.path)
 
-    def _writer(self, rows: DataFrame, **subfolders: int) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, **subfolders: Column) -> DataFrameWriter:
         laid_out = clustered(conform(rows, self.schema, self.path), "event_date")
-        tagged = laid_out.withColumns({name: F.lit(value) for name, value in subfolders.items()})
+        tagged = laid_out.withColumns(subfolders)
         return tagged.write.partitionBy("event_date", *subfolders).option("partitionOverwriteMode", "dynamic")

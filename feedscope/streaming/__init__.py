@@ -1,7 +1,7 @@
 """Tables kept current from event streams, with the same results as the batch operators.
 
 Events count however late they arrive, so a watermark cannot bound the state. Tables keyed by day
-therefore keep theirs in a journal on shared storage, where finished days cost nothing (`daily`). Tables
+therefore keep theirs per day on shared storage, where finished days cost nothing (`daily`). Tables
 keyed by user need one state row per user in any case and use Spark's state store (`per_user`).
 
 Each function starts a query and returns it as a `LiveTable`. Everything it needs to resume lies

@@ -1,8 +1,8 @@
 """Streams whose results are separate for each event date.
 
-A batch is reduced to mergeable partial results, which go to a journal laid out by day. The days that it
-touched are then computed anew from their journal entries and replace those days of the result. A batch
-thus costs as much as its own days do, however long the history is, and never rereads an event.
+Each day has one stored table of merged partial results. A batch is reduced and merged into the days that it
+touches, and those days of the result are replaced. It thus reads one copy of its own days' partial results,
+however long the history is and however many batches came before, and never rereads an event.
 """
 
 from collections.abc import Callable
@@ -11,22 +11,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.functions.metrics import count_likes, count_rows, count_views, ctr, sums
+from feedscope.execution import concurrently, materialize
+from feedscope.functions.metrics import ctr, sums
 from feedscope.operators import kpis, services, slices
-from feedscope.sources.daily_table import DailyTable, stored_days
+from feedscope.sources.daily_table import DailyTable, days_in
 from feedscope.sources.schemas import SLICE_TABLE
+from feedscope.streaming.day_state import DayState
 from feedscope.streaming.runner import LiveTable, start
 
-LATENESS = "1 hour"
-CLOCK_TOLERANCE = "5 minutes"
-
 Step = Callable[[DataFrame], DataFrame]
 
 
 def daily_slices(feed: DataFrame, messages: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep the slice table current. Late events repair their day."""
     tallies = slices.event_tallies(feed, messages)
-    return _by_day(tallies, slices.merge_tallies, slices.slices_of, folder, SLICE_TABLE, interval)
+    return _by_day(tallies, slices.merge_tallies, slices.merge_tallies, slices.slices_of, folder, SLICE_TABLE, interval)
 
 
 def intraday_kpis(
@@ -34,6 +33,9 @@ def intraday_kpis(
 ) -> LiveTable:
     """Keep exact users, views, likes and CTR per time bucket current."""
 
+    def merge(visits: DataFrame) -> DataFrame:
+        return visits.groupBy("event_date", "bucket_start", "user_id").agg(*sums("views", "likes"))
+
     def finish(visits: DataFrame) -> DataFrame:
         return (
             visits.groupBy("event_date", "bucket_start")
@@ -41,13 +43,13 @@ def intraday_kpis(
             .withColumn("ctr", ctr())
         )
 
-    events = feed.select("event_date", "time", "user_id", "action")
-    return _by_day(events, partial(kpis.bucket_visits, minutes=minutes), finish, folder, "intraday_kpis", interval)
+    events, reduce = feed.select("event_date", "time", "user_id", "action"), partial(kpis.bucket_visits, minutes=minutes)
+    return _by_day(events, reduce, merge, finish, folder, "intraday_kpis", interval)
 
 
 def both_services(feed: DataFrame, messages: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep a row for each day and user with use of both services, and since when they have used both."""
-    user_day = ["event_date", "user_id"]
+    user_day, since = ["event_date", "user_id"], ["feed_since", "messenger_since"]
 
     def reduce(batch: DataFrame) -> DataFrame:
         return batch.groupBy(*user_day).agg(
@@ -56,59 +58,32 @@ def both_services(feed: DataFrame, messages: DataFrame, folder: str, interval: s
             F.expr("min(if(receiver_id IS NULL, NULL, time)) AS messenger_since"),
         )
 
+    def merge(uses: DataFrame) -> DataFrame:
+        return uses.groupBy(*user_day).agg(*sums("feed_events", "messages"), *(F.min(at).alias(at) for at in since))
+
     def finish(uses: DataFrame) -> DataFrame:
-        both_since = F.greatest(F.min("feed_since"), F.min("messenger_since"))
-        totals = uses.groupBy(*user_day).agg(*sums("feed_events", "messages"), both_since.alias("both_since"))
-        return totals.where(services.USES_BOTH)
+        return uses.where(services.USES_BOTH).withColumn("both_since", F.greatest(*since)).drop(*since)
 
     events = services.app_events(feed, messages).select(*user_day, "time", "action", "receiver_id")
-    return _by_day(events, reduce, finish, folder, "both_services", interval)
+    return _by_day(events, reduce, merge, finish, folder, "both_services", interval)
 
 
-def closed_buckets(
-    feed: DataFrame,
-    folder: str,
-    interval: str | None = None,
-    minutes: int = kpis.BUCKET_MINUTES,
-    lateness: str = LATENESS,
+def _by_day(
+    stream: DataFrame, reduce: Step, merge: Step, finish: Step, folder: str, name: str, interval: str | None
 ) -> LiveTable:
-    """Append each time bucket's figures once, when events `lateness` past its end have been seen.
-
-    The cheap alternative to `intraday_kpis` for short trigger intervals: it holds only open buckets and
-    rewrites nothing, but does not count events that arrive after their bucket has closed. Nor does it count
-    events from wrong device clocks: those before 1970, where Spark starts every watermark, and those ahead
-    of their own `loaded_at`, one of which could otherwise close all buckets for years to come.
-    """
-    # Watermarks need an instant. Counting from the epoch gives one without involving the session's zone.
-    seconds = "86400L * unix_date(event_date) + 3600 * hour(time) + 60 * minute(time) + second(time)"
-    bucket_start = F.expr("timestampadd(SECOND, unix_seconds(window.start), TIMESTAMP_NTZ '1970-01-01')")
-    buckets = (
-        feed.where(f"time <= loaded_at + INTERVAL {CLOCK_TOLERANCE}")
-        .withColumn("instant", F.timestamp_seconds(F.expr(seconds)))
-        .withWatermark("instant", lateness)
-        .groupBy(F.window("instant", f"{minutes} minutes"), "user_id")
-        .agg(count_views(), count_likes())
-        .groupBy("window")
-        .agg(count_rows("active_users"), *sums("views", "likes"))
-        .select(bucket_start.alias("bucket_start"), "active_users", "views", "likes", ctr().alias("ctr"))
-        .withColumn("event_date", F.to_date("bucket_start"))
-    )
-    table = DailyTable.open(feed.sparkSession, f"{folder}/closed_buckets", buckets.schema)
-    return LiveTable(start(buckets, table.write_batch, folder, "closed_buckets", interval), table.read)
-
-
-def _by_day(stream: DataFrame, reduce: Step, finish: Step, folder: str, name: str, interval: str | None) -> LiveTable:
-    """Journal `reduce` of each batch, and publish `finish` of the journal for the days that the batch touched.
+    """`merge` the `reduce` of each batch into its days' partial results, and publish `finish` of those days.
 
     `stream` should hold only the columns that `reduce` needs: Spark cannot prune the scan from inside a batch.
     """
     spark, partials = stream.sparkSession, reduce(stream)
-    journal = DailyTable.open(spark, f"{folder}/{name}_journal", partials.schema)
+    state = DayState(DailyTable.open(spark, f"{folder}/{name}_state", partials.schema))
     result = DailyTable.open(spark, f"{folder}/{name}", finish(partials).schema)
 
     def refresh_days(batch: DataFrame, batch_id: int) -> None:
-        journal.write_batch(reduce(batch), batch_id)
-        touched = stored_days(spark, journal.path, batch_id)
-        result.replace_days(finish(journal.read(touched)))
+        merged = materialize(reduce(batch))
+        touched = days_in(merged)
+        if (earlier := state.read(touched, batch_id)) is not None:
+            merged = materialize(merge(earlier.unionByName(merged)))
+        concurrently(lambda: state.write(merged, touched, batch_id), lambda: result.replace_days(finish(merged)))
 
     return LiveTable(start(stream, refresh_days, folder, name, interval), result.read)

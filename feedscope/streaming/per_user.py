@@ -2,15 +2,19 @@
 
 Spark's streaming aggregation holds that row and combines each batch on the map side first, so a
 hyperactive account reaches its state as a few rows. Only the users that a batch changed are emitted and
-upserted. Summaries are then drawn from the stored user rows, never from the events.
+upserted. A summary rests on a small table of counts, from which a batch takes what those users contributed
+before and to which it adds what they contribute now.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedscope.execution import concurrently, materialize
 from feedscope.functions.dates import week_start
+from feedscope.functions.metrics import count_rows, ctr, pooled_ctr, sums
 from feedscope.operators import audience, profiles, services, units
 from feedscope.sources.schemas import ATTRIBUTE_TYPES, BIGINT, TIME, schema_of
 from feedscope.sources.writers import write_table
@@ -20,6 +24,14 @@ from feedscope.streaming.upsert_table import UpsertTable
 PROFILES = schema_of(user_id=BIGINT, **ATTRIBUTE_TYPES, last_seen=TIME, feed_rows=BIGINT, message_rows=BIGINT)
 
 
+class _Summary(NamedTuple):
+    """`count` turns user rows into counts per `key` that add up over users, and `finish` turns those into the result."""
+
+    count: Callable[[DataFrame], DataFrame]
+    key: Sequence[str]
+    finish: Callable[[DataFrame], DataFrame]
+
+
 def user_profiles(feed: DataFrame, messages: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep each user's latest attributes and row counts current. A late, older event changes only the counts."""
     users = (
@@ -40,11 +52,12 @@ def read_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_lifecycle(feed: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep the users per week and status current. A late event revises every week that it affects."""
 
-    def summarize(visits: DataFrame) -> DataFrame:
-        return audience.by_status(audience.weekly_lifecycle(visits))
+    def summarize(present: DataFrame) -> DataFrame:
+        return audience.by_status(audience.lifecycle_of(present))
 
     visits = feed.groupBy("user_id").agg(F.sort_array(F.collect_set(week_start())).alias("weeks_visited"))
-    return _summary_of(visits, ["user_id"], summarize, folder, "weekly_lifecycle", interval)
+    summary = _Summary(audience.weekly_presence, ["week_start"], summarize)
+    return _summary_of(visits, ["user_id"], summary, folder, "weekly_lifecycle", interval)
 
 
 def experiment_monitor(feed: DataFrame, experiments: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
@@ -53,30 +66,55 @@ def experiment_monitor(feed: DataFrame, experiments: DataFrame, folder: str, int
     `experiments` is read when the query starts, and consumed events are not read again. So add an experiment
     to the plan, and restart a running query, before its first day.
     """
-
-    def summarize(table: DataFrame) -> DataFrame:
-        return units.arm_totals(table).drop("is_control", "n", "min_ctr", "max_ctr")
-
-    running_units = units.experiment_units(feed, experiments)
-    return _summary_of(running_units, units.UNIT, summarize, folder, "experiment_monitor", interval)
+    arm = [*units.EXPERIMENT, "exp_group"]
+    cell = [*arm, "likes", "views"]
+
+    # Counting the units with each pair of likes and views keeps the totals in integers, which do not drift.
+    def count(changed: DataFrame) -> DataFrame:
+        return changed.groupBy(*cell).agg(count_rows("copies"))
+
+    def summarize(cells: DataFrame) -> DataFrame:
+        rated, whole_arm = F.when(F.col("views") > 0, F.col("copies")), Window.partitionBy(*arm)
+        mean = F.sum(rated * ctr()).over(whole_arm) / F.sum(rated).over(whole_arm)
+        totals = {name: F.col("copies") * F.col(name) for name in ("likes", "views")}
+        variance = F.try_divide(F.sum(rated * (F.col("ctr") - F.col("mean_ctr")) ** 2), F.sum(rated) - 1)
+        return (
+            cells.where("copies > 0")
+            .withColumns({"ctr": ctr(), "mean_ctr": mean})
+            .withColumns(totals)
+            .groupBy(*arm)
+            .agg(
+                F.sum("copies").alias("units"),
+                *sums("likes", "views"),
+                pooled_ctr().alias("pooled_ctr"),
+                F.max("mean_ctr").alias("mean_ctr"),
+                (F.sqrt(variance) * (F.min("ctr") < F.max("ctr")).cast("int")).alias("std_ctr"),
+            )
+        )
+
+    running_units, summary = units.experiment_units(feed, experiments), _Summary(count, cell, summarize)
+    return _summary_of(running_units, units.UNIT, summary, folder, "experiment_monitor", interval)
 
 
 def _summary_of(
-    users: DataFrame,
-    key: Sequence[str],
-    summarize: Callable[[DataFrame], DataFrame],
-    folder: str,
-    name: str,
-    interval: str | None,
+    users: DataFrame, key: Sequence[str], summary: _Summary, folder: str, name: str, interval: str | None
 ) -> LiveTable:
     spark = users.sparkSession
     table = UpsertTable(spark, f"{folder}/{name}_users", users.schema, key)
+    counts = UpsertTable(spark, f"{folder}/{name}_counts", summary.count(users).schema, summary.key)
+    measures = [column for column in counts.schema.names if column not in summary.key]
+
+    def update_summary(changes: DataFrame, batch_id: int) -> None:
+        withdrawn = summary.count(table.look_up(changes, batch_id - 1)).withColumns({m: -F.col(m) for m in measures})
+        parts = counts.read(batch_id - 1).unionByName(withdrawn).unionByName(summary.count(changes))
+        counts.upsert(parts.groupBy(*summary.key).agg(*sums(*measures)), batch_id)
+        write_table(summary.finish(counts.read(batch_id)), folder, name)
 
-    def refresh(changes: DataFrame, batch_id: int) -> None:
-        table.upsert(changes, batch_id)
-        write_table(summarize(table.read(batch_id)), folder, name)
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        changes = materialize(batch)
+        concurrently(lambda: table.upsert(changes, batch_id), lambda: update_summary(changes, batch_id))
 
     def read() -> DataFrame:
-        return spark.read.parquet(f"{folder}/{name}") if table.last_batch() >= 0 else summarize(table.read())
+        return spark.read.parquet(f"{folder}/{name}") if counts.last_batch() >= 0 else summary.finish(counts.read())
 
     return LiveTable(start(users, refresh, folder, name, interval, mode="update"), read)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from feedscope.execution import lookup_side
 from feedscope.sources import files
 from feedscope.sources.schemas import BIGINT
 
@@ -50,6 +51,12 @@ class UpsertTable:
             rows = rows.join(changes, list(self.key), "left_anti").unionByName(changes)
         return rows.select(self.schema.names)
 
+    def look_up(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """As `read`, for the given keys alone. The other rows are passed over where they are stored."""
+        versions = self._stored(range(max(batch_id - batch_id % BATCHES_PER_SNAPSHOT, 0), batch_id + 1))
+        wanted = lookup_side(keys.select(*self.key), keys.count())
+        return self._newest(versions.join(wanted, list(self.key), "left_semi")).select(self.schema.names)
+
     def last_batch(self) -> int:
         """The id of the last batch that was stored completely, or -1."""
         markers = files.matching(self.spark, self.path, f"*/{_MARKER}*")

@@ -3,10 +3,12 @@ import random
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedscope.plans import ingest_sql, streams, streams_sql
+from feedscope.sources.daily_table import DailyTable
 from feedscope.sources.readers import read_feed, read_logs, stream_table
 from feedscope.streaming import daily, ingest, per_user, runner
 from feedscope.streaming.upsert_table import BATCHES_PER_SNAPSHOT, UpsertTable
@@ -137,16 +139,23 @@ def test_a_table_that_is_a_single_file_can_be_streamed(spark, sample_dir):
     assert_matches_sql(streams.stream_user_profiles(spark, sample_dir), sample_dir, streams_sql.STREAM_USER_PROFILES)
 
 
-def test_closed_buckets_wait_for_stragglers_and_ignore_a_clock_that_runs_ahead(spark, tmp_path):
-    deliveries = [["10:00", "10:50"], ["10:14", "12:00"], ["10:01", "12:05"]]
-    land(tmp_path / "in", feed_actions=[feed_row(9, "2030-01-01", loaded_at="2023-10-02 09:00")])
-    for user, times in enumerate(deliveries):
-        data = land(tmp_path / "in", feed_actions=[feed_row(user, f"2023-10-02 {time}") for time in times])
-        buckets = streams.stream_closed_buckets(spark, data, output_dir=str(tmp_path))
-    assert_rows(
-        buckets.select("bucket_start", "active_users"),
-        [(datetime(2023, 10, 2, 10), 2), (datetime(2023, 10, 2, 10, 45), 1)],
-    )
+def test_a_small_batch_reads_no_more_after_thirty_batches_than_after_one(spark, tmp_path, monkeypatch):
+    reads, read_folders = [], DailyTable.read_folders
+
+    def counting_read(table, folders):
+        found = [file for folder in folders for file in Path(folder).rglob("*.parquet")]
+        reads.append((len(found), sum(pq.read_metadata(file).num_rows for file in found)))
+        return read_folders(table, folders)
+
+    monkeypatch.setattr(DailyTable, "read_folders", counting_read)
+    # Some clocks are far behind and some far ahead; their events count like any others.
+    times = [datetime(1969, 12, 31, 23), datetime(2023, 10, 2, 10), datetime(2030, 1, 1)]
+    for _ in range(30):
+        data = land(tmp_path / "in", feed_actions=[feed_row(1, str(time), loaded_at="2023-10-02") for time in times])
+    live = daily.intraday_kpis(stream_table(spark, data, "feed_actions", files_per_batch=1), str(tmp_path))
+    live.query.awaitTermination()
+    assert reads == [(3, 3)] * 29
+    assert_rows(live.read().select("bucket_start", "active_users", "views"), [(time, 1, 30) for time in times])
 
 
 def test_upsert_table_follows_a_dictionary_around_its_ring(spark, tmp_path):
