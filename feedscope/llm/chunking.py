@@ -27,14 +27,14 @@ class Chunks(NamedTuple):
     first_starts: np.ndarray  # where the same chunk first starts in the same row
 
 
-def window_words(min_words: int) -> int:
+def _window_words(min_words: int) -> int:
     """The widest window of which two fit into a passage after the hash has forgotten what came before it."""
     return (min_words - GEAR_WORDS + 1) // 2
 
 
 def shortest_chunk(min_words: int) -> int:
     """A chunk of fewer words would recur by chance, so it reaches into the next chunk to be this long."""
-    return window_words(min_words) // 2
+    return _window_words(min_words) // 2
 
 
 def content_chunks(words: Ragged, min_words: int) -> Chunks:
@@ -42,7 +42,7 @@ def content_chunks(words: Ragged, min_words: int) -> Chunks:
     gear = words.values.copy()
     for age in range(1, GEAR_WORDS):
         gear[age:] += words.values[:-age] << np.uint64(64 // GEAR_WORDS * age)
-    window = window_words(min_words)
+    window = _window_words(min_words)
     least = _sliding_minimum(gear & ~_LOW_HALF | np.arange(len(gear), dtype=np.uint64), window)
     windows = ranges(words.offsets[:-1] + GEAR_WORDS - 1, np.maximum(words.lengths - GEAR_WORDS - window + 2, 0))
     last_words = (least[windows] & _LOW_HALF).astype(np.int64)

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.llm.arrays import WHITE_SPACE, Ragged, ranges, word_bounds, word_hashes
-from feedscope.llm.chunking import content_chunks, long_runs, shortest_chunk, window_words
+from feedscope.llm.arrays import WHITE_SPACE, Ragged, mix, ranges, word_bounds, word_hashes
+from feedscope.llm.chunking import content_chunks, long_runs, shortest_chunk
 from feedscope.llm.skew import salted_join
 from feedscope.llm.tasks import Columns, as_row, column, computed, map_batches, stored, text_of
 
@@ -30,8 +30,9 @@ def remove_repeated_passages(
     """Cut out every stretch of `min_words` or more words that repeats earlier text; the first occurrence stays.
 
     Earlier text is that of a smaller integer id, or an earlier place in the same document. Words are compared
-    exactly and the white space between them is not. A repeat is measured against the first holders of its chunks,
-    so it can be underrated where still earlier documents quote just those chunks.
+    exactly and the white space between them is not. A stretch may adjoin several repeats, each at least as long as
+    the shortest chunk (11 words by default). A repeat is measured against the first holders of its chunks, so it
+    can be underrated where still earlier documents quote just those chunks.
 
     Every row is returned, with its text cleaned, `n_removed_words`, and `removed_spans` as byte ranges of the
     original text; these two replace columns of their names. Null, empty and short texts are unchanged, and an
@@ -42,7 +43,8 @@ def remove_repeated_passages(
         raise ValueError("passages of under 20 words cannot be told from chance by their chunks")
     text = text_of(text_column)
     order = F.coalesce(column(id_column).cast("long"), F.lit(2**63 - 1))
-    keyed = docs.select(order.alias("id"), F.hash(text).alias("variant"), text.alias("text"), as_row(docs.drop(text_column)))
+    others = as_row(docs.drop(text_column))
+    keyed = docs.select(order.alias("id"), F.hash(text).alias("variant"), text.alias("text"), others)
     texts = keyed.drop("row")
 
     repeats = stored(_repeats(_chunks(texts, min_words), min_words))
@@ -141,22 +143,24 @@ def _without_repeats(texts: pa.Array, excerpts: pa.Array, min_words: int) -> Col
 
 def _repeated_words(words: Ragged, excerpts: pa.Array, min_words: int) -> Ragged:
     """Mark the words that agree, for a chunk's length or more, with an excerpt or with the document's own past."""
-    short_hashes = words.holding(words.values.astype(np.uint32))
-    repeated = words.holding(np.zeros(len(words.values), bool))
-
-    def compare(row: int, at: int, earlier: np.ndarray) -> None:
-        earlier, at = earlier[max(-at, 0) :], max(at, 0)
-        own = short_hashes[row][at : at + len(earlier)]
-        for start, end in long_runs(own == earlier[: len(own)], shortest_chunk(min_words)).tolist():
-            repeated[row][at + start : at + end] = True
-
+    repeated, least = words.holding(np.zeros(len(words.values), bool)), shortest_chunk(min_words)
     for row, received in enumerate(excerpts.to_pylist()):
         for excerpt in received or ():
-            compare(row, excerpt["at"], np.frombuffer(excerpt["words"], np.uint32))
+            earlier, at = np.frombuffer(excerpt["words"], np.uint32)[max(-excerpt["at"], 0) :], max(excerpt["at"], 0)
+            own = words[row][at : at + len(earlier)].astype(np.uint32)
+            for start, end in long_runs(own == earlier[: len(own)], least).tolist():
+                repeated[row][at + start : at + end] = True
     chunks = content_chunks(words, min_words)
-    again = np.stack([chunks.rows, chunks.starts, chunks.ends, chunks.first_starts], axis=1)
-    for row, start, end, first in again[chunks.starts > chunks.first_starts]:
-        if not repeated[row][start : end + window_words(min_words) + 1].all():
-            low = max(first - min_words, 0)
-            compare(row, low + start - first, short_hashes[row][low : first + end - start + min_words])
+    for row in np.unique(chunks.rows[chunks.starts > chunks.first_starts]):
+        repeated[row][_seen_before(words[row], least)] = True
     return repeated
+
+
+def _seen_before(words: np.ndarray, width: int) -> np.ndarray:
+    """Mark the words of a document that lie in a window which it also has at an earlier place."""
+    windows = words[: len(words) - width + 1]
+    for distance in range(1, width):
+        windows = mix(windows) + words[distance : distance + len(windows)]
+    again = np.ones(len(windows), np.int32)
+    again[np.unique(windows, return_index=True)[1]] = 0
+    return np.convolve(again, np.ones(width, np.int32)) > 0
