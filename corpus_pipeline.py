@@ -14,7 +14,6 @@ from feedscope.llm.jobs import END_OF_DOCUMENT, SEQUENCE_TOKENS, WORD_TOKENIZER
 from feedscope.llm.substrings import remove_repeated_passages
 from feedscope.llm.tasks import as_row
 from feedscope.llm.tokenizer import tokenizer_path
-from feedscope.sources.writers import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +48,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document goes only if all its words were cut. Null and empty texts pass unchanged.
     """
     cleaned = remove_repeated_passages(docs.select("doc_id", "text", as_row(docs.drop("text"))))
-    cleaned, row, changed = cleaned.where("n_removed_words = 0 OR text <> ''"), F.col("row"), F.col("n_removed_words") > 0
+    row, changed = F.col("row"), F.col("n_removed_words") > 0
     updated = {"text": F.col("text"), "n_chars": F.when(changed, F.length("text")).otherwise(row["n_chars"])}
-    return cleaned.select(*(updated.get(name, row[name]).alias(name) for name in docs.columns))
+    kept = cleaned.where(~changed | (F.col("text") != ""))
+    return kept.select(*(updated.get(name, row[name]).alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,5 +79,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     folder, docs = output_folder(spark, output_dir), spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), folder, name)
+        stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
