@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -42,21 +42,21 @@ JOB_MODULES = (
 _PARSERS = {date: date.fromisoformat, Period: Period.parse}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, described by its docstring."""
-    parser = argparse.ArgumentParser(prog="feedscope", description="Product analytics jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="feedscope", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="the folder that holds the input tables, or catalog:NAMESPACE")
@@ -69,12 +69,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that the arguments name and print the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, data_dir, save, show = (options.pop(key) for key in ("job", "data_dir", "save", "show"))
     spark = build_session(f"feedscope {name}", options.pop("master"))
-    result = jobs()[name](spark, data_dir, **options)
+    result = jobs(modules)[name](spark, data_dir, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

@@ -28,13 +28,13 @@ def sample(values: np.ndarray, inputs: np.ndarray, seeds: list[int], warmup: int
     inputs, trend_only = inputs.copy(), np.zeros_like(inputs[unknown])
     inputs[unknown, 1, days:], trend_only[:, 0] = 0, np.arange(inputs.shape[2])
     series, all_seeds = np.concatenate([values, inputs[unknown, 1, :days]]), [*seeds, *(~seeds[row] for row in unknown)]
-    traces = _sample_given_inputs(series, np.concatenate([inputs, trend_only]), all_seeds, warmup, draws)
+    traces = _sample_series(series, np.concatenate([inputs, trend_only]), all_seeds, warmup, draws)
     dau_weights = traces[unknown, PARAMETERS.index("dau_weight"), None]
     traces[unknown, len(PARAMETERS) :] += dau_weights * np.maximum(traces[count:, len(PARAMETERS) :], 0)
     return traces[:count]
 
 
-def _sample_given_inputs(values: np.ndarray, inputs: np.ndarray, seeds: list[int], warmup: int, draws: int) -> np.ndarray:
+def _sample_series(values: np.ndarray, inputs: np.ndarray, seeds: list[int], warmup: int, draws: int) -> np.ndarray:
     days, chains = values.shape[1], np.arange(len(values))[:, None]
     generators = [np.random.default_rng(seed % 2**64) for seed in seeds]
     columns, mean, scale = standardized(*inputs[..., :days].swapaxes(0, 1), values)

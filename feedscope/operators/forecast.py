@@ -101,8 +101,8 @@ def with_dau_forecast(series: DataFrame, horizon: int = HORIZON, cautious: bool
     """Continue `dau` beyond the training days by its own linear forecast, and keep its `dau_variance`."""
     history = "slice(dau, 1, size(activity))"
     future = f"fit.intercept + fit.slope * (size(activity) - 1 + step) + {_LOCAL_TREND}"
-    fitted = series.withColumn("fit", _fit(F.expr(history), F.expr("sequence(0, size(activity) - 1)"), cautious=cautious))
-    return fitted.selectExpr(
+    fit = _fit(F.expr(history), F.expr("sequence(0, size(activity) - 1)"), cautious=cautious)
+    return series.withColumn("fit", fit).selectExpr(
         "* EXCEPT (dau, fit)",
         f"concat({history}, transform({_steps(horizon)}, step -> {future})) AS dau",
         f"transform({_steps(horizon)}, step -> {_VARIANCE}) AS dau_variance",

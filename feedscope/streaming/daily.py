@@ -43,7 +43,8 @@ def intraday_kpis(
             .withColumn("ctr", ctr())
         )
 
-    events, reduce = feed.select("event_date", "time", "user_id", "action"), partial(kpis.bucket_visits, minutes=minutes)
+    events = feed.select("event_date", "time", "user_id", "action")
+    reduce = partial(kpis.bucket_visits, minutes=minutes)
     return _by_day(events, reduce, merge, finish, folder, "intraday_kpis", interval)
 
 

@@ -25,7 +25,7 @@ PROFILES = schema_of(user_id=BIGINT, **ATTRIBUTE_TYPES, last_seen=TIME, feed_row
 
 
 class _Summary(NamedTuple):
-    """`count` turns user rows into counts per `key` that add up over users, and `finish` turns those into the result."""
+    """`count` turns user rows into counts per `key` that add up over users; `finish` makes the result of them."""
 
     count: Callable[[DataFrame], DataFrame]
     key: Sequence[str]

@@ -299,7 +299,8 @@ def test_capacity_risk_counts_paths_strictly_above_the_servers_in_service(spark)
     loads = {1: [[15.0, 16.0], [11.0, 9.0], [0.0, 0.0]], 2: [[1.0, 2.0], [10.0, 3.0], [4.0, 12.0]]}
     rows = [(name, 1, chain, "activity", *each) for name in "AB" for chain in loads for each in zip(days, loads[chain])]
     columns = "country string, model_number int, chain int, quantity string, event_date date, draws array<float>"
-    leases = [("A", 10, FIRST_DAY, None), ("A", 5, days[0], days[0]), ("A", 7, days[2], days[1]), ("B", None, *days[:2])]
+    leases = [("A", 10, FIRST_DAY, None), ("A", 5, days[0], days[0]), ("A", 7, days[2], days[1])]
+    leases += [("B", None, days[0], days[1])]
     servers = frame(spark, leases, "country string, daily_capacity long, start_date date, end_date date")
     risks = capacity.capacity_risk(frame(spark, rows, columns), capacity.daily_capacity(servers, Period(*days[::2])))
     assert_rows(

@@ -99,8 +99,8 @@ def test_planted_effects_get_their_verdicts(spark):
     level = effects["bump"]["predicted"]
     assert 98 < level < 100 and effects["bump"]["relative_effect"] == pytest.approx(200 / level - 1)
     assert effects["loss"]["text"] == (
-        f"During the campaign loss decreased by {level - 50:.4f} a day ({5000 / level - 100:.1f}%) against the expected "
-        f"{level:.4f}. The effect is significant "
+        f"During the campaign loss decreased by {level - 50:.4f} a day ({5000 / level - 100:.1f}%) "
+        f"against the expected {level:.4f}. The effect is significant "
         f"(95% interval {effects['loss']['lower']:.4f} to {effects['loss']['upper']:.4f})."
     )
     assert effects["constant"]["text"] == (

@@ -9,8 +9,8 @@ from tests.support import experiment_row, feed_row, keyed, land, records, unit_t
 
 def log_likelihood(likes, views, low, high, share):
     low, high, share = (np.asarray(each)[..., None] for each in (low, high, share))
-    mixed = (1 - share) * low**likes * (1 - low) ** (views - likes) + share * high**likes * (1 - high) ** (views - likes)
-    return np.log(np.maximum(mixed, 1e-300)).sum(axis=-1)
+    if_low, if_high = (rate**likes * (1 - rate) ** (views - likes) for rate in (low, high))
+    return np.log(np.maximum((1 - share) * if_low + share * if_high, 1e-300)).sum(axis=-1)
 
 
 @pytest.mark.parametrize("seed", range(12))
@@ -30,7 +30,8 @@ def test_planted_groups_are_recovered_per_arm(spark):
     likes = generator.binomial(60, np.repeat([0.1, 0.3], [1500, 500])).tolist()
     table = unit_table(spark, {1: [[(0, 4), (0, 4), (9, 2), (3, 0)], [(each, 60) for each in likes]], 2: [[(1, 0)]]})
     arms = keyed(response_groups(table), "exp_group")
-    assert list(arms[0].values())[2:] == pytest.approx([3, 0, 1, 1 / 3, np.log(4 / 27), np.log(0.2**2 * 0.8**8)], abs=1e-6)
+    likelihoods = np.log([4 / 27, 0.2**2 * 0.8**8])
+    assert list(arms[0].values())[2:] == pytest.approx([3, 0, 1, 1 / 3, *likelihoods], abs=1e-6)
     assert list(arms[1].values())[2:6] == pytest.approx([2000, 0.1, 0.3, 0.25], abs=0.015)
 
 

@@ -187,12 +187,11 @@ def test_experiments(run):
 
 
 def test_forecast_inputs_and_baselines(run):
-    users = {10: 1, 11: 2, 12: 3, 13: 9}
+    users, september = {10: 1, 11: 2, 12: 3, 13: 9}, [1, 2, 3, 4, 5, 6, 7, *[10] * 7]
     job = run(
         feed_actions=[feed_row(user, str(october(at))) for at in users for user in range(users[at])]
         + [feed_row(1, "2023-10-09")]
-        # A straight line of 1 to 7 events, then a week of 10 a day.
-        + [feed_row(1, str(october(-27 + at)), country=None) for at in range(14) for _ in range(at + 1 if at < 7 else 10)],
+        + [feed_row(1, f"2023-09-{at:02}", country=None) for at, n in enumerate(september, 3) for _ in range(n)],
         message_actions=[message_row(1, None if at == 12 else 2, str(october(at))) for at in (10, 10, 11, 12, 13)],
     )
     assert_rows(
@@ -200,7 +199,7 @@ def test_forecast_inputs_and_baselines(run):
         [(october(10), 1, 1, 2, 3, 0, -1.0, None), (october(11), 2, 2, 1, 3, 0, 0.0, None)]
         + [(october(12), 3, 3, 0, 3, 1, 1.0, None)],
     )
-    # The line goes on with 8 to 14, so its errors are 2, 1, 0, 1, 2, 3 and 4.
+    # September's line goes on with 8 to 14, so its errors are 2, 1, 0, 1, 2, 3 and 4.
     smape = 2 * (2 / 18 + 1 / 19 + 1 / 21 + 2 / 22 + 3 / 23 + 4 / 24) / 7
     scores = {"mae": 13 / 7, "mse": 5.0, "mape": 13 / 70, "wmape": 13 / 70, "smape": smape, "rmsse": math.sqrt(5)}
     assert_rows(
