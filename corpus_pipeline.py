@@ -4,7 +4,7 @@ Each stage is a function of a session, the documents that the stage before it ke
 the last return the columns that they were given, extra ones included, and all accept an empty table.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedscope.execution import output_folder
@@ -33,13 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows = docs.select("doc_id", as_row(docs))
     duplicates = jaccard_groups(docs).where("doc_id <> component_id").select("doc_id")
     kept = rows.where("doc_id IS NOT NULL").join(duplicates.hint("merge"), "doc_id", "left_anti")
-    by_id = Window.partitionBy("doc_id").orderBy(F.desc("row.text"))
-    by_text = Window.partitionBy(F.sha2("row.text", 256)).orderBy("doc_id")
-    firsts = [
-        part.withColumn("number", F.row_number().over(window)).where("number = 1").select("row.*")
-        for part, window in ((kept, by_id), (rows.where("doc_id IS NULL"), by_text))
-    ]
-    return firsts[0].union(firsts[1])
+    with_id = _first_of_each(kept, F.col("doc_id"))
+    return with_id.union(_first_of_each(rows.where("doc_id IS NULL"), F.sha2("row.text", 256)))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,3 +77,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.mode("overwrite").parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def _first_of_each(rows: DataFrame, key: Column) -> DataFrame:
+    """Spark keeps only the first row of a key in each task before it shuffles, so repeats crowd no task."""
+    number = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("row.text")))
+    return rows.withColumn("number", number).where("number = 1").select("row.*")

@@ -60,7 +60,8 @@ def _local_roots(links: DataFrame, count: int, arcs_per_group: int, seed: int) -
     hubs = arcs.groupBy("node").agg(F.ceil(F.count("*") / share).alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("other"), F.coalesce("parts", F.lit(1)))
     group = F.pmod(F.xxhash64("node", part, F.lit(seed)), F.lit(math.ceil(2 * count / arcs_per_group)))
-    arcs = arcs.join(lookup_side(hubs, 2 * count // share), "node", "left").select("node", "other", group.alias("group"))
+    arcs = arcs.join(lookup_side(hubs, 2 * count // share), "node", "left")
+    arcs = arcs.select("node", "other", group.alias("group"))
 
     def contract(arcs: pa.Table) -> Columns:
         ends = np.concatenate([arcs["node"].to_numpy(), arcs["other"].to_numpy()])

@@ -94,7 +94,8 @@ def _templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     )
     tokens = stored(tokens.where(F.col("pages") >= min_pages))
     hosts = tokens.where(F.col("token") == ROOT_TOKEN).select("host", F.col("pages").alias("host_pages"))
-    frequent = salted_join(tokens, hosts, ["host"], F.col("token")).where(F.col("pages") >= min_share * F.col("host_pages"))
+    frequent = salted_join(tokens, hosts, ["host"], F.col("token"))
+    frequent = frequent.where(F.col("pages") >= min_share * F.col("host_pages"))
     return stored(map_groups(frequent, ["host"], deduce, "host long, count long, template binary"))
 
 

@@ -28,7 +28,7 @@ class Quantizer:
         self.centroids = k_means(sample.astype(np.float32), lists, random).astype(np.float64)
         residuals = _subspaces(sample - self.centroids[nearest_centroids(sample, self.centroids)])
         self.codebooks = np.stack([k_means(part[: 32 * CODES], CODES, random) for part in residuals])
-        self.margin = self._sufficient_margin(sample, cosine, recall, random) + _ROUNDING
+        self.margin = self._needed_margin(sample, cosine, recall, random) + _ROUNDING
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's list, its codes, and its distance from the point that these stand for."""
@@ -62,7 +62,7 @@ class Quantizer:
         apart = np.sqrt(np.maximum(_squared_distances(self.centroids[homes], self.centroids), 1e-12))
         return (squares - squares[np.arange(len(units)), homes, None]) / (2 * apart)
 
-    def _sufficient_margin(self, sample: np.ndarray, cosine: float, recall: float, random: np.random.Generator) -> float:
+    def _needed_margin(self, sample: np.ndarray, cosine: float, recall: float, random: np.random.Generator) -> float:
         if recall >= 1 or sample.shape[1] == 1:
             return self.radius
         origins = sample[np.arange(max(len(sample), _LEAST_TRIALS)) % len(sample)]

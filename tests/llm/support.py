@@ -5,6 +5,8 @@ import random
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.support import frame
+
 # Texts that trouble tokenizers: special strings, combining marks, rare white space, contractions and long runs.
 ODD_TEXTS = [
     None,
@@ -14,8 +16,8 @@ ODD_TEXTS = [
     "a",
     "It's we'll they're 'tis ''s x'S don't  'd !'s",
     "<|endoftext|> a<|startoftext|>b <|ENDOFTEXT|>",
-    "é ́a İstanbul ΟΔΟΣ straße 각 क़",
-    "a  b   c　\nd\u0085 e\x1c f\x00g​ h  ",
+    "e\u0301 \u0301a İstanbul ΟΔΟΣ straße \u1100\u1161\u11a8 क़",
+    "a\u00a0 b\u2003\u2003 c\u3000\nd\u0085 e\x1c f\x00g\u200b h  ",
     "世界。\U0001f600\U0001f1e9\U0001f1ea 12345 ½Ⅷ 3.14, a.b,c",
     "ab" * 3000,
     " " * 500 + "x" + "!" * 700,
@@ -38,7 +40,7 @@ def speech(syllables: str, count: int, seed: object) -> str:
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:
-    return spark.createDataFrame(list(rows), "doc_id long, text string")
+    return frame(spark, rows, "doc_id long, text string")
 
 
 def rows_of(df: DataFrame) -> list[tuple]:

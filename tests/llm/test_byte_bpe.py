@@ -38,7 +38,7 @@ def pre_tokenizer() -> PreTokenizer:
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.text("'' \n strevmldXé7.\x1c\U0001f600", max_size=14), max_size=5))
+@given(st.lists(st.text("'' \n\u00a0strevmldXé7.\x1c\U0001f600", max_size=14), max_size=5))
 def test_slices_are_the_matches_of_the_split_pattern(pre_tokenizer, texts):
     utf8 = Ragged.of_binary(pa.array(texts, pa.string()))
     slices = Ragged(utf8.values, np.append(pre_tokenizer.slice_starts(utf8), len(utf8.values))).to_binary()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedscope.llm.components import connected_components, smallest_reachable
 from feedscope.llm.skew import most_frequent, salted_join
+from tests.support import frame
 
 
 def test_a_shuffled_path_is_one_component():
@@ -16,14 +17,14 @@ def test_chains_and_hubs_that_span_many_groups(spark):
     chain, hub = [(node, node + 1) for node in range(-5, 300)], [(2000, node) for node in range(1000, 1400)]
     links = chain + hub + [(5001, 5000), (5000, 5001), (7000, 7000)]
     random.Random(0).shuffle(links)
-    found = dict(connected_components(spark.createDataFrame(links, "a long, b long"), arcs_per_group=200).collect())
+    found = dict(connected_components(frame(spark, links, "a long, b long"), arcs_per_group=200).collect())
     expected = dict.fromkeys(range(-5, 301), -5) | dict.fromkeys([*range(1000, 1400), 2000], 1000)
     assert found == expected | {5000: 5000, 5001: 5000}
 
 
 def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark, no_broadcasts):
     rows = spark.range(4000).withColumn("key", F.when(F.col("id") < 3900, 0).otherwise(F.col("id")))
-    table = spark.createDataFrame([(0, "hot"), (3999, "rare")], "key long, name string")
+    table = frame(spark, [(0, "hot"), (3999, "rare")], "key long, name string")
     joined = salted_join(rows, table, ["key"], F.col("id"), how="left").withColumn("task", F.spark_partition_id())
     shares = joined.groupBy("name", "task").count().toPandas().fillna("none")
     assert shares.groupby("name")["count"].sum().to_dict() == {"hot": 3900, "none": 99, "rare": 1}
@@ -31,5 +32,6 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark, no_broadcasts):
 
 
 def test_the_most_frequent_rows_of_each_group_stay_within_the_limit(spark):
-    counts = spark.createDataFrame([("a", 100), ("a", 9), ("a", 1), ("b", 50), ("b", 2), ("b", 2)], "g string, count long")
+    rows = [("a", 100), ("a", 9), ("a", 1), ("b", 50), ("b", 2), ("b", 2)]
+    counts = frame(spark, rows, "g string, count long")
     assert sorted(most_frequent(counts, 2, by="g").collect()) == [("a", 9), ("a", 100), ("b", 50)]

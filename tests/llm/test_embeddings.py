@@ -10,12 +10,13 @@ from feedscope.llm.neighbours import CrossPolytopeHash, hadamard, nearest_neighb
 from feedscope.llm.quantizer import Quantizer
 from feedscope.llm.vectors import unit_rows
 from tests.llm.support import rows_of
+from tests.support import frame
 
 UNUSABLE = [None, [], [0.0, 0.0, 0.0], [1.0, None, 0.0], [1.0, float("nan"), 0.0], [float("inf"), 0.0, 0.0], [1.0]]
 
 
 def table(spark, rows):
-    return spark.createDataFrame(list(rows), "vec_id long, embedding array<double>")
+    return frame(spark, rows, "vec_id long, embedding array<double>")
 
 
 def odd_table(spark):
@@ -63,7 +64,8 @@ def test_probes_begin_at_the_own_cell_and_near_vectors_collide(clustered):
 def test_recall_holds_for_queries_outside_the_sample_and_in_split_cells(spark, clustered):
     distinct = np.random.default_rng(2).permutation(np.unique(clustered, axis=0))
     vectors = table(spark, enumerate(distinct.tolist()))
-    search = nearest_neighbours(vectors.where("vec_id % 5 = 0"), vectors, 5, cell_rows=64, sample_queries=80, tile_rows=200)
+    queries = vectors.where("vec_id % 5 = 0")
+    search = nearest_neighbours(queries, vectors, 5, cell_rows=64, sample_queries=80, tile_rows=200)
     assert search.sample_recall >= 0.97 and search.probes < 8
     assert recall_of(search.neighbours.collect(), distinct, 5) >= 0.9
 

@@ -10,13 +10,15 @@ from feedscope.llm.html_extraction import extract_main_text
 from feedscope.llm.html_pages import Page
 from feedscope.llm.html_templates import main_text
 from tests.llm.support import prose, rows_of
+from tests.support import frame
 
 PAGES = "page_id long, url string, html string, text int, host string"
 
 
 def unlabelled_page(number: int) -> tuple[str, str]:
     """A made-up page whose markup gives nothing away, and its article. Page 0 has the shortest article."""
-    title, paragraphs = prose(4, (number, "title")), [prose(3 + 30 * bool(number), (number, n)) for n in range(1 + number)]
+    title = prose(4, (number, "title"))
+    paragraphs = [prose(3 + 30 * bool(number), (number, n)) for n in range(1 + number)]
     comments = "".join(f'<div class="k"><p>{prose(25, (number, "said", n))}</p></div>' for n in range(number % 3 * 2))
     markup = f"""<html><body><div class="a"><a href="/">Home</a> <a href="/{number}">{prose(1, number)}</a></div>
         <div class="b"><div class="c"><h1>{title}</h1><p>{"</p><p>".join(paragraphs)}</p>
@@ -59,13 +61,13 @@ def test_a_host_s_template_is_deduced_from_its_pages(spark, monkeypatch, broadca
     copy, long = prose(40, "copy"), prose(200_000, "long")
     cases += [(20, "http://copies.example/", f"<nav>n</nav><div><h1>T</h1><p>{copy}</div>", f"T\n{copy}")] * 5
     cases += [(None, None, f"<p>{long}", long), (21, "no host", "<p>a", "a"), (22, "http://one.example", None, "")]
-    extracted = extract_main_text(spark.createDataFrame([(*case[:3], 0, "clash") for case in cases], PAGES))
+    extracted = extract_main_text(frame(spark, [(*case[:3], 0, "clash") for case in cases], PAGES))
     assert extracted.columns == ["page_id", "url", "host", "text"]
     assert rows_of(extracted) == sorted(((key, url, "clash", text) for key, url, _, text in cases), key=repr)
 
 
 def test_an_empty_table_has_no_texts(spark):
-    assert extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
+    assert extract_main_text(frame(spark, [], PAGES)).count() == 0
 
 
 def test_the_job_returns_each_sample_article_whole(spark, sample_dir):

@@ -10,6 +10,7 @@ from feedscope.llm.arrays import Ragged
 from feedscope.llm.kneser_ney import GramLookup, KneserNey, letter_grams, letter_symbols
 from feedscope.llm.language import identify_language, train_language_models
 from tests.llm.support import documents, prose, speech
+from tests.support import frame
 
 SYLLABLES = {"ka": "ka ki ku ta to mi no ra", "sh": "sch ein ung ber ach keit", "cy": "да не ми"}
 
@@ -22,7 +23,7 @@ def utf8(*texts: str) -> Ragged:
 def models(spark):
     rows = [(name, speech(syllables, 60, seed)) for name, syllables in SYLLABLES.items() for seed in range(40)]
     rows += [(None, prose(50, 0)), ("ka", None), ("digits", "123")]
-    return train_language_models(spark.createDataFrame(rows, "lang string, text string"))
+    return train_language_models(frame(spark, rows, "lang string, text string"))
 
 
 def test_grams_stay_within_lower_cased_words():
@@ -68,14 +69,14 @@ def test_blocks_do_not_change_a_cross_entropy(models, monkeypatch):
 
 
 def test_without_labels_nothing_with_letters_is_rejected(spark):
-    none = train_language_models(spark.createDataFrame([], "lang string, text string"))
+    none = train_language_models(frame(spark, [], "lang string, text string"))
     rows = identify_language(documents(spark, [(1, "words"), (2, "1")]), none).select("lang_pred", "rejected")
     assert rows.collect() == [("und", False), ("und", True)]
     assert identify_language(documents(spark, []), none).count() == 0
 
 
 def test_a_tie_goes_to_the_first_language(spark):
-    twins = spark.createDataFrame([("b", "same words"), ("a", "same words")], "lang string, text string")
+    twins = frame(spark, [("b", "same words"), ("a", "same words")], "lang string, text string")
     assert {row.lang_pred for row in identify_language(twins, train_language_models(twins)).collect()} == {"a"}
 
 
