@@ -79,7 +79,7 @@ def train_language_models(
 
     The models keep at most `max_grams` grams together, each its most frequent. At most `calibration_rows` different
     texts, chosen by hash, calibrate them. A language's limit rejects the share `false_rejections` of its own texts,
-    but never a text that its model predicts better than plain letter frequencies predict the training texts.
+    but never a text on which its model keeps half of its usual lead over plain letter frequencies.
     Repeated rows count each time. Without usable rows there are no models.
     """
     spark, symbols = labelled.sparkSession, letter_symbols()
@@ -159,10 +159,11 @@ def _calibrated(models: LanguageModels, held_out: pa.Table, false_rejections: fl
     rows, limits = np.arange(len(truth)), models.limits.copy()
     # A text that another model predicts better is probably mislabelled and must not widen the limit.
     recognized = entropies.argmin(axis=1) == truth
-    needed = entropies[rows, truth] - _NOISE_BITS / evidence
     for language in np.unique(truth[recognized]):
-        own = needed[recognized & (truth == language)]
-        limits[language] = max(limits[language], np.quantile(own, 1 - false_rejections))
+        own = recognized & (truth == language)
+        halfway = (np.median(entropies[own, language]) + models.models[language].symbol_entropy) / 2
+        needed = entropies[own, language] - _NOISE_BITS / evidence[own]
+        limits[language] = max(halfway, np.quantile(needed, 1 - false_rejections))
 
     # As in Platt scaling, the targets allow for an error that a sample of this size would not show.
     doubt = 1 / (len(truth) + 2)
