@@ -50,11 +50,12 @@ def extract_main_text(
     keyed = pages.select(_host(url_column), text_of(html_column).alias("html"), as_row(pages.drop(html_column)))
     templates = _templates(keyed.drop("row").where("host IS NOT NULL"), min_pages, min_share)
     # A page without a host gets a key of its own, which finds no template and crowds no task.
-    keyed = keyed.withColumn("host", F.coalesce("host", F.xxhash64("row", "html")))
+    page = F.xxhash64(F.col("row")[url_column], "html")
+    keyed = keyed.withColumn("host", F.coalesce("host", page))
     if (templates.agg(F.sum(F.length("template"))).first()[0] or 0) <= MAX_BROADCAST_TEMPLATE_BYTES:
         keyed = keyed.join(F.broadcast(templates), "host", "left")
     else:
-        keyed = salted_join(keyed, templates, ["host"], F.col("row"), counts=templates, how="left")
+        keyed = salted_join(keyed, templates, ["host"], page, counts=templates, how="left")
 
     def extract(batch: pa.RecordBatch) -> Columns:
         own = batch["template"].to_pylist()

@@ -102,7 +102,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     group_rows = max(sum(histogram.values()) / (_GROUPS_PER_PARTITION * shuffle_partitions(rows)), 1)
     parts = {length: math.ceil(count / group_rows) for length, count in histogram.items()}
     rows = rows.join(lookup_side(_table(spark, list(parts.items()), ["length", "parts"]), capacity), "length")
-    rows = rows.withColumn("order", F.xxhash64("row")).withColumn("part", F.pmod("order", "parts")).drop("parts")
+    hashable = [F.col("row")[name] for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind]
+    rows = rows.withColumn("order", F.xxhash64(*hashable)).withColumn("part", F.pmod("order", "parts")).drop("parts")
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
     groups = rows.groupBy("length", "part").count().withColumn("earlier", earlier)
 

@@ -72,7 +72,7 @@ def test_the_job_places_every_token_of_every_document(spark, corpus_dir, corpus)
 
 def test_one_dominant_length_repeated_rows_and_clashing_columns(spark):
     lengths = [3] * 500 + [10, 7, 6, 4, 4, 1]
-    pieces = frame(spark, [(length, None, "x") for length in lengths], "length int, part int, offset string")
+    pieces = frame(spark, [(length, None, "x") for length in lengths], "length int, part map<int, int>, offset string")
     packed = packing.pack(pieces, 10)
     assert packed.columns == ["length", "part", "sequence_id", "offset"]
     assert fills_of(packed.select("sequence_id", "offset", "length").collect()) == one_by_one(lengths, 10)

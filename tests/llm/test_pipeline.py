@@ -6,7 +6,7 @@ import tokenizers
 import corpus_pipeline
 from feedscope.llm import jobs
 from feedscope.llm.tokenizer import tokenizer_path
-from tests.llm.support import prose, rows_of, speech
+from tests.llm.support import documents, prose, rows_of, speech
 
 SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_chars": pa.int64()}
@@ -47,5 +47,14 @@ def test_every_stage_s_decisions_take_effect(spark, tmp_path):
     assert {row[0]: np.frombuffer(row[-1], "<u4").tolist() for row in packed} == tokens
 
 
+def test_the_later_stages_take_rows_that_the_first_would_have_dropped(spark):
+    rows = [(1, None), (2, None), (3, ""), (None, None), (4, prose(30_000, "long"))]
+    distinct = corpus_pipeline.drop_near_duplicates(spark, documents(spark, [*rows, (3, ""), (4, None)]), "")
+    assert rows_of(distinct) == sorted(rows, key=repr)
+    assert rows_of(corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), "")) == sorted(rows, key=repr)
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, rows), "").where("piece = 0")
+    assert rows_of(packed.select("doc_id", "length")) == [(1, 1), (2, 1), (3, 1), (4, 4096), (None, 1)]
+
+
 def test_an_empty_table_passes_all_stages(spark, tmp_path):
     assert run_on(spark, tmp_path, []) == [[], [], [], []]
