@@ -90,17 +90,21 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     size, rank_of = len(piece), ranks.get
     # The parts form a linked list, each named by its first byte. A part that was absorbed ends at 0.
     end_of, before = list(range(1, size + 1)), list(range(-1, size))
-    heap = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
+    pair_rank = [rank_of(piece[at : at + 2]) for at in range(size - 1)] + [None]
+    heap = [rank * size + at for at, rank in enumerate(pair_rank) if rank is not None]
     heapq.heapify(heap)
     while heap:
-        _, start, middle, end = heapq.heappop(heap)
-        if end_of[start] != middle or end_of[middle] != end:
+        rank, start = divmod(heapq.heappop(heap), size)
+        if pair_rank[start] != rank:
             continue
+        middle, end = end_of[start], end_of[end_of[start]]
         end_of[start], end_of[middle], before[end] = end, 0, start
-        if start and (rank := rank_of(piece[before[start] : end])) is not None:
-            heapq.heappush(heap, (rank, before[start], start, end))
-        if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
-            heapq.heappush(heap, (rank, start, end, end_of[end]))
+        pair_rank[start] = pair_rank[middle] = None
+        for left, right in ((before[start], start), (start, end)):
+            if left >= 0 and right < size:
+                pair_rank[left] = rank = rank_of(piece[left : end_of[right]])
+                if rank is not None:
+                    heapq.heappush(heap, rank * size + left)
     return [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
 
 

@@ -90,10 +90,10 @@ class Tokenizer:
             self.splits_words = False
             self._cache = SliceCache(lambda texts: pieces.encode([text.decode() for text in texts], num_threads=1))
             return
-        self._library = tokenizers.Tokenizer.from_buffer(content)
-        self._library.no_truncation()
-        self._library.no_padding()
-        self.splits_words = _splits_words(json.loads(content))
+        # A post-processor changes no id when no special tokens are added, but it may trim the tokens' offsets.
+        settings = json.loads(content) | dict.fromkeys(["truncation", "padding", "post_processor"])
+        self._library = tokenizers.Tokenizer.from_str(json.dumps(settings))
+        self.splits_words = _splits_words(settings)
         self._cache = SliceCache(self._encode_words if self.splits_words else self._encode_each)
 
     @classmethod

@@ -80,6 +80,15 @@ def test_one_dominant_length_repeated_rows_and_clashing_columns(spark):
         packing.pack(pieces, 9)
 
 
+def test_places_depend_on_neither_partitioning_nor_lost_shuffle_files(spark, no_broadcasts):
+    pieces = spark.range(3000).withColumn("length", F.col("id") * 7 % 31 + 1)
+    packed = packing.pack(pieces, 40)
+    before = sorted(packed.collect())
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(packed.collect()) == before == sorted(packing.pack(pieces.repartition(3), 40).collect())
+
+
 def test_assembled_sequences_hold_the_pieces_in_order(spark):
     docs = documents(spark, [(None, "a a a a a"), (1, None), (1, None)]).withColumn("ids", F.lit(0))
     pieces = packing.cut_pieces(docs, tokenizer_path(jobs.WORD_TOKENIZER), capacity=4, end_id=1)
