@@ -27,6 +27,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|style", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to convert thousands of digits to a number, which would be no character anyway.
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _BLOCKS = HEADINGS | CONTAINERS
@@ -99,7 +101,7 @@ class Page:
 
     def _read_text(self, text: str) -> None:
         if not self._muted:
-            self._texts.append(html.unescape(text))
+            self._texts.append(html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text)
             self._linked += len(text) + 3 if self._in_link else 0
 
     def _end_block(self) -> None:

@@ -39,8 +39,9 @@ def unlabelled_page(number: int) -> tuple[str, str]:
         ("<p>x</p><article><header><h1>t</h1></header><p><a href=x>l</a></p><article>c</article></article>", "t\nl"),
         ('<form><div class="sidebar-layout"><h1>t</h1><p>the article</p><form>f</form></div></form>', "t\nthe article"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("a&#" + "9" * 5000 + ";", "a\ufffd"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_a_page_on_its_own(markup, expected):
     assert main_text(Page(markup), {}) == expected
