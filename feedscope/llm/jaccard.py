@@ -7,7 +7,7 @@
    meets in a bucket, while documents that share many shingles meet in few.
 4. A task joins a block of documents by the same prefixes, now ordered by exact counts, and verifies candidates
    on the whole sets. It returns a spanning forest, not pairs.
-5. A bucket too large for a task is first dealt into random blocks, which connects a family of copies at linear
+5. A large bucket is first dealt into random blocks, which connects a family of copies at linear
    cost. Only the pairs that are still apart then meet in tiles. No link between groups is lost.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.execution import lookup_side
+from feedscope.llm.arrays import mix
 from feedscope.llm.components import connected_components
 from feedscope.llm.prefix_filter import Threshold, adaptive_prefixes, shingle_sets, spanning_links
 from feedscope.llm.skew import most_frequent, salted_join
@@ -40,6 +41,8 @@ BLOCK_SHINGLES = 400_000
 
 # What a document weighs in a block besides its shingles. It bounds the documents per block too.
 _DOCUMENT_WEIGHT = 500
+# A random block needs several documents to connect anything, and gains nothing from many.
+_FEWEST_DEALT, _MOST_DEALT = 4, 48
 _SHINGLES_PER_COUNT = 3_000_000
 
 
@@ -63,19 +66,20 @@ def jaccard_groups(
     threshold = Threshold(similarity)
     texts = docs.select(column(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
     prefixes = stored(_prefixes(texts, _frequent_shingles(texts, shingle_words), shingle_words, threshold))
-    members = stored(_with_bucket_weights(_bucket_members(prefixes)))
+    members = stored(_plausible_members(_bucket_members(prefixes), threshold, block_shingles))
     candidates = stored(texts.join(members.select("id").hint("merge"), "id", "left_semi"))
 
     def links_within(blocks: DataFrame) -> DataFrame:
         return stored(_join_blocks(blocks, candidates, shingle_words, threshold, block_shingles))
 
-    links = links_within(_random_blocks(members, block_shingles))
+    links = links_within(_random_blocks(members))
     components = connected_components(links)
-    tiles = _tiles_still_apart(members.where(F.col("bucket_weight") > block_shingles), components, block_shingles)
+    tiles = _tiles_still_apart(members.where("blocks > 1"), components, block_shingles)
     if tiles is not None and not (further := links_within(tiles)).isEmpty():
         components = connected_components(links.union(further))
     labelled = prefixes.select("id", "n_shingles").join(components.toDF("id", "component").hint("merge"), "id", "left")
-    return labelled.select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    component_id = F.coalesce("component", "id").alias("component_id")
+    return labelled.select(F.col("id").alias(id_column), "n_shingles", component_id)
 
 
 class _Frequencies:
@@ -123,7 +127,7 @@ def _frequent_shingles(texts: DataFrame, shingle_words: int) -> Shared[_Frequenc
     return Shared(texts.sparkSession, _Frequencies, shingles, table["count"].to_numpy())
 
 
-def _prefixes(texts: DataFrame, frequencies: Shared[_Frequencies], shingle_words: int, threshold: Threshold) -> DataFrame:
+def _prefixes(texts: DataFrame, counts: Shared[_Frequencies], shingle_words: int, threshold: Threshold) -> DataFrame:
     """Each text's `prefix`, and the `matches` in it that even its smallest possible partner would ask for.
 
     The first shingle that it shares with a partner lies before `probe_end`, and before `index_end` if the partner
@@ -132,58 +136,84 @@ def _prefixes(texts: DataFrame, frequencies: Shared[_Frequencies], shingle_words
 
     def choose_prefixes(batch: pa.RecordBatch) -> Columns:
         sets = shingle_sets(batch["text"], shingle_words)
-        shingles, indexed, matches = adaptive_prefixes(sets, frequencies.get().of(sets.values), threshold)
+        shingles, indexed, matches = adaptive_prefixes(sets, counts.get().of(sets.values), threshold)
         return {
             "id": batch["id"],
             "n_shingles": sets.lengths,
+            "checksum": sets.holding(mix(sets.values).view(np.int64)).sums(),
             "prefix": pa.LargeListArray.from_arrays(shingles.offsets, shingles.values.view(np.int64)),
             "index_end": indexed - matches + 1,
             "probe_end": shingles.lengths - matches + 1,
             "matches": threshold.least_matches(threshold.overlap_with_any(sets.lengths)),
         }
 
-    schema = "id long, n_shingles long, prefix array<long>, index_end int, probe_end int, matches int"
+    schema = "id long, n_shingles long, checksum long, prefix array<long>, index_end int, probe_end int, matches int"
     return map_batches(texts, choose_prefixes, schema)
 
 
 def _bucket_members(prefixes: DataFrame) -> DataFrame:
-    """`(bucket, id, weight)` for the documents whose prefixes have enough matches in those of others."""
+    """One row per `bucket` of each document whose prefix has enough matches in those of others.
+
+    No partner has the document's first `unshared` shingles. `smallest` and `largest` are its set size, and differ
+    only where several texts share an id.
+    """
     prefixes = prefixes.where("id IS NOT NULL")
     postings = prefixes.select("id", "index_end", "probe_end", F.posexplode("prefix").alias("place", "shingle"))
     first_holder = F.min(F.when(F.col("place") < F.col("index_end"), F.col("id")))
     shared = postings.groupBy("shingle").agg(first_holder.alias("bucket"), F.count("*").alias("count"))
     shared = stored(shared.where("count > 1"))
-    probes = postings.select("shingle", "id", (F.col("place") < F.col("probe_end")).alias("may_be_first"))
+    probes = postings.selectExpr("shingle", "id", "if(place < probe_end, place, NULL) AS early_place")
     matched = salted_join(probes, shared.drop("count"), ["shingle"], F.col("id"), counts=shared)
-    buckets = F.collect_set(F.when(F.col("may_be_first"), F.col("bucket")))
-    matched = matched.groupBy("id").agg(F.count("*").alias("matched"), buckets.alias("buckets"))
-    weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
-    required = prefixes.groupBy("id").agg(F.min("matches").alias("matches"), weight.alias("weight"))
+    matched = matched.groupBy("id").agg(
+        F.expr("count(*) AS matched"),
+        F.expr("collect_set(nvl2(early_place, bucket, NULL)) AS buckets"),
+        F.expr("min(nvl2(bucket, early_place, NULL)) AS unshared"),
+    )
+    required = prefixes.groupBy("id").agg(
+        F.min("matches").alias("matches"),
+        F.min("n_shingles").alias("smallest"),
+        F.max("n_shingles").alias("largest"),
+        F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"),
+        F.when(F.min("checksum") == F.max("checksum"), F.min("checksum")).otherwise(F.col("id")).alias("checksum"),
+    )
     candidates = matched.join(required.hint("merge"), "id").where("matched >= matches")
-    return stored(candidates.select(F.explode("buckets").alias("bucket"), "id", "weight"))
+    return stored(candidates.withColumn("bucket", F.explode("buckets")).drop("buckets", "matched", "matches"))
 
 
-def _with_bucket_weights(members: DataFrame) -> DataFrame:
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("count"), F.sum("weight").alias("bucket_weight"))
-    return salted_join(members, buckets.where("count > 1").drop("count"), ["bucket"], F.col("id"), counts=buckets)
+def _plausible_members(members: DataFrame, threshold: Threshold, block_shingles: int) -> DataFrame:
+    """The members with enough shingles left to link with their bucket's smallest, and its number of random `blocks`."""
+    count = F.count("*")
+    blocks = F.least(F.greatest(F.sum("weight") / block_shingles, count / _MOST_DEALT), count / _FEWEST_DEALT)
+    buckets = members.groupBy("bucket").agg(
+        count.alias("count"), F.ceil(blocks).alias("blocks"), F.min("smallest").alias("partner_size")
+    )
+    members = salted_join(members, buckets.where("count > 1"), ["bucket"], F.col("id"), counts=buckets)
+    may_link = threshold.is_met(F.col("largest") - F.col("unshared"), F.col("largest") + F.col("partner_size"))
+    return members.where(may_link).select("bucket", "id", "weight", "checksum", "blocks")
 
 
 def _block_among(blocks: Column | str, deal: int = 0) -> Column:
     return F.pmod(F.xxhash64("id", "bucket", F.lit(deal)), blocks)
 
 
-def _random_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    """A small bucket is one block. A large one is dealt twice, so that each deal connects the blocks of the other."""
-    count = F.ceil(F.col("bucket_weight") / block_shingles)
-    deals = F.array(_block_among(count), count + _block_among(count, deal=1))
-    dealt = members.withColumn("number", F.explode(F.slice(deals, 1, F.least(count, F.lit(2)).cast("int"))))
+def _random_blocks(members: DataFrame) -> DataFrame:
+    """A small bucket is one block. A large one is dealt twice, so that each deal connects the blocks of the other.
+
+    A family of copies fills several large buckets alike, so a document is dealt only in the largest that it is in.
+    """
+    small = members.where("blocks = 1").drop("checksum").withColumn("number", F.lit(0))
+    largest = members.where("blocks > 1").groupBy("id").agg(F.max(F.struct("blocks", "bucket", "weight")).alias("of"))
+    deals = F.array(_block_among("blocks"), F.col("blocks") + _block_among("blocks", deal=1))
+    dealt = small.unionByName(largest.select("id", "of.*").withColumn("number", F.explode(deals)))
     return dealt.select(F.xxhash64("bucket", "number").alias("block"), "id", "weight", F.col("id").alias("label"))
 
 
 def _tiles_still_apart(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame | None:
     """Blocks in which all members of a bucket meet, except that those of its heaviest component need not."""
     members = members.join(components.toDF("id", "label").hint("merge"), "id", "left")
-    members = stored(members.withColumn("label", F.coalesce("label", "id")))
+    # Among connected documents with equal sets, one stands for all.
+    equals = members.groupBy("bucket", F.coalesce("label", "id").alias("label"), "checksum", "weight")
+    members = stored(equals.agg(F.min("id").alias("id")))
     weights = members.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
     layouts = weights.groupBy("bucket").agg(
         F.max(F.struct("weight", "label"))["label"].alias("core"),

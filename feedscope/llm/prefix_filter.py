@@ -6,7 +6,7 @@ matches and still miss no link. Each set picks its own `m`, and a pair needs the
 """
 
 from fractions import Fraction
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from feedscope.llm.arrays import ASCII_LOWER, Ragged, mix, ranges, running_total
 # The multiples of its least number of matches among which a set chooses.
 _LENGTHENINGS = np.array([1, 2, 3, 5])
 
+Numbers = TypeVar("Numbers")
+
 
 class Threshold:
     """What a least Jaccard similarity implies for set sizes, in exact integer arithmetic."""
@@ -25,7 +27,8 @@ class Threshold:
             raise ValueError("the similarity must be above 0 and at most 1")
         self.part, self.whole = Fraction(similarity).limit_denominator(10**6).as_integer_ratio()
 
-    def is_met(self, overlap: np.ndarray, total_size: np.ndarray) -> np.ndarray:
+    def is_met(self, overlap: Numbers, total_size: Numbers) -> Numbers:
+        """Whether two sets link, given their overlap and the sum of their sizes as arrays or as columns."""
         return self.whole * overlap >= self.part * (total_size - overlap)
 
     def overlap_with_any(self, sizes: np.ndarray) -> np.ndarray:
