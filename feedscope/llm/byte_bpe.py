@@ -14,6 +14,8 @@ from feedscope.llm.pretokenize import PreTokenizer, character_classes
 from feedscope.llm.tasks import Columns, Shared, text_of, with_computed
 from feedscope.llm.tokenizer import TOKEN_ID, SliceCache
 
+_ENCODED = "n_tokens long, ids binary, offsets binary"
+
 
 def encode(docs: DataFrame, ranks_file: str, *, text_column: str = "text") -> DataFrame:
     """Add `n_tokens`, the token `ids`, and as `offsets` the byte of the text at which each token starts.
@@ -25,13 +27,9 @@ def encode(docs: DataFrame, ranks_file: str, *, text_column: str = "text") -> Da
     encoder = Shared(docs.sparkSession, Encoder, Path(ranks_file).read_bytes(), character_classes())
 
     def encode_texts(batch: pa.RecordBatch) -> Columns:
-        texts = Ragged.of_binary(batch["text"])
-        ids = encoder.get().encode(texts)
-        starts = running_total(encoder.get().token_bytes[ids.values])[:-1] - np.repeat(texts.offsets[:-1], ids.lengths)
-        offsets = ids.holding(starts.astype(TOKEN_ID))
-        return {"n_tokens": ids.lengths, "ids": ids.to_binary(), "offsets": offsets.to_binary()}
+        return encoder.get().encode_with_offsets(Ragged.of_binary(batch["text"]))
 
-    return with_computed(docs, encode_texts, "n_tokens long, ids binary, offsets binary", text=text_of(text_column))
+    return with_computed(docs, encode_texts, _ENCODED, text=text_of(text_column))
 
 
 def decode(encoded: DataFrame, ranks_file: str, *, span: tuple[Column, Column] | None = None) -> DataFrame:
@@ -52,15 +50,24 @@ def decode(encoded: DataFrame, ranks_file: str, *, span: tuple[Column, Column] |
             low, high = batch["low"].fill_null(0).to_numpy(), batch["high"].fill_null(2**32).to_numpy()
             wanted = (low[rows] <= starts) & (starts < high[rows])
             ids = Ragged.of_lengths(ids.values[wanted], ids.holding(wanted).sums())
-        tokens = vocabulary.get().take(np.minimum(ids.values, len(vocabulary.get()) - 1))
-        if tokens.null_count:
-            raise ValueError(f"{tokens.null_count} ids are not in the vocabulary")
-        tokens = Ragged.of_binary(tokens)
-        return {"decoded": Ragged(tokens.values, tokens.offsets[ids.offsets]).to_binary()}
+        return {"decoded": _decoded(ids, vocabulary.get())}
 
     return with_computed(encoded, decode_ids, "decoded binary", **inputs)
 
 
+def round_trip(docs: DataFrame, ranks_file: str, *, text_column: str = "text") -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task instead of two."""
+    ranks = Path(ranks_file).read_bytes()
+    encoder = Shared(docs.sparkSession, Encoder, ranks, character_classes())
+    vocabulary = Shared(docs.sparkSession, _tokens_by_id, ranks)
+
+    def encode_and_decode(batch: pa.RecordBatch) -> Columns:
+        encoded = encoder.get().encode_with_offsets(Ragged.of_binary(batch["text"]))
+        return {**encoded, "decoded": _decoded(Ragged.of_binary(encoded["ids"], TOKEN_ID), vocabulary.get())}
+
+    return with_computed(docs, encode_and_decode, f"{_ENCODED}, decoded binary", text=text_of(text_column))
+
+
 class Encoder:
     """Cuts texts into slices and merges byte pairs within each slice that it has not seen before."""
 
@@ -68,8 +75,8 @@ class Encoder:
         ranks = _parse_ranks(ranks_file)
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
-        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
-        self.token_bytes[list(ranks.values())] = list(map(len, ranks))
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
         self._pre_tokenizer = PreTokenizer(classes)
         self._cache = SliceCache(lambda slices: [merge_pairs(piece, ranks) for piece in slices])
 
@@ -77,6 +84,12 @@ class Encoder:
         """One row of ids for each text."""
         return Ragged.of_blocks(map(self._encode_block, text_blocks(texts)))
 
+    def encode_with_offsets(self, texts: Ragged) -> Columns:
+        ids = self.encode(texts)
+        starts = running_total(self._token_bytes[ids.values])[:-1] - np.repeat(texts.offsets[:-1], ids.lengths)
+        offsets = ids.holding(starts.astype(TOKEN_ID))
+        return {"n_tokens": ids.lengths, "ids": ids.to_binary(), "offsets": offsets.to_binary()}
+
     def _encode_block(self, texts: Ragged) -> Ragged:
         boundaries = np.append(self._pre_tokenizer.slice_starts(texts), len(texts.values))
         ids = self._cache.encode(Ragged(texts.values, boundaries))
@@ -108,6 +121,14 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
 
 
+def _decoded(ids: Ragged, vocabulary: pa.Array) -> pa.Array:
+    tokens = vocabulary.take(np.minimum(ids.values, len(vocabulary) - 1))
+    if tokens.null_count:
+        raise ValueError(f"{tokens.null_count} ids are not in the vocabulary")
+    tokens = Ragged.of_binary(tokens)
+    return Ragged(tokens.values, tokens.offsets[ids.offsets]).to_binary()
+
+
 def _parse_ranks(content: bytes) -> dict[bytes, int]:
     lines = (line.split() for line in content.splitlines() if line.strip())
     return {base64.b64decode(token): int(rank) for token, rank in lines}

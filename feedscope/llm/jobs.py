@@ -39,9 +39,8 @@ def deduplicated_passages(spark: SparkSession, data_dir: str, *, min_words: int
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again: its token count and digests of both results."""
-    ranks = tokenizer_path(BYTE_RANKS, tokenizer_dir)
-    encoded = byte_bpe.encode(_read(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    docs = _read(spark, data_dir, "documents")
+    return byte_bpe.round_trip(docs, tokenizer_path(BYTE_RANKS, tokenizer_dir)).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
