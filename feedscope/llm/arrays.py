@@ -79,6 +79,9 @@ class Ragged:
         """The first values of each row."""
         return Ragged.of_lengths(self.values[ranges(self.offsets[:-1], lengths)], lengths)
 
+    def to_lists(self) -> pa.Array:
+        return pa.LargeListArray.from_arrays(self.offsets, self.values)
+
     def to_binary(self) -> pa.Array:
         """Each row as the bytes of its values."""
         offsets = self.offsets.astype(np.int64) * self.values.itemsize

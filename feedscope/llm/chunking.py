@@ -4,9 +4,10 @@ The gear hash takes in a word as `hash = (hash << 16) + gear[word]`, where a wor
 entry in the gear table. Older words shift out, so the value depends on the last four words only. A chunk ends
 wherever the hash is the least within some window of consecutive words. Unlike a test against a bit mask, this
 bounds how far an insertion can move the cuts: every passage of `min_words` holds a whole chunk that is cut
-alike wherever the passage stands.
+alike wherever the passage stands. That chunk is the passage's anchor.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -17,14 +18,14 @@ from feedscope.llm.arrays import Ragged, mix, ranges
 GEAR_WORDS = 4
 
 _LOW_HALF = np.uint64(2**32 - 1)
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Chunks(NamedTuple):
     rows: np.ndarray
-    starts: np.ndarray  # in words from the start of the row
-    ends: np.ndarray
     digests: np.ndarray
-    first_starts: np.ndarray  # where the same chunk first starts in the same row
+    passages: Ragged  # the hashes of the passages that each chunk anchors, which start at consecutive words
+    starts: np.ndarray  # where the first of them starts, in words from the start of the row
 
 
 def _window_words(min_words: int) -> int:
@@ -32,43 +33,44 @@ def _window_words(min_words: int) -> int:
     return (min_words - GEAR_WORDS + 1) // 2
 
 
-def shortest_chunk(min_words: int) -> int:
+def _shortest_chunk(min_words: int) -> int:
     """A chunk of fewer words would recur by chance, so it reaches into the next chunk to be this long."""
     return _window_words(min_words) // 2
 
 
 def content_chunks(words: Ragged, min_words: int) -> Chunks:
-    """The chunks between consecutive cuts in each row of word hashes."""
-    gear = words.values.copy()
-    for age in range(1, GEAR_WORDS):
-        gear[age:] += words.values[:-age] << np.uint64(64 // GEAR_WORDS * age)
-    window = _window_words(min_words)
-    least = _sliding_minimum(gear & ~_LOW_HALF | np.arange(len(gear), dtype=np.uint64), window)
-    windows = ranges(words.offsets[:-1] + GEAR_WORDS - 1, np.maximum(words.lengths - GEAR_WORDS - window + 2, 0))
-    last_words = (least[windows] & _LOW_HALF).astype(np.int64)
-    last_words = last_words[np.diff(last_words, prepend=-1) > 0]
-    rows = np.searchsorted(words.offsets, last_words, "right") - 1
-    whole = rows[:-1] == rows[1:]
-    rows, starts, ends = rows[1:][whole], last_words[:-1][whole] + 1, last_words[1:][whole] + 1
-    ends = np.maximum(ends, starts + shortest_chunk(min_words))
-    rows, starts, ends = (values[ends <= words.offsets[rows + 1]] for values in (rows, starts, ends))
+    """The chunks that anchor the passages of `min_words` in each row of word hashes."""
+    passage_starts = ranges(words.offsets[:-1], np.maximum(words.lengths - min_words + 1, 0))
+    cuts = _cuts(words.values, _window_words(min_words))
+    anchors = cuts[passage_starts + GEAR_WORDS - 1]
+    first = np.flatnonzero(np.diff(anchors, prepend=-1))
+    starts = anchors[first]
+    ends = np.maximum(cuts[np.searchsorted(cuts, starts, "right")], starts + _shortest_chunk(min_words))
     hashes = words.values.data
     digests = [xxhash.xxh3_64_intdigest(hashes[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-    digests, starts, ends = np.array(digests, np.uint64), starts - words.offsets[rows], ends - words.offsets[rows]
-    _, first, same = np.unique(digests + mix(rows.astype(np.uint64)), return_index=True, return_inverse=True)
-    return Chunks(rows, starts, ends, digests, starts[first[same]])
+    rows = np.searchsorted(words.offsets, starts, "right") - 1
+    passages = Ragged(passage_hashes(words.values, min_words)[passage_starts], np.append(first, len(anchors)))
+    return Chunks(rows, np.array(digests, np.uint64), passages, passage_starts[first] - words.offsets[rows])
+
 
+def passage_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A signed 64-bit hash of the `width` word hashes from each place on."""
+    return _sliding(words, width, lambda left, right: mix(left * _ODD_FACTOR + right)).view(np.int64)
 
-def long_runs(marks: np.ndarray, least: int) -> np.ndarray:
-    """The `(start, end)` of every run of `least` or more true marks."""
-    runs = np.flatnonzero(np.diff(marks, prepend=False, append=False)).reshape(-1, 2)
-    return runs[runs[:, 1] - runs[:, 0] >= least]
+
+def _cuts(words: np.ndarray, window: int) -> np.ndarray:
+    """For the `window` words from each place on, the place after the first one with the least gear hash."""
+    gear = words.copy()
+    for age in range(1, GEAR_WORDS):
+        gear[age:] += words[:-age] << np.uint64(64 // GEAR_WORDS * age)
+    least = _sliding(gear & ~_LOW_HALF | np.arange(len(gear), dtype=np.uint64), window, np.minimum)
+    return (least & _LOW_HALF).astype(np.int64) + 1
 
 
-def _sliding_minimum(values: np.ndarray, window: int) -> np.ndarray:
-    """The least of `window` values from each place on, by doubling the width."""
+def _sliding(values: np.ndarray, window: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Combine the `window` values from each place on, by doubling the width. The last two halves may overlap."""
     width = 1
     while width < window:
         step = min(width, window - width)
-        values, width = np.minimum(values[:-step], values[step:]), width + step
+        values, width = combine(values[:-step], values[step:]), width + step
     return values

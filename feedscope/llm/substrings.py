@@ -1,9 +1,10 @@
-"""Substring deduplication by content-defined chunking.
+"""Exact substring deduplication by content-defined chunking.
 
 Documents are cut into variable chunks (see `chunking`), and of all chunks with one digest the first is the
-original. Chunk boundaries seldom coincide with the ends of a copied passage. So each document that repeats a
-chunk is sent the words around the original, and a comparison with them finds where the repeat really begins
-and ends. No fragments are left behind, and a chance collision of digests removes nothing.
+original. Equal passages have equal anchors, so a chunk that occurs once clears all passages that it anchors, and
+one that stands in the same context as its original repeats them all. That settles nearly all text at one row per
+chunk. Only where a chunk recurs in different contexts, as at the ends of a quotation, are its passages compared
+one by one. A repeat is thus cut to the word, and a chance collision of digests removes nothing.
 """
 
 import numpy as np
@@ -12,27 +13,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedscope.llm.arrays import WHITE_SPACE, Ragged, mix, ranges, word_bounds, word_hashes
-from feedscope.llm.chunking import content_chunks, long_runs, shortest_chunk
+from feedscope.llm.arrays import WHITE_SPACE, Ragged, ranges, translate, word_bounds, word_hashes
+from feedscope.llm.chunking import content_chunks, passage_hashes
 from feedscope.llm.skew import salted_join
 from feedscope.llm.tasks import Columns, as_row, column, computed, map_batches, stored, text_of
 
 _DOCUMENT = ["id", "variant"]
-_EXCERPT = ["source_id", "source_variant", "low", "high"]
-_EXCERPT_WORDS = 1024
+_PLACE = [*_DOCUMENT, "start"]
 _ADDED = ("n_removed_words", "removed_spans")
-_CLEANED = "text string, n_removed_words long, removed_spans array<struct<start: long, end: long>>"
+_CLEANED = "remainder string, n_removed_words long, removed_spans array<struct<start: long, end: long>>"
 
 
 def remove_repeated_passages(
     docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", min_words: int = 50
 ) -> DataFrame:
-    """Cut out every stretch of `min_words` or more words that repeats earlier text; the first occurrence stays.
+    """Cut out exactly the words that lie in a passage of `min_words` which also starts at an earlier place.
 
-    Earlier text is that of a smaller integer id, or an earlier place in the same document. Words are compared
-    exactly and the white space between them is not. A stretch may adjoin several repeats, each at least as long as
-    the shortest chunk (11 words by default). A repeat is measured against the first holders of its chunks, so it
-    can be underrated where still earlier documents quote just those chunks.
+    An earlier place is one under a smaller integer id, or further up in the same document. Words are compared
+    exactly, by 64-bit hashes, and the white space between them is not.
 
     Every row is returned, with its text cleaned, `n_removed_words`, and `removed_spans` as byte ranges of the
     original text; these two replace columns of their names. Null, empty and short texts are unchanged, and an
@@ -44,91 +42,99 @@ def remove_repeated_passages(
     text = text_of(text_column)
     order = F.coalesce(column(id_column).cast("long"), F.lit(2**63 - 1))
     others = as_row(docs.drop(text_column))
-    keyed = docs.select(order.alias("id"), F.hash(text).alias("variant"), text.alias("text"), others)
+    keyed = docs.select(order.alias("id"), F.xxhash64(text).alias("variant"), text.alias("text"), others)
     texts = keyed.drop("row")
 
-    repeats = stored(_repeats(_chunks(texts, min_words), min_words))
-    wanted = stored(repeats.groupBy(*_EXCERPT).count())
-    excerpts = salted_join(repeats, stored(_excerpts(texts, wanted)), _EXCERPT, F.col("id"), counts=wanted)
-    excerpts = excerpts.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("at", "words")).alias("excerpts"))
+    shared = stored(_shared_chunks(_chunks(texts, min_words)))
+    passages = stored(_with_passage_hashes(shared.where("NOT settled"), texts, min_words))
+    repeats = shared.where("settled").select(*_PLACE, "passages").unionByName(_repeated_passages(passages))
+    stretch = F.struct("start", (F.col("start") + F.col("passages") + min_words - 1).alias("end"))
+    repeats = stored(repeats.groupBy(*_DOCUMENT).agg(F.collect_set(stretch).alias("stretches")))
 
-    def cut_repeats(batch: pa.RecordBatch) -> Columns:
-        return _without_repeats(batch["text"], batch["excerpts"], min_words)
-
-    cleaned = keyed.join(excerpts.hint("merge"), _DOCUMENT, "left")
-    cleaned = cleaned.select("row", computed(cut_repeats, _CLEANED, text=F.col("text"), excerpts=F.col("excerpts")))
-    kept = [name for name in docs.columns if name.lower() not in _ADDED]
+    affected = F.when(F.col("stretches").isNotNull(), F.col("text"))
+    cleaned = keyed.join(repeats.hint("merge"), _DOCUMENT, "left")
+    cleaned = cleaned.select("row", "text", computed(_cut_out, _CLEANED, text=affected, stretches=F.col("stretches")))
+    remainder, kept = F.coalesce("remainder", "text"), [name for name in docs.columns if name.lower() not in _ADDED]
     return cleaned.select(
-        *((F.col("text") if name == text_column else F.col("row")[name]).alias(name) for name in kept), *_ADDED
+        *((remainder if name == text_column else F.col("row")[name]).alias(name) for name in kept), *_ADDED
     )
 
 
 def _chunks(texts: DataFrame, min_words: int) -> DataFrame:
-    """The different chunks of each document, each where it first stands."""
+    """Each chunk's `digest`. It anchors the `passages` that begin at the word `start` on, whose hash is `context`."""
 
     def cut_chunks(batch: pa.RecordBatch) -> Columns:
         chunks = content_chunks(word_hashes(Ragged.of_binary(batch["text"])), min_words)
-        first = chunks.starts == chunks.first_starts
         return {
-            "digest": chunks.digests[first].view(np.int64),
-            "start": chunks.starts[first],
-            "length": (chunks.ends - chunks.starts)[first],
-            **{name: batch[name].take(chunks.rows[first]) for name in _DOCUMENT},
+            "digest": chunks.digests.view(np.int64),
+            "context": chunks.passages.sums(),
+            "start": chunks.starts,
+            "passages": chunks.passages.lengths,
+            **{name: batch[name].take(chunks.rows) for name in _DOCUMENT},
         }
 
-    return map_batches(texts, cut_chunks, "digest long, id long, variant int, start int, length int")
-
-
-def _repeats(chunks: DataFrame, min_words: int) -> DataFrame:
-    """Which words `low` to `high` of a source each document must be compared with, from its own word `at` on."""
-    original = F.min(F.struct(*_DOCUMENT, "start")).alias("source")
-    originals = stored(chunks.groupBy("digest").agg(original, F.count("*").alias("count")).where("count > 1"))
-    copies = salted_join(chunks, originals.drop("count"), ["digest"], F.col("id"), counts=originals)
-    copies = copies.where("id <> source.id OR variant <> source.variant")
-    # Nearby chunks at the same distance from their originals belong to one passage and share one excerpt.
-    passages = copies.groupBy(
-        *_DOCUMENT,
-        F.col("source.id").alias("source_id"),
-        F.col("source.variant").alias("source_variant"),
-        (F.col("start") - F.col("source.start")).alias("shift"),
-        F.floor(F.col("source.start") / _EXCERPT_WORDS),
-    ).agg(
-        F.greatest(F.min("source.start") - min_words, F.lit(0)).alias("low"),
-        (F.max(F.col("source.start") + F.col("length")) + min_words).alias("high"),
+    return map_batches(texts, cut_chunks, "digest long, context long, id long, variant long, start int, passages int")
+
+
+def _shared_chunks(chunks: DataFrame) -> DataFrame:
+    """The copies that are `settled` by having their original's context, and the chunks that need a closer look.
+
+    A passage first occurs at an original or in another context than the original's, so never at a settled copy.
+    """
+    originals = chunks.groupBy("digest").agg(
+        F.min(F.struct(F.struct(*_PLACE).alias("place"), "context")).alias("original"),
+        (F.min("context") < F.max("context")).alias("contexts_differ"),
+        F.count("*").alias("count"),
     )
-    return passages.select(*_DOCUMENT, *_EXCERPT, (F.col("low") + F.col("shift")).alias("at"))
+    originals = stored(originals.where("count > 1"))
+    shared = salted_join(chunks, originals.drop("count"), ["digest"], F.struct(*_PLACE), counts=originals)
+    settled = (F.struct(*_PLACE) > F.col("original.place")) & (F.col("context") == F.col("original.context"))
+    shared = shared.withColumn("settled", settled).where("settled OR contexts_differ")
+    return shared.select(*_PLACE, "passages", "digest", "settled")
 
 
-def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted ranges of words, as 32-bit hashes. How many ranges a source can have depends on its length alone."""
-    wanted = wanted.groupBy("source_id", "source_variant").agg(F.collect_list(F.struct("low", "high")))
-    sources = texts.join(wanted.toDF(*_DOCUMENT, "ranges").hint("merge"), _DOCUMENT).dropDuplicates(_DOCUMENT)
+def _with_passage_hashes(chunks: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """The `hashes` of the passages that each chunk anchors. A document has no more chunks than words."""
+    wanted = chunks.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "passages", "digest")).alias("chunks"))
+    holders = texts.join(wanted.hint("merge"), _DOCUMENT).dropDuplicates(_DOCUMENT)
 
-    def cut_excerpts(batch: pa.RecordBatch) -> Columns:
+    def hash_passages(batch: pa.RecordBatch) -> Columns:
         words = word_hashes(Ragged.of_binary(batch["text"]))
-        rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["ranges"]))
-        low, high = (bound.to_numpy() for bound in batch["ranges"].flatten().flatten())
-        lengths = np.maximum(np.minimum(high, words.lengths[rows]) - low, 0)
-        hashes = words.values[ranges(words.offsets[rows] + low, lengths)].astype(np.uint32)
+        rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["chunks"]))
+        starts, counts, digests = (field.to_numpy() for field in batch["chunks"].flatten().flatten())
+        hashes = passage_hashes(words.values, min_words)[ranges(words.offsets[rows] + starts, counts)]
         return {
-            **{f"source_{name}": batch[name].take(rows) for name in _DOCUMENT},
-            "low": low,
-            "high": high,
-            "words": Ragged.of_lengths(hashes, lengths).to_binary(),
+            **{name: batch[name].take(rows) for name in _DOCUMENT},
+            "start": starts,
+            "digest": digests,
+            "hashes": Ragged.of_lengths(hashes, counts).to_lists(),
         }
 
-    return map_batches(sources, cut_excerpts, "source_id long, source_variant int, low int, high int, words binary")
-
-
-def _without_repeats(texts: pa.Array, excerpts: pa.Array, min_words: int) -> Columns:
-    utf8 = Ragged.of_binary(texts)
-    repeated = _repeated_words(word_hashes(utf8), excerpts, min_words)
-    cleaned, removed, spans = texts.cast(pa.binary()).to_pylist(), [0] * len(texts), [[] for _ in texts]
-    for row in np.flatnonzero(repeated.sums() >= min_words):
-        runs, text = long_runs(repeated[row], min_words), utf8[row]
-        starts, ends = word_bounds(Ragged.of_lengths(text, [len(text)]), ~WHITE_SPACE[text])
+    return map_batches(holders, hash_passages, "id long, variant long, start int, digest long, hashes array<long>")
+
+
+def _repeated_passages(chunks: DataFrame) -> DataFrame:
+    """The places of the single passages that have an earlier equal among those of `chunks`."""
+    passages = chunks.select(*_PLACE, "digest", F.posexplode("hashes").alias("step", "hash"))
+    passages = passages.withColumn("start", F.col("start") + F.col("step")).drop("step")
+    key, place = ["digest", "hash"], F.struct(*_PLACE)
+    firsts = passages.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("count"))
+    firsts = stored(firsts.where("count > 1"))
+    repeats = salted_join(passages, firsts.drop("count"), key, place, counts=firsts).where(place > F.col("first"))
+    return repeats.select(*_PLACE, F.lit(1).alias("passages"))
+
+
+def _cut_out(batch: pa.RecordBatch) -> Columns:
+    """Each `text` without its `stretches` of words, which may overlap."""
+    texts, count = Ragged.of_binary(batch["text"]), len(batch)
+    bounds = np.column_stack([field.to_numpy() for field in batch["stretches"].flatten().flatten()])
+    stretches = Ragged.of_lengths(bounds, pc.list_value_length(batch["stretches"]).fill_null(0).to_numpy())
+    remainders, removed, spans = [None] * count, [0] * count, [[] for _ in range(count)]
+    for row in np.flatnonzero(stretches.lengths):
+        text = texts[row]
+        starts, ends = word_bounds(Ragged.of_lengths(text, [len(text)]), ~translate(text, WHITE_SPACE))
         keep = np.ones(len(text), bool)
-        for first, after in runs.tolist():
+        for first, after in _merged(stretches[row]):
             # A passage takes the white space after it along, or at the end of the text that before it.
             if after < len(starts):
                 span = int(starts[first]), int(starts[after])
@@ -137,30 +143,12 @@ def _without_repeats(texts: pa.Array, excerpts: pa.Array, min_words: int) -> Col
             keep[slice(*span)] = False
             spans[row].append(span)
             removed[row] += after - first
-        cleaned[row] = text[keep].tobytes()
-    return {"text": pa.array(cleaned, pa.binary()), "n_removed_words": removed, "removed_spans": spans}
-
-
-def _repeated_words(words: Ragged, excerpts: pa.Array, min_words: int) -> Ragged:
-    """Mark the words that agree, for a chunk's length or more, with an excerpt or with the document's own past."""
-    repeated, least = words.holding(np.zeros(len(words.values), bool)), shortest_chunk(min_words)
-    for row, received in enumerate(excerpts.to_pylist()):
-        for excerpt in received or ():
-            earlier, at = np.frombuffer(excerpt["words"], np.uint32)[max(-excerpt["at"], 0) :], max(excerpt["at"], 0)
-            own = words[row][at : at + len(earlier)].astype(np.uint32)
-            for start, end in long_runs(own == earlier[: len(own)], least).tolist():
-                repeated[row][at + start : at + end] = True
-    chunks = content_chunks(words, min_words)
-    for row in np.unique(chunks.rows[chunks.starts > chunks.first_starts]):
-        repeated[row][_seen_before(words[row], least)] = True
-    return repeated
-
-
-def _seen_before(words: np.ndarray, width: int) -> np.ndarray:
-    """Mark the words of a document that lie in a window which it also has at an earlier place."""
-    windows = words[: len(words) - width + 1]
-    for distance in range(1, width):
-        windows = mix(windows) + words[distance : distance + len(windows)]
-    again = np.ones(len(windows), np.int32)
-    again[np.unique(windows, return_index=True)[1]] = 0
-    return np.convolve(again, np.ones(width, np.int32)) > 0
+        remainders[row] = text[keep].tobytes()
+    return {"remainder": pa.array(remainders, pa.binary()), "n_removed_words": removed, "removed_spans": spans}
+
+
+def _merged(stretches: np.ndarray) -> list[tuple[int, int]]:
+    """The union of half-open ranges, as ranges that neither overlap nor touch."""
+    starts, ends = np.sort(stretches, axis=0).T
+    apart = starts[1:] > ends[:-1]
+    return list(zip(starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist()))

@@ -1,4 +1,7 @@
+import random
+
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from feedscope.llm import jobs
 from feedscope.llm.arrays import Ragged, word_hashes
 from feedscope.llm.chunking import content_chunks
 from feedscope.llm.substrings import remove_repeated_passages
-from tests.llm.support import documents, prose, rows_of
+from tests.llm.support import documents, prose, rows_of, words
 
 
 def digests(*texts: str) -> list[set[int]]:
@@ -15,6 +18,23 @@ def digests(*texts: str) -> list[set[int]]:
     return [set(chunks.digests[chunks.rows == row].tolist()) for row in range(len(texts))]
 
 
+def assert_cut_as_by_brute_force(rows, texts: dict[int, str], width: int) -> None:
+    seen = set()
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    for row in sorted(rows):
+        text, repeated = texts[row.doc_id].encode(), set()
+        parts = text.split()
+        for start in range(len(parts) - width + 1):
+            passage = hash(tuple(parts[start : start + width]))
+            if passage in seen:
+                repeated.update(range(start, start + width))
+            seen.add(passage)
+        stretches = [range(len(text[:start].split()), len(text[:end].split())) for start, end in row.removed_spans]
+        assert [place for stretch in stretches for place in stretch] == sorted(repeated), row.doc_id
+        assert row.n_removed_words == len(repeated)
+        assert row.text.encode().split() == [word for place, word in enumerate(parts) if place not in repeated]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.integers(), st.tuples(*[st.integers(0, 40)] * 4))
 def test_a_passage_of_fifty_words_always_shares_a_chunk(seed, margins):
@@ -56,34 +76,32 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
 
-def test_the_job_removes_repeated_windows_and_nothing_new(spark, sample_dir):
-    first_holders = {}
+def test_earlier_short_quotations_neither_hide_a_repeat_nor_add_up_to_one(spark):
+    passage = words(50, "passage")
+    texts = [f"{prose(40, 1)} {' '.join(passage[:49])} {prose(40, 2)}", f"{prose(40, 3)} {' '.join(passage[1:])} end"]
+    texts += [f"first {' '.join(passage)} holder", f"second {' '.join(passage)} one"]
+    cleaned = remove_repeated_passages(documents(spark, enumerate(texts)))
+    assert [row.text for row in sorted(cleaned.collect())] == [*texts[:3], "second one"]
 
-    def earlier_holders(doc_id: int, parts: list[bytes], width: int) -> dict[int, int]:
-        """For the start of each window that was seen before, the first document that had it."""
-        found = {}
-        for start in range(len(parts) - width + 1):
-            window = hash(tuple(parts[start : start + width]))
-            if window in first_holders:
-                found[start] = first_holders[window]
-            first_holders.setdefault(window, doc_id)
-        return found
 
-    def places(starts, width: int) -> set[int]:
-        return {place for start in starts for place in range(start, start + width)}
+@pytest.mark.parametrize("min_words", [21, 50])
+def test_quotations_of_quotations_are_cut_as_by_brute_force(spark, no_broadcasts, min_words):
+    draw, texts = random.Random(min_words), [words(300, "source"), ["a", "b"] * 40 + ["a"] * 70]
+    while len(texts) < 300:
+        text = []
+        for source in draw.choices(texts, k=draw.randint(1, 4)):
+            start = draw.randint(0, len(source) // 2)
+            text += source[start : start + draw.randint(5, 3 * min_words)] + words(draw.randint(0, 2), draw.random())
+        texts.append(text)
+    draw.shuffle(texts)
+    texts = dict(enumerate(map(" ".join, texts)))
+    rows = remove_repeated_passages(documents(spark, texts.items()), min_words=min_words).collect()
+    assert 50 < sum(row.n_removed_words > 0 for row in rows) < 280
+    assert_cut_as_by_brute_force(rows, texts, min_words)
 
+
+def test_the_job_removes_repeated_passages_and_nothing_else(spark, sample_dir):
     texts = dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
-    rows, underrated = sorted(jobs.deduplicated_passages(spark, sample_dir).collect()), 0
-    assert [row.doc_id for row in rows] == sorted(texts) and sum(row.n_removed_words > 0 for row in rows) > 50
-    for row in rows:
-        text = texts[row.doc_id].encode()
-        stretches = [range(len(text[:start].split()), len(text[:end].split())) for start, end in row.removed_spans]
-        removed, parts = {place for stretch in stretches for place in stretch}, text.split()
-        passages, snippets = (earlier_holders(row.doc_id, parts, width) for width in (50, 11))
-        # The promise holds for passages of which no still earlier document quotes a part.
-        promised = [at for at, holder in passages.items() if all(snippets[at + n] == holder for n in range(40))]
-        assert places(promised, 50) <= removed <= places(snippets, 11), row.doc_id
-        assert all(len(stretch) >= 50 for stretch in stretches) and len(removed) == row.n_removed_words
-        assert row.text.encode().split() == [word for place, word in enumerate(parts) if place not in removed]
-        underrated += len(places(passages, 50) - removed)
-    assert underrated <= 0.001 * sum(row.n_removed_words for row in rows)
+    rows = jobs.deduplicated_passages(spark, sample_dir).collect()
+    assert sum(row.n_removed_words > 0 for row in rows) > 50
+    assert_cut_as_by_brute_force(rows, texts, 50)
