@@ -50,14 +50,14 @@ def nearest_neighbours(
 ) -> Search:
     """Find each query's `k` nearest candidates: `query_id`, `rank` from 1, the candidate's id and the cosine `score`.
 
-    Every candidate is indexed. At most `sample_queries` queries are also answered by brute force, only to choose
+    Every vector is indexed. At most `sample_queries` queries are also answered by brute force, only to choose
     the fewest probes that reach `recall` on them. A query never finds its own id, and ties go to the smaller id.
     Rows take part as `usable_vectors` says: those with a null id or a null, zero, non-finite or odd-sized vector
     are neither answered nor found, and a repeated id counts once. Other columns are ignored, and an empty side
     gives an empty result. A cell of more than `tile_rows` rows is split, not cut.
     """
     spark = queries.sparkSession
-    indexed = usable_vectors(candidates, id_column, vector_column)
+    indexed = _without_outranked_copies(usable_vectors(candidates, id_column, vector_column), k)
     asked, dimension = usable_vectors(queries, id_column, vector_column, indexed.dimension), indexed.dimension
     found, probes, reached = spark.createDataFrame([], _FOUND), 0, 1.0
     if asked.count:
@@ -123,6 +123,16 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return columns.reshape(width, -1) / math.sqrt(width)
 
 
+def _without_outranked_copies(vectors: Vectors, k: int) -> Vectors:
+    """Equal vectors tie for every query, so their `k + 1` least ids give the same answers as all of them.
+
+    Spark applies the bound in each task before it shuffles, so a mass of copies costs linear time and crowds no task.
+    """
+    number = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    rows = stored(vectors.rows.withColumn("number", number).where(F.col("number") <= k + 1).drop("number"))
+    return Vectors(rows, vectors.dimension, rows.count())
+
+
 def _in_cells(vectors: Vectors, hashing: CrossPolytopeHash, probes: int) -> DataFrame:
     dimension = vectors.dimension
 

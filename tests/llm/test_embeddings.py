@@ -84,6 +84,15 @@ def test_a_search_skips_unusable_vectors_and_breaks_ties_by_id(spark):
     assert nearest_neighbours(alone, alone, 5).neighbours.count() == 0
 
 
+def test_a_mass_of_copies_is_answered_by_its_least_ids(spark):
+    vectors = table(spark, [*((key, [1.0, 0.0]) for key in range(3000)), (3000, [0.0, 1.0])])
+    found = nearest_neighbours(vectors.where("vec_id IN (0, 2, 2999, 3000)"), vectors, 3).neighbours
+    expected = {0: [1, 2, 3], 2: [0, 1, 3], 2999: [0, 1, 2], 3000: [0, 1, 2]}
+    assert [row[:3] for row in sorted(found.collect())] == [
+        (query, rank, key) for query, keys in expected.items() for rank, key in enumerate(keys, start=1)
+    ]
+
+
 def test_table_lookups_rule_out_most_pairs_and_no_near_one(clustered):
     units = unit_rows(clustered)
     quantizer = Quantizer(units[:800], lists=1, cosine=0.9, recall=0.99, seed=0)
