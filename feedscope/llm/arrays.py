@@ -29,6 +29,10 @@ class Ragged:
     def of_lengths(cls, values: np.ndarray, lengths: np.ndarray) -> Ragged:
         return cls(values, running_total(lengths))
 
+    @classmethod
+    def of_matrix(cls, rows: np.ndarray) -> Ragged:
+        return cls(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+
     @classmethod
     def of_binary(cls, array: pa.Array | pa.ChunkedArray, dtype: type | str = np.uint8) -> Ragged:
         """The bytes of strings or binaries, read as items of `dtype`. A null is an empty row."""

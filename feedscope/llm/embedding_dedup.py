@@ -6,6 +6,7 @@ are judged by their exact cosine. A task reports only link counts and a spanning
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.llm.arrays import Ragged
+from feedscope.llm.cells import TILE_ROWS, Shelves, Tile
 from feedscope.llm.components import connected_components, smallest_reachable
 from feedscope.llm.quantizer import Quantizer
-from feedscope.llm.skew import bounded_sample, compare_in_tiles, salted_join
+from feedscope.llm.skew import bounded_sample, salted_join
 from feedscope.llm.tasks import Columns, Shared, column, stored, with_computed
 from feedscope.llm.vectors import matrix, pair_cosines, unit_rows, usable_vectors
 
@@ -32,7 +34,7 @@ def near_duplicate_groups(
     cosine: float = 0.9,
     recall: float = 0.995,
     sample_rows: int = 32_768,
-    tile_rows: int = 1024,
+    tile_rows: int = TILE_ROWS,
     seed: int = 0,
 ) -> DataFrame:
     """One row per row of `embeddings`: its integer id, `n_links`, `component_id` (the least id reachable) and `kept`.
@@ -57,7 +59,8 @@ def near_duplicate_groups(
         sample = bounded_sample(distinct.select("id", "vector"), "id", count, sample_rows).toArrow()
         lists = max(min(math.isqrt(count) // 2, len(sample) // _SAMPLE_ROWS_PER_LIST), 1)
         quantizer = Quantizer(unit_rows(matrix(sample["vector"], dimension)), lists, cosine, recall, seed)
-        linked = stored(_linked(distinct.drop(*key), quantizer, dimension, cosine, tile_rows))
+        shelves = Shelves(embeddings.sparkSession, lists, count, dimension, tile_rows)
+        linked = stored(_linked(distinct.drop(*key), quantizer, shelves, dimension, cosine))
 
     components = connected_components(linked.select("id", "root").toDF("a", "b")).toDF("id", "component_id")
     links = linked.groupBy("id").agg(F.sum("links").alias("links"))
@@ -78,45 +81,47 @@ def near_duplicate_groups(
     )
 
 
-def _linked(vectors: DataFrame, quantizer: Quantizer, dimension: int, cosine: float, tile_rows: int) -> DataFrame:
-    """For each vector and tile: its `links` there, copies counted, and the `root` of what they connect it with."""
+def _linked(vectors: DataFrame, quantizer: Quantizer, shelves: Shelves, dimension: int, cosine: float) -> DataFrame:
+    """For each vector and block: its `links` there, copies counted, and the `root` of what they connect it with."""
     shared = Shared(vectors.sparkSession, lambda: quantizer)
 
     def encode(batch: pa.RecordBatch) -> Columns:
         units = unit_rows(matrix(batch["vector"], dimension))
         homes, codes, errors = shared.get().encode(units)
-        codes = Ragged.of_lengths(codes.ravel(), np.full(len(codes), codes.shape[1])).to_binary()
-        return {"home": homes, "codes": codes, "error": errors, "cells": shared.get().probed_lists(units, homes)}
+        visits = shelves.visits(shared.get().probed_lists(units, homes))
+        return {"home": homes, "codes": Ragged.of_matrix(codes).to_binary(), "error": errors, "visits": visits}
 
-    def link(members: pa.Table, probes: pa.Table) -> Columns:
-        return _link_tile(members, probes, shared.get(), dimension, cosine)
+    def link(block: pa.Table, tiles: Iterator[Tile]) -> Columns:
+        return _link_block(block, tiles, shared.get(), dimension, cosine)
 
-    schema = "home int, codes binary, error float, cells array<int>"
+    schema = "home int, codes binary, error float, visits array<array<int>>"
     coded = stored(with_computed(vectors, encode, schema, vector=F.col("vector")))
-    members, probes = (coded.withColumn("cell", cell).drop("cells") for cell in (F.col("home"), F.explode("cells")))
-    return compare_in_tiles(members, probes, link, _LINKED, tile_rows)
-
-
-def _link_tile(members: pa.Table, probes: pa.Table, quantizer: Quantizer, dimension: int, cosine: float) -> Columns:
-    if not len(members) or not len(probes):
-        return {"id": [], "root": [], "links": []}
-    home, right = members["home"][0].as_py(), matrix(probes["vector"], dimension)
-    codes = Ragged.of_binary(members["codes"]).values.reshape(len(members), -1)
-    near = quantizer.may_be_near(unit_rows(right), home, codes, members["error"].to_numpy())
-    # Two vectors of one list meet in both roles, and count in one.
-    near &= (probes["home"].to_numpy() != home) | (probes["id"].to_numpy() < members["id"].to_numpy()[:, None])
-
-    some_members, some_probes = near.any(axis=1), near.any(axis=0)
-    members, probes, near = members.filter(some_members), probes.filter(some_probes), near[some_members][:, some_probes]
-    left, right = matrix(members["vector"], dimension), right[some_probes]
+    return shelves.compare(coded.withColumn("visits", F.array(F.array("home"))), coded, link, _LINKED)
+
+
+def _link_block(block: pa.Table, tiles: Iterator[Tile], quantizer: Quantizer, dimension: int, cosine: float) -> Columns:
+    ids, homes, errors, copies = (block[name].to_numpy() for name in ("id", "home", "error", "count"))
+    vectors, codes = matrix(block["vector"], dimension), Ragged.of_binary(block["codes"]).values.reshape(len(ids), -1)
+    units, links, forest = unit_rows(vectors), np.zeros(len(ids), np.int64), [np.empty((2, 0), np.int64)]
+    for cell, members, probes in tiles:
+        near = quantizer.may_be_near(units[probes], cell, codes[members], errors[members])
+        # Two vectors of one list meet in both roles, and count in one.
+        near &= (homes[probes] != cell) | (ids[probes] < ids[members, None])
+        some_members, some_probes = near.any(axis=1), near.any(axis=0)
+        members, probes, near = members[some_members], probes[some_probes], near[some_members][:, some_probes]
+        member, probe = np.nonzero(near & _reach(vectors[members], vectors[probes], cosine))
+        np.add.at(links, members[member], copies[probes[probe]])
+        np.add.at(links, probes[probe], copies[members[member]])
+        both = np.concatenate([members, probes])
+        roots = both[smallest_reachable(len(both), member, probe + len(members))]
+        forest.append(np.stack([both, roots])[:, both != roots])
+    roots = ids[smallest_reachable(len(ids), *np.concatenate(forest, axis=1))]
+    return {"id": ids[links > 0], "root": roots[links > 0], "links": links[links > 0]}
+
+
+def _reach(left: np.ndarray, right: np.ndarray, cosine: float) -> np.ndarray:
+    """Which pairs have at least `cosine`. One within rounding of it is judged alike in every tile."""
     cosines = unit_rows(left) @ unit_rows(right).T
     doubtful = np.nonzero(np.abs(cosines - cosine) < _ROUNDING)
     cosines[doubtful] = pair_cosines(left, right, *doubtful)
-    member, probe = np.nonzero(near & (cosines >= cosine))
-
-    both, probe = pa.concat_tables([members, probes]), probe + len(members)
-    ids, copies, links = both["id"].to_numpy(), both["count"].to_numpy(), np.zeros(len(both), np.int64)
-    np.add.at(links, member, copies[probe])
-    np.add.at(links, probe, copies[member])
-    roots = ids[smallest_reachable(len(ids), member, probe)]
-    return {"id": ids[links > 0], "root": roots[links > 0], "links": links[links > 0]}
+    return cosines >= cosine

@@ -8,6 +8,8 @@ cells that it comes closest to in every table, and what it finds there is ranked
 
 import logging
 import math
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedscope.llm.arrays import contiguous
-from feedscope.llm.skew import bounded_sample, compare_in_tiles
+from feedscope.llm.arrays import Ragged, contiguous
+from feedscope.llm.cells import TILE_ROWS, Shelves, Tile
+from feedscope.llm.skew import bounded_sample
 from feedscope.llm.tasks import Columns, Shared, map_batches, stored, with_computed
 from feedscope.llm.vectors import Vectors, matrix, pair_cosines, unit_rows, usable_vectors
 
@@ -45,7 +48,7 @@ def nearest_neighbours(
     cell_rows: int = 256,
     recall: float = 0.97,
     sample_queries: int = 256,
-    tile_rows: int = 1024,
+    tile_rows: int = TILE_ROWS,
     seed: int = 0,
 ) -> Search:
     """Find each query's `k` nearest candidates: `query_id`, `rank` from 1, the candidate's id and the cosine `score`.
@@ -64,12 +67,9 @@ def nearest_neighbours(
         hashing = CrossPolytopeHash(dimension, tables, max(round(math.log2(indexed.count / cell_rows)), 1), seed)
         probes, reached = _fewest_probes(hashing, *_true_pairs(asked, indexed, k, sample_queries), recall)
         _log.info("probing %d cells in each of %d tables; recall on the sample is %.3f", probes, tables, reached)
-
-        def rerank(members: pa.Table, visitors: pa.Table) -> Columns:
-            return _nearest(visitors, members, dimension, k)
-
-        members, visitors = _in_cells(indexed, hashing, 1), _in_cells(asked, hashing, probes)
-        found = compare_in_tiles(members, visitors, rerank, _FOUND, tile_rows).distinct()
+        shelves = Shelves(spark, tables * 2**hashing.bits, tables * indexed.count, dimension, tile_rows)
+        members, visitors = _in_cells(indexed, hashing, 1, shelves), _in_cells(asked, hashing, probes, shelves)
+        found = shelves.compare(members, visitors, partial(_rerank, dimension=dimension, k=k), _FOUND).distinct()
     neighbours = _ranked(found, k).select("query_id", "rank", F.col("id").alias(id_column), "score")
     return Search(neighbours, probes, reached)
 
@@ -133,15 +133,36 @@ def _without_outranked_copies(vectors: Vectors, k: int) -> Vectors:
     return Vectors(rows, vectors.dimension, rows.count())
 
 
-def _in_cells(vectors: Vectors, hashing: CrossPolytopeHash, probes: int) -> DataFrame:
+def _in_cells(vectors: Vectors, hashing: CrossPolytopeHash, probes: int, shelves: Shelves) -> DataFrame:
     dimension = vectors.dimension
 
     def hash_vectors(batch: pa.RecordBatch) -> Columns:
         cells = hashing.cells(unit_rows(matrix(batch["vector"], dimension)), probes)
-        return {"cells": pa.FixedSizeListArray.from_arrays(cells.ravel(), cells[0].size)}
+        return {"visits": shelves.visits(Ragged.of_matrix(np.sort(cells.reshape(len(batch), -1))))}
+
+    return stored(with_computed(vectors.rows, hash_vectors, "visits array<array<long>>", vector=F.col("vector")))
+
+
+def _rerank(block: pa.Table, tiles: Iterator[Tile], dimension: int, k: int) -> Columns:
+    """Each query's `k` nearest candidates in a block. What its tiles find is merged before it piles up."""
+    found, unmerged = [{"query_id": np.empty(0, np.int64), "id": np.empty(0, np.int64), "score": np.empty(0)}], 0
+    for _, members, probes in tiles:
+        found.append(_nearest(block.take(probes), block.take(members), dimension, k))
+        unmerged += k * len(probes)
+        if unmerged > _SCORES_AT_A_TIME:
+            found, unmerged = [_best_of(found, k)], 0
+    return _best_of(found, k)
+
 
-    hashed = stored(with_computed(vectors.rows, hash_vectors, "cells array<long>", vector=F.col("vector")))
-    return hashed.select(F.explode("cells").alias("cell"), "id", "vector")
+def _best_of(found: list[Columns], k: int) -> Columns:
+    """Each query's `k` best different candidates, with the columns of the first part."""
+    columns = {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+    order = np.lexsort((columns["id"], -columns["score"], columns["query_id"]))
+    queries, ids, is_new = columns["query_id"][order], columns["id"][order], np.ones(len(order), bool)
+    is_new[1:] = (queries[1:] != queries[:-1]) | (ids[1:] != ids[:-1])
+    order, queries = order[is_new], queries[is_new]
+    best = order[np.arange(len(order)) - np.searchsorted(queries, queries) < k]
+    return {name: values[best] for name, values in columns.items()}
 
 
 def _nearest(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, dimension: int, k: int) -> Columns:
@@ -153,8 +174,7 @@ def _nearest(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, dimension
     bar = np.partition(rough, -k, axis=1)[:, -k, None] - _ROUNDING if len(ids) > k else -np.inf
     rows, found = np.nonzero(others & (rough >= bar))
     scores = pair_cosines(left, right, rows, found)
-    best = np.lexsort((ids[found], -scores, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return {"query_id": query_ids[rows[best]], "id": ids[found[best]], "score": scores[best], "row": found[best]}
+    return _best_of([{"query_id": query_ids[rows], "id": ids[found], "score": scores, "row": found}], k)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

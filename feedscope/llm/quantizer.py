@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from feedscope.llm.arrays import Ragged
 from feedscope.llm.vectors import unit_rows
 
 SUBSPACE_WIDTH = 8
@@ -38,13 +39,13 @@ class Quantizer:
         misses = residuals - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return homes, codes.T.astype(np.uint8), np.sqrt((misses**2).sum(axis=(0, 2)))
 
-    def probed_lists(self, units: np.ndarray, homes: np.ndarray) -> list[np.ndarray]:
+    def probed_lists(self, units: np.ndarray, homes: np.ndarray) -> Ragged:
         """Each vector's own list and the later ones within the margin. A pair is thus looked for from one side only."""
         probed = []
         for some in _slices(len(units)):
             near = self._border_distances(units[some], homes[some]) <= self.margin
             probed.extend(map(np.flatnonzero, near & (np.arange(len(self.centroids)) >= homes[some, None])))
-        return probed
+        return Ragged.of_lengths(np.concatenate(probed), list(map(len, probed)))
 
     def may_be_near(self, units: np.ndarray, home: int, codes: np.ndarray, errors: np.ndarray) -> np.ndarray:
         """For the coded members of a list by the probing `units`: can the pair be within the radius?

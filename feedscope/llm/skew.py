@@ -1,13 +1,10 @@
-"""Joins, groups and summaries that stay bounded when one key holds a large share of the rows."""
+"""Joins and summaries that stay bounded when one key holds a large share of the rows."""
 
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedscope.execution import lookup_side
-from feedscope.llm.tasks import Columns, map_groups, shuffle_partitions, stored
+from feedscope.llm.tasks import shuffle_partitions, stored
 
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 64
@@ -38,38 +35,6 @@ def salted_join(
     return rows.drop("_salts").join(table.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def compare_in_tiles(
-    members: DataFrame,
-    probes: DataFrame,
-    compare: Callable[[pa.Table, pa.Table], Columns],
-    schema: str,
-    tile_rows: int,
-) -> DataFrame:
-    """Let the `probes` of each `cell` meet its `members` exactly once, about `tile_rows` of each at a time.
-
-    Both tables have the same columns, among them `cell` and an `id` that is unique within a cell. A crowded
-    cell is split on both sides into a grid of tiles. `compare(members, probes)` reduces one tile to rows of
-    `schema`, so the pairs themselves never become rows.
-    """
-    rows = members.withColumn("is_probe", F.lit(False)).unionByName(probes.withColumn("is_probe", F.lit(True)))
-    is_probe = F.col("is_probe")
-    grids = rows.groupBy("cell").agg(
-        F.ceil(F.count_if(~is_probe) / tile_rows).alias("member_parts"),
-        F.ceil(F.count_if(is_probe) / tile_rows).alias("probe_parts"),
-    )
-    rows = rows.join(lookup_side(grids.where("member_parts > 1 OR probe_parts > 1")), "cell", "left")
-    for side, is_own in (("member", ~is_probe), ("probe", is_probe)):
-        parts = F.greatest(f"{side}_parts", F.lit(1))
-        visited = F.when(is_own, F.array(F.pmod(F.xxhash64("id"), parts))).otherwise(F.sequence(F.lit(0), parts - 1))
-        rows = rows.withColumn(f"{side}_part", F.explode(visited)).drop(f"{side}_parts")
-
-    def compare_tile(tile: pa.Table) -> Columns:
-        probing = tile["is_probe"].to_numpy()
-        return compare(tile.filter(~probing), tile.filter(probing))
-
-    return map_groups(rows, ["cell", "member_part", "probe_part"], compare_tile, schema)
-
-
 def most_frequent(counts: DataFrame, limit: int, by: str | None = None) -> DataFrame:
     """At most `limit` rows with the highest `count`, for each value of `by`, found without sorting any group.
 

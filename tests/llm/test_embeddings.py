@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedscope.llm import jobs
+from feedscope.llm import cells, jobs
 from feedscope.llm.components import smallest_reachable
 from feedscope.llm.embedding_dedup import near_duplicate_groups
 from feedscope.llm.neighbours import CrossPolytopeHash, hadamard, nearest_neighbours
@@ -48,6 +48,11 @@ def clustered() -> np.ndarray:
     return random.permutation(np.concatenate([scattered, partners, partners[:50], tight]))
 
 
+@pytest.fixture(params=[cells.BLOCK_VALUES, 10_000], ids=["whole shelves", "split shelves"])
+def any_block_size(request, monkeypatch):
+    monkeypatch.setattr(cells, "BLOCK_VALUES", request.param)
+
+
 def test_the_fast_transform_is_the_hadamard_matrix():
     two = np.array([[1, 1], [1, -1]])
     assert np.allclose(hadamard(np.eye(8)), np.kron(two, np.kron(two, two)) / np.sqrt(8))
@@ -61,7 +66,7 @@ def test_probes_begin_at_the_own_cell_and_near_vectors_collide(clustered):
     assert (hashing.cells(moved, 1) == own).mean() > 0.5 and not (hashing.cells(-units, 1) == own).any()
 
 
-def test_recall_holds_for_queries_outside_the_sample_and_in_split_cells(spark, clustered):
+def test_recall_holds_for_queries_outside_the_sample_and_in_split_cells(spark, clustered, any_block_size):
     distinct = np.random.default_rng(2).permutation(np.unique(clustered, axis=0))
     vectors = table(spark, enumerate(distinct.tolist()))
     queries = vectors.where("vec_id % 5 = 0")
@@ -101,7 +106,7 @@ def test_table_lookups_rule_out_most_pairs_and_no_near_one(clustered):
 
 
 @pytest.mark.parametrize("recall", [1, 0.995])
-def test_groups_are_those_of_all_pairs(spark, clustered, recall):
+def test_groups_are_those_of_all_pairs(spark, clustered, any_block_size, recall):
     linked = cosines(clustered) >= 0.9
     groups = near_duplicate_groups(table(spark, enumerate(clustered.tolist())), recall=recall, tile_rows=128)
     ids, links, components, kept = np.array(sorted(groups.collect())).T
