@@ -109,19 +109,27 @@ def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
 def check_files(spark: SparkSession, paths: Sequence[str], table: str) -> None:
     """Fail, naming file and column, if any Parquet file under `paths` lacks a declared column.
 
-    Each column gets a marker as its default, which Spark fills in for files without that column. Only
-    files that show a marker have their own schema read.
+    Each column gets a marker as its default, which Spark fills in for files without that column. A file that
+    really holds a marker shows it without the defaults too. Only the first faulty file has its own schema read.
     """
     schema = TABLES[table]
     defaults = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": _MARKERS[f.dataType]}) for f in schema]
-    rows = spark.read.schema(StructType(defaults)).parquet(*paths, recursiveFileLookup=True)
+    suspects = _marked_files(spark, paths, StructType(defaults))
+    if suspects.isEmpty():
+        return
+    if faulty := suspects.subtract(_marked_files(spark, paths, schema)).orderBy("file_path").first():
+        conform(spark.read.parquet(unquote(faulty.file_path)), schema, f"{faulty.file_path} of {table}")
 
-    def marked(fields: list[StructField]) -> DataFrame:
-        any_marker = " OR ".join(f"{field.name} = {_MARKERS[field.dataType]}" for field in fields)
-        return rows.where(any_marker).select("_metadata.file_path")
+
+def _marked_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Each `file_path` with rows that show a marker when read by `schema`, and in which columns they do."""
+    rows = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def marked_in(fields: list[StructField]) -> DataFrame:
+        tests = [f"{field.name} = {_MARKERS[field.dataType]}" for field in fields]
+        marked = rows.where(" OR ".join(tests))
+        return marked.selectExpr("_metadata.file_path", f"array({', '.join(tests)}) AS marked_columns")
 
     # Statistics rule out the markers without reading rows, except in time columns, so those are asked apart.
     times = [field for field in schema if field.dataType == TIME]
-    suspects = marked(times).union(marked([field for field in schema if field not in times]))
-    for (file,) in suspects.distinct().toLocalIterator():
-        conform(spark.read.parquet(unquote(file)), TABLES[table], f"{file} of {table}")
+    return marked_in(times).union(marked_in([field for field in schema if field not in times])).distinct()

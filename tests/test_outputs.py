@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedscope.cli import jobs
+from feedscope.sources import schemas
 from feedscope.sources.readers import check_log_files
 from feedscope.sources.schemas import SchemaError
 from tests.support import experiment_row, feed_row, land, message_row, records
@@ -66,3 +67,16 @@ def test_a_column_missing_from_just_one_file_is_found(spark, tmp_path, column):
     for name in ("daily_slices_load", "event_log_validation"):
         with pytest.raises(SchemaError, match=f"part-001.parquet of feed_actions: column {column} is missing"):
             jobs()[name](spark, data)
+
+
+def test_files_that_really_hold_a_marker_are_not_opened_and_hide_no_fault(spark, tmp_path, monkeypatch):
+    opened = []
+    monkeypatch.setattr(schemas, "conform", lambda df, schema, name: opened.append(name))
+    for user in range(3):
+        data = land(tmp_path, feed_actions=[feed_row(user, "2023-11-08", age=-(2**31) + 1)])
+    log = f"{data}/feed_actions.parquet"
+    schemas.check_files(spark, [log], schemas.FEED)
+    assert opened == []
+    land(tmp_path, feed_actions=pq.read_table(log).drop_columns("os"))
+    schemas.check_files(spark, [log], schemas.FEED)
+    assert len(opened) == 1 and opened[0].endswith("part-003.parquet of feed_actions")
