@@ -47,6 +47,14 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=repr)
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Make Spark forget all that executors hold: shuffle outputs and cached blocks."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     connection = duckdb.connect()
     connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedscope.llm import jobs, packing
 from feedscope.llm.tokenizer import tokenizer_path
-from tests.llm.support import documents
+from tests.llm.support import documents, lose_executors
 from tests.support import frame
 
 
@@ -84,8 +84,7 @@ def test_places_depend_on_neither_partitioning_nor_lost_shuffle_files(spark, no_
     pieces = spark.range(3000).withColumn("length", F.col("id") * 7 % 31 + 1)
     packed = packing.pack(pieces, 40)
     before = sorted(packed.collect())
-    environment = spark._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    lose_executors(spark)
     assert sorted(packed.collect()) == before == sorted(packing.pack(pieces.repartition(3), 40).collect())
 
 
