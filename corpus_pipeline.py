@@ -28,7 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that of the smallest id, and of its rows the greatest text.
 
-    Rows without an id join no group; one of them stays for each different text.
+    Rows without an id join no group; one of them stays for each different text. Of rows equal in id and text, the
+    one whose other columns sort first as JSON stays, so a task that is run again keeps the same row.
     """
     rows = docs.select("doc_id", as_row(docs))
     duplicates = jaccard_groups(docs).where("doc_id <> component_id").select("doc_id")
@@ -81,5 +82,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 def _first_of_each(rows: DataFrame, key: Column) -> DataFrame:
     """Spark keeps only the first row of a key in each task before it shuffles, so repeats crowd no task."""
-    number = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("row.text")))
+    others = F.to_json(F.col("row").dropFields("text"))
+    number = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("row.text"), others))
     return rows.withColumn("number", number).where("number = 1").select("row.*")

@@ -7,6 +7,7 @@ import corpus_pipeline
 from feedscope.llm import jobs
 from feedscope.llm.tokenizer import tokenizer_path
 from tests.llm.support import documents, prose, rows_of, speech
+from tests.support import frame
 
 SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_chars": pa.int64()}
@@ -58,3 +59,12 @@ def test_the_later_stages_take_rows_that_the_first_would_have_dropped(spark):
 
 def test_an_empty_table_passes_all_stages(spark, tmp_path):
     assert run_on(spark, tmp_path, []) == [[], [], [], []]
+
+
+def test_rows_tied_in_id_and_text_leave_the_same_row_in_any_order(spark):
+    texts = {1: "one text", 2: "another text", None: "a text without an id"}
+    sources = {1: "abc", 2: "cba", None: "bca"}
+    rows = [(key, text, source) for key, text in texts.items() for source in sources[key]]
+    docs = frame(spark, rows, "doc_id long, text string, source string").coalesce(1)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert rows_of(kept) == [(key, text, "a") for key, text in texts.items()]
