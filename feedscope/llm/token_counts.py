@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedscope.execution import lookup_side
 from feedscope.llm.arrays import Ragged, ranges
 from feedscope.llm.skew import salted_join
 from feedscope.llm.tasks import Columns, Shared, column, computed, map_batches, stored, text_of
@@ -61,7 +62,8 @@ def _spliced_counts(texts: DataFrame, tokenizer: Shared[Tokenizer], chunk_bytes:
     if failed.isEmpty():
         return aligned
     wider = overlap_bytes * WIDENING
-    retried = texts.join(failed.select("digest"), "digest", "left_semi")
+    # Copies share a digest, so each task merges its own before they would all meet in the join.
+    retried = texts.dropDuplicates(["digest"]).join(lookup_side(failed.select("digest")), "digest", "left_semi")
     return aligned.union(_spliced_counts(retried, tokenizer, max(chunk_bytes, 2 * wider), wider))
 
 
