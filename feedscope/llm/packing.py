@@ -33,7 +33,7 @@ from feedscope.llm.tasks import (
 )
 from feedscope.llm.tokenizer import Tokenizer
 
-_GROUPS_PER_PARTITION = 4
+_GROUPS_PER_PARTITION = 16
 
 
 class Rule(NamedTuple):
@@ -98,9 +98,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
 
-    # A frequent length is numbered in several groups, none much larger than its share of a task.
-    group_rows = max(sum(histogram.values()) / (_GROUPS_PER_PARTITION * shuffle_partitions(rows)), 1)
-    parts = {length: math.ceil(count / group_rows) for length, count in histogram.items()}
+    parts = numbering_parts(histogram, _GROUPS_PER_PARTITION * shuffle_partitions(rows))
     rows = rows.join(lookup_side(_table(spark, list(parts.items()), ["length", "parts"]), capacity), "length")
     hashable = [F.col("row")[name] for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind]
     rows = rows.withColumn("order", F.xxhash64(*hashable)).withColumn("part", F.pmod("order", "parts")).drop("parts")
@@ -128,6 +126,16 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
+def numbering_parts(histogram: Mapping[int, int], groups: int) -> dict[int, int]:
+    """In how many parts to number each length, so that a part holds at most one in `groups` pieces and tokens.
+
+    Tokens count because a piece may carry its ids: the few full pieces of long documents hold much of a corpus.
+    """
+    pieces, tokens = sum(histogram.values()), sum(length * count for length, count in histogram.items())
+    shares = {length: max(count / pieces, length * count / tokens) for length, count in histogram.items()}
+    return {length: min(math.ceil(groups * share), histogram[length]) for length, share in shares.items()}
+
+
 def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Rule]:
     """The rules that place `histogram[length]` pieces of each length.
 

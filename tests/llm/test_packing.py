@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedscope.llm import jobs, packing
+from feedscope.llm.packing import numbering_parts
 from feedscope.llm.tokenizer import tokenizer_path
 from tests.llm.support import documents, lose_executors
 from tests.support import frame
@@ -97,3 +98,12 @@ def test_assembled_sequences_hold_the_pieces_in_order(spark):
         ([320, 1, 1, 1], [0, 2, 3]),
     ]
     assert packing.pack(pieces.where("false"), 4).count() == 0
+
+
+def test_a_length_is_split_by_its_share_of_the_pieces_or_of_the_tokens():
+    histogram = {1: 40_000, 300: 50_000, 4096: 4000, 4000: 1}
+    pieces, tokens = sum(histogram.values()), sum(length * count for length, count in histogram.items())
+    parts = numbering_parts(histogram, 100)
+    assert parts[4000] == 1
+    assert all(count / parts[length] <= min(pieces, tokens / length) / 100 for length, count in histogram.items())
+    assert numbering_parts({}, 100) == {}
