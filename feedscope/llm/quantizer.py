@@ -40,11 +40,11 @@ class Quantizer:
         return homes, codes.T.astype(np.uint8), np.sqrt((misses**2).sum(axis=(0, 2)))
 
     def probed_lists(self, units: np.ndarray, homes: np.ndarray) -> Ragged:
-        """Each vector's own list and the later ones within the margin. A pair is thus looked for from one side only."""
+        """Each vector's own list, and those within the margin that it is its turn to probe."""
         probed = []
         for some in _slices(len(units)):
             near = self._border_distances(units[some], homes[some]) <= self.margin
-            probed.extend(map(np.flatnonzero, near & (np.arange(len(self.centroids)) >= homes[some, None])))
+            probed.extend(map(np.flatnonzero, near & lists_ahead(homes[some], len(self.centroids))))
         return Ragged.of_lengths(np.concatenate(probed), list(map(len, probed)))
 
     def may_be_near(self, units: np.ndarray, home: int, codes: np.ndarray, errors: np.ndarray) -> np.ndarray:
@@ -79,6 +79,16 @@ class Quantizer:
         return float(np.quantile(np.concatenate(needed), recall))
 
 
+def lists_ahead(homes: np.ndarray, lists: int) -> np.ndarray:
+    """Mark each home and the half of the lists that follow it on a ring.
+
+    Of two lists exactly one is ahead of the other. So a pair is looked for from one side only, and every list is
+    probed from as many others.
+    """
+    steps = (np.arange(lists) - homes[:, None]) % lists
+    return (2 * steps < lists) | ((2 * steps == lists) & (2 * homes[:, None] < lists))
+
+
 def k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """Up to `count` centroids by Lloyd's iterations from randomly chosen points."""
     centroids = points[random.permutation(len(points))[:count]]

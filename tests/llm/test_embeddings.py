@@ -7,7 +7,7 @@ from feedscope.llm import cells, jobs
 from feedscope.llm.components import smallest_reachable
 from feedscope.llm.embedding_dedup import near_duplicate_groups
 from feedscope.llm.neighbours import CrossPolytopeHash, hadamard, nearest_neighbours
-from feedscope.llm.quantizer import Quantizer
+from feedscope.llm.quantizer import Quantizer, lists_ahead
 from feedscope.llm.vectors import unit_rows
 from tests.llm.support import rows_of
 from tests.support import frame
@@ -120,3 +120,10 @@ def test_unusable_vectors_link_with_nothing(spark):
     expected += [(key, 0, key, True) for key in range(10, 10 + len(UNUSABLE))]
     assert rows_of(near_duplicate_groups(odd_table(spark))) == sorted(expected, key=repr)
     assert near_duplicate_groups(table(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("lists", [1, 2, 7, 8])
+def test_two_lists_meet_from_one_side_and_all_lists_are_probed_alike(lists):
+    ahead = lists_ahead(np.arange(lists), lists).astype(int)
+    assert np.array_equal(ahead + ahead.T, 1 + np.eye(lists))
+    assert np.ptp(ahead.sum(axis=0)) <= 1
