@@ -66,13 +66,15 @@ class Shelves:
         for side, is_own in (("member", ~is_probe), ("probe", is_probe)):
             parts = F.greatest(f"{side}_parts", F.lit(1))
             met = F.when(is_own, F.array(F.pmod(F.xxhash64("id"), parts))).otherwise(F.sequence(F.lit(0), parts - 1))
-            rows = rows.withColumn(f"{side}_part", F.explode(met)).drop(f"{side}_parts")
+            rows = rows.withColumn(f"{side}_part", F.explode(met))
+        number = F.expr("member_part * greatest(probe_parts, 1) + probe_part")
+        rows = rows.withColumn("block", number).drop("member_part", "member_parts", "probe_part", "probe_parts")
 
         def reduce_block(block: pa.Table) -> Columns:
             block = block.combine_chunks()
             return reduce(block.drop_columns("cells"), _tiles(block, tile_rows))
 
-        return map_groups(rows, ["shelf", "member_part", "probe_part"], reduce_block, schema)
+        return map_groups(rows, ["shelf", "block"], reduce_block, schema, turn=F.expr("shelf + block"))
 
 
 def _tiles(block: pa.Table, tile_rows: int) -> Iterator[Tile]:

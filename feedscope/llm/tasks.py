@@ -119,10 +119,14 @@ def map_batches(df: DataFrame, compute: Callable[[pa.RecordBatch], Columns], sch
     return df.mapInArrow(run, schema)
 
 
-def map_groups(df: DataFrame, keys: list[str], compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+def map_groups(
+    df: DataFrame, keys: list[str], compute: Callable[[pa.Table], Columns], schema: str, *, turn: Column | None = None
+) -> DataFrame:
     """The rows that `compute` makes of each group, whose size the caller has bounded.
 
     The work on a group is large for its bytes, so Spark is kept from merging partitions by their size.
+    Where groups are about as few as tasks, hashing leaves some tasks several and others none. With a `turn`, a
+    number that is the same for all rows of a group, they are dealt to the tasks in that order instead.
     """
     target = arrow_schema(schema)
 
@@ -130,7 +134,11 @@ def map_groups(df: DataFrame, keys: list[str], compute: Callable[[pa.Table], Col
         return pa.Table.from_batches([to_batch(compute(group), target)])
 
     run.__name__ = compute.__name__
-    return df.repartition(shuffle_partitions(df), *keys).groupBy(*keys).applyInArrow(run, schema)
+    tasks = shuffle_partitions(df)
+    if turn is None:
+        return df.repartition(tasks, *keys).groupBy(*keys).applyInArrow(run, schema)
+    dealt = df.withColumn("_task", F.pmod(turn, F.lit(tasks)).cast("int")).repartitionById(tasks, F.col("_task"))
+    return dealt.groupBy("_task", *keys).applyInArrow(run, schema)
 
 
 def computed(compute: Callable[[pa.RecordBatch], Columns], schema: str, **inputs: Column) -> Column:
