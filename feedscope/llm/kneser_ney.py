@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from feedscope.llm.arrays import Ragged, all_characters, code_points, mix, word_bounds
 
 ORDER = 4
+SYMBOL_BITS = 16
+STEPS_PER_BIT = 2**20
 
-_BITS = 16
 _BOUNDARY = 0
 
 
@@ -20,7 +21,7 @@ def letter_symbols() -> np.ndarray:
     """The symbol of every code point. Letters beyond the basic plane share the numbers of the surrogates."""
     characters = all_characters()
     lower = code_points(Ragged.of_binary(pc.utf8_lower(characters)))[0].values
-    symbols = np.where(lower < 2**_BITS, lower, 0xD800 + lower % 0x800)
+    symbols = np.where(lower < 2**SYMBOL_BITS, lower, 0xD800 + lower % 0x800)
     return np.where(pc.utf8_is_alpha(characters), symbols, _BOUNDARY).astype(np.uint16)
 
 
@@ -59,7 +60,7 @@ class GramLookup:
         self.size = len(grams)
         shortened = [_last_symbols(grams, order) for order in range(1, ORDER + 1)]
         self.grams = [np.unique(mix(keys), return_inverse=True) for keys in shortened]
-        self.contexts = [np.unique(mix(keys >> np.uint64(_BITS)), return_inverse=True) for keys in shortened]
+        self.contexts = [np.unique(mix(keys >> np.uint64(SYMBOL_BITS)), return_inverse=True) for keys in shortened]
 
 
 class KneserNey:
@@ -70,11 +71,10 @@ class KneserNey:
         self.symbol_entropy = float(-(shares[shares > 0] * np.log2(shares[shares > 0])).sum())
         self._levels = []
         for order in range(ORDER if len(grams) else 0, 0, -1):
-            contexts, context, followers = np.unique(grams >> np.uint64(_BITS), return_inverse=True, return_counts=True)
+            histories = grams >> np.uint64(SYMBOL_BITS)
+            contexts, context, followers = np.unique(histories, return_inverse=True, return_counts=True)
             totals = np.bincount(context, counts)
-            # The usual estimate n1 / (n1 + 2 n2), drawn towards 0.75 where there are few rare grams.
-            once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            discount = (once + 3) / (once + 2 * twice + 4)
+            discount = discount_of(np.count_nonzero(counts == 1), np.count_nonzero(counts == 2))
             own = HashArray(grams, (counts - discount) / totals[context])
             self._levels.insert(0, (own, HashArray(contexts, discount * followers / totals)))
             # A shorter gram counts the different symbols that were seen before it.
@@ -82,11 +82,16 @@ class KneserNey:
 
     def bits(self, lookup: GramLookup) -> np.ndarray:
         """The surprise at the last symbol of each gram, given the others."""
-        probability = np.full(lookup.size, 2.0**-_BITS)
+        probability = np.full(lookup.size, 2.0**-SYMBOL_BITS)
         for (own, passed_down), (grams, gram), (contexts, context) in zip(self._levels, lookup.grams, lookup.contexts):
             probability = own.get(grams, 0)[gram] + passed_down.get(contexts, 1)[context] * probability
         return -np.log2(probability)
 
 
+def discount_of(once, twice):
+    """The usual estimate n1 / (n1 + 2 n2), of numbers or columns, drawn towards 0.75 where rare grams are few."""
+    return (once + 3) / (once + 2 * twice + 4)
+
+
 def _last_symbols(grams: np.ndarray, count: int) -> np.ndarray:
-    return grams & np.uint64(2 ** (_BITS * count) - 1)
+    return grams & np.uint64(2 ** (SYMBOL_BITS * count) - 1)

@@ -3,9 +3,14 @@
 Spark counts the grams of all labelled texts. A share of the texts is also scored by models that have not seen
 them, and their cross-entropies calibrate two things: the limit above which a text is rejected as being in none of
 the languages, and how sharply a lead in cross-entropy turns into a probability.
+
+Every gram is kept. Models that are too large to broadcast whole are applied in shards (see `kneser_ney_shards`).
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.llm.arrays import Ragged, text_blocks
-from feedscope.llm.kneser_ney import GramLookup, KneserNey, letter_grams, letter_symbols
-from feedscope.llm.skew import most_frequent
-from feedscope.llm.tasks import Columns, Shared, column, computed, map_batches, stored, text_of, with_computed
+from feedscope.llm.kneser_ney import STEPS_PER_BIT, SYMBOL_BITS, GramLookup, KneserNey, letter_grams, letter_symbols
+from feedscope.llm.kneser_ney_shards import KneserNeyPart, model_shards, symbol_entropies
+from feedscope.llm.tasks import (
+    Columns,
+    Shared,
+    as_row,
+    column,
+    computed,
+    map_batches,
+    row_fields_except,
+    stored,
+    text_of,
+    with_computed,
+)
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -25,36 +41,38 @@ MAX_LANGUAGES = 2000
 _NOISE_BITS = 8.0
 _SHARPNESSES = np.geomspace(0.05, 5, 21)
 _MOST_HELD_OUT = 0.2
-_STEPS_PER_BIT = 2**20
+
+_Judge = Callable[[np.ndarray, np.ndarray], Columns]
+
+
+class Shard(NamedTuple):
+    """Parts of the models of the languages with these `numbers`."""
+
+    numbers: list[int]
+    parts: Shared[list[KneserNeyPart]]
 
 
 @dataclass(frozen=True)
 class LanguageModels:
+    """Holds either whole `models`, one per language, or their `shards`, which only Spark tasks apply."""
+
     languages: list[str]
     models: list[KneserNey]
     symbols: np.ndarray
     limits: np.ndarray
     sharpness: float = 1.0
+    shards: tuple[Shard, ...] = ()
 
     def cross_entropies(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of symbols, and its bits per symbol under each model."""
-        sizes, steps = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(self.models)), np.int64)
-        for block in text_blocks(texts):
-            grams = letter_grams(block, self.symbols)
-            distinct = pa.array(grams.values).dictionary_encode()
-            lookup, places = GramLookup(distinct.dictionary.to_numpy()), distinct.indices.to_numpy().astype(np.intp)
-            rows = np.flatnonzero(grams.lengths)
-            sizes += grams.lengths
-            for number, model in enumerate(self.models):
-                # Whole steps add up to the same total however a text is split over blocks.
-                costs = np.round(model.bits(lookup) * _STEPS_PER_BIT).astype(np.int64)
-                steps[rows, number] += np.add.reduceat(costs[places], grams.offsets[rows])
-        return sizes, steps / (np.maximum(sizes, 1)[:, None] * _STEPS_PER_BIT)
-
-    def identify(self, texts: Ragged) -> Columns:
-        sizes, entropies = self.cross_entropies(texts)
-        known = (sizes > 0) & bool(self.models)
-        names, scores, rejected = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), sizes == 0
+        if self.shards:
+            raise ValueError("these models are too large for one process; apply them with identify_language")
+        sizes, steps = _costs(texts, self.models, self.symbols)
+        return sizes, _bits_per_symbol(sizes, steps)
+
+    def judge(self, sizes: np.ndarray, entropies: np.ndarray) -> Columns:
+        known = (sizes > 0) & bool(self.languages)
+        names, scores, rejected = np.full(len(sizes), UNDETERMINED, object), np.zeros(len(sizes)), sizes == 0
         if known.any():
             best, evidence = entropies[known].argmin(axis=1), np.sqrt(sizes[known])
             limits = self.limits[best] + _NOISE_BITS / evidence
@@ -77,10 +95,12 @@ def train_language_models(
 ) -> LanguageModels:
     """Learn one model per language from all rows that have a language and a text with letters.
 
-    The models keep at most `max_grams` grams together, each its most frequent. At most `calibration_rows` different
-    texts, chosen by hash, calibrate them. A language's limit rejects the share `false_rejections` of its own texts,
-    but never a text on which its model keeps half of its usual lead over plain letter frequencies.
-    Repeated rows count each time. Without usable rows there are no models.
+    The models keep all grams. Up to `max_grams` they are broadcast whole. Beyond that they are split into shards of
+    about that size, each of which takes a pass over the texts; the cross-entropies are the same up to rounding.
+
+    At most `calibration_rows` different texts, chosen by hash, calibrate them. A language's limit rejects the share
+    `false_rejections` of its own texts, but never a text on which its model keeps half of its usual lead over plain
+    letter frequencies. Repeated rows count each time. Without usable rows there are no models.
     """
     spark, symbols = labelled.sparkSession, letter_symbols()
     texts = labelled.select(column(language_column).cast("string").alias("lang"), text_of(text_column).alias("text"))
@@ -91,19 +111,17 @@ def train_language_models(
     draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
     texts = texts.withColumn("held_out", draw < min(_MOST_HELD_OUT, calibration_rows / max(rows, 1)))
     counts = stored(_gram_counts(texts, Shared(spark, np.asarray, symbols)))
-    counts = most_frequent(counts, max_grams // max(languages, 1), by="lang").toArrow()
-    models = _estimate(counts, "count", symbols)
+    models = _estimate(counts, "count", symbols, max_grams)
     if not models.languages:
         return models
 
-    trial = Shared(spark, replace, _estimate(counts, "count_not_held_out", symbols))
-
-    def score_held_out(batch: pa.RecordBatch) -> Columns:
-        sizes, entropies = trial.get().cross_entropies(Ragged.of_binary(batch["text"]))
+    def as_columns(sizes: np.ndarray, entropies: np.ndarray) -> Columns:
         return {"size": sizes, "entropies": list(entropies)}
 
-    scores = computed(score_held_out, "size long, entropies array<double>", text=F.col("text"))
-    scored = texts.where("held_out").select(draw.alias("draw"), "lang", scores).where("size > 0").distinct()
+    trial = _estimate(counts, "count_not_held_out", symbols, max_grams)
+    held_out = texts.where("held_out").select(draw.alias("draw"), "lang", "text")
+    scored = _scored(held_out, trial, "text", as_columns, "size long, entropies array<double>")
+    scored = scored.drop("text").where("size > 0").distinct()
     scored = scored.where(F.col("lang").isin(models.languages)).orderBy("draw", "lang").limit(calibration_rows)
     return _calibrated(models, scored.toArrow(), false_rejections)
 
@@ -115,13 +133,73 @@ def identify_language(docs: DataFrame, models: LanguageModels, *, text_column: s
     sorts first. A null text or one without letters is "und" with score 0, and rejected. If there are no models,
     every text is "und", and those with letters are not rejected. The new columns replace columns of their names.
     """
+    schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
+    return _scored(docs, models, text_column, replace(models, models=[], shards=()).judge, schema)
+
+
+def _scored(docs: DataFrame, models: LanguageModels, text_column: str, judge: _Judge, schema: str) -> DataFrame:
+    """Add the columns of `schema`, which `judge` makes of the texts' sizes and cross-entropies."""
+    if models.shards:
+        return _scored_in_shards(docs, models, text_column, judge, schema)
     shared = Shared(docs.sparkSession, replace, models)
 
-    def identify(batch: pa.RecordBatch) -> Columns:
-        return shared.get().identify(Ragged.of_binary(batch["text"]))
+    def score(batch: pa.RecordBatch) -> Columns:
+        return judge(*shared.get().cross_entropies(Ragged.of_binary(batch["text"])))
 
-    schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return with_computed(docs, identify, schema, text=text_of(text_column))
+    return with_computed(docs, score, schema, text=text_of(text_column))
+
+
+def _scored_in_shards(
+    docs: DataFrame, models: LanguageModels, text_column: str, judge: _Judge, schema: str
+) -> DataFrame:
+    """A task holds one shard at a time. The rows are stored first, so that all passes see the same row numbers."""
+    symbols, languages = Shared(docs.sparkSession, np.asarray, models.symbols), len(models.languages)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), as_row(docs)))
+    texts = rows.select("number", F.col("row")[text_column].alias("text"))
+
+    def costs_under(shard: Shard) -> DataFrame:
+        def score(batch: pa.RecordBatch) -> Columns:
+            sizes, steps = _costs(Ragged.of_binary(batch["text"]), shard.parts.get(), symbols.get())
+            return {"size": sizes, "steps": Ragged.of_matrix(steps).to_lists()}
+
+        costs = texts.select("number", computed(score, "size long, steps array<long>", text=text_of("text")))
+        return costs.select("number", "size", F.arrays_zip(F.lit(shard.numbers), "steps").alias("costs"))
+
+    def add_up(batch: pa.RecordBatch) -> Columns:
+        sizes = batch["size"].to_numpy()
+        steps = np.repeat(sizes[:, None] * SYMBOL_BITS * STEPS_PER_BIT, languages, axis=1)
+        numbers, costs = (field.to_numpy() for field in batch["costs"].flatten().flatten())
+        owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["costs"]).to_numpy())
+        np.add.at(steps, (owners, numbers), costs)
+        return judge(sizes, _bits_per_symbol(sizes, steps))
+
+    passes = reduce(DataFrame.union, map(costs_under, models.shards))
+    gathered = passes.groupBy("number").agg(F.max("size").alias("size"), F.collect_list("costs").alias("costs"))
+    judged = gathered.select("number", computed(add_up, schema, size=F.col("size"), costs=F.flatten("costs")))
+    added = judged.columns[1:]
+    return rows.join(judged, "number").select(*row_fields_except(docs, *added), *added)
+
+
+def _costs(
+    texts: Ragged, models: list[KneserNey] | list[KneserNeyPart], symbols: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of symbols, and its surprise in steps under each model."""
+    sizes, steps = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(models)), np.int64)
+    for block in text_blocks(texts):
+        grams = letter_grams(block, symbols)
+        distinct = pa.array(grams.values).dictionary_encode()
+        lookup, places = GramLookup(distinct.dictionary.to_numpy()), distinct.indices.to_numpy().astype(np.intp)
+        rows = np.flatnonzero(grams.lengths)
+        sizes += grams.lengths
+        for number, model in enumerate(models):
+            # Whole steps add up to the same total however a text is split over blocks.
+            costs = np.round(model.bits(lookup) * STEPS_PER_BIT).astype(np.int64)
+            steps[rows, number] += np.add.reduceat(costs[places], grams.offsets[rows])
+    return sizes, steps
+
+
+def _bits_per_symbol(sizes: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    return steps / (np.maximum(sizes, 1)[:, None] * STEPS_PER_BIT)
 
 
 def _gram_counts(texts: DataFrame, symbols: Shared[np.ndarray]) -> DataFrame:
@@ -143,15 +221,28 @@ def _gram_counts(texts: DataFrame, symbols: Shared[np.ndarray]) -> DataFrame:
     return counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"), not_held_out.alias("count_not_held_out"))
 
 
-def _estimate(counts: pa.Table, count_column: str, symbols: np.ndarray) -> LanguageModels:
+def _estimate(counts: DataFrame, count_column: str, symbols: np.ndarray, max_grams: int) -> LanguageModels:
+    counts = counts.select("lang", "gram", F.col(count_column).alias("count")).where("count > 0")
+    if counts.count() <= max_grams:
+        return _estimate_whole(counts.toArrow(), symbols)
+    languages, limits = map(list, zip(*sorted(symbol_entropies(counts).items())))
+    shards = tuple(
+        Shard([languages.index(name) for name in parts], Shared(counts.sparkSession, list, list(parts.values())))
+        for parts in model_shards(counts, max_grams)
+    )
+    return LanguageModels(languages, [], symbols, np.array(limits), shards=shards)
+
+
+def _estimate_whole(counts: pa.Table, symbols: np.ndarray) -> LanguageModels:
     languages, models = sorted(counts["lang"].unique().to_pylist()), []
     for language in languages:
-        own = counts.filter((pc.field("lang") == language) & (pc.field(count_column) > 0)).sort_by("gram")
-        models.append(KneserNey(own["gram"].to_numpy().view(np.uint64), own[count_column].to_numpy()))
+        own = counts.filter(pc.field("lang") == language).sort_by("gram")
+        models.append(KneserNey(own["gram"].to_numpy().view(np.uint64), own["count"].to_numpy()))
     return LanguageModels(languages, models, symbols, np.array([model.symbol_entropy for model in models]))
 
 
 def _calibrated(models: LanguageModels, held_out: pa.Table, false_rejections: float) -> LanguageModels:
+    """Fit the sharpness and the limits, which until now are the entropies of plain letter frequencies."""
     if not len(held_out):
         return models
     truth = pc.index_in(held_out["lang"], pa.array(models.languages)).to_numpy()
@@ -161,7 +252,7 @@ def _calibrated(models: LanguageModels, held_out: pa.Table, false_rejections: fl
     recognized = entropies.argmin(axis=1) == truth
     for language in np.unique(truth[recognized]):
         own = recognized & (truth == language)
-        halfway = (np.median(entropies[own, language]) + models.models[language].symbol_entropy) / 2
+        halfway = (np.median(entropies[own, language]) + models.limits[language]) / 2
         needed = entropies[own, language] - _NOISE_BITS / evidence[own]
         limits[language] = max(halfway, np.quantile(needed, 1 - false_rejections))
 

@@ -9,7 +9,7 @@ from feedscope.llm import arrays, jobs
 from feedscope.llm.arrays import Ragged
 from feedscope.llm.kneser_ney import GramLookup, KneserNey, letter_grams, letter_symbols
 from feedscope.llm.language import identify_language, train_language_models
-from tests.llm.support import documents, prose, speech
+from tests.llm.support import documents, prose, speech, words
 from tests.support import frame
 
 SYLLABLES = {"ka": "ka ki ku ta to mi no ra", "sh": "sch ein ung ber ach keit", "cy": "да не ми"}
@@ -61,6 +61,25 @@ def test_known_languages_are_named_and_others_rejected(spark, models):
     assert rows[4].score == 0 and rows[1] == rows[-1]
 
 
+def test_more_grams_than_fit_one_broadcast_change_no_result(spark):
+    def text(name: str, seed: int) -> str:
+        """Made-up speech. Every tenth text is rich in rare words, most of whose grams are seen once."""
+        rare = words(12 * (seed % 10 == 0), (name, seed), SYLLABLES[name].replace(" ", "") + "語한")
+        return " ".join([speech(SYLLABLES[name], 30, seed), *rare])
+
+    rows = [(name, text(name, seed)) for name in SYLLABLES for seed in range(150)]
+    rows += [(None, prose(40, "foreign")), ("ka", None), ("digits", "123"), rows[0]]
+    docs = frame(spark, [(number, *row) for number, row in enumerate(rows)], "number long, lang string, text string")
+    whole, split = train_language_models(docs), train_language_models(docs, max_grams=1800)
+    expected, found = (identify_language(docs, each).orderBy("number").toArrow() for each in (whole, split))
+    assert found["rejected"].to_pylist().count(True) == expected["rejected"].to_pylist().count(True)
+    assert found.drop(["score", "cross_entropy"]).to_pylist() == expected.drop(["score", "cross_entropy"]).to_pylist()
+    for name in ("score", "cross_entropy"):
+        assert found[name].to_pylist() == pytest.approx(expected[name].to_pylist(), abs=1e-5)
+    assert split.limits == pytest.approx(whole.limits, abs=1e-5) and len(split.shards) > 2
+    assert identify_language(documents(spark, []), split).count() == 0
+
+
 def test_blocks_do_not_change_a_cross_entropy(models, monkeypatch):
     texts = utf8(speech(SYLLABLES["sh"], 500, 1), "", prose(300, 2))
     whole = models.cross_entropies(texts)[1]
