@@ -3,12 +3,16 @@
 No host's pages are ever gathered. A token's occurrence vector is reduced to a checksum that adds up page by page,
 so Spark aggregates it like a count. Only the tokens that a fixed share of a host's pages hold meet in one task,
 and there are at most as many of those as the mean page has tokens, divided by that share.
+Of pages with the same prose only one is counted, so that copies do not turn their article into fixed wording.
 """
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedscope.llm.arrays import Ragged
 from feedscope.llm.html_pages import ROOT_TOKEN, Page
 from feedscope.llm.html_templates import TokenCounts, deduce_template, main_text, read_template
 from feedscope.llm.skew import salted_join
@@ -28,6 +32,7 @@ MAX_BROADCAST_TEMPLATE_BYTES = 64 * 2**20
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]+)"
 _ON_PAGE = "token long, parent long, is_element boolean, occurrences long, place long, prose long"
+_PACKED = np.dtype([(name, "?" if kind == "boolean" else "<i8") for name, kind in map(str.split, _ON_PAGE.split(","))])
 
 
 def extract_main_text(
@@ -41,11 +46,12 @@ def extract_main_text(
     """Replace each page's HTML by `text`: the blocks of its article, one per line, with references decoded.
 
     A class of tokens can be template if at least `min_pages` pages and the share `min_share` of a host hold it.
-    Where a host has fewer pages, or a URL is null or names no host, each page is weighed by itself. Whatever the
-    markup declares to be navigation, advertising, comments or hidden is left out in any case.
+    Pages with the same prose count as one, whatever their links and furniture. Where a host has fewer pages, or a
+    URL is null or names no host, each page is weighed by itself. Whatever the markup declares to be navigation,
+    advertising, comments or hidden is left out in any case.
 
-    Every row is returned with its other columns, except one named `text`. Null or empty HTML gives an empty text,
-    a repeated page counts each time, and an empty table gives an empty result.
+    Every row, repeated or not, is returned with its other columns, except one named `text`. Null or empty HTML gives
+    an empty text, and an empty table gives an empty result.
     """
     keyed = pages.select(_host(url_column), text_of(html_column).alias("html"), as_row(pages.drop(html_column)))
     templates = _templates(keyed.drop("row").where("host IS NOT NULL"), min_pages, min_share)
@@ -72,34 +78,45 @@ def _host(url_column: str) -> Column:
 
 
 def _templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """`(host, count, template)` for the hosts with a `count` of at least `min_pages` pages."""
+    """`(host, count, template)` for the hosts with at least `min_pages` different pages; `count` includes copies."""
+
+    def read_pages(batch: pa.RecordBatch) -> Columns:
+        read = map(Page, batch["html"].to_pylist())
+        articles, tokens = zip(*((_prose_digest(page), np.array(_tokens_on(page), _PACKED).tobytes()) for page in read))
+        return {"host": batch["host"], "page": list(articles), "tokens": list(tokens)}
 
     def list_tokens(batch: pa.RecordBatch) -> Columns:
-        found = [(row, *each) for row, html in enumerate(batch["html"].to_pylist()) for each in _tokens_on(Page(html))]
-        rows, *values = map(list, zip(*found))
-        names = [field.split()[0] for field in _ON_PAGE.split(",")]
-        return {"host": batch["host"].take(rows), "page": batch["page"].take(rows), **dict(zip(names, values))}
+        tokens = Ragged.of_binary(batch["tokens"], _PACKED)
+        of_page = {name: batch[name].take(tokens.rows()) for name in ("host", "page", "copies")}
+        return {**of_page, **{name: tokens.values[name].copy() for name in _PACKED.names}}
 
     def deduce(host: pa.Table) -> Columns:
         template = deduce_template([TokenCounts(**row) for row in host.select(TokenCounts._fields).to_pylist()])
-        return {"host": [host["host"][0].as_py()], "count": [host["host_pages"][0].as_py()], "template": [template]}
+        return {"host": [host["host"][0].as_py()], "count": [host["host_rows"][0].as_py()], "template": [template]}
 
-    pages = pages.where("html <> ''").withColumn("page", F.xxhash64("html"))
-    tokens = map_batches(pages, list_tokens, f"host long, page long, {_ON_PAGE}")
+    pages = map_batches(pages.where("html <> ''"), read_pages, "host long, page binary, tokens binary")
+    pages = pages.groupBy("host", "page").agg(F.min("tokens").alias("tokens"), F.count("*").alias("copies"))
+    tokens = map_batches(pages, list_tokens, f"host long, page binary, copies long, {_ON_PAGE}")
     tokens = tokens.groupBy("host", "token", "parent", "is_element").agg(
         F.count("*").alias("pages"),
+        F.sum("copies").alias("copies"),
         F.sum("occurrences").alias("occurrences"),
         F.sum(F.hash("page", "occurrences")).alias("vector"),
         (F.sum("place") / F.count("*")).alias("place"),
         F.sum("prose").alias("prose"),
     )
     tokens = stored(tokens.where(F.col("pages") >= min_pages))
-    hosts = tokens.where(F.col("token") == ROOT_TOKEN).select("host", F.col("pages").alias("host_pages"))
+    hosts = tokens.where(F.col("token") == ROOT_TOKEN).selectExpr("host", "pages AS host_pages", "copies AS host_rows")
     frequent = salted_join(tokens, hosts, ["host"], F.col("token"))
     frequent = frequent.where(F.col("pages") >= min_share * F.col("host_pages"))
     return stored(map_groups(frequent, ["host"], deduce, "host long, count long, template binary"))
 
 
+def _prose_digest(page: Page) -> bytes:
+    texts = (block.text for block in page.blocks if block.prose and not block.element.is_furniture)
+    return xxhash.xxh3_128_digest("\n".join(texts).encode())
+
+
 def _tokens_on(page: Page) -> list[tuple]:
     """The fields of `_ON_PAGE` for each different token of a page."""
     parents, prose = {}, dict.fromkeys(page.token_counts, 0)

@@ -13,7 +13,9 @@ import numpy as np
 
 from feedscope.llm.html_pages import CONTAINERS, ROOT_TOKEN, Block, Element, Page
 
-_STORED_ENTRY = np.dtype("<i8, <i4, <i4, <f4, <f4, ?")
+_STORED_ENTRY = np.dtype("<i8, <i4, <i4, <i8, <f4, <f4, ?")
+# The class of frequent texts that are no fixed wording. They only show which pages are near copies.
+_COPIED = -1
 
 # Fixed wording counts a little, so that a host whose pages are all copies still has a main slot.
 _FIXED_WEIGHT = 0.1
@@ -40,6 +42,7 @@ class Entry(NamedTuple):
     token: int
     equivalence_class: int
     rank: int
+    pages: int
     varying: float
     fixed: float
     is_optional_list: bool
@@ -64,6 +67,7 @@ def deduce_template(frequent: list[TokenCounts]) -> bytes:
             counts.token,
             number,
             rank,
+            counts.pages,
             (counts.prose - fixed[counts.token]) / counts.pages,
             fixed[counts.token] / counts.pages,
             counts.pages < min(counts.occurrences, by_token[ROOT_TOKEN].pages),
@@ -71,6 +75,8 @@ def deduce_template(frequent: list[TokenCounts]) -> bytes:
         for number, members in enumerate(classes)
         for rank, counts in enumerate(members)
     ]
+    copied = sorted(text for text in frequent if text.prose and text.token not in by_token)
+    entries += [Entry(text.token, _COPIED, 0, text.pages, 0, 0, text.pages < text.occurrences) for text in copied]
     return np.array(entries, _STORED_ENTRY).tobytes()
 
 
@@ -84,10 +90,8 @@ def main_text(page: Page, template: dict[int, Entry]) -> str:
     slot = _main_slot(page, template)
     entry = template.get(slot.token)
     only_copies = entry is not None and 4 * entry.varying < entry.fixed
-    in_list = {slot: False}
-    for element in page.elements:
-        if element.parent in in_list and not element.is_furniture:
-            in_list[element] = in_list[element.parent] or _is_record(element, template)
+    template = _without_copied_article(page, slot, template)
+    in_list = _in_lists(page, slot, template)
 
     def is_data(block: Block) -> bool:
         if block.token in template and not only_copies:
@@ -104,6 +108,42 @@ def main_text(page: Page, template: dict[int, Entry]) -> str:
     return "\n".join(block.text for block in blocks)
 
 
+def _without_copied_article(page: Page, slot: Element, template: dict[int, Entry]) -> dict[int, Entry]:
+    """The template without the tokens that are frequent only because the page's article has near copies.
+
+    Wording that only some pages of the host have is the article if it outweighs the slot's own prose, lists of
+    records aside, or if it is a title that the slot lacks on other pages. So is whatever no more pages have.
+    """
+    if slot.token not in template:
+        return template
+    in_list, slot_pages = _in_lists(page, slot, template), template[slot.token].pages
+    own, copies, prose_by_pages = 0, 0, Counter()
+    for block in (block for block in page.blocks if block.element in in_list):
+        entry, in_record = template.get(block.token), in_list[block.element]
+        if entry is None:
+            own += 0 if in_record else block.prose
+        elif entry.pages < template[ROOT_TOKEN].pages and not (in_record and entry.is_optional_list):
+            prose_by_pages[entry.pages] += block.prose
+            if block.element.tag == "h1" and entry.equivalence_class != _COPIED and entry.pages < slot_pages:
+                copies = max(copies, entry.pages)
+    while prose_by_pages.total() > own:
+        rarest = min(prose_by_pages)
+        copies, own = max(copies, rarest), own + prose_by_pages.pop(rarest)
+    # Where all pages with this slot share the wording, its elements still tell records and menus from the article.
+    layout = {element.token for element in page.elements} if copies == slot_pages else ()
+    fixed = (entry for entry in template.values() if entry.equivalence_class != _COPIED)
+    return {entry.token: entry for entry in fixed if entry.pages > copies or entry.token in layout}
+
+
+def _in_lists(page: Page, slot: Element, template: dict[int, Entry]) -> dict[Element, bool]:
+    """For each element in the slot that is not furniture, whether it is part of a list of records."""
+    in_list = {slot: False}
+    for element in page.elements:
+        if element.parent in in_list and not element.is_furniture:
+            in_list[element] = in_list[element.parent] or _is_record(element, template)
+    return in_list
+
+
 def _valid_on(page: Page, template: dict[int, Entry]) -> dict[int, Entry]:
     """The page's tokens whose classes keep their order here and lie inside classes that do so too."""
     present = [template[token] for token in page.token_counts if token in template]

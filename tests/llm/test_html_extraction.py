@@ -67,6 +67,50 @@ def test_a_host_s_template_is_deduced_from_its_pages(spark, monkeypatch, broadca
     assert rows_of(extracted) == sorted(((key, url, "clash", text) for key, url, _, text in cases), key=repr)
 
 
+def texts_on_one_host(spark, markups) -> list[str]:
+    rows = [(number, f"https://one.example/{number}", markup, 0, "") for number, markup in enumerate(markups)]
+    return [row.text for row in extract_main_text(frame(spark, rows, PAGES)).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("copies", [4, 10, 22])
+@pytest.mark.parametrize(
+    "varied",
+    [None, prose(5, (4, "next")), prose(20, (4, "offer")), prose(4, (4, "title")), prose(33, (4, 2))],
+    ids=["nothing", "link", "sidebar", "title", "paragraph"],
+)
+def test_copies_of_an_article_with_an_element_of_its_own_keep_their_text(spark, copies, varied):
+    markup, text = unlabelled_page(4)
+    article = markup.replace("</h1>", '</h1><h2 id="setup">Setup</h2>'), text.replace("\n", "\nSetup\n", 1)
+    cases = [unlabelled_page(number) for number in range(31 - copies) if number != 4]
+    for copy in range(copies):
+        cases.append([each.replace(varied, prose(5, (copy, "varied"))) if varied else each for each in article])
+    assert texts_on_one_host(spark, [markup for markup, _ in cases]) == [text for _, text in cases]
+
+
+def test_the_closing_sections_of_near_copies_are_not_taken_for_comments(spark):
+    (markup, text), sections = unlabelled_page(3), [prose(20, (number, "section")) for number in range(2)]
+    markup = markup.replace("<p>Thank", "".join(f"<section>{each}</section>" for each in sections) + "<p>Thank")
+    cases = [unlabelled_page(number) for number in range(4, 14)]
+    cases += [(markup.replace(prose(20, (3, "offer")), prose(20, n)), "\n".join([text, *sections])) for n in range(5)]
+    assert texts_on_one_host(spark, [markup for markup, _ in cases]) == [text for _, text in cases]
+
+
+def test_copies_do_not_make_a_short_quotation_fixed_wording(spark):
+    quotation, cases = prose(10, "quotation"), [unlabelled_page(number) for number in range(12)]
+    for number in (4, 5):
+        markup, text = cases[number]
+        quoted = markup.replace("</h1>", f"</h1><blockquote>{quotation}</blockquote>")
+        cases[number] = quoted, text.replace("\n", f"\n{quotation}\n", 1)
+    cases += [cases[4]] * 5
+    assert texts_on_one_host(spark, [markup for markup, _ in cases]) == [text for _, text in cases]
+
+
+def test_wording_that_only_some_articles_share_is_still_left_out(spark):
+    markups, texts = map(list, zip(*map(unlabelled_page, range(12))))
+    markups[1::2] = [each.replace("</h1>", '</h1><p class="n">This post has paid links.</p>') for each in markups[1::2]]
+    assert texts_on_one_host(spark, markups) == texts
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert extract_main_text(frame(spark, [], PAGES)).count() == 0
 
