@@ -42,7 +42,7 @@ _NOISE_BITS = 8.0
 _SHARPNESSES = np.geomspace(0.05, 5, 21)
 _MOST_HELD_OUT = 0.2
 
-_Judge = Callable[[np.ndarray, np.ndarray], Columns]
+_Judge = Callable[["LanguageModels", np.ndarray, np.ndarray], Columns]
 
 
 class Shard(NamedTuple):
@@ -115,7 +115,7 @@ def train_language_models(
     if not models.languages:
         return models
 
-    def as_columns(sizes: np.ndarray, entropies: np.ndarray) -> Columns:
+    def as_columns(_: LanguageModels, sizes: np.ndarray, entropies: np.ndarray) -> Columns:
         return {"size": sizes, "entropies": list(entropies)}
 
     trial = _estimate(counts, "count_not_held_out", symbols, max_grams)
@@ -134,17 +134,17 @@ def identify_language(docs: DataFrame, models: LanguageModels, *, text_column: s
     every text is "und", and those with letters are not rejected. The new columns replace columns of their names.
     """
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return _scored(docs, models, text_column, replace(models, models=[], shards=()).judge, schema)
+    return _scored(docs, models, text_column, LanguageModels.judge, schema)
 
 
 def _scored(docs: DataFrame, models: LanguageModels, text_column: str, judge: _Judge, schema: str) -> DataFrame:
-    """Add the columns of `schema`, which `judge` makes of the texts' sizes and cross-entropies."""
+    """Add the columns of `schema`, which `judge` makes of the models and the texts' sizes and cross-entropies."""
     if models.shards:
         return _scored_in_shards(docs, models, text_column, judge, schema)
     shared = Shared(docs.sparkSession, replace, models)
 
     def score(batch: pa.RecordBatch) -> Columns:
-        return judge(*shared.get().cross_entropies(Ragged.of_binary(batch["text"])))
+        return judge(shared.get(), *shared.get().cross_entropies(Ragged.of_binary(batch["text"])))
 
     return with_computed(docs, score, schema, text=text_of(text_column))
 
@@ -153,13 +153,13 @@ def _scored_in_shards(
     docs: DataFrame, models: LanguageModels, text_column: str, judge: _Judge, schema: str
 ) -> DataFrame:
     """A task holds one shard at a time. The rows are stored first, so that all passes see the same row numbers."""
-    symbols, languages = Shared(docs.sparkSession, np.asarray, models.symbols), len(models.languages)
+    shared, languages = Shared(docs.sparkSession, replace, replace(models, shards=())), len(models.languages)
     rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), as_row(docs)))
     texts = rows.select("number", F.col("row")[text_column].alias("text"))
 
     def costs_under(shard: Shard) -> DataFrame:
         def score(batch: pa.RecordBatch) -> Columns:
-            sizes, steps = _costs(Ragged.of_binary(batch["text"]), shard.parts.get(), symbols.get())
+            sizes, steps = _costs(Ragged.of_binary(batch["text"]), shard.parts.get(), shared.get().symbols)
             return {"size": sizes, "steps": Ragged.of_matrix(steps).to_lists()}
 
         costs = texts.select("number", computed(score, "size long, steps array<long>", text=text_of("text")))
@@ -171,7 +171,7 @@ def _scored_in_shards(
         numbers, costs = (field.to_numpy() for field in batch["costs"].flatten().flatten())
         owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["costs"]).to_numpy())
         np.add.at(steps, (owners, numbers), costs)
-        return judge(sizes, _bits_per_symbol(sizes, steps))
+        return judge(shared.get(), sizes, _bits_per_symbol(sizes, steps))
 
     passes = reduce(DataFrame.union, map(costs_under, models.shards))
     gathered = passes.groupBy("number").agg(F.max("size").alias("size"), F.collect_list("costs").alias("costs"))
