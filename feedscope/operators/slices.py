@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedscope.execution import tasks_for
 from feedscope.functions.metrics import LIKE, VIEW, count_rows, sums
 from feedscope.operators.reshape import by_dimension
 from feedscope.sources.schemas import MEASURES, SLICE_KEY
@@ -24,6 +25,8 @@ _USER_DAY = ("user_id", "event_date")
 _FEED_COUNTS = ("feed_rows", "views", "likes")
 _MESSAGE_COUNTS = ("messages_sent", "users_sent", "messages_received", "users_received")
 _DELIVERED = "receiver_id IS NOT NULL"
+# A user's contacts of one day are first summed in this many parts, so that no task gets all of a help desk's.
+_CONTACT_PARTS = 32
 
 
 def daily_slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -73,12 +76,21 @@ def user_days(tallies: DataFrame) -> DataFrame:
     """From merged tallies, the measures of everyone who acted or received a message on a day.
 
     `profile` holds the attributes of the user's latest own event that day; it is null for mere receivers.
+
+    The number of tasks follows the input. Left to itself, Spark would sort both ends of every contact in the tasks
+    that still hold the merged tallies, and would size those by their compressed bytes.
     """
+    tasks, counts = tasks_for(tallies), sums(*_FEED_COUNTS, *_MESSAGE_COUNTS)
     profile = F.when(F.isnull("receiver_id"), F.struct("time", *DIMENSIONS))
+    part = F.pmod(F.xxhash64("user_id", "receiver_id"), F.lit(_CONTACT_PARTS))
     return (
-        _credit_both_ends(tallies)
+        _credit_both_ends(tallies.withColumns({"profile": profile, "part": part}))
+        .repartition(tasks, *_USER_DAY, "part")
+        .groupBy(*_USER_DAY, "part", "profile")
+        .agg(*counts)
+        .repartition(tasks, "user_id")
         .groupBy(*_USER_DAY)
-        .agg(F.max(profile).alias("profile"), *sums(*_FEED_COUNTS, *_MESSAGE_COUNTS))
+        .agg(F.max("profile").alias("profile"), *counts)
         .fillna(0, _FEED_COUNTS)
     )
 

@@ -14,6 +14,17 @@ def test_lookup_side_is_broadcast_only_up_to_the_limit(spark, monkeypatch):
     assert "SortMergeJoin" in physical_plan(rows.join(execution.lookup_side(spark.range(11)), "id"))
 
 
+def test_tasks_follow_the_size_of_the_input(spark):
+    ids_per_task, cores = execution.INPUT_BYTES_PER_TASK // 8, spark.sparkContext.defaultParallelism
+    tasks = [execution.tasks_for(spark.range(shares * ids_per_task)) for shares in (0, 50, 500, 10**6)]
+    assert tasks == [cores, 50, 500, execution.MAX_TASKS]
+
+
+def test_an_input_of_unknown_size_gets_the_sessions_shuffle_partitions(spark):
+    unsized = spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long, text string").select("id")
+    assert execution.tasks_for(unsized) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_cluster_without_shared_storage_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
