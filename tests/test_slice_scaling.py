@@ -56,6 +56,11 @@ def test_a_backfill_of_larger_logs_has_no_larger_tasks(spark, growing_logs, slic
     assert_tasks_keep_their_size(spark, job, sql, growing_logs, sliced_user_days)
 
 
+def test_a_late_repair_of_larger_logs_has_no_larger_tasks(spark, growing_logs, sliced_user_days):
+    job, sql = etl.daily_slices_late_repair, etl_sql.DAILY_SLICES_LATE_REPAIR
+    assert_tasks_keep_their_size(spark, job, sql, growing_logs, sliced_user_days)
+
+
 def test_user_day_measures_of_larger_logs_have_no_larger_tasks(spark, growing_logs):
     small, large = (etl.user_day_measures(spark, data) for data in growing_logs)
     assert_matches_sql(large, growing_logs[1], etl_sql.USER_DAY_MEASURES)
