@@ -61,6 +61,11 @@ def test_a_late_repair_of_larger_logs_has_no_larger_tasks(spark, growing_logs, s
     assert_tasks_keep_their_size(spark, job, sql, growing_logs, sliced_user_days)
 
 
+def test_a_larger_batch_of_the_stream_has_no_larger_tasks(spark, growing_logs, sliced_user_days):
+    job, sql = streams.stream_daily_slices, streams_sql.STREAM_DAILY_SLICES
+    assert_tasks_keep_their_size(spark, job, sql, growing_logs, sliced_user_days)
+
+
 def test_user_day_measures_of_larger_logs_have_no_larger_tasks(spark, growing_logs):
     small, large = (etl.user_day_measures(spark, data) for data in growing_logs)
     assert_matches_sql(large, growing_logs[1], etl_sql.USER_DAY_MEASURES)
