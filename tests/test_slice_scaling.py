@@ -70,3 +70,8 @@ def test_user_day_measures_of_larger_logs_have_no_larger_tasks(spark, growing_lo
     small, large = (etl.user_day_measures(spark, data) for data in growing_logs)
     assert_matches_sql(large, growing_logs[1], etl_sql.USER_DAY_MEASURES)
     assert largest_task(large) < 2 * largest_task(small)
+
+
+def test_whole_app_slices_of_larger_logs_have_no_larger_tasks(spark, growing_logs, sliced_user_days):
+    job, sql = etl.whole_app_slices, etl_sql.WHOLE_APP_SLICES
+    assert_tasks_keep_their_size(spark, job, sql, growing_logs, sliced_user_days)
