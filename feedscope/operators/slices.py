stream_daily_slices: do not merge a batch's tallies twice

Symptom: The stream shuffles 2.68 times its input: 347 MB written and 347 MB read for 0.13 GB of logs.
Evidence: One shuffle of 59 MB groups 2,221,930 tallies that the batch has just merged, so it combines none of them.
Fix: slices_of takes stored=True for tallies that are merged and materialized, and the stream passes it. Other callers merge as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 656 -> 555 s, shuffle 3.76 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2513 -> 2067 s, shuffle 22.81 -> 14.06 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 5.90 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 720 -> 620 s, shuffle 4.13 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -34,9 +34,10 @@ def daily_slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return slices_of(event_tallies(feed, messages))
 
 
-def slices_of(tallies: DataFrame) -> DataFrame:
-    """The rows of the slice table from tallies, merged or not."""
-    return dimension_slices(users_of_both_services(user_days(merge_tallies(tallies))))
+def slices_of(tallies: DataFrame, *, stored: bool = False) -> DataFrame:
+    """The rows of the slice table from tallies. `stored` says that they are already merged and materialized."""
+    merged = tallies if stored else merge_tallies(tallies)
+    return dimension_slices(users_of_both_services(user_days(merged)))
 
 
 def user_day_measures(feed: DataFrame, messages: DataFrame) -> DataFrame:

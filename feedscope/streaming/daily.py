@@ -24,8 +24,8 @@ Step = Callable[[DataFrame], DataFrame]
 
 def daily_slices(feed: DataFrame, messages: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep the slice table current. Late events repair their day."""
-    tallies = slices.event_tallies(feed, messages)
-    return _by_day(tallies, slices.merge_tallies, slices.merge_tallies, slices.slices_of, folder, SLICE_TABLE, interval)
+    tallies, finish = slices.event_tallies(feed, messages), partial(slices.slices_of, stored=True)
+    return _by_day(tallies, slices.merge_tallies, slices.merge_tallies, finish, folder, SLICE_TABLE, interval)
 
 
 def intraday_kpis(
