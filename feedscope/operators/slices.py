stream_daily_slices: sum contacts apart, so profiles move only once

Symptom: The stream still shuffles 2.22 times its input: 287 MB written and 287 MB read for 0.13 GB of logs.
Evidence: Every tally passes the salted shuffle that guards against hot users. It moves 83 MB to turn 3,168,547 rows into 3,021,240, though only contacts pile up on one user.
Fix: Stored tallies are read once per kind. Contacts are summed per user and day in narrow rows, map side first, and profiles and feed counts go straight to the user-day sums. Batch jobs keep their single pass, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 656 -> 555 s, shuffle 3.76 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2513 -> 2067 s, shuffle 22.81 -> 14.06 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 5.90 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 720 -> 620 s, shuffle 4.13 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -37,7 +37,7 @@ def daily_slices(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def slices_of(tallies: DataFrame, *, stored: bool = False) -> DataFrame:
     """The rows of the slice table from tallies. `stored` says that they are already merged and materialized."""
     merged = tallies if stored else merge_tallies(tallies)
-    return dimension_slices(users_of_both_services(user_days(merged)))
+    return dimension_slices(users_of_both_services(user_days(merged, stored=stored)))
 
 
 def user_day_measures(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -73,26 +73,23 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def user_days(tallies: DataFrame) -> DataFrame:
+def user_days(tallies: DataFrame, *, stored: bool = False) -> DataFrame:
     """From merged tallies, the measures of everyone who acted or received a message on a day.
 
     `profile` holds the attributes of the user's latest own event that day; it is null for mere receivers.
+    Tallies that are `stored`, that is materialized, are read twice and shuffled less, with the same result.
 
     The number of tasks follows the input. Left to itself, Spark would sort both ends of every contact in the tasks
     that still hold the merged tallies, and would size those by their compressed bytes.
     """
-    tasks, counts = tasks_for(tallies), sums(*_FEED_COUNTS, *_MESSAGE_COUNTS)
-    profile = F.when(F.isnull("receiver_id"), F.struct("time", *DIMENSIONS))
-    part = F.pmod(F.xxhash64("user_id", "receiver_id"), F.lit(_CONTACT_PARTS))
+    tasks, counts = tasks_for(tallies), (*_FEED_COUNTS, *_MESSAGE_COUNTS)
+    profiled = tallies.withColumn("profile", F.when(F.isnull("receiver_id"), F.struct("time", *DIMENSIONS)))
+    subtotals = _summed_by_kind(profiled) if stored else _summed_in_parts(profiled, tasks)
     return (
-        _credit_both_ends(tallies.withColumns({"profile": profile, "part": part}))
-        .repartition(tasks, *_USER_DAY, "part")
-        .groupBy(*_USER_DAY, "part", "profile")
-        .agg(*counts)
-        .repartition(tasks, "user_id")
+        subtotals.repartition(tasks, "user_id")
         .groupBy(*_USER_DAY)
-        .agg(F.max("profile").alias("profile"), *counts)
-        .fillna(0, _FEED_COUNTS)
+        .agg(F.max("profile").alias("profile"), *sums(*counts))
+        .fillna(0, counts)
     )
 
 
@@ -127,6 +124,27 @@ def slice_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
+def _summed_by_kind(tallies: DataFrame) -> DataFrame:
+    """The presence tallies as they are, and one row of message counts per user and day.
+
+    Only contacts pile up on one user, so only they take an extra shuffle, in rows without attributes.
+    """
+    presence = tallies.where(F.isnull("receiver_id")).select(*_USER_DAY, "profile", *_FEED_COUNTS)
+    contacts = _credit_both_ends(tallies.where(_DELIVERED)).groupBy(*_USER_DAY).agg(*sums(*_MESSAGE_COUNTS))
+    return presence.unionByName(contacts, allowMissingColumns=True)
+
+
+def _summed_in_parts(tallies: DataFrame, tasks: int) -> DataFrame:
+    """A few rows of counts per user and day, from a single pass over the tallies and so over the logs behind them."""
+    part = F.pmod(F.xxhash64("user_id", "receiver_id"), F.lit(_CONTACT_PARTS))
+    return (
+        _credit_both_ends(tallies.withColumn("part", part))
+        .repartition(tasks, *_USER_DAY, "part")
+        .groupBy(*_USER_DAY, "part", "profile")
+        .agg(*sums(*_FEED_COUNTS, *_MESSAGE_COUNTS))
+    )
+
+
 def _credit_both_ends(tallies: DataFrame) -> DataFrame:
     """Turn each contact into a row for its sender and one for its receiver. Other rows pass once."""
     ends = tallies.selectExpr("*", f"explode_outer(if({_DELIVERED}, array(false, true), NULL)) AS received")

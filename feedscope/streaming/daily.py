@@ -75,6 +75,7 @@ def _by_day(
     """`merge` the `reduce` of each batch into its days' partial results, and publish `finish` of those days.
 
     `stream` should hold only the columns that `reduce` needs: Spark cannot prune the scan from inside a batch.
+    `finish` gets rows that are merged and materialized, so it may read them more than once.
     """
     spark, partials = stream.sparkSession, reduce(stream)
     state = DayState(DailyTable.open(spark, f"{folder}/{name}_state", partials.schema))

@@ -44,8 +44,21 @@ def test_merged_tallies_are_not_merged_again(shuffled_columns):
     assert shuffled_columns and not any("receiver_id" in columns for columns in shuffled_columns)
 
 
+def test_profiles_and_feed_counts_are_shuffled_once(shuffled_columns):
+    assert [sum(name in columns for columns in shuffled_columns) for name in ("profile", "views")] == [1, 1]
+
+
+def test_a_help_desk_and_a_mass_sender_reach_their_task_as_a_few_rows(spark, tmp_path):
+    messages = [message_row(*pair, NOON) for user in range(2, 502) for pair in [(user, 0), (1, user)]]
+    tallies = slices.merge_tallies(slices.event_tallies(*read_logs(spark, land(tmp_path, message_actions=messages))))
+    subtotals = slices._summed_by_kind(tallies.selectExpr("*", "NULL AS profile")).where("user_id < 2")
+    expected = [(0, 0, 500), (1, 500, 0), (1, None, None)]
+    assert_rows(subtotals.select("user_id", "users_sent", "users_received"), expected)
+
+
 @pytest.mark.parametrize("logs", [(), ("feed_actions",), ("message_actions",), ("feed_actions", "message_actions")])
 def test_stored_tallies_give_the_same_rows_as_the_events(spark, tmp_path, logs):
     tallies = slices.event_tallies(*read_logs(spark, land(tmp_path, **{log: awkward_logs()[log] for log in logs})))
     merged = materialize(slices.merge_tallies(tallies))
     assert_rows(slices.slices_of(merged, stored=True), slices.slices_of(tallies))
+    assert_rows(slices.user_days(merged, stored=True), slices.user_days(merged))
