@@ -2,7 +2,7 @@
 
 Events count however late they arrive, so a watermark cannot bound the state. Tables keyed by day
 therefore keep theirs per day on shared storage, where finished days cost nothing (`daily`). Tables
-keyed by user need one state row per user in any case and use Spark's state store (`per_user`).
+keyed by user need one row per user in any case, in the table itself or in Spark's state store (`per_user`).
 
 Each function starts a query and returns it as a `LiveTable`. Everything it needs to resume lies
 under the folder it is given, and every sink can take the same batch twice.

stream_user_profiles: reduce events by hashing before sorting them

Symptom: Scan tasks hold every event they read and spill on full-size splits. On 0.13 GB of logs in 16 MB splits, too small to spill, one task already takes 151 MB.
Evidence: The latest profile is the maximum of a struct, which Spark finds by sorting, so all 12,731,959 events are sorted to leave 825,583 rows.
Fix: Each batch is hashed down to one row per user and attribute variant, and only those are sorted and merged with the users' stored rows. The profile table is now the only state, so later batches scan it, and an existing output folder needs live_profiles_checkpoint/state removed once.
Effect: at 1 GB of input CPU 516 -> 415 s, shuffle 0.51 -> 0.69 GB, spill 1.07 -> 0.00 GB, read 1.06 -> 1.05 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 738 -> 117 MB; at 6 GB of input CPU 1439 -> 1263 s, shuffle 3.77 -> 4.80 GB, spill 8.91 -> 0.00 GB, read 6.25 -> 6.24 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 906 -> 235 MB; with hot keys, at 1 GB of input CPU 474 -> 370 s, shuffle 0.51 -> 0.84 GB, spill 1.38 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 738 -> 151 MB.

@@ -1,9 +1,9 @@
 """Streams whose state is one row per user.
 
-Spark's streaming aggregation holds that row and combines each batch on the map side first, so a
-hyperactive account reaches its state as a few rows. Only the users that a batch changed are emitted and
-upserted. A summary rests on a small table of counts, from which a batch takes what those users contributed
-before and to which it adds what they contribute now.
+Each batch is combined on the map side first, so a hyperactive account reaches its state as a few rows. Only the
+users that a batch changed are upserted. The profile table is its own state; for the summaries, Spark's streaming
+aggregation holds it. A summary rests on a small table of counts, from which a batch takes what those users
+contributed before and to which it adds what they contribute now.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +16,7 @@ from feedscope.execution import concurrently, materialize
 from feedscope.functions.dates import week_start
 from feedscope.functions.metrics import count_rows, ctr, pooled_ctr, sums
 from feedscope.operators import audience, profiles, services, units
-from feedscope.sources.schemas import ATTRIBUTE_TYPES, BIGINT, TIME, schema_of
+from feedscope.sources.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, BIGINT, TIME, schema_of
 from feedscope.sources.writers import write_table
 from feedscope.streaming.runner import LiveTable, start
 from feedscope.streaming.upsert_table import UpsertTable
@@ -33,15 +33,29 @@ class _Summary(NamedTuple):
 
 
 def user_profiles(feed: DataFrame, messages: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
-    """Keep each user's latest attributes and row counts current. A late, older event changes only the counts."""
-    users = (
-        services.app_events(feed, messages)
-        .groupBy("user_id")
-        .agg(profiles.latest_profile(), *services.count_rows_per_log())
-        .selectExpr("user_id", *profiles.PROFILE_FIELDS, "profile.time AS last_seen", "feed_rows", "message_rows")
-    )
+    """Keep each user's latest attributes and row counts current. A late, older event changes only the counts.
+
+    Finding the latest attributes needs a sort, so a hash aggregate first leaves one row per attribute variant.
+    A stream cannot chain two aggregations without a watermark, so both run per batch, on top of the stored rows.
+    """
     table = UpsertTable(feed.sparkSession, f"{folder}/live_profiles", PROFILES, ["user_id"])
-    return LiveTable(start(users, table.upsert, folder, "live_profiles", interval, mode="update"), table.read)
+    variant = ["user_id", *ATTRIBUTES]
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        variants = batch.groupBy(*variant).agg(F.max("time").alias("time"), *services.count_rows_per_log())
+        if batch_id > 0:
+            variants = materialize(variants)
+            known = table.look_up(variants, batch_id - 1, match_nulls=True)
+            variants = variants.unionByName(known.withColumnRenamed("last_seen", "time"))
+        users = (
+            variants.groupBy("user_id")
+            .agg(profiles.latest_profile(), *sums("feed_rows", "message_rows"))
+            .selectExpr("user_id", *profiles.PROFILE_FIELDS, "profile.time AS last_seen", "feed_rows", "message_rows")
+        )
+        table.upsert(users, batch_id)
+
+    events = services.app_events(feed, messages).select(*variant, "time", "service")
+    return LiveTable(start(events, refresh, folder, "live_profiles", interval), table.read)
 
 
 def read_user_profiles(spark: SparkSession, folder: str) -> DataFrame:

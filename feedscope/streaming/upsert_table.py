@@ -51,11 +51,15 @@ class UpsertTable:
             rows = rows.join(changes, list(self.key), "left_anti").unionByName(changes)
         return rows.select(self.schema.names)
 
-    def look_up(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """As `read`, for the given keys alone. The other rows are passed over where they are stored."""
+    def look_up(self, keys: DataFrame, batch_id: int, *, match_nulls: bool = False) -> DataFrame:
+        """As `read`, for the given keys alone. The other rows are passed over where they are stored.
+
+        With `match_nulls`, a stray null key finds its newest row like any other.
+        """
         versions = self._stored(range(max(batch_id - batch_id % BATCHES_PER_SNAPSHOT, 0), batch_id + 1))
         wanted = lookup_side(keys.select(*self.key), keys.count())
-        return self._newest(versions.join(wanted, list(self.key), "left_semi")).select(self.schema.names)
+        same_key = [versions[name].eqNullSafe(wanted[name]) for name in self.key] if match_nulls else list(self.key)
+        return self._newest(versions.join(wanted, same_key, "left_semi")).select(self.schema.names)
 
     def last_batch(self) -> int:
         """The id of the last batch that was stored completely, or -1."""
